@@ -18,8 +18,8 @@ _Z_95 = 1.96
 def _monthly(purchases: DataFrame) -> DataFrame:
     """The purchases with a product, a ``month`` and a possible discount; null is no discount."""
     valid = purchases.fillna({DISCOUNT: 0}).where(F.col(DISCOUNT).between(0, 100))
-    dated = with_columns_once(valid.dropna(subset="product_id"), month=F.trunc("purchase_date", "month"))
-    return dated.dropna(subset="month")
+    dated = with_columns_once(valid, month=F.trunc("purchase_date", "month"))
+    return dated.dropna(subset=["product_id", "month"])
 
 
 def demand_factors(purchases: DataFrame) -> DataFrame:
@@ -87,7 +87,10 @@ def offer_effects(purchases: DataFrame) -> DataFrame:
     """
     product = Window.partitionBy("product_id")
     is_base = F.col(BUCKET) == NO_DISCOUNT
-    base = {f"base_{name}": F.max(F.when(is_base, F.col(name))).over(product) for name in ("sales", "traffic")}
+    base = {
+        f"base_{name}": F.max(F.when(is_base, F.col(name))).over(product)
+        for name in ("sales", "traffic")
+    }
     compared = _sales_by_offer(purchases).withColumns(base).selectExpr(
         "*",
         "sales * base_traffic / (traffic + base_traffic) AS treated",

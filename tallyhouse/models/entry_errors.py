@@ -50,7 +50,8 @@ def _with_leftover(rows: DataFrame, centre: float) -> DataFrame:
 
 def _less_effect(rows: DataFrame, warehouse: Warehouse, factor: str) -> DataFrame:
     known = lookup(rows.select("*", _level(factor)), warehouse.read(_effect_table(factor)), "level")
-    return known.withColumn("leftover", F.col("leftover") - F.zeroifnull("effect")).select(rows.columns)
+    leftover = F.col("leftover") - F.zeroifnull("effect")
+    return known.withColumn("leftover", leftover).select(rows.columns)
 
 
 def _histogram(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +63,13 @@ def _histogram(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _centre_and_spread(values: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """The median, and the standard deviation that a normal curve with these quartiles has."""
-    low, median, high = values[np.searchsorted(counts.cumsum(), counts.sum() * np.array([0.25, 0.5, 0.75]))]
+    quartile_places = counts.sum() * np.array([0.25, 0.5, 0.75])
+    low, median, high = values[np.searchsorted(counts.cumsum(), quartile_places)]
     return float(median), max(float(high - low) / 1.349, _MIN_SPREAD)
 
 
 def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> tuple[dict[int | None, float], float]:
-    """The share of each slip (0 is genuine, None is junk) and their spread, by expectation-maximisation."""
+    """Each slip's share (0 is genuine, None junk) and the spread, by expectation-maximisation."""
     _, spread = _centre_and_spread(values, counts)
     slips = [0, *[slip for slip in _SLIPS if abs(slip) > _GENUINE_SPREADS * spread]]
     squares = (values[:, None] - np.array(slips)) ** 2
@@ -77,7 +79,8 @@ def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> tuple[dict[int | Non
         joint = shares * np.column_stack([bells, np.full(len(values), 1 / _MONEY_DIGITS)])
         rows = counts[:, None] * joint / joint.sum(axis=1, keepdims=True)
         shares = (rows.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * len(shares))
-        spread = max(float(np.sqrt((rows[:, :-1] * squares).sum() / rows[:, :-1].sum())), _MIN_SPREAD)
+        variance = np.average(squares, weights=rows[:, :-1])
+        spread = max(float(np.sqrt(variance)), _MIN_SPREAD)
     return dict(zip([*slips, None], shares.tolist())), spread
 
 
@@ -116,9 +119,11 @@ def score(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
         return height * F.exp(-F.pow((leftover - part.slip) / part.spread, 2) / 2)
 
     densities = {part.slip: density(part) for part in parts}
-    best = F.greatest(
-        *[F.struct(value.alias("density"), F.lit(slip or 0).alias("slip")) for slip, value in densities.items()]
-    )["slip"]
+    explanations = [
+        F.struct(value.alias("density"), F.lit(slip or 0).alias("slip"))
+        for slip, value in densities.items()
+    ]
+    best = F.greatest(*explanations)["slip"]
     return rows.select(
         *transactions.columns,
         (F.abs(amount) / F.pow(10.0, leftover)).try_cast(MONEY).alias("usual_amount"),
@@ -128,7 +133,7 @@ def score(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
 
 
 def amount_entry_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each transaction its probability of a mistyped amount, beside the fixed ceiling's verdict."""
+    """Give each amount its probability of being mistyped, beside the fixed ceiling's verdict."""
     no_ceiling = replace(DEFAULTS, amount_ceiling=10 ** (_MONEY_DIGITS - 2))
     rows = materialize(read_transactions(spark, data_dir, no_ceiling).drop(KEY))
     warehouse = Warehouse.temporary(spark)

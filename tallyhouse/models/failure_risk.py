@@ -56,7 +56,9 @@ def train(warehouse: Warehouse, outcomes: DataFrame) -> None:
         F.array(*_traits().values()).alias("traits"), F.col("failed").cast("double").alias("label")
     )
     cells, total = materialize_measured(
-        alike.count(), rows=F.zeroifnull(F.sum("count")), failures=F.expr("zeroifnull(sum(count * label))")
+        alike.count(),
+        rows=F.expr("zeroifnull(sum(count))"),
+        failures=F.expr("zeroifnull(sum(count * label))"),
     )
     common = (
         cells.select(F.explode("traits").alias("trait"), "count")
@@ -69,11 +71,11 @@ def train(warehouse: Warehouse, outcomes: DataFrame) -> None:
     failures, successes = total["failures"], total["rows"] - total["failures"]
     weights = {_BASE: math.log((failures + 1) / (successes + 1))}
     if traits and failures and successes:
-        encoder = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
+        encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
         fitted = LogisticRegression(
             weightCol="count", regParam=1 / (_PRIOR_VARIANCE * total["rows"]), standardization=False
         ).fit(encoder.transform(cells))
-        weights = {_BASE: fitted.intercept, **dict(zip(traits, fitted.coefficients.toArray().tolist()))}
+        weights = dict(zip([_BASE, *traits], [fitted.intercept, *map(float, fitted.coefficients)]))
     rounded = [(trait, round(weight, _WEIGHT_PLACES)) for trait, weight in weights.items()]
     warehouse.replace(MODEL, small_table(warehouse.spark, rounded, "trait string, weight double"))
 
@@ -100,8 +102,9 @@ def _log_loss(probability: Column) -> Column:
 def evaluate(training: DataFrame, scored: DataFrame) -> DataFrame:
     """One row: the log loss of the scores, and that of knowing only each card's failure rate."""
     card = _traits()["card"].alias("card")
-    rates = training.groupBy(card).agg(((F.count_if("failed") + 1) / (F.count("*") + 2)).alias("rate"))
-    return lookup(scored.select(card, "failed", "fail_probability"), materialize(rates), "card").agg(
+    smoothed_rate = F.expr("(count_if(failed) + 1) / (count(*) + 2) AS rate")
+    rates = materialize(training.groupBy(card).agg(smoothed_rate))
+    return lookup(scored.select(card, "failed", "fail_probability"), rates, "card").agg(
         F.count("*").alias("scored_rows"),
         _log_loss(F.col("fail_probability")).alias("model_log_loss"),
         _log_loss(F.coalesce("rate", F.lit(0.5))).alias("baseline_log_loss"),
@@ -109,7 +112,7 @@ def evaluate(training: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def backtest(warehouse: Warehouse, silver: DataFrame, cutoff: date) -> DataFrame:
-    """Train on the settled transactions before ``cutoff``, score the later ones, and log the losses."""
+    """Train on settled transactions before ``cutoff``, score the later ones, and log the losses."""
     is_later = F.col("transaction_date") >= F.lit(cutoff.isoformat()).cast("date")
     settled = materialize(
         silver.where(F.col("status").isin(SUCCESS, FAIL) & F.isnotnull("transaction_date")).select(
@@ -130,6 +133,8 @@ def backtest(warehouse: Warehouse, silver: DataFrame, cutoff: date) -> DataFrame
     return scored.select(KEY, "failed", "fail_probability")
 
 
-def failure_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+def failure_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
+) -> DataFrame:
     """Learn from past outcomes, and give each later transaction its probability of failing."""
     return backtest(Warehouse.temporary(spark), read_transactions(spark, data_dir), cutoff)

@@ -44,7 +44,9 @@ def first_match(cases: Mapping[str, Column]) -> Column:
     return match
 
 
-def stack(rows: DataFrame, values: Mapping[str, Column], names: Sequence[str], *keep: str) -> DataFrame:
+def stack(
+    rows: DataFrame, values: Mapping[str, Column], names: Sequence[str], *keep: str
+) -> DataFrame:
     """Turn each row into one row per named value; ``names`` are those of the two new columns."""
     pairs = [part for name, value in values.items() for part in (F.lit(name), value)]
     return rows.select(F.stack(F.lit(len(values)), *pairs).alias(*names), *keep)

@@ -61,7 +61,9 @@ def _mark_in_two_heats(keyed: DataFrame, order: Sequence[Column]) -> DataFrame:
     )
 
 
-def find_hot_hashes(rows: DataFrame, key: Column, min_rows: int, most: int = 1000) -> list[int] | None:
+def find_hot_hashes(
+    rows: DataFrame, key: Column, min_rows: int, most: int = 1000
+) -> list[int] | None:
     """Hashes of the keys with at least ``min_rows`` rows; None if there are more than ``most``."""
     counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
     hot = counts.where(F.col("count") >= min_rows).take(most + 1)

@@ -22,7 +22,9 @@ def is_small(table: DataFrame) -> bool:
     return files.stored_within(table, int(limit))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, frequent_keys: int = _FREQUENT_KEYS) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, frequent_keys: int = _FREQUENT_KEYS
+) -> DataFrame:
     """Left-join a stored table that has one row per key.
 
     A small table is broadcast. Of a large one, only the rows for the most frequent keys are;
@@ -38,7 +40,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, frequent_keys: int = _FR
     return frequent.unionByName(rows.where(~is_frequent).join(table, key, "left"))
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total
+) -> DataFrame:
     """Put each group's totals on all its rows, without gathering the group in a task.
 
     A total is ``(F.sum | F.min | F.max, column)``. A group is salted by ``spread_by``, a column

@@ -41,19 +41,24 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, permilles: Sequence
         with_running_total(values, "upto", F.col("count"), [value], [group, "bin"])
         .join(targets, [group, "bin"])
         .where("upto - count < place AND place <= upto")
-        .selectExpr(group, "permille", "row_count", value, "row_count - before - upto AS rows_above")
+        .withColumn("rows_above", F.expr("row_count - before - upto"))
+        .select(group, "permille", "row_count", value, "rows_above")
     )
 
 
-def estimated_quantiles(rows: DataFrame, group: str, value: str, permilles: Sequence[int]) -> DataFrame:
-    """Quantiles of a bigint column from mergeable sketches, in one pass. Each is a value that occurs.
+def estimated_quantiles(
+    rows: DataFrame, group: str, value: str, permilles: Sequence[int]
+) -> DataFrame:
+    """Quantiles of a bigint column from sketches, in one pass. Each is a value that occurs.
 
     Sketches merge in two steps, so that a group found in every input partition doesn't send all
     of its sketches to one task. Returns the group, ``permille``, ``row_count`` and the value.
     """
     batch = F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)
     fractions = F.lit([permille / 1000 for permille in permilles])
-    quantiles = F.kll_sketch_get_quantile_bigint("sketch", fractions)
+    quantiles = F.map_from_arrays(
+        F.lit(list(permilles)), F.kll_sketch_get_quantile_bigint("sketch", fractions)
+    )
     return (
         rows.withColumn("_batch", batch)
         .groupBy(group, "_batch")
@@ -63,6 +68,6 @@ def estimated_quantiles(rows: DataFrame, group: str, value: str, permilles: Sequ
         .select(
             group,
             F.kll_sketch_get_n_bigint("sketch").alias("row_count"),
-            F.explode(F.map_from_arrays(F.lit(list(permilles)), quantiles)).alias("permille", value),
+            F.explode(quantiles).alias("permille", value),
         )
     )

@@ -27,7 +27,8 @@ def with_running_total(
         rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*within, "_range"]
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy(*within).orderBy("_range")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranges.groupBy(piece).agg(F.sum(weight).alias("_weight"))
     offsets = offsets.select(*piece, F.zeroifnull(F.sum("_weight").over(earlier)).alias("_offset"))
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -42,7 +42,7 @@ def lowest_neighbours(texts: DataFrame, edits: Sequence[int]) -> DataFrame:
 
 
 def spanning_links(texts: DataFrame, edits: int) -> DataFrame:
-    """Links ``node``, ``neighbour`` that connect the same texts as all close pairs together would."""
+    """Links ``node``, ``neighbour`` that connect the same texts as all close pairs would."""
     return _leaders(texts, [edits]).selectExpr("node", "leader AS neighbour").distinct()
 
 
@@ -100,9 +100,11 @@ def _whole_masks(texts: DataFrame, edits: Sequence[int]) -> DataFrame:
 def _split(masks: DataFrame) -> DataFrame:
     """Every way to narrow both blocks to one of their parts, keeping the wildcards in order."""
     for start, end in (("start1", "end1"), ("start2", "end2")):
+        step = F.expr(f"greatest(1, int(ceil(({end} - {start}) / {_BLOCKS})))")
+        part_starts = F.expr(f"sequence({start}, greatest({start}, {end} - 1), step)")
         masks = (
-            masks.withColumn("step", F.expr(f"greatest(1, int(ceil(({end} - {start}) / {_BLOCKS})))"))
-            .withColumn(start, F.expr(f"explode(sequence({start}, greatest({start}, {end} - 1), step))"))
+            masks.withColumn("step", step)
+            .withColumn(start, F.explode(part_starts))
             .withColumn(end, F.expr(f"least({start} + step, {end})"))
         )
     # Both wildcards may lie in the same block only while it has room for two.

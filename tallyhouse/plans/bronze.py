@@ -44,7 +44,7 @@ def stored_bronze(warehouse: Warehouse, sources: Sequence[Source] = SOURCES) ->
 
 
 def restore_landing(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived ``export_lines`` of a data folder out as a landing folder in scratch space."""
+    """Lay a data folder's archived ``export_lines`` out as a landing folder in scratch space."""
     landing = f"{scratch.new_folder(spark, 'exports')}/landing"
     csv_exports.lay_out(read_table(spark, data_dir, "export_lines"), landing, SOURCES)
     return landing

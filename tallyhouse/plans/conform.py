@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import MONEY, parse_flag, parse_integer, parse_money
 from tallyhouse.functions.text import clean_label, is_filled
 from tallyhouse.functions.times import parse_time
-from tallyhouse.operators.columns import first_match, union_all, with_absent_columns, with_columns_once
+from tallyhouse.operators.columns import (
+    first_match,
+    union_all,
+    with_absent_columns,
+    with_columns_once,
+)
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.settings import ACCOUNT_COLUMNS, DEFAULTS, Settings, Source
 from tallyhouse.sources.tables import read_tables
@@ -22,6 +27,7 @@ LABELS = ["status", "card_type", "city"]
 TIME_PARTS = ["transaction_date", "hour", "minute", "second"]
 KEY_PARTS = ["source_system", "id", *LABELS, *TIME_PARTS, "amount"]
 ACCOUNT_MEASURES = ["fees", "discount", "balance_before"]
+LINEAGE = ["_source_file", "ingested_at"]
 REJECT_REASONS = ["invalid_time", "missing_amount", "amount_out_of_range", "missing_id"]
 
 Bronze = Mapping[str, DataFrame]
@@ -53,7 +59,7 @@ def _type_source(rows: DataFrame, source: Source) -> DataFrame:
     if source.adjust:
         typed = source.adjust(typed)
     optional = [name for name in ("fees", *ACCOUNT_COLUMNS) if name in typed.columns]
-    common = ["id", *LABELS, "time", "happened_at", "amount", "_source_file", "ingested_at"]
+    common = ["id", *LABELS, "time", "happened_at", "amount", *LINEAGE]
     return typed.select(F.lit(source.name).alias("source_system"), *common, *optional)
 
 
@@ -125,14 +131,13 @@ def as_silver(conformed: DataFrame) -> DataFrame:
         "is_debt",
         *[F.col(name).try_cast(MONEY).alias(name) for name in ACCOUNT_MEASURES],
         _weekend_flag().alias("is_weekend"),
-        "_source_file",
-        "ingested_at",
+        *LINEAGE,
     )
 
 
 def as_quarantine(conformed: DataFrame) -> DataFrame:
     """Conformed rows in the columns of the quarantine, which hold enough to replay them."""
-    received = ["status", "time", "card_type", "city", "amount", "id", "_source_file", "ingested_at"]
+    received = ["status", "time", "card_type", "city", "amount", "id", *LINEAGE]
     derived = [*TIME_PARTS, "is_debt", "source_system", transaction_key(), "reject_reason"]
     return conformed.select(*received, *derived, *ACCOUNT_COLUMNS, "fees")
 
@@ -143,7 +148,7 @@ def silver_rows(conformed: DataFrame) -> DataFrame:
 
 
 def transactions(conformed: DataFrame) -> DataFrame:
-    """The key and its parts of :func:`silver_rows`. The other columns are never read or shuffled."""
+    """The key and its parts of :func:`silver_rows`. Other columns are never read or shuffled."""
     winners = first_per_key(conformed.where(is_accepted()), content(), precedence(details=False))
     return winners.select(transaction_key(), *KEY_PARTS)
 
@@ -158,6 +163,8 @@ def read_conformed(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return conform(read_bronze(spark, data_dir, settings), settings)
 
 
-def read_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """:func:`transactions` over the bronze tables of a data folder."""
     return transactions(read_conformed(spark, data_dir, settings))

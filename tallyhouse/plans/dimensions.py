@@ -93,7 +93,9 @@ def clock_minutes(spark: SparkSession) -> DataFrame:
     )
 
 
-def replace_calendar_and_clock(warehouse: Warehouse, calendar: Calendar = DEFAULTS.calendar) -> None:
+def replace_calendar_and_clock(
+    warehouse: Warehouse, calendar: Calendar = DEFAULTS.calendar
+) -> None:
     """Store the two generated dimensions."""
     spark = warehouse.spark
     run_together(
@@ -145,7 +147,8 @@ def extend_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
     No stored key ever changes, so facts stay valid. A missing table is created, and a table
     without new labels is not written to.
     """
-    stored = {d.table: warehouse.read(d.table) for d in LABEL_DIMENSIONS if warehouse.exists(d.table)}
+    tables = [dimension.table for dimension in LABEL_DIMENSIONS]
+    stored = {table: warehouse.read(table) for table in tables if warehouse.exists(table)}
     unseen, highest = label_counts(silver).select(MEMBER), {}
     if stored:
         known = members(stored)
@@ -160,7 +163,8 @@ def extend_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
 
     def append(dimension: LabelDimension) -> None:
         key = F.col("member_id") + highest.get(dimension.name, 0)
-        warehouse.append(dimension.table, as_table(numbered.withColumn("member_id", key), dimension))
+        added = as_table(numbered.withColumn("member_id", key), dimension)
+        warehouse.append(dimension.table, added)
 
     run_for_each(warehouse.spark, append, changing)
 

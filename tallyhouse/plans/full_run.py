@@ -1,4 +1,4 @@
-"""The whole warehouse in one resumable run, from CSV files to the marts."""
+"""The whole warehouse from CSV files to the marts: in one resumable run, or by one more batch."""
 
 import logging
 
@@ -9,7 +9,8 @@ from tallyhouse.functions.measures import money_sum_or_zero
 from tallyhouse.operators.columns import union_all
 from tallyhouse.plans.bronze import bronze_table, load_bronze, restore_landing, stored_bronze
 from tallyhouse.plans.dimensions import DIMENSION_OF
-from tallyhouse.plans.marts import MARTS, load_marts
+from tallyhouse.plans.incremental import append_to_star, merge_exports, refresh_daily_mart
+from tallyhouse.plans.marts import DAILY_CITY_CARD, MARTS, load_marts
 from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, load_silver
 from tallyhouse.plans.star import FACT, load_star
 from tallyhouse.settings import WITH_FEES, Settings
@@ -35,10 +36,10 @@ def run_warehouse(
     Finished layers are entered in ``run_log`` under the name of the ``run``. Calling again with
     that name resumes after them; a new name rebuilds all, keeping the dimension keys.
     """
-    warehouse = Warehouse(spark, location)
+    warehouse, sources = Warehouse(spark, location), settings.sources
     build = {
-        "bronze": lambda: load_bronze(warehouse, landing, settings.sources),
-        "silver": lambda: load_silver(warehouse, stored_bronze(warehouse, settings.sources), settings),
+        "bronze": lambda: load_bronze(warehouse, landing, sources),
+        "silver": lambda: load_silver(warehouse, stored_bronze(warehouse, sources), settings),
         "star": lambda: load_star(warehouse, calendar=settings.calendar),
         "marts": lambda: load_marts(warehouse),
     }
@@ -49,27 +50,42 @@ def run_warehouse(
             continue
         build[layer]()
         entry = {"run": F.lit(run), "layer": F.lit(layer), "finished_at": F.current_timestamp()}
-        warehouse.append(RUN_LOG, spark.range(0, 1, numPartitions=1).withColumns(entry).drop("id"), step)
+        one_row = spark.range(0, 1, numPartitions=1).drop("id")
+        warehouse.append(RUN_LOG, one_row.withColumns(entry), step)
     return warehouse
 
 
+def update_warehouse(
+    warehouse: Warehouse, landing: str, load: str, settings: Settings = WITH_FEES
+) -> None:
+    """Carry a folder of new CSV files through silver and the star to the marts.
+
+    Repeating a ``load``, whether it was stopped or finished, doubles nothing. Bronze is not
+    written, so the files must also reach the landing folder of the next full run.
+    """
+    merge_exports(warehouse, landing, load, settings)
+    append_to_star(warehouse, load)
+    refresh_daily_mart(warehouse, load)
+    load_marts(warehouse, [mart for mart in MARTS if mart is not DAILY_CITY_CARD])
+
+
 def table_totals(warehouse: Warehouse, settings: Settings = WITH_FEES) -> DataFrame:
-    """The rows of every data table, and the money of those that must agree on it."""
+    """The rows of every stored data table, and the money of those that must agree on it."""
     amounts = dict.fromkeys([SILVER, COPIES, FACT], "amount")
     amounts |= {mart.name: mart.amount_column for mart in MARTS}
     tables = [*map(bronze_table, settings.sources), QUARANTINE, *DIMENSION_OF.values(), *amounts]
 
     def measure(table: str) -> DataFrame:
-        money = [money_sum_or_zero(amounts[table]).alias("total_amount")] if table in amounts else []
-        return warehouse.read(table).agg(
-            F.lit(table).alias("table_name"), F.count("*").alias("row_count"), *money
-        )
+        measures = [F.lit(table).alias("table_name"), F.count("*").alias("row_count")]
+        if table in amounts:
+            measures.append(money_sum_or_zero(amounts[table]).alias("total_amount"))
+        return warehouse.read(table).agg(*measures)
 
-    return union_all(map(measure, tables))
+    return union_all(map(measure, filter(warehouse.exists, tables)))
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new warehouse from the archived exports, pausing after silver, and list its tables."""
+    """Build a warehouse from the archived exports, pausing after silver, and list its tables."""
     landing, location = restore_landing(spark, data_dir), scratch.new_folder(spark, "warehouse")
     run_warehouse(spark, landing, location, "first", stop_after="silver")
     return table_totals(run_warehouse(spark, landing, location, "first"))

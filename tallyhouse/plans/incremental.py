@@ -36,12 +36,12 @@ from tallyhouse.plans.star import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.settings import DEFAULTS, WITH_FEES, Settings
-from tallyhouse.sources.csv_exports import as_delivered, read_exports
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources import scratch
+from tallyhouse.sources.csv_exports import read_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
 _NEW_EXPORTS = "new-exports"
-_BY_DAY = ["full_date"]
+_DAY = "full_date"
 
 
 def _may_hold_keys_of(batch: DataFrame) -> Column:
@@ -67,7 +67,7 @@ def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     if warehouse.exists(SILVER):
         # With silver on the left, Spark broadcasts a batch that it measures as small.
         stored = warehouse.read(SILVER).where(_may_hold_keys_of(new)).select(KEY)
-        resent = materialize(stored.join(new, KEY, "left_semi"))
+        resent = scratch.materialize(stored.join(new, KEY, "left_semi"))
         copies = copies.unionByName(new.join(resent, KEY, "left_semi"))
         new = new.join(resent, KEY, "left_anti")
     warehouse.append(COPIES, copies, load)
@@ -80,20 +80,22 @@ def merge_routed(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     merge_accepted(warehouse, routed, load)
 
 
-def merge_exports(warehouse: Warehouse, landing: str, load: str, settings: Settings = DEFAULTS) -> None:
+def merge_exports(
+    warehouse: Warehouse, landing: str, load: str, settings: Settings = DEFAULTS
+) -> None:
     """Merge the CSV files of a landing folder into silver by content key."""
-    if not warehouse.has_load(SILVER, load):
-        batch = {
-            source.name: as_delivered(read_exports(warehouse.spark, landing, source))
-            for source in settings.sources
-        }
+    if warehouse.has_load(SILVER, load):
+        return
+    batch = read_deliveries(warehouse.spark, landing, settings.sources)
+    with scratch.scope(warehouse.spark):
         merge_routed(warehouse, route_bronze(batch, settings), load)
 
 
 def merge_actions(warehouse: Warehouse, load: str) -> DataFrame:
     """Silver, with what a load meant for each row: 'inserted', 'resent' or 'kept'."""
-    sent_again = warehouse.read(COPIES, only=load).select(KEY, F.lit("resent").alias("merge_action"))
-    earlier = warehouse.read(SILVER, without=load).join(sent_again.distinct(), KEY, "left")
+    copied_keys = warehouse.read(COPIES, only=load).select(KEY).distinct()
+    resent = copied_keys.withColumn("merge_action", F.lit("resent"))
+    earlier = warehouse.read(SILVER, without=load).join(resent, KEY, "left")
     inserted = warehouse.read(SILVER, only=load).withColumn("merge_action", F.lit("inserted"))
     return earlier.fillna({"merge_action": "kept"}).unionByName(inserted)
 
@@ -108,48 +110,51 @@ def append_to_star(warehouse: Warehouse, load: str) -> None:
     if warehouse.has_load(FACT, load):
         return
     inserted = warehouse.read(SILVER, only=load)
-    dimensions.extend_dimensions(warehouse, inserted)
+    with scratch.scope(warehouse.spark):
+        dimensions.extend_dimensions(warehouse, inserted)
     rows = fact_rows(inserted, stored_dimensions(warehouse))
     warehouse.append(FACT, rows, load, check=partial(_require_fit_with_fact, warehouse))
 
 
 def _require_fit_with_fact(warehouse: Warehouse, added: DataFrame) -> None:
-    """The stored fact was validated before, so only the added keys can repeat."""
-    added = added.select(KEY)
-    whole = contested = added
-    if warehouse.exists(FACT):
-        stored = warehouse.read(FACT).select(KEY)
-        whole, contested = added.union(stored), added.union(stored.join(added, KEY, "left_semi"))
-    fact_count, silver_count, _ = run_together(
-        warehouse.spark,
-        whole.count,
-        warehouse.read(SILVER).count,
-        lambda: require_unique(contested, KEY, FACT),
+    """The stored fact was validated before, so only the added keys can repeat, on their days."""
+    stored = warehouse.read(FACT) if warehouse.exists(FACT) else added.limit(0)
+
+    def require_new_keys() -> None:
+        day, keys = F.col("date_sk"), added.select(KEY)
+        days = added.agg(F.collect_set(day)).first()[0]
+        rivals = stored.where(day.isNull() | day.isin(days)).join(keys, KEY, "left_semi")
+        require_unique(keys.union(rivals.select(KEY)), KEY, FACT)
+
+    in_fact, in_silver, _ = run_together(
+        warehouse.spark, added.union(stored).count, warehouse.read(SILVER).count, require_new_keys
     )
-    if fact_count != silver_count:
-        raise ValidationFailed(f"the fact would have {fact_count} rows, but silver has {silver_count}")
+    if in_fact != in_silver:
+        raise ValidationFailed(f"the fact would have {in_fact} rows, but silver has {in_silver}")
 
 
 def load_daily_mart(warehouse: Warehouse) -> None:
     """Replace the daily mart, partitioned by day so that single days can be refreshed."""
-    rows = DAILY_CITY_CARD.build(Star.stored(warehouse)).hint("rebalance", *_BY_DAY)
-    warehouse.replace(DAILY_CITY_CARD.name, rows, partition_by=_BY_DAY)
+    rows = DAILY_CITY_CARD.build(Star.stored(warehouse)).hint("rebalance", _DAY)
+    warehouse.replace(DAILY_CITY_CARD.name, rows, partition_by=[_DAY])
 
 
 def refresh_daily_mart(warehouse: Warehouse, load: str) -> list[date]:
     """Recompute the days of the daily mart on which a load added facts, and return them.
 
     The days come from the fact, not from the old totals, so a refresh can be repeated. There
-    can't be more of them than the calendar has.
+    can't be more of them than the calendar has. A mart that isn't yet stored by day is rebuilt.
     """
     star = Star.stored(warehouse)
     added = warehouse.read(FACT, only=load).dropna(subset=DAILY_CITY_CARD.keys)
     days = star.describe(added.select("date_sk").distinct(), "date_sk")
     touched = dict(days.select("date_sk", "full_date").collect())
-    if touched:
+    if not warehouse.is_partitioned(DAILY_CITY_CARD.name, _DAY):
+        load_daily_mart(warehouse)
+    elif touched:
         those_days = Star(star.fact.where(F.col("date_sk").isin(*touched)), star.tables)
-        rows = DAILY_CITY_CARD.build(those_days).hint("rebalance", *_BY_DAY)
-        warehouse.replace_partitions(DAILY_CITY_CARD.name, rows, _BY_DAY)
+        rows = DAILY_CITY_CARD.build(those_days).hint("rebalance", _DAY)
+        warehouse.replace_partitions(DAILY_CITY_CARD.name, rows, _DAY)
     return sorted(touched.values())
 
 
@@ -159,9 +164,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: silver_warehouse(spark, data_dir), lambda: restore_landing(spark, data_dir)
     )
     merge_exports(warehouse, landing, _NEW_EXPORTS)
-    return merge_actions(warehouse, _NEW_EXPORTS).select(
-        KEY, "source_system", "id", *LABELS, "transaction_date", "amount", "_source_file", "merge_action"
-    )
+    shown = ["source_system", "id", *LABELS, "transaction_date", "amount", "_source_file"]
+    return merge_actions(warehouse, _NEW_EXPORTS).select(KEY, *shown, "merge_action")
 
 
 def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

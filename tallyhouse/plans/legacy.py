@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_float
 from tallyhouse.functions.text import clean_label, is_filled, replace_parts, replace_whole
 from tallyhouse.functions.times import parse_time
-from tallyhouse.operators.columns import first_match, trim_text_columns, union_all, with_columns_once
+from tallyhouse.operators.columns import (
+    first_match,
+    trim_text_columns,
+    union_all,
+    with_columns_once,
+)
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF, Tables
 from tallyhouse.plans.star import with_dimension_keys
@@ -49,7 +54,13 @@ _SMALL_CARD_PARTS = {"Vsa": "Visa", "MasterCard": "Master Card"}
 _SMALL_CITY_PARTS = {"TEHRAN": "Tehran", "THR": "Tehran"}
 
 # Where each part stands in 'yyyy-MM-dd HH:mm:ss': start and length.
-_TEXT_PARTS = {"date": (1, 10), "clock": (12, 8), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)}
+_TEXT_PARTS = {
+    "date": (1, 10),
+    "clock": (12, 8),
+    "hour": (12, 2),
+    "minute": (15, 2),
+    "second": (18, 2),
+}
 
 
 def _with_time_parts(rows: DataFrame, source: Source, strict: bool, *parts: str) -> DataFrame:
@@ -232,7 +243,7 @@ def legacy_silver_small(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate ``trx_99`` and then ``trx_small`` by the first version's rules, and return the log."""
+    """Validate ``trx_99``, then ``trx_small``, by the first version's rules, and return the log."""
     warehouse = Warehouse.temporary(spark)
     for source in (TRX_99, TRX_SMALL):
         log_rejects(warehouse, source, read_table(spark, data_dir, source.name))

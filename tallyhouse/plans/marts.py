@@ -16,7 +16,7 @@ from tallyhouse.operators.ranking import with_ranks
 from tallyhouse.plans.star import Star, load_star, read_star, warehouse_for_star
 from tallyhouse.session import run_for_each
 from tallyhouse.settings import DEFAULTS, FAIL, SUCCESS, WITH_FEES, Settings
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources import scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 # The status labels behind each outcome count. Other statuses count only in the total.
@@ -166,8 +166,8 @@ TOP_CITIES = Mart(
 MARTS = (DAILY_CITY_CARD, HOURLY_VOLUME, SUCCESS_FAIL_BY_CITY_CARD, WEEKEND_VS_WEEKDAY, TOP_CITIES)
 
 
-def load_marts(warehouse: Warehouse) -> None:
-    """Replace all five marts from a single pass over the stored fact.
+def load_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
+    """Replace all five marts, or some of them, from a single pass over the stored fact.
 
     The pass adds up at the daily and the hourly mart's grain. The other marts are coarser than
     the daily one, and each mart's inner joins drop the totals of the grain that isn't its own.
@@ -175,10 +175,14 @@ def load_marts(warehouse: Warehouse) -> None:
     star = Star.stored(warehouse)
     grains = [DAILY_CITY_CARD.keys, HOURLY_VOLUME.keys]
     keys = sorted(set().union(*grains))
-    totals = materialize(_counted(star.fact).groupingSets(grains, *keys).agg(*_totals()))
-    run_for_each(
-        warehouse.spark, lambda mart: warehouse.replace(mart.name, mart.build(star, totals)), MARTS
-    )
+    both_grains = _counted(star.fact).groupingSets(grains, *keys).agg(*_totals())
+    with scratch.scope(warehouse.spark):
+        totals = scratch.materialize(both_grains)
+
+        def publish(mart: Mart) -> None:
+            warehouse.replace(mart.name, mart.build(star, totals))
+
+        run_for_each(warehouse.spark, publish, marts)
 
 
 def reconcile_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> DataFrame:

@@ -29,6 +29,7 @@ from tallyhouse.plans.conform import (
 )
 from tallyhouse.session import run_together
 from tallyhouse.settings import DEFAULTS, Settings
+from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialize, materialize_measured
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -115,7 +116,8 @@ def load_silver(
     run_time: datetime | None = None,
 ) -> None:
     """Rebuild silver, its copies and its quarantine, and log the counts per source."""
-    _publish(warehouse, route_bronze(bronze, settings, run_time))
+    with scratch.scope(warehouse.spark):
+        _publish(warehouse, route_bronze(bronze, settings, run_time))
 
 
 def source_report(routed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -169,7 +171,9 @@ def load_silver_strict(
     return report
 
 
-def silver_warehouse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Warehouse:
+def silver_warehouse(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> Warehouse:
     """A temporary warehouse whose silver is loaded from the bronze tables of a data folder."""
     warehouse = Warehouse.temporary(spark)
     load_silver(warehouse, read_bronze(spark, data_dir, settings), settings)

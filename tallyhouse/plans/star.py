@@ -18,6 +18,7 @@ from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF, LABEL_
 from tallyhouse.plans.silver import SILVER, stamp
 from tallyhouse.session import run_together
 from tallyhouse.settings import DEFAULTS, Calendar, Settings
+from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -151,10 +152,12 @@ def validate_star(warehouse: Warehouse, fact: DataFrame | None = None) -> None:
     """
     star = Star.stored(warehouse) if fact is None else Star(fact, stored_dimensions(warehouse))
     warehouse.replace(STAR_CHECKS, star_checks(warehouse.read(SILVER), star))
-    checks = warehouse.read(STAR_CHECKS).collect()
-    for name, observed, verdict in checks:
+    failures = []
+    for name, observed, verdict in warehouse.read(STAR_CHECKS).collect():
         log.log(logging.INFO if verdict == "ok" else logging.WARNING, "%s: %d", name, observed)
-    if failures := [f"{name} is {observed}" for name, observed, verdict in checks if verdict == "fail"]:
+        if verdict == "fail":
+            failures.append(f"{name} is {observed}")
+    if failures:
         raise ValidationFailed(f"the star is broken: {', '.join(failures)}")
 
 
@@ -169,11 +172,12 @@ def load_star(
     ``renumber_dimensions`` starts afresh, and ``hash_dimensions`` derives keys from the labels.
     """
     silver = warehouse.read(SILVER)
-    run_together(
-        warehouse.spark,
-        lambda: assign_keys(warehouse, silver),
-        lambda: dimensions.replace_calendar_and_clock(warehouse, calendar),
-    )
+    with scratch.scope(warehouse.spark):
+        run_together(
+            warehouse.spark,
+            lambda: assign_keys(warehouse, silver),
+            lambda: dimensions.replace_calendar_and_clock(warehouse, calendar),
+        )
     fact = fact_rows(silver, stored_dimensions(warehouse))
     warehouse.replace(FACT, fact, check=lambda written: validate_star(warehouse, written))
 

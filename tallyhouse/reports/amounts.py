@@ -18,9 +18,11 @@ def _sizes(conformed: DataFrame) -> DataFrame:
 
 
 def percentile_ceilings(
-    conformed: DataFrame, permilles: Sequence[int] = (500, 990, 995, 999), fixed: int = AMOUNT_CEILING
+    conformed: DataFrame,
+    permilles: Sequence[int] = (500, 990, 995, 999),
+    fixed: int = AMOUNT_CEILING,
 ) -> DataFrame:
-    """Each source's exact percentiles of amount size, and the rows above them and above ``fixed``."""
+    """Each source's exact percentiles of amount size, and the rows above them and ``fixed``."""
     sizes = materialize(_sizes(conformed))
     above_fixed = sizes.groupBy("source_system").agg(
         F.count_if(F.col("size") > fixed).alias("rows_above_fixed")
@@ -61,7 +63,9 @@ def _clipping_step(sizes: DataFrame, state: DataFrame, deviations: float) -> Dat
     )
 
 
-def clipped_ceilings(conformed: DataFrame, deviations: float = 3.0, most_rounds: int = 20) -> DataFrame:
+def clipped_ceilings(
+    conformed: DataFrame, deviations: float = 3.0, most_rounds: int = 20
+) -> DataFrame:
     """A ceiling per source that the outliers don't distort, by sigma clipping on the log scale.
 
     Amounts further than ``deviations`` standard deviations from the mean are discarded, again and
@@ -86,7 +90,9 @@ def clipped_ceilings(conformed: DataFrame, deviations: float = 3.0, most_rounds:
     return state.select("source_system", "amount_rows", "kept_rows", "rounds", "ceiling_amount")
 
 
-def city_percentiles(silver: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
+def city_percentiles(
+    silver: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)
+) -> DataFrame:
     """Estimated percentiles of amount size per city, each off by far less than 0.1% of its rows."""
     cents = silver.select("city", (F.abs("amount") * 100).cast("bigint").alias("cents"))
     return estimated_quantiles(cents, "city", "cents", permilles).select(
@@ -107,8 +113,9 @@ def recurring_debts(debts: DataFrame, count: int = 20) -> DataFrame:
         )
     )
     debt = F.col("amount") * F.col("row_count")
+    all_debt = per_amount.agg(money_sum(debt)).scalar()
     return (
-        per_amount.withColumn("debt_share_pct", share(debt, per_amount.agg(money_sum(debt)).scalar()))
+        per_amount.withColumn("debt_share_pct", share(debt, all_debt))
         .orderBy(F.desc("row_count"), "amount")
         .limit(count)
     )

@@ -1,4 +1,4 @@
-"""What the sources deliver: damaged files, invalid rows, unfilled columns and late rows."""
+"""What the sources deliver: damaged files, invalid rows, unfilled columns, late and lost rows."""
 
 from collections.abc import Sequence
 
@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import share
 from tallyhouse.functions.text import is_blank_line, is_filled
 from tallyhouse.functions.times import utc_date
+from tallyhouse.operators.columns import first_match, union_all
 from tallyhouse.plans.conform import (
     ACCOUNT_MEASURES,
     LABELS,
     TIME_PARTS,
+    Bronze,
     is_accepted,
+    read_bronze,
     read_conformed,
     silver_rows,
 )
 from tallyhouse.plans.dimensions import calendar_days
 from tallyhouse.settings import ACCOUNT_COLUMNS, SOURCES, TRX_EXTRA_10K, Settings, Source
-from tallyhouse.sources.csv_exports import split_fields, unquote
+from tallyhouse.sources.csv_exports import column_names, declared_columns, split_fields
 from tallyhouse.sources.tables import read_table
 
+_USUAL_DAYS = 28
+
+# The square root of a count of independent rows varies by about a half, so this is four times that.
+_BEYOND_CHANCE = 2
+
 
 def _absent_names(wanted: Column, present: Column) -> Column:
     return F.array_join(F.filter(wanted, lambda name: ~F.array_contains(present, name)), ",")
@@ -31,13 +39,12 @@ def audit_files(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFr
 
     All lines are counted in one pass, and the header, known only afterwards, is taken off again.
     """
-    source_names = [source.name for source in sources]
-    schemas = F.map_from_arrays(F.lit(source_names), F.lit([list(s.columns) for s in sources]))
-    declared = schemas[F.col("source_system")]
+    declared = declared_columns(sources)
     text, surplus = F.col("line_text"), F.col("surplus")
+    field_count = F.when(~is_blank_line(text), F.size(split_fields(text)))
     files = (
-        lines.where(F.col("source_system").isin(source_names))
-        .withColumn("surplus", F.when(~is_blank_line(text), F.size(split_fields(text)) - F.size(declared)))
+        lines.where(F.col("source_system").isin([source.name for source in sources]))
+        .withColumn("surplus", field_count - F.size(declared))
         .groupBy("source_system", "file_name")
         .agg(
             F.min(F.when(surplus.isNotNull(), F.struct("line_no", text, surplus))).alias("header"),
@@ -47,8 +54,7 @@ def audit_files(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFr
             F.count_if(surplus > 0).alias("long"),
         )
     )
-    fields = F.coalesce(split_fields(F.col("header.line_text")), F.array())
-    names = F.transform(fields, lambda field: F.lower(F.trim(unquote(field))))
+    names = column_names(F.coalesce(split_fields(F.col("header.line_text")), F.array()))
     return files.select(
         "source_system",
         "file_name",
@@ -77,8 +83,9 @@ def population_rates(silver: DataFrame, sources: Sequence[Source] = SOURCES) ->
 
     Row rules can't see this: a column lost to a name mismatch is simply null everywhere.
     """
-    common, account = ["id", *LABELS, "transaction_date", "amount"], [*ACCOUNT_MEASURES, "is_weekend"]
-    with_accounts = [source.name for source in sources if ACCOUNT_COLUMNS.keys() & source.columns.keys()]
+    common = ["id", *LABELS, "transaction_date", "amount"]
+    account = [*ACCOUNT_MEASURES, "is_weekend"]
+    with_accounts = [each.name for each in sources if ACCOUNT_COLUMNS.keys() & each.columns.keys()]
     filled = [
         F.count_if(is_filled(F.col(name)) if name in LABELS else F.isnotnull(name)).alias(name)
         for name in common + account
@@ -101,12 +108,41 @@ def population_rates(silver: DataFrame, sources: Sequence[Source] = SOURCES) ->
     )
 
 
+def fee_candidates(accepted: DataFrame) -> DataFrame:
+    """How each numeric account column relates to the amount, per source that sends it.
+
+    A fee is usually charged, is a small part of the amount, and grows with it. Values are compared
+    on the log scale, where a few huge amounts can't decide the result.
+    """
+    candidates = [name for name, kind in ACCOUNT_COLUMNS.items() if kind != "string"]
+    logs = (
+        accepted.where("amount <> 0")
+        .unpivot(["source_system", "amount"], candidates, "column_name", "value")
+        .dropna(subset="value")
+        .withColumn("y", F.log("value"))
+        .withColumn("x", F.when(F.isnotnull("y"), F.log(F.abs("amount"))))
+    )
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    is_like_fee = F.expr("positive_pct > 50 AND typical_pct_of_amount < 10 AND correlation > 0.5")
+    return (
+        logs.groupBy("source_system", "column_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            share(F.count("y"), F.count("*")).alias("positive_pct"),
+            F.expr("100 * exp(avg(y - x)) AS typical_pct_of_amount"),
+            correlation.alias("correlation"),
+        )
+        .withColumn("looks_like_fee", F.coalesce(is_like_fee, F.lit(False)))
+    )
+
+
 def weekend_flags(silver: DataFrame, days: DataFrame) -> DataFrame:
     """Per weekday, how the sources' own weekend flag compares with the calendar's."""
     calendar = days.selectExpr(
         "full_date AS transaction_date", "day_name", "is_weekend AS calendar_weekend"
     )
     flag = F.col("is_weekend")
+    mismatches = F.count_if(flag != F.col("calendar_weekend"))
     return (
         silver.join(F.broadcast(calendar), "transaction_date")
         .groupBy("day_name", "calendar_weekend")
@@ -114,7 +150,7 @@ def weekend_flags(silver: DataFrame, days: DataFrame) -> DataFrame:
             F.count_if(flag).alias("flagged_true"),
             F.count_if(~flag).alias("flagged_false"),
             F.count_if(flag.isNull()).alias("flag_missing"),
-            share(F.count_if(flag != F.col("calendar_weekend")), F.count(flag)).alias("mismatch_pct"),
+            share(mismatches, F.count(flag)).alias("mismatch_pct"),
         )
     )
 
@@ -123,16 +159,42 @@ def arrival_lags(conformed: DataFrame) -> DataFrame:
     """Accepted deliveries per source and days of delay, with the share that has arrived by then."""
     lag = F.datediff(utc_date(F.col("ingested_at")), "transaction_date").alias("lag_days")
     source, rows = Window.partitionBy("source_system"), F.sum("row_count")
+    arrived = share(rows.over(source.orderBy("lag_days")), rows.over(source))
     return (
         conformed.where(is_accepted() & F.isnotnull("transaction_date"))
         .groupBy("source_system", lag)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("cumulative_pct", share(rows.over(source.orderBy("lag_days")), rows.over(source)))
+        .withColumn("cumulative_pct", arrived)
+    )
+
+
+def daily_volumes(bronze: Bronze) -> DataFrame:
+    """Each source's rows per load day beside the median of the four weeks before, with an alert.
+
+    Days without a delivery are listed too, up to the last day on which any source delivered.
+    """
+    counts = union_all(
+        rows.groupBy(utc_date(F.col("ingested_at")).alias("delivery"))
+        .count()
+        .withColumn("source_system", F.lit(name))
+        for name, rows in bronze.items()
+    )
+    last_day = counts.agg(F.max("delivery")).scalar()
+    in_order = Window.partitionBy("source_system").orderBy("delivery")
+    days = counts.withColumn("until", F.coalesce(F.lead("delivery").over(in_order) - 1, last_day))
+    before = Window.partitionBy("source_system").orderBy("load_date").rowsBetween(-_USUAL_DAYS, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    alert = first_match({"missing": rows == 0, "low": rows < usual / 2, "high": rows > usual * 2})
+    return (
+        days.withColumn("load_date", F.explode(F.sequence("delivery", "until")))
+        .selectExpr("source_system", "load_date", "if(load_date = delivery, count, 0) AS row_count")
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(before))
+        .withColumn("alert", F.when(F.abs(F.sqrt(rows) - F.sqrt(usual)) > _BEYOND_CHANCE, alert))
     )
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find renamed, swapped and added columns and damaged lines, which binding by position hides."""
+    """Find the renamed, swapped and added columns and damaged lines that loading would hide."""
     return audit_files(read_table(spark, data_dir, "export_lines"))
 
 
@@ -153,6 +215,12 @@ def column_population_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return population_rates(silver_rows(read_conformed(spark, data_dir)))
 
 
+def fee_column_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check from the values whether the column named ``field`` is really the missing fee."""
+    conformed = read_conformed(spark, data_dir, Settings(sources=(TRX_EXTRA_10K,)))
+    return fee_candidates(conformed.where(is_accepted()))
+
+
 def weekend_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the weekend flag of the one source that sends it against the calendar."""
     conformed = read_conformed(spark, data_dir, Settings(sources=(TRX_EXTRA_10K,)))
@@ -162,3 +230,8 @@ def weekend_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each source delivers, which tells how far back incremental loads must reach."""
     return arrival_lags(read_conformed(spark, data_dir))
+
+
+def delivery_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a source delivered nothing, far too little or far too much."""
+    return daily_volumes(read_bronze(spark, data_dir))

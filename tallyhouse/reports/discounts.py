@@ -97,10 +97,13 @@ def lift_by_category(totals: DataFrame) -> DataFrame:
     )
 
 
-def least_contributors(totals: DataFrame, count: int = 100, bucket: Column | None = None) -> DataFrame:
+def least_contributors(
+    totals: DataFrame, count: int = 100, bucket: Column | None = None
+) -> DataFrame:
     """The combinations of category, payment method and discount with the least share of revenue."""
     combination = ["category", "payment_method", DISCOUNT]
     revenue = totals.groupBy(combination).agg(money_sum("paid").alias("category_revenue"))
+    contribution = percent(F.col("category_revenue"), F.col("total_revenue"))
     return (
         revenue.withColumn("total_revenue", revenue.agg(money_sum("category_revenue")).scalar())
         .select(
@@ -109,7 +112,7 @@ def least_contributors(totals: DataFrame, count: int = 100, bucket: Column | Non
             "category",
             "payment_method",
             "total_revenue",
-            percent(F.col("category_revenue"), F.col("total_revenue")).alias("contribution_percentage"),
+            contribution.alias("contribution_percentage"),
             discount_bucket() if bucket is None else bucket,
         )
         .orderBy([F.asc_nulls_last(name) for name in ("contribution_percentage", *combination)])
@@ -120,9 +123,10 @@ def least_contributors(totals: DataFrame, count: int = 100, bucket: Column | Non
 def revenue_by_bucket(totals: DataFrame) -> DataFrame:
     """Revenue, its share and the items of each of the four buckets."""
     revenue = money_sum("paid")
+    all_revenue = F.sum(revenue).over(Window.partitionBy())
     return totals.groupBy(discount_bucket()).agg(
         revenue.alias("bucket_revenue"),
-        percent(revenue, F.sum(revenue).over(Window.partitionBy())).alias("contribution_percentage"),
+        percent(revenue, all_revenue).alias("contribution_percentage"),
         F.sum("items").alias("order_count"),
     )
 
@@ -155,9 +159,8 @@ def run_study(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Reload the purchases, store the five reports from that load, and summarise each bucket."""
     purchases = reload_purchases(warehouse, staging)
     totals = materialize(sales_totals(purchases, "category", "payment_method"))
-    run_for_each(
-        warehouse.spark, lambda name: warehouse.replace(name, STUDY_REPORTS[name](totals)), STUDY_REPORTS
-    )
+    reports = {name: report(totals) for name, report in STUDY_REPORTS.items()}
+    run_for_each(warehouse.spark, lambda name: warehouse.replace(name, reports[name]), reports)
     standing = F.struct(-F.col("item_count"), F.isnull("category"), "category")
     leaders = (
         warehouse.read("bucket_category_share")
@@ -228,7 +231,8 @@ def discount_lift_decomposition(spark: SparkSession, data_dir: str) -> DataFrame
 
 def revenue_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred combinations of category, payment method and discount that earn least."""
-    return least_contributors(sales_totals(read_staging(spark, data_dir), "category", "payment_method"))
+    totals = sales_totals(read_staging(spark, data_dir), "category", "payment_method")
+    return least_contributors(totals)
 
 
 def bucket_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,8 +284,10 @@ def revenue_by_category_payment(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def discount_by_product_speed(spark: SparkSession, data_dir: str, base_year: int = 2024) -> DataFrame:
-    """Test whether products that already sold fast get a medium discount more often a year later."""
+def discount_by_product_speed(
+    spark: SparkSession, data_dir: str, base_year: int = 2024
+) -> DataFrame:
+    """Test whether products that sold fast get a medium discount more often a year later."""
     return buckets_by_speed(typed_purchases(read_staging(spark, data_dir)), base_year)
 
 

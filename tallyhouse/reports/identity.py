@@ -41,6 +41,7 @@ def shared_keys(routed: DataFrame) -> DataFrame:
     text = content().alias("content")
     copies = routed.where(F.col("destination") == COPIES).select(text, "*")
     winners = routed.where(F.col("destination") == SILVER).select(text, "*")
+    variant = F.struct(*LABELS, "field", "discount", "balance_before")
     contested = winners.join(copies.select("content").distinct(), "content", "left_semi")
     return (
         contested.unionByName(copies)
@@ -48,7 +49,7 @@ def shared_keys(routed: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("_source_file").alias("file_count"),
-            F.count_distinct(F.struct(*LABELS, "field", "discount", "balance_before")).alias("variant_count"),
+            F.count_distinct(variant).alias("variant_count"),
         )
     )
 
@@ -60,7 +61,8 @@ def id_usage(silver: DataFrame) -> DataFrame:
     """
     account = ["source_system", "id"]
     aspects = ["city", "card_type", "transaction_date"]
-    spread = silver.groupingSets([[*account, aspect] for aspect in aspects], *account, *aspects).agg(
+    grains = [[*account, aspect] for aspect in aspects]
+    spread = silver.groupingSets(grains, *account, *aspects).agg(
         (F.grouping("city") == 0).alias("by_city"),
         F.count("*").alias("rows"),
         money_sum("amount").alias("amount"),
@@ -79,13 +81,14 @@ def id_usage(silver: DataFrame) -> DataFrame:
 
 
 def sources_among(source_names: Sequence[str]) -> Column:
-    """An aggregate: the sorted array of a group's sources. Unlike ``collect_set``, it is compiled."""
+    """An aggregate: a group's sources, sorted. Unlike ``collect_set``, it is compiled."""
     source = F.col("source_system")
-    return F.array_compact(F.array([F.when(F.bool_or(source == name), name) for name in sorted(source_names)]))
+    present = [F.when(F.bool_or(source == name), name) for name in sorted(source_names)]
+    return F.array_compact(F.array(present))
 
 
 def reported_twice(silver: DataFrame, source_names: Sequence[str]) -> DataFrame:
-    """Dated transactions that agree across sources to the minute, as not all of them send seconds."""
+    """Dated transactions that agree across sources to the minute, as not all send seconds."""
     rows = F.count("*")
     return (
         silver.dropna(subset="transaction_date")
@@ -100,6 +103,37 @@ def reported_twice(silver: DataFrame, source_names: Sequence[str]) -> DataFrame:
     )
 
 
+def chance_collisions(silver: DataFrame) -> DataFrame:
+    """Per source, how many different transactions are likely to have been taken for copies.
+
+    Look-alikes agree in all of the key but the time of day, and are counted, not formed. Those
+    that also met in time can't be seen, but follow from how often any two times are equal.
+    """
+    alike = ["source_system", "id", *LABELS, "transaction_date", "amount"]
+    clock = ["source_system", "hour", "minute", "second"]
+    groups = (
+        silver.dropna(subset="transaction_date")
+        .groupingSets([alike, clock], *alike, *clock[1:])
+        .agg((F.grouping("hour") == 0).alias("by_time"), F.count("*").alias("rows"))
+    )
+
+    def pairs(rows: Column) -> Column:
+        return rows.cast("double") * (rows - 1) / 2
+
+    by_time, chance = F.col("by_time"), F.col("same_time_chance")
+    rows, within = sum_if(by_time, "rows"), pairs(F.col("rows"))
+    hidden = F.try_divide(F.col("lookalike_pairs") * chance, 1 - chance)
+    return (
+        groups.groupBy("source_system")
+        .agg(
+            rows.alias("txn_count"),
+            sum_if(~by_time, within).alias("lookalike_pairs"),
+            F.try_divide(sum_if(by_time, within), pairs(rows)).alias("same_time_chance"),
+        )
+        .withColumn("expected_false_copies", hidden)
+    )
+
+
 def estimated_cardinality(accepted: DataFrame) -> DataFrame:
     """Rows, and about how many ids and keys, per source and load month, per source and overall.
 
@@ -128,22 +162,27 @@ def estimated_frequent_ids(accepted: DataFrame, min_share: float = 0.00375) -> D
 
     The default lies halfway between 0.25% and 0.5%, far from both given the sketch's error.
     """
-    most = math.ceil(2 / min_share)
+    leaders = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"
     return (
         accepted.withColumn("batch", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
         .groupBy("batch")
-        .agg(F.expr(f"approx_top_k_accumulate(id, {_TRACKED_IDS}) AS sketch"), F.count("*").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(id, {_TRACKED_IDS}) AS sketch"),
+            F.count("*").alias("rows"),
+        )
+        # Grouped, because a plain aggregate of no sketches fails instead of giving no row.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS}) AS sketch"),
             F.sum("rows").alias("total_rows"),
         )
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (id, approx_rows)", "total_rows")
+        .selectExpr(f"inline({leaders}) AS (id, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * min_share)
     )
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that would stop a strict load, telling true copies from rows that only share a key."""
+    """The keys that would stop a strict load, telling true copies from mere namesakes."""
     return shared_keys(route_bronze(read_bronze(spark, data_dir), DEFAULTS))
 
 
@@ -157,11 +196,16 @@ def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported_twice(read_transactions(spark, data_dir), DEFAULTS.source_names)
 
 
+def key_collision_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how often the content key merges transactions that only happen to look alike."""
+    return chance_collisions(read_transactions(spark, data_dir))
+
+
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct ids and keys cheaply enough to expose reused ids on every run."""
     return estimated_cardinality(read_conformed(spark, data_dir).where(is_accepted()))
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most heavily reused ids of all sources: every id with 0.5% of the rows, none under 0.25%."""
+    """The most reused ids of all sources: every id with 0.5% of the rows, none under 0.25%."""
     return estimated_frequent_ids(read_conformed(spark, data_dir).where(is_accepted()))

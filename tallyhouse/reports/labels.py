@@ -19,7 +19,7 @@ from tallyhouse.sources.scratch import materialize
 def spellings(
     bronze: Bronze, attributes: Sequence[str] = tuple(LABELS), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every raw spelling with its label and rows. Rows are counted first, so each is cleaned once."""
+    """Every raw spelling with its label and rows. Counting comes first, so each is cleaned once."""
     raw = union_all(rows.select(*attributes) for rows in bronze.values())
     counts = (
         raw.unpivot([], list(attributes), "attribute", "raw_value")
@@ -42,7 +42,8 @@ def labels_by_frequency(silver: DataFrame) -> DataFrame:
         .groupBy("attribute", "label")
         .agg(F.count("*").alias("label_rows"))
     )
-    return materialize(with_row_number(counts, "node", [F.desc("label_rows"), "label", "attribute"]))
+    frequent_first = [F.desc("label_rows"), "label", "attribute"]
+    return materialize(with_row_number(counts, "node", frequent_first))
 
 
 def _as_texts(labels: DataFrame) -> DataFrame:
@@ -95,8 +96,10 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings(read_bronze(spark, data_dir))
 
 
-def unknown_cities(spark: SparkSession, data_dir: str, known: Sequence[str] = KNOWN_CITIES) -> DataFrame:
-    """The cleaned city names that aren't on the list, with their rows. No row is rejected for it."""
+def unknown_cities(
+    spark: SparkSession, data_dir: str, known: Sequence[str] = KNOWN_CITIES
+) -> DataFrame:
+    """The cleaned city names that aren't on the list, with their rows. None is rejected."""
     return (
         spellings(read_bronze(spark, data_dir), ["city"])
         .where(~F.col("label").isin(*known))

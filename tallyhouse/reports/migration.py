@@ -18,7 +18,8 @@ def unmatched_values(silver: DataFrame, days: DataFrame, tables: Tables) -> Data
     """The dates and labels of silver that the calendar and these label dimensions don't hold."""
     values = {"date": F.col("transaction_date").cast("string")}
     values |= {dimension.name: F.col(dimension.attribute) for dimension in LABEL_DIMENSIONS}
-    known = dimensions.members(tables).select(MEMBER).union(days.selectExpr("'date'", "string(full_date)"))
+    known_days = days.selectExpr("'date' AS dimension", "string(full_date) AS label")
+    known = dimensions.members(tables).select(MEMBER).unionByName(known_days)
     return (
         stack(silver, values, MEMBER, "amount")
         .groupBy(MEMBER)
@@ -84,13 +85,13 @@ def orphan_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which earlier keys a full renumbering would change, and what they would point to then."""
+    """Show which earlier keys a renumbering would change, and what they would point to then."""
     return key_drift(
         read_transactions(spark, data_dir), dimensions.read_earlier_dimensions(spark, data_dir)
     )
 
 
 def legacy_vs_unified_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the first version's numbers, from one unvalidated source, are from today's per city."""
+    """Per city, how far the first version's numbers, from one raw source, are from today's."""
     bronze = read_bronze(spark, data_dir)
     return compare_city_totals(clean_10k(bronze[TRX_10K.name]), transactions(conform(bronze)))

@@ -48,7 +48,7 @@ def misread_months(staging: DataFrame) -> DataFrame:
 
 
 def price_problems(purchases: DataFrame) -> DataFrame:
-    """Purchases whose price paid is more than a cent off the discounted list price, or can't be checked."""
+    """Purchases paid more than a cent off the discounted list price, or that can't be checked."""
     discount = F.zeroifnull("discount_in_percent")
     in_range = discount.between(0, 100)
     expected = F.when(in_range, F.round(F.col("price") * (100 - discount) * _CENT, 2)).cast(MONEY)

@@ -14,7 +14,14 @@ from tallyhouse.functions.measures import (
     sum_if,
 )
 from tallyhouse.operators.columns import first_match
-from tallyhouse.plans.conform import KEY, LABELS, content, read_conformed, read_transactions, transactions
+from tallyhouse.plans.conform import (
+    KEY,
+    LABELS,
+    content,
+    read_conformed,
+    read_transactions,
+    transactions,
+)
 from tallyhouse.plans.dimensions import DIM_DATE
 from tallyhouse.plans.star import Star, read_star
 from tallyhouse.settings import FAIL, SUCCESS
@@ -30,6 +37,20 @@ def amount_and_debt(silver: DataFrame, *groups: str) -> DataFrame:
     return totals.withColumn("avg_debt", rounded_ratio(F.col("total_debt"), F.col("txn_count"), 6))
 
 
+def debtors(silver: DataFrame, *groups: str) -> DataFrame:
+    """Accounts per group, and those among them with any debt. An ``id`` is taken as an account."""
+    debt = money_sum(debt_size(F.col("amount"))).alias("debt")
+    accounts, in_debt = F.count("*"), F.count_if(F.col("debt") > 0)
+    per_account = silver.groupBy(*groups, "id").agg(debt)
+    return per_account.groupBy(*groups).agg(
+        accounts.alias("account_count"),
+        in_debt.alias("debtor_count"),
+        share(in_debt, accounts).alias("debtor_pct"),
+        money_sum("debt").alias("total_debt"),
+        rounded_ratio(money_sum("debt"), in_debt).alias("debt_per_debtor"),
+    )
+
+
 def with_status(silver: DataFrame, statuses: Sequence[str] = (SUCCESS, FAIL)) -> DataFrame:
     """The transactions that have one of the statuses; by default, those that are settled."""
     return silver.where(F.col("status").isin(*statuses))
@@ -39,7 +60,9 @@ def top_segments(star: Star, count: int = 20) -> DataFrame:
     """The busiest combinations of year, month, weekday, card, city and status."""
     keys = ["date_sk", "card_id", "location_id", "status_id"]
     segment = ["year", "month_name", "day_name", "card_provider", "city_name", "status_label"]
-    daily = star.fact.groupBy(keys).agg(F.count("*").alias("rows"), money_sum("amount").alias("amount"))
+    daily = star.fact.groupBy(keys).agg(
+        F.count("*").alias("rows"), money_sum("amount").alias("amount")
+    )
     return (
         star.describe(daily, *keys)
         .groupBy(segment)
@@ -65,7 +88,9 @@ def by_period(star: Star) -> DataFrame:
         .rollup("year", "quarter", "month")
         .agg(
             count.alias("txn_count"),
-            *[money_sum_or_zero(name).alias(f"total_{name}") for name in ("amount", "debt", "discount")],
+            money_sum_or_zero("amount").alias("total_amount"),
+            money_sum_or_zero("debt").alias("total_debt"),
+            money_sum_or_zero("discount").alias("total_discount"),
             share(sum_if(F.col("status_label") == FAIL, "rows"), count).alias("fail_rate_pct"),
         )
         .select(F.coalesce(finest, F.lit("total")).alias("grain"), "*")
@@ -97,7 +122,12 @@ def city_status_debt(spark: SparkSession, data_dir: str, city: str = "Tehran") -
     # Copies share their content but not always their city, so only content may be tested early.
     candidates = read_conformed(spark, data_dir).where(content().contains(city))
     settled = with_status(transactions(candidates)).where(F.col("city") == city)
-    return amount_and_debt(settled, "city", "status").select("city", "status", "txn_count", "avg_debt")
+    return amount_and_debt(settled, "city", "status").drop("total_amount", "total_debt")
+
+
+def debtors_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts, rather than transactions, are in debt in each city, and by how much."""
+    return debtors(read_transactions(spark, data_dir), "city")
 
 
 def status_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

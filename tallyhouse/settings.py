@@ -70,7 +70,15 @@ class Source:
 
 
 _TEXT = {"status": "string", "time": "string", "card_type": "string", "city": "string"}
-ACCOUNT_COLUMNS = {"field": "int", "discount": "int", "balance_before": "int", "is_weekend": "string"}
+ACCOUNT_COLUMNS = {
+    "field": "int",
+    "discount": "int",
+    "balance_before": "int",
+    "is_weekend": "string",
+}
+
+# Other names that file headers use for a declared column.
+HEADER_ALIASES = {"fees": "field"}
 
 TRX_10K = Source("trx_10k", {**_TEXT, "amount": "float", "id": "bigint"}, DATE_FIRST)
 TRX_99 = Source("trx_99", {**_TEXT, "amount": "float", "id": "bigint"}, CLOCK_FIRST)

@@ -14,8 +14,9 @@ from tallyhouse.settings import Source
 from tallyhouse.sources import files
 
 # Quotes are doubled, as in RFC 4180; a backslash is an ordinary character.
-_CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
-_FIELD_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
+_LINE_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+_CSV_OPTIONS = {"header": True, "recursiveFileLookup": True, **_LINE_OPTIONS}
+_QUOTED = r'(?s)\A"(.*)"\z'
 
 _LINES_PER_PIECE = 1_000_000
 _PIECE_FOLDER = r"/piece=(-?\d+)_-?\d+_([^/]*)/"
@@ -24,7 +25,9 @@ _PIECE_FOLDER = r"/piece=(-?\d+)_-?\d+_([^/]*)/"
 _ESCAPED, _STAND_INS = "%*", "~!"
 
 
-def read_exports(spark: SparkSession, landing: str, source: Source, stream: bool = False) -> DataFrame:
+def read_exports(
+    spark: SparkSession, landing: str, source: Source, stream: bool = False
+) -> DataFrame:
     """A source's files under its declared schema, with each row's file and the load time.
 
     Fields bind by position, and one that is missing or of the wrong type becomes null.
@@ -36,18 +39,53 @@ def read_exports(spark: SparkSession, landing: str, source: Source, stream: bool
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line as an array. Quoted fields may hold commas, and keep their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+def read_deliveries(
+    spark: SparkSession, landing: str, sources: Sequence[Source], stream: bool = False
+) -> dict[str, DataFrame]:
+    """The files of all sources as bronze rows by source name, without storing them."""
+    return {
+        source.name: as_delivered(read_exports(spark, landing, source, stream))
+        for source in sources
+    }
 
 
-def unquote(field: Column) -> Column:
-    """A field without the double quotes around it."""
-    return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
+def parse_lines(data_lines: DataFrame, sources: Sequence[Source]) -> dict[str, DataFrame]:
+    """Archived lines other than headers as bronze rows by source name, without making files."""
+    return {
+        source.name: data_lines.where(F.col("source_system") == source.name).select(
+            F.inline(F.array(F.from_csv("line_text", source.schema, _LINE_OPTIONS))),
+            F.col("file_name").alias("_source_file"),
+            F.col("delivered_at").alias("ingested_at"),
+        )
+        for source in sources
+    }
+
+
+def split_fields(line: Column, separator: str = ",") -> Column:
+    """The fields of a line. Quoted ones may hold the separator, and keep their quotes."""
+    field = rf'{separator}((?:"[^"]*+")*+[^{separator}]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+
+
+def column_names(header_fields: Column) -> Column:
+    """A header's fields in lower case, without quotes and padding."""
+    return F.transform(
+        header_fields, lambda field: F.lower(F.trim(F.regexp_replace(field, _QUOTED, "$1")))
+    )
+
+
+def declared_columns(sources: Sequence[Source]) -> Column:
+    """The column names that the row's ``source_system`` declares; null for an unknown source."""
+    names = F.lit([source.name for source in sources])
+    columns = F.lit([list(source.columns) for source in sources])
+    return F.try_element_at(F.map_from_arrays(names, columns), "source_system")
 
 
 def write_pieces(
-    lines: DataFrame, folder: str, group_by: Sequence[str] = (), lines_per_piece: int = _LINES_PER_PIECE
+    lines: DataFrame,
+    folder: str,
+    group_by: Sequence[str] = (),
+    lines_per_piece: int = _LINES_PER_PIECE,
 ) -> None:
     """Write archived lines as CSV files, into subfolders by ``group_by`` and source.
 
@@ -86,7 +124,10 @@ def write_pieces(
 
 
 def lay_out(
-    lines: DataFrame, landing: str, sources: Sequence[Source], lines_per_piece: int = _LINES_PER_PIECE
+    lines: DataFrame,
+    landing: str,
+    sources: Sequence[Source],
+    lines_per_piece: int = _LINES_PER_PIECE,
 ) -> None:
     """Create a landing folder from archived lines. Lines of other sources are ignored."""
     spark = lines.sparkSession
@@ -105,8 +146,8 @@ def as_delivered(bronze: DataFrame) -> DataFrame:
     """
     path = F.col("_source_file")
     micros = F.nullif(F.regexp_extract(path, _PIECE_FOLDER, 1), F.lit(""))
-    name = F.url_decode(F.translate(F.regexp_extract(path, _PIECE_FOLDER, 2), _STAND_INS, _ESCAPED))
-    delivered_at = F.col("_delivered_at")
+    encoded = F.translate(F.regexp_extract(path, _PIECE_FOLDER, 2), _STAND_INS, _ESCAPED)
+    name, delivered_at = F.url_decode(encoded), F.col("_delivered_at")
     return (
         bronze.withColumn("_delivered_at", F.timestamp_micros(micros.cast("bigint")))
         .withColumns(

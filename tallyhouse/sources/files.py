@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _make_unique(spark: SparkSession, parent: str, purpose: str):
+    file_system, location = _resolve(spark, f"{parent}/tallyhouse-{purpose}-{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    return file_system, location
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     file_system, location = _resolve(spark, pattern)
@@ -24,12 +32,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     """Create a folder with a new, random name. Only that folder is removed when the JVM exits."""
-    file_system, location = _resolve(spark, f"{parent}/tallyhouse-{purpose}-{uuid.uuid4().hex}")
-    file_system.mkdirs(location)
+    file_system, location = _make_unique(spark, parent, purpose)
     file_system.deleteOnExit(location)
     return location.toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Create a folder with a new, random name. Only that folder is removed when the block ends."""
+    file_system, location = _make_unique(spark, parent, purpose)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name that is not taken, in a folder that exists."""
     file_system, location = _resolve(spark, target)

@@ -5,19 +5,24 @@ pruned by column and tells the planner its true size.
 """
 
 import tempfile
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources import files
 
+# A local property, so that the threads of a load inherit it and other loads don't see it.
+_SCOPE = "tallyhouse.scratch.scope"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not (context.master == "local" or context.master.startswith("local[")):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(files.make_temporary_folder(spark, tempfile.gettempdir(), "scratch"))
     return context.getCheckpointDir()
@@ -28,10 +33,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark), purpose)
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is materialized within the block as soon as it ends, so that loads don't pile up.
+
+    Frames over those tables must not be used afterwards.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_folder(spark, _shared_folder(spark), "steps") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and read them back, which also cuts their lineage."""
     spark = rows.sparkSession
-    folder = f"{new_folder(spark, 'step')}/rows"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or new_folder(spark, "step")
+    folder = f"{parent}/{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -84,6 +84,11 @@ class Warehouse:
         """Whether the table now holds the write that was given this load name."""
         return any(write.load == load for write in self._current(table))
 
+    def is_partitioned(self, table: str, column: str) -> bool:
+        """Whether the table's rows lie in one folder per value of the column."""
+        writes = self._current(table)
+        return len(writes) == 1 and bool(files.find(self.spark, f"{writes[0].folder}/{column}=*"))
+
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced rows, for a retention job to remove. Nothing here deletes them."""
         current = self._current(table)
@@ -121,7 +126,9 @@ class Warehouse:
             rows = _fit(rows, self._schema(writes[-1]), table, may_grow=schema == "merge")
         self._publish(table, "replace", rows, partition_by, load, check)
 
-    def append(self, table: str, rows: DataFrame, load: str = "", check: Check | None = None) -> None:
+    def append(
+        self, table: str, rows: DataFrame, load: str = "", check: Check | None = None
+    ) -> None:
         """Add rows to an unpartitioned table, or create it. A named load is added only once."""
         writes = self._current(table)
         if load and any(write.load == load for write in writes):
@@ -141,17 +148,19 @@ class Warehouse:
             changed = stored.join(changed, same_key, "left_anti").unionByName(changed)
         self.replace(table, changed.hint("rebalance"), schema="keep", load=load)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
         """Overwrite, in place, only those partitions of a partitioned table that the rows fill.
 
         This is the one write that is not atomic as a whole: repeat it after a failure.
         """
+        if not self.is_partitioned(table, column):
+            raise SchemaConflict(f"{table} is not partitioned by {column}")
         (write,) = self._current(table)
         (
             _fit(rows, self._schema(write), table, may_grow=False)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
+            .partitionBy(column)
             .parquet(write.folder)
         )
 

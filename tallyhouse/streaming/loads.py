@@ -81,10 +81,11 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, replay = Warehouse.temporary(spark), Replay(spark)
     landing = replay.of_exports(read_table(spark, data_dir, "export_lines"), DEFAULTS.source_names)
     replay.play(partial(start_bronze, warehouse, landing))
+    file_name = F.col("_source_file").alias("file_name")
+    nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}s") for name in ("time", "amount", "id")]
     return union_all(
-        rows.groupBy(F.lit(name).alias("source_system"), F.col("_source_file").alias("file_name")).agg(
-            F.count("*").alias("row_count"),
-            *[F.count_if(F.isnull(column)).alias(f"null_{column}s") for column in ("time", "amount", "id")],
+        rows.groupBy(F.lit(name).alias("source_system"), file_name).agg(
+            F.count("*").alias("row_count"), *nulls
         )
         for name, rows in stored_bronze(warehouse).items()
     )

@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources import scratch
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -24,7 +26,10 @@ class Progress:
 
 
 def for_each_load(
-    rows: DataFrame, handle: Callable[[DataFrame, str], None], progress: Progress, mode: str = "append"
+    rows: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    progress: Progress,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and a load name for the warehouse.
 
@@ -33,8 +38,10 @@ def for_each_load(
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+        spark = batch.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch.scope(spark):
+            handle(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     return (

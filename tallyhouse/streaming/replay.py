@@ -24,17 +24,22 @@ def _wave_by_time(tables: Sequence[DataFrame], column: str, waves: int) -> Colum
 
 
 class Replay:
-    """Files held back in scratch space, which arrive wave by wave in ``inbox/<name>``."""
+    """Files held back in scratch space, which arrive wave by wave in ``inbox/<name>``.
+
+    A stream creates its tables with its first batch, so an input without rows gets an empty file.
+    """
 
     def __init__(self, spark: SparkSession, waves: int = WAVES):
         self.spark = spark
         self.waves = waves
         self._folder = scratch.new_folder(spark, "replay")
-        self._held: dict[str, Callable[[int], str]] = {}
+        self._held: dict[str, list[str]] = {}
         self.inbox = f"{self._folder}/inbox"
         self.progress = Progress(f"{self._folder}/progress")
 
-    def of_tables(self, tables: Mapping[str, DataFrame], order: str | None = None) -> dict[str, DataFrame]:
+    def of_tables(
+        self, tables: Mapping[str, DataFrame], order: str | None = None
+    ) -> dict[str, DataFrame]:
         """Hold the tables back, and return a stream for each.
 
         Rows arrive by the timestamp column ``order``, equal values together, or else in any order.
@@ -47,7 +52,9 @@ class Replay:
         def hold(name: str) -> DataFrame:
             held = f"{self._folder}/held/{name}"
             tables[name].withColumn("wave", wave).write.partitionBy("wave").parquet(held)
-            self._expect(name, lambda number: f"{held}/wave={number}")
+            if not files.find(self.spark, f"{held}/wave=*"):
+                tables[name].limit(0).write.parquet(f"{held}/wave=0")
+            self._expect(name, held)
             return self._stream(name, tables[name].schema)
 
         return dict(zip(tables, run_for_each(self.spark, hold, tables)))
@@ -59,21 +66,23 @@ class Replay:
         wave = _wave_by_time([lines], "delivered_at", self.waves)
         csv_exports.write_pieces(lines.withColumn("wave", wave), held, group_by=["wave"])
         for name in source_names:
-            self._expect(name, lambda number, name=name: f"{held}/wave={number}/source_system={name}")
+            self._expect(name, held, f"source_system={name}")
+            if not files.find(self.spark, f"{held}/wave=*/source_system={name}"):
+                files.write_text(self.spark, f"{self.inbox}/{name}/empty.csv", "\n")
         return self.inbox
 
     def play(self, start: Callable[[Progress], StreamingQuery | list[StreamingQuery]]) -> None:
         """Let each wave arrive, and work it off with a new start from the saved progress."""
         for number in range(self.waves):
             for name, held in self._held.items():
-                for folder in files.find(self.spark, held(number)):
+                for folder in files.find(self.spark, held[number]):
                     files.move(self.spark, folder, f"{self.inbox}/{name}/{number}")
             started = start(self.progress)
             for query in started if isinstance(started, list) else [started]:
                 query.awaitTermination()
 
-    def _expect(self, name: str, held: Callable[[int], str]) -> None:
-        self._held[name] = held
+    def _expect(self, name: str, held: str, subfolder: str = "") -> None:
+        self._held[name] = [f"{held}/wave={number}/{subfolder}" for number in range(self.waves)]
         files.make_folder(self.spark, f"{self.inbox}/{name}")
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:

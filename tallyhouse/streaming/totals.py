@@ -29,10 +29,12 @@ _ALERT_ABOVE_PERCENT = 20
 def _keep_current(
     warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str], progress: Progress
 ) -> StreamingQuery:
-    """Store the changed rows of a streaming aggregate. They are absolute, so a repeat is harmless."""
-    return for_each_load(
-        totals, lambda changed, load: warehouse.upsert(table, changed, keys, load), progress, "update"
-    )
+    """Store the changed rows of a streaming aggregate. They are totals, so a repeat is harmless."""
+
+    def store(changed: DataFrame, load: str) -> None:
+        warehouse.upsert(table, changed, keys, load)
+
+    return for_each_load(totals, store, progress, mode="update")
 
 
 def start_reject_monitor(
@@ -40,12 +42,13 @@ def start_reject_monitor(
 ) -> StreamingQuery:
     """Count each source's rows and rejects per load day, with an alert on bad deliveries."""
     rows, rejected = F.count("*"), F.count("reject_reason")
+    reasons = [F.count_if(F.col("reject_reason") == name).alias(name) for name in REJECT_REASONS]
     days = (
         conform(bronze, settings)
         .groupBy("source_system", utc_date(F.col("ingested_at")).alias("load_date"))
         .agg(
             rows.alias("row_count"),
-            *[F.count_if(F.col("reject_reason") == reason).alias(reason) for reason in REJECT_REASONS],
+            *reasons,
             share(rejected, rows).alias("reject_pct"),
             (rejected * 100 > rows * _ALERT_ABOVE_PERCENT).alias("alert"),
         )
@@ -53,12 +56,15 @@ def start_reject_monitor(
     return _keep_current(warehouse, DAILY_REJECTS, days, ["source_system", "load_date"], progress)
 
 
-def start_bucket_revenue(warehouse: Warehouse, staging: DataFrame, progress: Progress) -> StreamingQuery:
+def start_bucket_revenue(
+    warehouse: Warehouse, staging: DataFrame, progress: Progress
+) -> StreamingQuery:
     """Add a stream of staged purchases up per month, category and discount bucket."""
     months = staging.groupBy(
         F.trunc(staged_date(), "month").alias("month_start"), "category", discount_bucket()
     ).agg(F.count("*").alias("item_count"), money_sum_or_zero("final_price").alias("revenue"))
-    return _keep_current(warehouse, MONTHLY_REVENUE, months, ["month_start", "category", BUCKET], progress)
+    keys = ["month_start", "category", BUCKET]
+    return _keep_current(warehouse, MONTHLY_REVENUE, months, keys, progress)
 
 
 def add_hourly_outcomes(warehouse: Warehouse, load: str) -> None:
@@ -71,18 +77,16 @@ def add_hourly_outcomes(warehouse: Warehouse, load: str) -> None:
         "success_count": F.count_if(F.col("status") == SUCCESS),
         "fail_count": F.count_if(F.col("status") == FAIL),
     }
-    changed = (
-        warehouse.read(SILVER, only=load)
-        .dropna(subset=hour)
-        .groupBy(hour)
-        .agg(*[count.alias(name) for name, count in counts.items()], money_sum("amount").alias("total_amount"))
+    inserted = warehouse.read(SILVER, only=load).dropna(subset=hour)
+    changed = inserted.groupBy(hour).agg(
+        *[count.alias(name) for name, count in counts.items()],
+        money_sum("amount").alias("total_amount"),
     )
     if warehouse.exists(HOURLY_OUTCOMES):
         so_far = warehouse.read(HOURLY_OUTCOMES).join(changed, hour, "left_semi")
-        changed = (
-            changed.unionByName(so_far)
-            .groupBy(hour)
-            .agg(*[F.sum(name).alias(name) for name in counts], money_sum("total_amount").alias("total_amount"))
+        changed = changed.unionByName(so_far).groupBy(hour).agg(
+            *[F.sum(name).alias(name) for name in counts],
+            money_sum("total_amount").alias("total_amount"),
         )
     warehouse.upsert(HOURLY_OUTCOMES, changed, hour, load)
 
@@ -96,7 +100,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep volume and outcomes per hour current, counting copies once, and return the final table."""
+    """Keep volume and outcomes per hour current, counting copies once, and return the table."""
     warehouse = Warehouse.temporary(spark)
     replay, bronze = replay_bronze(spark, data_dir)
     replay.play(partial(start_silver, warehouse, bronze, then=[add_hourly_outcomes]))
