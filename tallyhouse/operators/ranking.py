@@ -1,15 +1,22 @@
-"""Running totals, row numbers and ranks over orders too long for one task."""
+"""Running totals, row numbers and ranks over orders that may be too long for one task.
+
+A stored table whose files prove that it is small takes a plain window instead.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import is_small, lookup
 from tallyhouse.sources.scratch import materialize
 
 
+def _so_far(groups: Sequence[str], order: Sequence[Column | str], last: int = 0) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,
@@ -27,30 +34,33 @@ def with_running_total(
         rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*within, "_range"]
-    in_turn = Window.partitionBy(*within).orderBy("_range")
-    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.groupBy(piece).agg(F.sum(weight).alias("_weight"))
-    offsets = offsets.select(*piece, F.zeroifnull(F.sum("_weight").over(earlier)).alias("_offset"))
-    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_offset") + F.sum(weight).over(so_far)
+    earlier = F.sum(F.sum(weight)).over(_so_far(within, ["_range"], last=-1))
+    offsets = ranges.groupBy(piece).agg(F.zeroifnull(earlier).alias("_offset"))
+    total = F.col("_offset") + F.sum(weight).over(_so_far(piece, order))
     return ranges.join(offsets, piece).select(*rows.columns, total.alias(name))
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
+    table: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows from 1, without gaps, in each ``within`` group."""
-    return with_running_total(rows, name, F.lit(1), order, within)
+    """Number the rows of a stored table from 1, without gaps, in each ``within`` group."""
+    if is_small(table):
+        return table.withColumn(name, F.count("*").over(_so_far(within, order)))
+    return with_running_total(table, name, F.lit(1), order, within)
 
 
 def with_ranks(rows: DataFrame, **measures: Column) -> DataFrame:
     """Add one rank per measure: 1 plus the number of rows with a higher value.
 
-    Only the distinct values are put in order, so a value that most rows share costs nothing.
-    Measures are compared as doubles and must not be null.
+    Of a large table only the distinct values are put in order, so a value that most rows share
+    costs nothing. Measures are compared as doubles and must not be null.
     """
     values = {name: measure.cast("double") for name, measure in measures.items()}
     ranked = materialize(rows)
+    if is_small(ranked):
+        return ranked.withColumns(
+            {name: F.rank().over(Window.orderBy(value.desc())) for name, value in values.items()}
+        )
     counts = stack(ranked, values, ("_measure", "_value")).groupBy("_measure", "_value").count()
     ranks = materialize(
         with_running_total(counts, "at_least", F.col("count"), [F.desc("_value")], ["_measure"])

@@ -30,6 +30,8 @@ ACCOUNT_MEASURES = ["fees", "discount", "balance_before"]
 LINEAGE = ["_source_file", "ingested_at"]
 REJECT_REASONS = ["invalid_time", "missing_amount", "amount_out_of_range", "missing_id"]
 
+_PARSED = ["happened_at", "amount", "id"]
+
 Bronze = Mapping[str, DataFrame]
 
 
@@ -39,7 +41,9 @@ def conform(bronze: Bronze, settings: Settings = DEFAULTS) -> DataFrame:
     ``bronze`` holds a batch or streaming frame per source name. The raw ``time`` and the raw
     account columns stay, for the quarantine. Nothing is shuffled.
     """
-    typed = union_all(_type_source(bronze[source.name], source) for source in settings.sources)
+    united = union_all(_type_source(bronze[source.name], source) for source in settings.sources)
+    # Above the union, so that all later steps are planned and compiled once and not per source.
+    typed = with_columns_once(united, **{name: F.col(name) for name in _PARSED})
     labels = {name: clean_label(F.col(name), settings.synonyms[name]) for name in LABELS}
     labelled = with_absent_columns(typed, {"fees": MONEY, **ACCOUNT_COLUMNS}).withColumns(labels)
     return judge(labelled, settings)
@@ -48,19 +52,19 @@ def conform(bronze: Bronze, settings: Settings = DEFAULTS) -> DataFrame:
 def _type_source(rows: DataFrame, source: Source) -> DataFrame:
     kinds = dict(rows.dtypes)
     amount, account = F.col("amount"), F.col("id")
-    typed = with_columns_once(
-        rows,
-        happened_at=parse_time(F.col("time"), source.time_pattern),
-        amount=parse_money(amount) if kinds["amount"] == "string" else amount.try_cast(MONEY),
-        id=parse_integer(account) if kinds["id"] == "string" else account.try_cast("bigint"),
-    )
+    columns = {
+        "source_system": F.lit(source.name),
+        "happened_at": parse_time(F.col("time"), source.time_pattern),
+        "amount": parse_money(amount) if kinds["amount"] == "string" else amount.try_cast(MONEY),
+        "id": parse_integer(account) if kinds["id"] == "string" else account.try_cast("bigint"),
+    }
     if source.fees_column in kinds:
-        typed = typed.withColumn("fees", F.col(source.fees_column).try_cast(MONEY))
+        columns["fees"] = F.col(source.fees_column).try_cast(MONEY)
+    typed = rows.withColumns(columns)
     if source.adjust:
         typed = source.adjust(typed)
     optional = [name for name in ("fees", *ACCOUNT_COLUMNS) if name in typed.columns]
-    common = ["id", *LABELS, "time", "happened_at", "amount", *LINEAGE]
-    return typed.select(F.lit(source.name).alias("source_system"), *common, *optional)
+    return typed.selectExpr("source_system", *LABELS, "time", *_PARSED, *LINEAGE, *optional)
 
 
 def convert_currency(rate: int | Decimal) -> Callable[[DataFrame], DataFrame]:

@@ -137,7 +137,7 @@ def as_table(keyed: DataFrame, dimension: LabelDimension) -> DataFrame:
 
 
 def number_labels(labels: DataFrame) -> DataFrame:
-    """Add a ``member_id`` that numbers each dimension's labels from 1 in code point order."""
+    """Give stored labels a ``member_id``, from 1 in code point order within each dimension."""
     return with_row_number(labels, "member_id", ["label"], within=["dimension"])
 
 
@@ -171,7 +171,7 @@ def extend_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
 
 def renumber_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:
     """Replace the dimensions by silver's labels, numbered afresh. Older facts become invalid."""
-    _replace_all(warehouse, number_labels(label_counts(silver)))
+    _replace_all(warehouse, number_labels(materialize(label_counts(silver))))
 
 
 def hash_dimensions(warehouse: Warehouse, silver: DataFrame) -> None:

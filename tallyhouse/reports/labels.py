@@ -36,7 +36,7 @@ def spellings(
 
 def labels_by_frequency(silver: DataFrame) -> DataFrame:
     """A stored table of silver's labels. ``node`` numbers them, the most frequent first."""
-    counts = (
+    counts = materialize(
         silver.unpivot([], LABELS, "attribute", "label")
         .where(is_filled(F.col("label")))
         .groupBy("attribute", "label")

@@ -37,7 +37,7 @@ def unmatched_values(silver: DataFrame, days: DataFrame, tables: Tables) -> Data
 
 def key_drift(silver: DataFrame, tables: Tables) -> DataFrame:
     """For each stored member, the key that renumbering would give it and who would get its key."""
-    rebuilt = materialize(dimensions.number_labels(dimensions.label_counts(silver)))
+    rebuilt = dimensions.number_labels(materialize(dimensions.label_counts(silver)))
     heirs = rebuilt.selectExpr("dimension", "member_id AS stored_id", "label AS label_at_stored_id")
     drifted = ~F.col("stored_id").eqNullSafe(F.col("rebuilt_id"))
     return (

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session tuned for one machine. On a cluster, pass the jobs your own session."""
@@ -15,13 +17,17 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName("tallyhouse")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", _THROUGHPUT_OPTIONS)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "512k")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+        # These three let queries, and the restarts of a stream, reuse each other's compiled code.
         .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.sql.codegen.useIdInClassName", False)
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .getOrCreate()
     )
