@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import demand, entry_errors, failure_risk
+from tallyhouse.models import demand, entry_errors, failure_rates, failure_risk
 from tallyhouse.plans import (
     bronze,
     dimensions,
@@ -21,16 +21,20 @@ from tallyhouse.plans import (
     reprocessing,
     silver,
     star,
+    withdrawal,
 )
 from tallyhouse.reports import (
     amounts,
+    baskets,
     confounders,
     deliveries,
     discounts,
     identity,
     labels,
+    links,
     migration,
     purchase_audits,
+    raw_values,
     transactions,
 )
 from tallyhouse.streaming import loads, totals
@@ -54,6 +58,8 @@ TOPICS: dict[str, list[Job]] = {
         star.gold_star_rebuild,
         star.gold_validation,
         star.fact_hashed_keys,
+        star.calendar_extension,
+        links.star_link_audit,
         marts.marts_publish,
         marts.mart_daily_city_card,
         marts.mart_hourly_volume,
@@ -68,6 +74,7 @@ TOPICS: dict[str, list[Job]] = {
         incremental.mart_daily_refresh,
         reprocessing.silver_rule_backfill,
         reprocessing.quarantine_replay,
+        withdrawal.delivery_withdrawal,
         realign.csv_realignment,
     ],
     "Streams": [
@@ -87,9 +94,12 @@ TOPICS: dict[str, list[Job]] = {
         transactions.status_extracts,
         transactions.star_top_segments,
         transactions.period_rollup,
+        labels.top_cities_without_typos,
     ],
     "Data quality": [
         deliveries.csv_file_audit,
+        raw_values.swapped_column_detection,
+        raw_values.unreadable_value_shapes,
         deliveries.flag_rejects,
         deliveries.reject_reason_counts,
         deliveries.column_population_rates,
@@ -131,9 +141,12 @@ TOPICS: dict[str, list[Job]] = {
         discounts.bucket_fix_impact,
         discounts.discount_by_product_speed,
         confounders.discount_balance_tests,
+        confounders.discount_lift_intervals,
+        baskets.discount_basket_value,
     ],
     "Models": [
         failure_risk.failure_risk_model,
+        failure_rates.city_failure_outliers,
         entry_errors.amount_entry_error_model,
         demand.discount_demand_model,
         demand.discount_causal_effect,

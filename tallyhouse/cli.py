@@ -8,10 +8,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS, TOPICS
-from tallyhouse.plans.full_run import LAYERS, run_warehouse, table_totals, update_warehouse
+from tallyhouse.plans.full_run import (
+    LAYERS,
+    rebuild_gold,
+    run_warehouse,
+    table_totals,
+    update_warehouse,
+)
+from tallyhouse.plans.reprocessing import replay_quarantine
+from tallyhouse.plans.withdrawal import withdraw_files, withdrawal_outcomes
 from tallyhouse.reports.discounts import run_study
 from tallyhouse.settings import WITH_FEES
 from tallyhouse.sources.csv_exports import read_deliveries
+from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.loads import start_star
 from tallyhouse.streaming.micro_batches import Progress
@@ -41,6 +50,24 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     start_star(Warehouse(spark, options.warehouse), bronze, progress, WITH_FEES).awaitTermination()
 
 
+def recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Move quarantined rows whose time can be repaired into silver, the star and the marts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    replay_quarantine(warehouse, WITH_FEES)
+    rebuild_gold(warehouse)
+    return table_totals(warehouse)
+
+
+def withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take a source's files, named as in _source_file, out of silver, the star and the marts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    files = [(options.source, file) for file in options.files]
+    schema = "source_system string, _source_file string"
+    withdraw_files(warehouse, small_table(spark, files, schema), options.load)
+    rebuild_gold(warehouse)
+    return withdrawal_outcomes(warehouse, options.load)
+
+
 def study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Reload the shop purchases from staged Parquet files and store the discount reports."""
     return run_study(Warehouse(spark, options.warehouse), spark.read.parquet(options.staging))
@@ -87,6 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     add(stream, "landing", "warehouse", "checkpoint").add_argument(
         "--interval", help="such as '1 minute'; without it, stop when all files are loaded"
     )
+    add(recover, "warehouse")
+    add(withdraw, "warehouse", "load", "source").add_argument("files", nargs="+")
     add(study, "staging", "warehouse")
     add(sql, "warehouse", "query")
     add(job, "data_dir").add_argument("name", choices=JOBS, metavar="name")

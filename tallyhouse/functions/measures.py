@@ -9,6 +9,9 @@ from tallyhouse.functions.numbers import MONEY, MONEY_TOTAL
 
 WIDE = "decimal(38,2)"
 
+# A normal estimate lies within this many standard errors of the truth 95 times in 100.
+Z_95 = 1.96
+
 
 def money_sum(amount: Column | str) -> Column:
     """Sum of amounts or of partial sums, always in the same type; null if there is none."""

@@ -7,13 +7,12 @@ with itself in other months. They are closed forms: a few aggregations, no itera
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import Z_95
 from tallyhouse.operators.columns import first_match, with_columns_once
 from tallyhouse.plans.purchases import read_staging, typed_purchases
 from tallyhouse.reports.discounts import BUCKET, DISCOUNT, NO_DISCOUNT, discount_bucket
 from tallyhouse.sources.scratch import materialize
 
-_Z_95 = 1.96
-
 
 def _monthly(purchases: DataFrame) -> DataFrame:
     """The purchases with a product, a ``month`` and a possible discount; null is no discount."""
@@ -108,7 +107,7 @@ def offer_effects(purchases: DataFrame) -> DataFrame:
     )
     ratio = F.col("ratio")
     log_error = F.expr("try_divide(sqrt(greatest(tt - 2 * ratio * tu + ratio * ratio * uu, 0)), t)")
-    margin = F.when(F.col("compared_products") > 1, F.exp(_Z_95 * log_error))
+    margin = F.when(F.col("compared_products") > 1, F.exp(Z_95 * log_error))
     naive = F.try_divide("rate", F.max(F.when(is_base, F.col("rate"))).over(Window.partitionBy()))
     findings = {"raises sales": ratio / margin > 1, "lowers sales": ratio * margin < 1}
     return buckets.select(

@@ -49,16 +49,21 @@ def conform(bronze: Bronze, settings: Settings = DEFAULTS) -> DataFrame:
     return judge(labelled, settings)
 
 
-def _type_source(rows: DataFrame, source: Source) -> DataFrame:
+def parsed_values(rows: DataFrame, source: Source) -> dict[str, Column]:
+    """What a bronze table's ``time``, ``amount`` and ``id`` stand for; null where unreadable."""
     kinds = dict(rows.dtypes)
     amount, account = F.col("amount"), F.col("id")
-    columns = {
-        "source_system": F.lit(source.name),
-        "happened_at": parse_time(F.col("time"), source.time_pattern),
+    return {
+        "time": parse_time(F.col("time"), source.time_pattern),
         "amount": parse_money(amount) if kinds["amount"] == "string" else amount.try_cast(MONEY),
         "id": parse_integer(account) if kinds["id"] == "string" else account.try_cast("bigint"),
     }
-    if source.fees_column in kinds:
+
+
+def _type_source(rows: DataFrame, source: Source) -> DataFrame:
+    values = parsed_values(rows, source)
+    columns = {"source_system": F.lit(source.name), "happened_at": values.pop("time"), **values}
+    if source.fees_column in rows.columns:
         columns["fees"] = F.col(source.fees_column).try_cast(MONEY)
     typed = rows.withColumns(columns)
     if source.adjust:

@@ -6,6 +6,7 @@ that they fit into one task.
 """
 
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +79,20 @@ def calendar_days(spark: SparkSession, calendar: Calendar = DEFAULTS.calendar) -
     )
 
 
+def calendar_covering(silver: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Calendar:
+    """The calendar in whole years, grown by the adjoining years that have transactions.
+
+    A year beyond a gap, such as the 1970 of an unset clock, is left out.
+    """
+    years = set(silver.agg(F.collect_set(F.year("transaction_date"))).first()[0])
+    first, last = calendar.first_day.year, calendar.last_day.year
+    while first - 1 in years:
+        first -= 1
+    while last + 1 in years:
+        last += 1
+    return Calendar(date(first, 1, 1), date(last, 12, 31), calendar.weekend)
+
+
 def clock_minutes(spark: SparkSession) -> DataFrame:
     """One row per minute of the day, keyed by the number ``HHmm``."""
     minutes = spark.range(0, 24 * 60, numPartitions=1).selectExpr(

@@ -69,6 +69,12 @@ def update_warehouse(
     load_marts(warehouse, [mart for mart in MARTS if mart is not DAILY_CITY_CARD])
 
 
+def rebuild_gold(warehouse: Warehouse, settings: Settings = WITH_FEES) -> None:
+    """Load the star and the marts again after silver was corrected. Dimension keys stay."""
+    load_star(warehouse, calendar=settings.calendar)
+    load_marts(warehouse)
+
+
 def table_totals(warehouse: Warehouse, settings: Settings = WITH_FEES) -> DataFrame:
     """The rows of every stored data table, and the money of those that must agree on it."""
     amounts = dict.fromkeys([SILVER, COPIES, FACT], "amount")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationFailed
-from tallyhouse.functions.measures import money_sum
+from tallyhouse.functions.measures import money_sum, money_sum_or_zero
 from tallyhouse.operators.columns import stack, union_all
 from tallyhouse.operators.dedup import count_repeated_keys
 from tallyhouse.operators.joins import lookup
@@ -250,3 +250,24 @@ def fact_hashed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     load_star(warehouse, dimensions.hash_dimensions)
     hashed = [F.col(dimension.key).alias(f"{dimension.name}_key") for dimension in LABEL_DIMENSIONS]
     return warehouse.read(FACT).select(KEY, "date_sk", "time_id", *hashed, "amount")
+
+
+def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star on a calendar grown to fit the data, and show what each year links."""
+    warehouse = warehouse_for_star(spark, data_dir)
+    load_star(warehouse, calendar=dimensions.calendar_covering(warehouse.read(SILVER)))
+    star, fixed = Star.stored(warehouse), DEFAULTS.calendar
+    is_added = ~F.col("year").between(fixed.first_day.year, fixed.last_day.year)
+    daily = star.fact.groupBy("date_sk").agg(
+        F.count("*").alias("rows"), money_sum("amount").alias("amount")
+    )
+    return (
+        star.tables[DIM_DATE]
+        .join(daily, "date_sk", "left")
+        .groupBy("year", is_added.alias("is_added"))
+        .agg(
+            F.count("*").alias("day_count"),
+            F.zeroifnull(F.sum("rows")).alias("fact_rows"),
+            money_sum_or_zero("amount").alias("total_amount"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Whether the discount buckets differ in anything but their discount.
+"""Whether chance, or anything but the discount, explains what the discount reports show.
 
 If high discounts went to cheaper items or to one category, that could explain a bucket's
 revenue. With millions of rows any difference is significant, so its size is judged too.
@@ -7,9 +7,10 @@ revenue. With millions of rows any difference is significant, so its size is jud
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import Z_95
 from tallyhouse.operators.columns import first_match
 from tallyhouse.plans.purchases import read_staging
-from tallyhouse.reports.discounts import BUCKET, discount_bucket
+from tallyhouse.reports.discounts import BUCKET, discount_bucket, discount_sides
 
 _ONE_SIDED_Z_95 = 1.645
 
@@ -87,6 +88,37 @@ def balance_tests(purchases: DataFrame) -> DataFrame:
     return tests.withColumn("verdict", F.coalesce(verdict, F.lit("balanced")))
 
 
+def lift_intervals(purchases: DataFrame) -> DataFrame:
+    """Each category's lift with a 95% interval, by the delta method for a ratio of means."""
+    moments = []
+    for side, applies in discount_sides().items():
+        price = F.when(applies, F.col("final_price"))
+        moments += [
+            F.count(price).alias(f"{side}_items"),
+            F.try_divide(F.sum(price).cast("double"), F.count(price)).alias(f"{side}_mean"),
+            F.try_divide(F.var_samp(price), F.count(price)).alias(f"{side}_noise"),
+        ]
+    base = F.nullifzero("full_mean")
+    ratio = F.col("off_mean") / base
+    error = F.sqrt(F.col("off_noise") + ratio * ratio * F.col("full_noise")) / F.abs(base)
+    lift, margin = 100 * (ratio - 1), 100 * Z_95 * error
+    categories = purchases.groupBy("category").agg(*moments)
+    return categories.select(
+        "category",
+        F.col("off_items").alias("discounted_items"),
+        F.col("full_items").alias("undiscounted_items"),
+        lift.alias("lift_pct"),
+        (lift - margin).alias("lift_low_pct"),
+        (lift + margin).alias("lift_high_pct"),
+        F.coalesce(F.abs(lift) > margin, F.lit(False)).alias("is_significant"),
+    )
+
+
+def discount_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how sure each category's discount lift is, so that small categories don't mislead."""
+    return lift_intervals(read_staging(spark, data_dir))
+
+
 def discount_balance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether list price, category or payment method differ between discount buckets."""
     return balance_tests(read_staging(spark, data_dir))

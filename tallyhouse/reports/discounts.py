@@ -54,6 +54,11 @@ def faulty_bucket() -> Column:
     )
 
 
+def discount_sides() -> dict[str, Column]:
+    """Which items are sold ``off`` the list price and which in ``full``; a surcharge is neither."""
+    return {"off": F.col(DISCOUNT) > 0, "full": F.zeroifnull(DISCOUNT) == 0}
+
+
 def sales_totals(purchases: DataFrame, *groups: str) -> DataFrame:
     """Per discount and group: ``items``, and the sums and counts of prices paid and listed."""
     return purchases.groupBy(DISCOUNT, *groups).agg(
@@ -66,10 +71,9 @@ def sales_totals(purchases: DataFrame, *groups: str) -> DataFrame:
 
 
 def _both_sides(totals: DataFrame) -> DataFrame:
-    """Per category, the totals of items sold ``off`` the list price and in ``full``."""
-    sides = {"off": F.col(DISCOUNT) > 0, "full": F.zeroifnull(DISCOUNT) == 0}
+    """Per category, the totals of both :func:`discount_sides`."""
     measures = []
-    for side, applies in sides.items():
+    for side, applies in discount_sides().items():
         measures += [
             sum_if(applies, "paid_items").alias(f"{side}_items"),
             money_sum(F.when(applies, F.col("paid"))).alias(f"{side}_paid"),

@@ -12,6 +12,9 @@ from tallyhouse.operators.joins import lookup, with_group_totals
 from tallyhouse.operators.ranking import with_row_number
 from tallyhouse.operators.similarity import lowest_neighbours, spanning_links
 from tallyhouse.plans.conform import LABELS, Bronze, read_bronze, read_transactions
+from tallyhouse.plans.dimensions import LOCATION, LabelDimension
+from tallyhouse.plans.marts import TOP_CITIES
+from tallyhouse.plans.star import Star, read_star
 from tallyhouse.settings import DEFAULTS, KNOWN_CITIES, Settings
 from tallyhouse.sources.scratch import materialize
 
@@ -34,16 +37,19 @@ def spellings(
     return labelled.select("attribute", "raw_value", "label", "row_count")
 
 
+def _frequent_first(counts: DataFrame) -> DataFrame:
+    order = [F.desc("label_rows"), "label", "attribute"]
+    return materialize(with_row_number(materialize(counts), "node", order))
+
+
 def labels_by_frequency(silver: DataFrame) -> DataFrame:
     """A stored table of silver's labels. ``node`` numbers them, the most frequent first."""
-    counts = materialize(
+    return _frequent_first(
         silver.unpivot([], LABELS, "attribute", "label")
         .where(is_filled(F.col("label")))
         .groupBy("attribute", "label")
         .agg(F.count("*").alias("label_rows"))
     )
-    frequent_first = [F.desc("label_rows"), "label", "attribute"]
-    return materialize(with_row_number(counts, "node", frequent_first))
 
 
 def _as_texts(labels: DataFrame) -> DataFrame:
@@ -91,6 +97,29 @@ def cluster_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def fold_typos(star: Star, dimension: LabelDimension, min_ratio: int = 20) -> Star:
+    """The star with each likely typo of a dimension under the label that it misspells.
+
+    A label is a likely typo if the suggested one is ``min_ratio`` times as frequent. No key and no
+    fact row changes, so reports that group by label can be corrected without a reload.
+    """
+    counts = star.describe(star.fact.groupBy(dimension.key).count(), dimension.key).select(
+        F.lit(dimension.attribute).alias("attribute"),
+        F.col(dimension.label).alias("label"),
+        F.col("count").alias("label_rows"),
+    )
+    typos = suggest_merges(_frequent_first(counts)).where(
+        F.col("suggested_rows") >= min_ratio * F.col("label_rows")
+    )
+    folded = (
+        star.tables[dimension.table]
+        .join(typos, F.col(dimension.label) == F.col("label"), "left")
+        .select(dimension.key, F.coalesce("suggested_label", dimension.label))
+        .toDF(dimension.key, dimension.label)
+    )
+    return Star(star.fact, {**star.tables, dimension.table: folded})
+
+
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw status, card and city with its frequency and the label that cleaning gives it."""
     return spellings(read_bronze(spark, data_dir))
@@ -116,3 +145,8 @@ def label_merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather near-identical labels into families, each with one spelling to merge into."""
     return cluster_labels(labels_by_frequency(read_transactions(spark, data_dir)))
+
+
+def top_cities_without_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the cities by volume and failure rate, counting likely typos under the right name."""
+    return TOP_CITIES.build(fold_typos(read_star(spark, data_dir), LOCATION))

@@ -43,6 +43,9 @@ FAIL = "Fail"
 
 AMOUNT_CEILING = 5_000_000
 
+# A delivery is bad if more than this percentage of its rows is invalid.
+REJECT_ALERT_PERCENT = 20
+
 
 @dataclass(frozen=True)
 class Source:

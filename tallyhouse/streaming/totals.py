@@ -13,7 +13,7 @@ from tallyhouse.plans.conform import REJECT_REASONS, Bronze, conform
 from tallyhouse.plans.purchases import STAGING, read_staging, staged_date
 from tallyhouse.plans.silver import SILVER
 from tallyhouse.reports.discounts import BUCKET, discount_bucket
-from tallyhouse.settings import DEFAULTS, FAIL, SUCCESS, Settings
+from tallyhouse.settings import DEFAULTS, FAIL, REJECT_ALERT_PERCENT, SUCCESS, Settings
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.loads import replay_bronze, start_silver
 from tallyhouse.streaming.micro_batches import Progress, for_each_load
@@ -23,8 +23,6 @@ DAILY_REJECTS = "daily_rejects"
 HOURLY_OUTCOMES = "hourly_outcomes"
 MONTHLY_REVENUE = "monthly_bucket_revenue"
 
-_ALERT_ABOVE_PERCENT = 20
-
 
 def _keep_current(
     warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str], progress: Progress
@@ -50,7 +48,7 @@ def start_reject_monitor(
             rows.alias("row_count"),
             *reasons,
             share(rejected, rows).alias("reject_pct"),
-            (rejected * 100 > rows * _ALERT_ABOVE_PERCENT).alias("alert"),
+            (rejected * 100 > rows * REJECT_ALERT_PERCENT).alias("alert"),
         )
     )
     return _keep_current(warehouse, DAILY_REJECTS, days, ["source_system", "load_date"], progress)

@@ -13,6 +13,9 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS
 from tests.support import JobResults, write_data_folder
 
+# Tests run many plans over few rows, so the JVM's slower, optimising compiler never pays off.
+_QUICK_START_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,13 +23,16 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", _QUICK_START_OPTIONS)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.shuffle.partitions", 3)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.sql.codegen.useIdInClassName", False)
+        .config("spark.sql.artifact.isolation.enabled", False)
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .getOrCreate()
     )
@@ -54,6 +60,13 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test twice: by the routes for small tables, and by those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

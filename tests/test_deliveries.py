@@ -4,6 +4,7 @@ from datetime import date
 
 from tallyhouse.plans.realign import realign_lines, repair_report
 from tallyhouse.reports.deliveries import daily_volumes
+from tallyhouse.reports.raw_values import column_resemblance
 from tests.support import (
     HEADER,
     LINES_SCHEMA,
@@ -65,3 +66,17 @@ def test_missing_thin_and_swollen_days_raise_alerts(spark):
     assert values(volumes.dropna(subset="alert"), "load_date", "alert") == [
         (date(2025, 1, day), alert) for day, alert in alerts.items()
     ]
+
+
+def test_swapped_columns_are_told_from_unknown_values(spark):
+    history = bronze_of(spark, *[transaction()] * 3, transaction(card_type="qom"))
+    swapped = transaction(card_type=" QOM", city="Nano", _source_file="swapped.csv")
+    novel = transaction(status=None, card_type="new", city="Yazd", _source_file="novel.csv")
+    found = column_resemblance(bronze_of(spark, swapped, novel), history)
+    assert values(found, "file_name", "column_name", "looks_like", "is_misplaced") == [
+        ("novel.csv", "card_type", "card_type", False),
+        ("novel.csv", "city", "city", False),
+        ("swapped.csv", "card_type", "city", True),
+        ("swapped.csv", "city", "card_type", True),
+        ("swapped.csv", "status", "status", False),
+    ]

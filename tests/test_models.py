@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models import demand, entry_errors, failure_risk
+from tallyhouse.models.failure_rates import shrunken_rates
 from tallyhouse.reports.confounders import balance_tests
 from tallyhouse.reports.identity import chance_collisions
 from tallyhouse.sources.scratch import materialize
@@ -122,3 +123,23 @@ def test_the_collision_estimate_is_near_the_number_of_rows_really_merged(spark):
     )
     (estimate,) = values(chance_collisions(distinct), "expected_false_copies")
     assert estimate == pytest.approx(len(payments) - len(set(payments)), 0.2)
+
+
+def test_shrunken_rates_are_closer_to_the_true_ones_than_raw_rates(spark):
+    generator = random.Random(7)
+    truth = {f"town {number}": generator.uniform(0.1, 0.3) for number in range(200)}
+    sizes = {city: generator.choice([1, 3, 10, 200]) for city in truth} | {"Qom": 1000}
+    truth["Qom"] = 0.35
+    rows = [
+        (city, "Fail" if generator.random() < truth[city] else "Success")
+        for city, size in sizes.items()
+        for _ in range(size)
+    ]
+    found = shrunken_rates(frame(spark, rows, "city string, status string"), "city").collect()
+    raw_error, likely_error = (
+        sum((row[rate] - truth[row.city]) ** 2 for row in found)
+        for rate in ("raw_rate", "likely_rate")
+    )
+    assert likely_error < raw_error / 5
+    assert [row.finding for row in found if row.city == "Qom"] == ["high"]
+    assert {row.finding for row in found if row.txn_count == 1} == {"usual"}

@@ -13,7 +13,7 @@ from tallyhouse.operators import dedup
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import is_small, lookup, with_group_totals
 from tallyhouse.operators.quantiles import estimated_quantiles, exact_quantiles
-from tallyhouse.operators.ranking import with_ranks, with_running_total
+from tallyhouse.operators.ranking import with_ranks, with_row_number, with_running_total
 from tallyhouse.operators.similarity import lowest_neighbours
 from tallyhouse.sources.scratch import materialize
 from tests.support import frame, plan_of, values
@@ -91,7 +91,15 @@ def test_running_totals_cross_range_bounds(table, skewed, as_if_large):
     assert values(per_key.where(F.col("key") == HOT), "total") == list(range(1, 201))
 
 
-def test_equal_values_share_a_rank_and_leave_gaps(table, skewed, as_if_large):
+def test_rows_are_numbered_without_gaps_in_each_group(table, skewed, either_size):
+    keys = [key for key, _, _ in skewed]
+    expected = [(place, keys[: place + 1].count(key)) for place, key in enumerate(keys)]
+    numbered = with_row_number(table, "number", ["place"], within=["key"])
+    assert values(numbered, "place", "number") == expected
+    assert ("number", "bigint") in numbered.dtypes
+
+
+def test_equal_values_share_a_rank_and_leave_gaps(table, skewed, either_size):
     expected = [(place, 1 + sum(row[2] > value for row in skewed)) for _, place, value in skewed]
     assert values(with_ranks(table, rank=F.col("value")), "place", "rank") == expected
 

@@ -6,9 +6,18 @@ import pytest
 
 from tallyhouse.errors import ValidationFailed
 from tallyhouse.plans.conform import conform, silver_rows
-from tallyhouse.plans.dimensions import DIM_DATE, LOCATION, calendar_days, extend_dimensions
+from tallyhouse.plans.dimensions import (
+    DIM_DATE,
+    LOCATION,
+    calendar_covering,
+    calendar_days,
+    extend_dimensions,
+)
+from tallyhouse.plans.marts import TOP_CITIES
 from tallyhouse.plans.silver import SILVER
-from tallyhouse.plans.star import FACT, STAR_CHECKS, load_star
+from tallyhouse.plans.star import FACT, STAR_CHECKS, Star, ad_hoc_star, load_star
+from tallyhouse.reports.labels import fold_typos
+from tallyhouse.reports.links import audit_links
 from tallyhouse.settings import Calendar
 from tests.support import bronze_of, frame, transaction, values
 
@@ -54,3 +63,34 @@ def test_orphans_only_warn_but_a_multiplied_fact_is_not_published(spark, warehou
     with pytest.raises(ValidationFailed, match="row_difference is 1"):
         load_star(warehouse)
     assert values(warehouse.read(FACT), "date_sk", "time_id", "location_id") == keys
+
+
+def test_the_calendar_grows_by_adjoining_years_but_not_across_a_gap(spark):
+    days = [(date(year, 6, 1),) for year in (1970, 2022, 2023, 2026, 2028)]
+    silver = frame(spark, [*days, (None,)], "transaction_date date")
+    grown = calendar_covering(silver, Calendar(weekend=(4,)))
+    assert grown == Calendar(date(2022, 1, 1), date(2026, 12, 31), weekend=(4,))
+
+
+def test_the_link_audit_finds_exchanged_and_dangling_keys(spark, warehouse):
+    rows = [transaction(city=city) for city in ("Ahvaz", "Karaj", "Qom", "Yazd", None)]
+    warehouse.replace(SILVER, silver_rows(conform(bronze_of(spark, *rows))))
+    load_star(warehouse)
+    renumbered = [(2, "Ahvaz"), (1, "Karaj"), (3, "Qom")]
+    schema = "location_id bigint, city_name string"
+    warehouse.replace(LOCATION.table, frame(spark, renumbered, schema))
+    assert values(audit_links(warehouse.read(SILVER), Star.stored(warehouse))) == [
+        ("dim_card", 1, 5, 0, 0, 0, "ok"),
+        ("dim_date", 731, 5, 0, 0, 0, "ok"),
+        ("dim_location", 3, 3, 1, 1, 2, "fail"),
+        ("dim_status", 1, 5, 0, 0, 0, "ok"),
+        ("dim_time", 1440, 5, 0, 0, 0, "ok"),
+    ]
+
+
+def test_only_a_much_rarer_spelling_is_folded_into_its_neighbour(spark):
+    cities = ["Karaj"] * 40 + ["Karja"] * 2 + ["Maraj"] * 3 + ["Yazd"]
+    rows = [transaction(id=str(number), city=city) for number, city in enumerate(cities)]
+    star = ad_hoc_star(silver_rows(conform(bronze_of(spark, *rows))))
+    ranked = TOP_CITIES.build(fold_typos(star, LOCATION))
+    assert values(ranked, "city_name", "total_txns") == [("Karaj", 42), ("Maraj", 3), ("Yazd", 1)]
