@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
+from tallyhouse.sources.scratch import materialize
 
 IS_FIRST = "is_first"
 
@@ -15,7 +16,7 @@ def _keyed(rows: DataFrame, key: Column) -> DataFrame:
     return rows.withColumn("_key", key).withColumn("_hash", F.xxhash64("_key"))
 
 
-def _leads(order: Sequence[Column], *groups: Column) -> Column:
+def _leads(order: Sequence[Column], *groups: str) -> Column:
     return F.row_number().over(Window.partitionBy("_hash", "_key", *groups).orderBy(*order)) == 1
 
 
@@ -30,35 +31,35 @@ def first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) -> Data
 
 
 def mark_first_per_key(
-    rows: DataFrame, key: Column, order: Sequence[Column], hot_hashes: Sequence[int] | None = None
+    rows: DataFrame,
+    key: Column,
+    order: Sequence[Column],
+    hot_hashes: Sequence[int] | None = None,
+    stored_order: Column | None = None,
 ) -> DataFrame:
-    """All rows, with ``is_first`` true on exactly one row of each key.
+    """Store all rows, with ``is_first`` true on exactly one row of each key.
 
-    The copies of a hot key never meet in a task: they compete within their input partition,
-    and only those winners meet. That takes two shuffles. If :func:`find_hot_hashes` has named
-    the hot keys, all other keys take one; without it every key is treated as hot.
+    The copies of a hot key never meet in a task. They are salted with their input partition, and
+    only the first row of each salt enters a second, small pass. ``hot_hashes`` come from
+    :func:`find_hot_hashes`; without them every key is treated as hot. Each stored file is sorted
+    by ``stored_order``, if that is given.
     """
-    keyed = _keyed(rows, key)
-    if hot_hashes is None:
-        marked = _mark_in_two_heats(keyed, order)
-    elif not hot_hashes:
-        marked = keyed.withColumn(IS_FIRST, _leads(order))
-    else:
-        is_hot = F.col("_hash").isin(*hot_hashes)
-        ordinary = keyed.where(~is_hot).withColumn(IS_FIRST, _leads(order))
-        marked = ordinary.unionByName(_mark_in_two_heats(keyed.where(is_hot), order))
-    return marked.select(*rows.columns, IS_FIRST)
-
-
-def _mark_in_two_heats(keyed: DataFrame, order: Sequence[Column]) -> DataFrame:
-    heat, final = F.col("_heat"), -1
-    wins = _leads(order, heat)
-    return (
-        keyed.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(wins, final).otherwise(heat))
-        .withColumn(IS_FIRST, wins & (heat == final))
-        .drop("_heat")
+    keyed, columns = _keyed(rows, key), [*rows.columns, IS_FIRST]
+
+    def store(marked: DataFrame) -> DataFrame:
+        in_order = marked if stored_order is None else marked.sortWithinPartitions(stored_order)
+        return materialize(in_order)
+
+    if hot_hashes is not None and not hot_hashes:
+        return store(keyed.withColumn(IS_FIRST, _leads(order)).select(columns))
+    is_hot = F.lit(True) if hot_hashes is None else F.col("_hash").isin(*hot_hashes)
+    marked = store(
+        keyed.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+        .withColumn(IS_FIRST, _leads(order, "_salt"))
+        .select(*columns, (F.col(IS_FIRST) & F.isnotnull("_salt")).alias("_undecided"))
     )
+    decided = _keyed(marked.where("_undecided"), key).withColumn(IS_FIRST, _leads(order))
+    return marked.where("NOT _undecided").select(columns).union(store(decided.select(columns)))
 
 
 def find_hot_hashes(

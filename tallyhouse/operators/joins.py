@@ -1,6 +1,7 @@
 """Joins whose left side may hold one key on a large share of its rows."""
 
 from collections.abc import Callable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,21 +24,25 @@ def is_small(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, frequent_keys: int = _FREQUENT_KEYS
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: Literal["left", "inner"] = "left",
+    frequent_keys: int = _FREQUENT_KEYS,
 ) -> DataFrame:
-    """Left-join a stored table that has one row per key.
+    """Join a stored table that has one row per key.
 
     A small table is broadcast. Of a large one, only the rows for the most frequent keys are;
     the rows with other keys, none of which can be hot, take a shuffle join. ``rows`` are then
     read three times, so they should be stored too.
     """
     if is_small(table):
-        return rows.join(F.broadcast(table), key, "left")
+        return rows.join(F.broadcast(table), key, how)
     counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
     hashes = [row.hash for row in counts.orderBy(F.desc("count"), "hash").take(frequent_keys)]
     is_frequent = F.xxhash64(key).isin(hashes)
-    frequent = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, "left")
-    return frequent.unionByName(rows.where(~is_frequent).join(table, key, "left"))
+    frequent = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, how)
+    return frequent.unionByName(rows.where(~is_frequent).join(table, key, how))
 
 
 def with_group_totals(

@@ -3,7 +3,7 @@
 Everything here only describes rows, so that full loads, merges, streams and audits share it.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,25 +120,30 @@ def _weekend_flag() -> Column:
     return parse_flag(F.col("is_weekend").cast("string"))
 
 
-def precedence(details: bool = True) -> list[Column]:
+def precedence() -> list[Column]:
     """The order in which copies compete: the first delivered wins, and values break ties.
 
     Labels and time take part because the key skips nulls, so that copies can differ in them.
-    Without ``details`` the order ends as soon as the winner's key parts are settled.
     """
-    columns = ["ingested_at", "field", *LABELS, *TIME_PARTS]
-    if details:
-        columns += [*ACCOUNT_MEASURES, _weekend_flag(), "_source_file"]
+    return _precedence_up_to(*ACCOUNT_MEASURES, _weekend_flag(), "_source_file")
+
+
+def _precedence_up_to(*details: Column | str) -> list[Column]:
+    columns = ["ingested_at", "field", *LABELS, *TIME_PARTS, *details]
     return [F.asc_nulls_last(column) for column in columns]
 
 
+def _as_money(names: Sequence[str]) -> list[Column]:
+    return [F.col(name).try_cast(MONEY).alias(name) for name in names]
+
+
 def as_silver(conformed: DataFrame) -> DataFrame:
     """Conformed rows in the columns of the silver table."""
     return conformed.select(
         transaction_key(),
         *KEY_PARTS,
         "is_debt",
-        *[F.col(name).try_cast(MONEY).alias(name) for name in ACCOUNT_MEASURES],
+        *_as_money(ACCOUNT_MEASURES),
         _weekend_flag().alias("is_weekend"),
         *LINEAGE,
     )
@@ -156,10 +161,14 @@ def silver_rows(conformed: DataFrame) -> DataFrame:
     return as_silver(first_per_key(conformed.where(is_accepted()), content(), precedence()))
 
 
-def transactions(conformed: DataFrame) -> DataFrame:
-    """The key and its parts of :func:`silver_rows`. Other columns are never read or shuffled."""
-    winners = first_per_key(conformed.where(is_accepted()), content(), precedence(details=False))
-    return winners.select(transaction_key(), *KEY_PARTS)
+def transactions(conformed: DataFrame, with_measures: bool = False) -> DataFrame:
+    """Of :func:`silver_rows`, the key and its parts, and the account measures if asked for.
+
+    Ties are broken only until these are settled, so other columns are never read or shuffled.
+    """
+    measures = ACCOUNT_MEASURES if with_measures else []
+    winners = first_per_key(conformed.where(is_accepted()), content(), _precedence_up_to(*measures))
+    return winners.select(transaction_key(), *KEY_PARTS, *_as_money(measures))
 
 
 def read_bronze(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Bronze:

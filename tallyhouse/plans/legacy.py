@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_float
 from tallyhouse.functions.text import clean_label, is_filled, replace_parts, replace_whole
 from tallyhouse.functions.times import parse_time
-from tallyhouse.operators.columns import (
-    first_match,
-    trim_text_columns,
-    union_all,
-    with_columns_once,
-)
+from tallyhouse.operators.columns import first_match, trim_text_columns, with_columns_once
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF, Tables
 from tallyhouse.plans.star import with_dimension_keys
@@ -32,7 +27,7 @@ from tallyhouse.settings import (
     TRX_SMALL,
     Source,
 )
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, row_counts
 from tallyhouse.sources.warehouse import SchemaRule, Warehouse
 
 log = logging.getLogger(__name__)
@@ -209,11 +204,7 @@ def load_row_keyed_fact(warehouse: Warehouse, cleaned: DataFrame, tables: Tables
         "_source_file",
     )
     warehouse.replace(LEGACY_FACT, fact)
-    sizes = union_all(
-        rows.agg(F.lit(table).alias("table"), F.count("*").alias("rows"))
-        for table, rows in {LEGACY_FACT: warehouse.read(LEGACY_FACT), **tables}.items()
-    )
-    for table, rows in sizes.collect():
+    for table, rows in row_counts({LEGACY_FACT: warehouse.read(LEGACY_FACT), **tables}).items():
         log.info("%s: %d rows", table, rows)
 
 

@@ -8,7 +8,7 @@ import logging
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
@@ -30,7 +30,7 @@ from tallyhouse.plans.conform import (
 from tallyhouse.session import run_together
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources import scratch
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,44 +57,54 @@ def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return rows.withColumn("ingested_at", F.lit(run_time or datetime.now(UTC)))
 
 
-def route(
-    conformed: DataFrame, hot_hashes: list[int] | None = None, run_time: datetime | None = None
-) -> DataFrame:
-    """Give every row its ``destination`` table, in one stored pass that all three are fed from.
+def goes_to(table: str) -> Column:
+    """True for the routed rows that belong in this table."""
+    if table == QUARANTINE:
+        return ~is_accepted()
+    return is_accepted() & (F.col(IS_FIRST) if table == SILVER else ~F.col(IS_FIRST))
+
+
+def bound_for(routed: DataFrame, table: str) -> DataFrame:
+    """The routed rows of one table, in its columns."""
+    rows = routed.where(goes_to(table))
+    return as_quarantine(rows) if table == QUARANTINE else as_silver(rows)
+
 
-    Rows are stored in date order, which lets later merges skip most of silver by its statistics.
+def _route(conformed: DataFrame, probe: DataFrame | None, run_time: datetime | None) -> DataFrame:
+    """Decide where each row :func:`goes_to`, in one stored pass that feeds all three tables.
+
+    Silver's rows are stored after the others and in date order, so that Parquet's statistics let
+    the side tables, and later merges, skip most of them.
     """
+    hot_hashes = [] if probe is None else find_hot_hashes(probe, content(), _HOT_PROBE_ROWS)
+    rows = conformed.withColumn("time", F.when(~is_accepted(), F.col("time")))
     accepted_first = [is_accepted().desc(), *precedence()]
-    marked = mark_first_per_key(conformed, content(), accepted_first, hot_hashes)
-    destination = F.when(~is_accepted(), QUARANTINE).when(F.col(IS_FIRST), SILVER).otherwise(COPIES)
-    routed = marked.withColumns(
-        {"destination": destination, "time": F.when(~is_accepted(), F.col("time"))}
-    ).drop(IS_FIRST)
-    return materialize(
-        stamp(routed, run_time).sortWithinPartitions("destination", "transaction_date"),
-        partition_by=["destination"],
-    )
+    silver_date = F.when(goes_to(SILVER), F.col("transaction_date"))
+    marked = mark_first_per_key(rows, content(), accepted_first, hot_hashes, silver_date)
+    return stamp(marked, run_time)
 
 
-def bound_for(routed: DataFrame, table: str) -> DataFrame:
-    """The routed rows of one destination, in that table's columns."""
-    rows = routed.where(F.col("destination") == table)
-    return as_quarantine(rows) if table == QUARANTINE else as_silver(rows)
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_PROBE_FRACTION, seed=0)
 
 
 def route_bronze(bronze: Bronze, settings: Settings, run_time: datetime | None = None) -> DataFrame:
-    """Conform and :func:`route` bronze tables, after probing large ones for hot keys."""
-    hot_hashes: list[int] | None = []
-    if not all(is_small(rows) for rows in bronze.values()):
-        probe = {name: rows.sample(_PROBE_FRACTION, seed=0) for name, rows in bronze.items()}
-        hot_hashes = find_hot_hashes(conform(probe, settings), content(), _HOT_PROBE_ROWS)
-    return route(conform(bronze, settings), hot_hashes, run_time)
+    """Conform bronze tables and route all their rows, after probing large ones for hot keys."""
+    probe = None
+    if not all(map(is_small, bronze.values())):
+        probe = conform({name: _sample(rows) for name, rows in bronze.items()}, settings)
+    return _route(conform(bronze, settings), probe, run_time)
+
+
+def route_stored(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Like :func:`route_bronze`, for a stored table of rows that are already conformed."""
+    return _route(conformed, None if is_small(conformed) else _sample(conformed), run_time)
 
 
 def _log_counts(routed: DataFrame) -> None:
-    counts = routed.groupBy("source_system", F.coalesce("reject_reason", "destination")).count()
-    for source, outcome, rows in sorted(counts.collect()):
-        log.info("%s: %s %d", source, outcome, rows)
+    outcome = F.coalesce("reject_reason", F.when(F.col(IS_FIRST), SILVER).otherwise(COPIES))
+    for counted in sorted(routed.groupBy("source_system", outcome).count().collect()):
+        log.info("%s: %s %d", *counted)
 
 
 def _publish(warehouse: Warehouse, routed: DataFrame) -> None:
@@ -122,19 +132,18 @@ def load_silver(
 
 def source_report(routed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows, ids and keys of each source, with zeros for a source without rows."""
-    destination = F.col("destination")
     counts = (
         routed.groupBy("source_system", "id")
         .agg(
             F.count_if(is_accepted()).alias("clean_rows"),
             F.count_if(~is_accepted()).alias("rejected_rows"),
-            F.count_if(destination == SILVER).alias("distinct_keys"),
+            F.count_if(goes_to(SILVER)).alias("distinct_keys"),
         )
         .withColumn("distinct_ids", F.least("clean_rows", F.lit(1)))
         .drop("id")
     )
     repeats = (
-        routed.where(destination == COPIES)
+        routed.where(goes_to(COPIES))
         .groupBy("source_system")
         .agg(F.count_distinct(content()).alias("duplicate_keys"))
     )

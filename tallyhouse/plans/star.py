@@ -3,23 +3,32 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationFailed
 from tallyhouse.functions.measures import money_sum, money_sum_or_zero
-from tallyhouse.operators.columns import stack, union_all
+from tallyhouse.operators.columns import stack
 from tallyhouse.operators.dedup import count_repeated_keys
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import is_small, lookup
 from tallyhouse.plans import dimensions
-from tallyhouse.plans.conform import ACCOUNT_MEASURES, KEY, LABELS, read_conformed, silver_rows
+from tallyhouse.plans.conform import (
+    ACCOUNT_MEASURES,
+    KEY,
+    LABELS,
+    read_conformed,
+    silver_rows,
+    transactions,
+)
 from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF, LABEL_DIMENSIONS, Tables
 from tallyhouse.plans.silver import SILVER, stamp
 from tallyhouse.session import run_together
 from tallyhouse.settings import DEFAULTS, Calendar, Settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import row_counts, small_table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,9 +36,22 @@ log = logging.getLogger(__name__)
 FACT = "fact"
 STAR_CHECKS = "star_checks"
 
+_OF_FIXED_SIZE = (DIM_DATE, DIM_TIME)
+
 KeyAssignment = Callable[[Warehouse, DataFrame], None]
 
 
+class StarCheck(NamedTuple):
+    """A count taken of a star, and whether it is 'ok', a reason to 'warn', or a 'fail'."""
+
+    name: str
+    observed: int
+    verdict: str = "ok"
+
+    def __str__(self) -> str:
+        return f"{self.name} is {self.observed}"
+
+
 @dataclass(frozen=True)
 class Star:
     """A fact and its dimension tables by name."""
@@ -45,11 +67,14 @@ class Star:
     def describe(self, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
         """Join totals of the fact to the dimensions behind these keys.
 
-        Aggregating before this join leaves no hot key in it. With the inner join, totals whose
-        key is null drop out.
+        With the inner join, totals whose key is null drop out.
         """
         for key in keys:
-            totals = totals.join(self.tables[DIMENSION_OF[key]], key, how)
+            table = self.tables[DIMENSION_OF[key]]
+            if DIMENSION_OF[key] in _OF_FIXED_SIZE:
+                totals = totals.join(F.broadcast(table), key, how)
+            else:
+                totals = lookup(totals if is_small(table) else materialize(totals), table, key, how)
         return totals
 
 
@@ -100,9 +125,7 @@ def ad_hoc_star(silver: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> St
     Its fact has only keys and measures, and its keys mean nothing outside it.
     """
     spark = silver.sparkSession
-    rows = materialize(
-        silver.select(*LABELS, "transaction_date", "hour", "minute", *_measures())
-    )
+    rows = materialize(silver.select(*LABELS, "transaction_date", "hour", "minute", *_measures()))
     keyed = materialize(
         dimensions.label_counts(rows).withColumn("member_id", F.monotonically_increasing_id())
     )
@@ -114,34 +137,30 @@ def ad_hoc_star(silver: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> St
     return Star(with_dimension_keys(rows, tables).select(*DIMENSION_OF, *_measures()), tables)
 
 
-def star_checks(silver: DataFrame, star: Star) -> DataFrame:
-    """Measure a star against its silver: ``check_name``, ``observed`` count and ``verdict``.
+def star_checks(silver: DataFrame, star: Star) -> list[StarCheck]:
+    """Measure a star against its silver.
 
     Lost, multiplied or repeated rows are a 'fail'. Null dimension keys only 'warn', since blank
     labels and dates outside the calendar are valid in silver.
     """
-    silver_count, repeats = run_together(
-        silver.sparkSession, silver.count, lambda: count_repeated_keys(star.fact, KEY)
+    sizes, repeats, orphans = run_together(
+        silver.sparkSession,
+        lambda: row_counts({SILVER: silver, FACT: star.fact, **star.tables}),
+        lambda: count_repeated_keys(star.fact, KEY),
+        star.fact.agg(*[F.count_if(F.isnull(key)).alias(key) for key in DIMENSION_OF]).first,
     )
-    observations = star.fact.agg(
-        F.lit(silver_count).cast("bigint").alias("silver_rows"),
-        F.count("*").alias("fact_rows"),
-        (F.count("*") - silver_count).alias("row_difference"),
-        F.lit(repeats).cast("bigint").alias("duplicate_keys"),
-        *[F.count_if(F.isnull(key)).alias(f"orphans_{key}") for key in DIMENSION_OF],
-    ).unpivot([], None, "check_name", "observed")
-    sizes = [
-        rows.agg(F.lit(f"rows_{table}").alias("check_name"), F.count("*").alias("observed"))
-        for table, rows in star.tables.items()
+
+    def expect_none(name: str, observed: int, otherwise: str) -> StarCheck:
+        return StarCheck(name, observed, otherwise if observed else "ok")
+
+    return [
+        StarCheck("silver_rows", sizes[SILVER]),
+        StarCheck("fact_rows", sizes[FACT]),
+        expect_none("row_difference", sizes[FACT] - sizes[SILVER], "fail"),
+        expect_none("duplicate_keys", repeats, "fail"),
+        *[expect_none(f"orphans_{key}", orphans[key], "warn") for key in DIMENSION_OF],
+        *[StarCheck(f"rows_{table}", sizes[table]) for table in star.tables],
     ]
-    name = F.col("check_name")
-    verdict = (
-        F.when(F.col("observed") == 0, "ok")
-        .when(name.isin("row_difference", "duplicate_keys"), "fail")
-        .when(name.startswith("orphans_"), "warn")
-        .otherwise("ok")
-    )
-    return union_all([observations, *sizes]).withColumn("verdict", verdict)
 
 
 def validate_star(warehouse: Warehouse, fact: DataFrame | None = None) -> None:
@@ -151,13 +170,12 @@ def validate_star(warehouse: Warehouse, fact: DataFrame | None = None) -> None:
         ValidationFailed: If a verdict is 'fail'.
     """
     star = Star.stored(warehouse) if fact is None else Star(fact, stored_dimensions(warehouse))
-    warehouse.replace(STAR_CHECKS, star_checks(warehouse.read(SILVER), star))
-    failures = []
-    for name, observed, verdict in warehouse.read(STAR_CHECKS).collect():
-        log.log(logging.INFO if verdict == "ok" else logging.WARNING, "%s: %d", name, observed)
-        if verdict == "fail":
-            failures.append(f"{name} is {observed}")
-    if failures:
+    checks = star_checks(warehouse.read(SILVER), star)
+    schema = "check_name string, observed bigint, verdict string"
+    warehouse.replace(STAR_CHECKS, small_table(warehouse.spark, checks, schema))
+    for check in checks:
+        log.log(logging.INFO if check.verdict == "ok" else logging.WARNING, "%s", str(check))
+    if failures := [str(check) for check in checks if check.verdict == "fail"]:
         raise ValidationFailed(f"the star is broken: {', '.join(failures)}")
 
 
@@ -201,7 +219,8 @@ def member_totals(star: Star) -> DataFrame:
 
 def read_star(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Star:
     """An :func:`ad_hoc_star` over the bronze tables of a data folder."""
-    return ad_hoc_star(silver_rows(read_conformed(spark, data_dir, settings)), settings.calendar)
+    silver = transactions(read_conformed(spark, data_dir, settings), with_measures=True)
+    return ad_hoc_star(silver, settings.calendar)
 
 
 def warehouse_for_star(

@@ -70,7 +70,7 @@ def _taken_from_silver(warehouse: Warehouse, load: str) -> DataFrame:
 def _choose_heirs(copies: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the copies into one per taken key, from the first file by name, and all others."""
     order = [F.asc_nulls_last(name) for name in ("_source_file", *copies.columns)]
-    ranked = scratch.materialize(mark_first_per_key(copies, F.col(KEY), order))
+    ranked = mark_first_per_key(copies, F.col(KEY), order)
     ranked = lookup(ranked, taken.select(KEY, "taken_from"), KEY)
     is_heir = F.col(IS_FIRST) & F.isnotnull("taken_from")
     heirs, others = ranked.where(is_heir), ranked.where(~is_heir)

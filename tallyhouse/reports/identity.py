@@ -20,7 +20,7 @@ from tallyhouse.plans.conform import (
     read_transactions,
     transaction_key,
 )
-from tallyhouse.plans.silver import COPIES, SILVER, route_bronze
+from tallyhouse.plans.silver import COPIES, SILVER, goes_to, route_bronze
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ def shared_keys(routed: DataFrame) -> DataFrame:
     columns, which it leaves out, or in which label is the null that it skips.
     """
     text = content().alias("content")
-    copies = routed.where(F.col("destination") == COPIES).select(text, "*")
-    winners = routed.where(F.col("destination") == SILVER).select(text, "*")
+    copies = routed.where(goes_to(COPIES)).select(text, "*")
+    winners = routed.where(goes_to(SILVER)).select(text, "*")
     variant = F.struct(*LABELS, "field", "discount", "balance_before")
     contested = winners.join(copies.select("content").distinct(), "content", "left_semi")
     return (

@@ -20,6 +20,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.extraJavaOptions", _THROUGHPUT_OPTIONS)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "512k")

@@ -7,8 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java_class(spark: SparkSession, name: str):
+    # Asked for by its whole name. Package by package, each step would search all of Spark's jars.
+    return getattr(spark._jvm, name)
+
+
+def _resolve(spark: SparkSession, path):
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +29,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
@@ -81,14 +92,13 @@ def stored_within(table: DataFrame, limit: int) -> bool:
     A frame without files gives False, since nothing proves that it is small.
     """
     spark = table.sparkSession
-    uris = table.inputFiles()
+    # Left in the JVM, so that of a huge table only the first few names are fetched.
+    uris = table._jdf.inputFiles()
     if not uris:
         return False
-    to_uri, to_path = spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop.fs.Path
-    configuration = spark._jsc.hadoopConfiguration()
-    for uri in uris:
-        location = to_path(to_uri(uri))
-        limit -= location.getFileSystem(configuration).getFileStatus(location).getLen()
+    for uri in map(_java_class(spark, "java.net.URI"), uris):
+        file_system, location = _resolve(spark, uri)
+        limit -= file_system.getFileStatus(location).getLen()
         if limit < 0:
             return False
     return True

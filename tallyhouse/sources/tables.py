@@ -1,12 +1,14 @@
 """Input tables, kept as one Parquet file or folder each in a data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.columns import union_all
 from tallyhouse.session import run_for_each
 
 
@@ -20,6 +22,12 @@ def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dic
     return dict(zip(names, run_for_each(spark, partial(read_table, spark, data_dir), names)))
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, from one job."""
+    tagged = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(tagged.groupBy("name").count().collect())
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Values at hand, such as a model's weights, as a frame that needs no Python on executors."""
     names = StructType.fromDDL(schema).names

@@ -87,7 +87,7 @@ class Warehouse:
     def is_partitioned(self, table: str, column: str) -> bool:
         """Whether the table's rows lie in one folder per value of the column."""
         writes = self._current(table)
-        return len(writes) == 1 and bool(files.find(self.spark, f"{writes[0].folder}/{column}=*"))
+        return len(writes) == 1 and files.exists(self.spark, f"{writes[0].folder}/{column}=*")
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced rows, for a retention job to remove. Nothing here deletes them."""

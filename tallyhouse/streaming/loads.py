@@ -16,10 +16,11 @@ from tallyhouse.plans import dimensions
 from tallyhouse.plans.bronze import bronze_table, stored_bronze
 from tallyhouse.plans.conform import Bronze, conform, read_bronze
 from tallyhouse.plans.incremental import append_to_star, merge_routed
-from tallyhouse.plans.silver import SILVER, route
+from tallyhouse.plans.silver import SILVER, route_stored
 from tallyhouse.plans.star import Star, member_totals
 from tallyhouse.settings import DEFAULTS, SOURCES, Settings, Source
 from tallyhouse.sources.csv_exports import read_exports
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.micro_batches import Progress, for_each_load
@@ -54,7 +55,7 @@ def start_silver(
     """
 
     def merge(batch: DataFrame, load: str) -> None:
-        merge_routed(warehouse, route(batch), load)
+        merge_routed(warehouse, route_stored(materialize(batch)), load)
         for step in then:
             step(warehouse, load)
 

@@ -52,7 +52,7 @@ class Replay:
         def hold(name: str) -> DataFrame:
             held = f"{self._folder}/held/{name}"
             tables[name].withColumn("wave", wave).write.partitionBy("wave").parquet(held)
-            if not files.find(self.spark, f"{held}/wave=*"):
+            if not files.exists(self.spark, f"{held}/wave=*"):
                 tables[name].limit(0).write.parquet(f"{held}/wave=0")
             self._expect(name, held)
             return self._stream(name, tables[name].schema)
@@ -67,7 +67,7 @@ class Replay:
         csv_exports.write_pieces(lines.withColumn("wave", wave), held, group_by=["wave"])
         for name in source_names:
             self._expect(name, held, f"source_system={name}")
-            if not files.find(self.spark, f"{held}/wave=*/source_system={name}"):
+            if not files.exists(self.spark, f"{held}/wave=*/source_system={name}"):
                 files.write_text(self.spark, f"{self.inbox}/{name}/empty.csv", "\n")
         return self.inbox
 

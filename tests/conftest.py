@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", _QUICK_START_OPTIONS)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.shuffle.partitions", 3)
