@@ -1,8 +1,6 @@
 """Strict parsing of fixed-width dates and times, independent of the session's time zone."""
 
 import re
-from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,9 +54,3 @@ def parse_date(text: Column, pattern: str) -> Column:
 def utc_date(instant: Column) -> Column:
     """The day on which an instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
-
-
-def is_one_of_days(column: str, days: Collection[date]) -> Column:
-    """Like ``isin``, but built in one call to the JVM and unaffected by its time zone."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)

@@ -1,6 +1,7 @@
 """Row-by-row operators: none of them shuffles."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,12 @@ def first_match(cases: Mapping[str, Column]) -> Column:
     return match
 
 
+def is_one_of(expression: str, values: Collection[int] | Collection[date]) -> Column:
+    """Like ``isin``, but built in one call to the JVM and unaffected by its time zone."""
+    listed = [f"DATE '{each}'" if isinstance(each, date) else f"{each:d}" for each in values]
+    return F.expr(f"{expression} IN ({', '.join(listed)})") if values else F.lit(False)
+
+
 def stack(
     rows: DataFrame, values: Mapping[str, Column], names: Sequence[str], *keep: str
 ) -> DataFrame:

@@ -1,23 +1,29 @@
 """Choosing one row per key, and finding keys that repeat."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.joins import among_most_frequent, is_small
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 IS_FIRST = "is_first"
 
 
-def _keyed(rows: DataFrame, key: Column) -> DataFrame:
+def _marked(rows: DataFrame, key: Column, order: Sequence[Column], *groups: str) -> DataFrame:
+    """The rows with ``is_first`` true on the first of each key, or of each group within a key."""
     # Sorting by the hash first compares eight bytes, not keys with long common prefixes.
-    return rows.withColumn("_key", key).withColumn("_hash", F.xxhash64("_key"))
-
-
-def _leads(order: Sequence[Column], *groups: str) -> Column:
-    return F.row_number().over(Window.partitionBy("_hash", "_key", *groups).orderBy(*order)) == 1
+    rivals = Window.partitionBy("_key_hash", "_key", *groups).orderBy(*order)
+    return (
+        rows.withColumn("_key", key)
+        .withColumn("_key_hash", F.xxhash64("_key"))
+        .withColumn(IS_FIRST, F.row_number().over(rivals) == 1)
+        .drop("_key", "_key_hash")
+    )
 
 
 def first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) -> DataFrame:
@@ -26,49 +32,61 @@ def first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) -> Data
     Spark applies this limit before the shuffle too, so a key sends at most one row per input
     partition, however many copies it has.
     """
-    marked = _keyed(rows, key).withColumn(IS_FIRST, _leads(order))
-    return marked.where(IS_FIRST).select(rows.columns)
+    return _marked(rows, key, order).where(IS_FIRST).drop(IS_FIRST)
 
 
 def mark_first_per_key(
-    rows: DataFrame,
-    key: Column,
-    order: Sequence[Column],
-    hot_hashes: Sequence[int] | None = None,
-    stored_order: Column | None = None,
+    rows: DataFrame, key: Column, order: Sequence[Column], cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store all rows, with ``is_first`` true on exactly one row of each key.
+    """Store all rows, and set ``is_first`` on exactly one row of each key.
 
-    The copies of a hot key never meet in a task. They are salted with their input partition, and
-    only the first row of each salt enters a second, small pass. ``hot_hashes`` come from
-    :func:`find_hot_hashes`; without them every key is treated as hot. Each stored file is sorted
-    by ``stored_order``, if that is given.
+    Of a large table only the rows that may have copies compete. If the hottest key has *n* rows,
+    they do so in about √n salted groups, and then the winners meet, so that no task receives all
+    copies of a key. If the other rows have to be shuffled, they are sorted by ``cluster_by``.
     """
-    keyed, columns = _keyed(rows, key), [*rows.columns, IS_FIRST]
-
-    def store(marked: DataFrame) -> DataFrame:
-        in_order = marked if stored_order is None else marked.sortWithinPartitions(stored_order)
-        return materialize(in_order)
-
-    if hot_hashes is not None and not hot_hashes:
-        return store(keyed.withColumn(IS_FIRST, _leads(order)).select(columns))
-    is_hot = F.lit(True) if hot_hashes is None else F.col("_hash").isin(*hot_hashes)
-    marked = store(
-        keyed.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
-        .withColumn(IS_FIRST, _leads(order, "_salt"))
-        .select(*columns, (F.col(IS_FIRST) & F.isnotnull("_salt")).alias("_undecided"))
-    )
-    decided = _keyed(marked.where("_undecided"), key).withColumn(IS_FIRST, _leads(order))
-    return marked.where("NOT _undecided").select(columns).union(store(decided.select(columns)))
-
-
-def find_hot_hashes(
-    rows: DataFrame, key: Column, min_rows: int, most: int = 1000
-) -> list[int] | None:
-    """Hashes of the keys with at least ``min_rows`` rows; None if there are more than ``most``."""
-    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
-    hot = counts.where(F.col("count") >= min_rows).take(most + 1)
-    return [row.hash for row in hot] if len(hot) <= most else None
+    hashed, columns = _with_hash(rows, key), [*rows.columns, IS_FIRST]
+    if not is_small(hashed):
+        hashed = materialize(hashed)
+    if is_small(hashed):
+        return materialize(_marked(hashed, key, order).select(columns))
+    repeated, measured = materialize_measured(repeated_keys(hashed, "_hash"), most=F.max("count"))
+    # Taken from the row's place in its file, so that a retried task salts it the same.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    salted = hashed.withColumn("_salt", F.pmod(place, F.lit(math.isqrt(measured["most"] or 1))))
+    alone, rivals = _split_by_hash(salted, repeated, cluster_by)
+    local = materialize(_marked(rivals, key, order, "_salt").select(columns))
+    final = materialize(_marked(local.where(IS_FIRST), key, order))
+    unopposed = alone.withColumn(IS_FIRST, F.lit(True)).select(columns)
+    return union_all([unopposed, final, local.where(~F.col(IS_FIRST))])
+
+
+def possible_copies(rows: DataFrame, key: Column) -> DataFrame:
+    """All rows whose key repeats, and the very few that only share their key's hash."""
+    hashed = materialize(_with_hash(rows, key))
+    _, rivals = _split_by_hash(hashed, materialize(repeated_keys(hashed, "_hash")))
+    return rivals.select(rows.columns)
+
+
+def _with_hash(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(key))
+
+
+def _split_by_hash(
+    table: DataFrame, repeated: DataFrame, cluster_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose hash occurs once, and those whose hash is ``repeated``.
+
+    If the repeated hashes are few enough to broadcast, no row is shuffled. Otherwise the most
+    frequent ones bypass the join, which leaves no hot key in it.
+    """
+    if is_small(repeated):
+        hashes = F.broadcast(repeated)
+        return table.join(hashes, "_hash", "left_anti"), table.join(hashes, "_hash", "left_semi")
+    is_frequent = among_most_frequent("_hash", repeated)
+    others = table.where(~is_frequent)
+    alone = others.join(repeated, "_hash", "left_anti")
+    rivals = others.join(repeated, "_hash", "left_semi").unionByName(table.where(is_frequent))
+    return alone.sortWithinPartitions(*cluster_by) if cluster_by else alone, rivals
 
 
 def repeated_keys(rows: DataFrame, *key: Column | str) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import is_one_of
 from tallyhouse.sources import files
 
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
@@ -18,11 +19,20 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a plain read of a stored table is known, by its files, to fit into one task."""
+    """Whether stored rows are known by their files to fit into one task.
+
+    The frame may filter, unite and derive columns, but must not multiply rows.
+    """
     limit = table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES))
     return files.stored_within(table, int(limit))
 
 
+def among_most_frequent(hash_sql: str, counts: DataFrame, most: int = _FREQUENT_KEYS) -> Column:
+    """Whether a hash is one of the ``most`` frequent in a frame of ``_hash`` and ``count``."""
+    frequent = counts.orderBy(F.desc("count"), "_hash").take(most)
+    return is_one_of(hash_sql, [row["_hash"] for row in frequent])
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -38,9 +48,8 @@ def lookup(
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
-    hashes = [row.hash for row in counts.orderBy(F.desc("count"), "hash").take(frequent_keys)]
-    is_frequent = F.xxhash64(key).isin(hashes)
+    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
+    is_frequent = among_most_frequent(f"xxhash64({key})", counts, frequent_keys)
     frequent = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, how)
     return frequent.unionByName(rows.where(~is_frequent).join(table, key, how))
 

@@ -11,21 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationFailed
-from tallyhouse.functions.times import is_one_of_days
+from tallyhouse.operators.columns import is_one_of
 from tallyhouse.operators.dedup import require_unique
+from tallyhouse.operators.joins import is_small
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.bronze import restore_landing
-from tallyhouse.plans.conform import KEY, LABELS
+from tallyhouse.plans.conform import KEY, LABELS, conform
 from tallyhouse.plans.dimensions import DIMENSION_OF
 from tallyhouse.plans.marts import DAILY_CITY_CARD
-from tallyhouse.plans.silver import (
-    COPIES,
-    QUARANTINE,
-    SILVER,
-    bound_for,
-    route_bronze,
-    silver_warehouse,
-)
+from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, bound_for, route, silver_warehouse
 from tallyhouse.plans.star import (
     FACT,
     Star,
@@ -44,16 +38,32 @@ _NEW_EXPORTS = "new-exports"
 _DAY = "full_date"
 
 
-def _may_hold_keys_of(batch: DataFrame) -> Column:
-    """A filter on silver that Parquet can push down: the date is part of the key.
+def _may_share_key_with(rows: DataFrame) -> Column:
+    """A filter on other silver rows that Parquet can push down: the date is part of the key.
 
     A label that contains the key's separator could imitate a date, so an undated row with such a
     label is compared with everything.
     """
     day = F.col("transaction_date")
     imitates_date = day.isNull() & F.concat_ws("", *LABELS).contains("|")
-    days, unsure = batch.agg(F.collect_set(day), F.bool_or(imitates_date)).first()
-    return F.lit(True) if unsure else day.isNull() | is_one_of_days("transaction_date", days)
+    days = dict(rows.groupBy(day).agg(F.bool_or(imitates_date)).collect())
+    if days.pop(None, False):
+        return F.lit(True)
+    return day.isNull() | is_one_of("transaction_date", days)
+
+
+def _split_off_resent(batch: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's rows whose key silver lacks, and those whose key it holds.
+
+    Only days that both have are compared, which usually leaves just the late rows of the batch.
+    """
+    stored = silver.where(_may_share_key_with(batch))
+    is_doubtful = _may_share_key_with(stored)
+    doubtful = scratch.materialize(batch.where(is_doubtful))
+    # With silver on the left, Spark broadcasts the other side if its files are small.
+    resent = scratch.materialize(stored.select(KEY).join(doubtful, KEY, "left_semi"))
+    new = batch.where(~is_doubtful).unionByName(doubtful.join(resent, KEY, "left_anti"))
+    return new, doubtful.join(resent, KEY, "left_semi")
 
 
 def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
@@ -65,11 +75,8 @@ def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
         return
     new, copies = bound_for(routed, SILVER), bound_for(routed, COPIES)
     if warehouse.exists(SILVER):
-        # With silver on the left, Spark broadcasts a batch that it measures as small.
-        stored = warehouse.read(SILVER).where(_may_hold_keys_of(new)).select(KEY)
-        resent = scratch.materialize(stored.join(new, KEY, "left_semi"))
-        copies = copies.unionByName(new.join(resent, KEY, "left_semi"))
-        new = new.join(resent, KEY, "left_anti")
+        new, resent = _split_off_resent(new, warehouse.read(SILVER))
+        copies = copies.unionByName(resent)
     warehouse.append(COPIES, copies, load)
     warehouse.append(SILVER, new, load)
 
@@ -88,7 +95,7 @@ def merge_exports(
         return
     batch = read_deliveries(warehouse.spark, landing, settings.sources)
     with scratch.scope(warehouse.spark):
-        merge_routed(warehouse, route_bronze(batch, settings), load)
+        merge_routed(warehouse, route(conform(batch, settings)), load)
 
 
 def merge_actions(warehouse: Warehouse, load: str) -> DataFrame:
@@ -123,8 +130,10 @@ def _require_fit_with_fact(warehouse: Warehouse, added: DataFrame) -> None:
     def require_new_keys() -> None:
         day, keys = F.col("date_sk"), added.select(KEY)
         days = added.agg(F.collect_set(day)).first()[0]
-        rivals = stored.where(day.isNull() | day.isin(days)).join(keys, KEY, "left_semi")
-        require_unique(keys.union(rivals.select(KEY)), KEY, FACT)
+        rivals = stored.where(day.isNull() | is_one_of("date_sk", days)).select(KEY)
+        if is_small(keys):
+            rivals = rivals.join(F.broadcast(keys), KEY, "left_semi")
+        require_unique(keys.union(rivals), KEY, FACT)
 
     in_fact, in_silver, _ = run_together(
         warehouse.spark, added.union(stored).count, warehouse.read(SILVER).count, require_new_keys
@@ -152,7 +161,7 @@ def refresh_daily_mart(warehouse: Warehouse, load: str) -> list[date]:
     if not warehouse.is_partitioned(DAILY_CITY_CARD.name, _DAY):
         load_daily_mart(warehouse)
     elif touched:
-        those_days = Star(star.fact.where(F.col("date_sk").isin(*touched)), star.tables)
+        those_days = Star(star.fact.where(is_one_of("date_sk", touched)), star.tables)
         rows = DAILY_CITY_CARD.build(those_days).hint("rebalance", _DAY)
         warehouse.replace_partitions(DAILY_CITY_CARD.name, rows, _DAY)
     return sorted(touched.values())
@@ -194,4 +203,4 @@ def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     append_to_star(warehouse, _NEW_EXPORTS)
     touched = refresh_daily_mart(warehouse, _NEW_EXPORTS)
     mart = warehouse.read(DAILY_CITY_CARD.name)
-    return mart.withColumn("refreshed", is_one_of_days("full_date", touched))
+    return mart.withColumn("refreshed", is_one_of("full_date", touched))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
 from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.dedup import IS_FIRST, find_hot_hashes, mark_first_per_key, require_unique
-from tallyhouse.operators.joins import is_small
+from tallyhouse.operators.dedup import IS_FIRST, mark_first_per_key, require_unique
 from tallyhouse.plans.conform import (
     KEY,
     Bronze,
@@ -39,10 +38,6 @@ SILVER = "silver"
 COPIES = "copies"
 QUARANTINE = "quarantine"
 
-# Keys with about 100,000 copies or more are hot. The probe only picks a route for them.
-_PROBE_FRACTION = 0.001
-_HOT_PROBE_ROWS = 100
-
 
 class StrictLoadRefused(DuplicateKeys):
     """The strict load met repeated keys and wrote nothing. ``report`` has its counts per source."""
@@ -57,6 +52,18 @@ def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return rows.withColumn("ingested_at", F.lit(run_time or datetime.now(UTC)))
 
 
+def route(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Decide which table each row :func:`goes_to`, and store the rows to feed all three.
+
+    They stay in delivery order or are put in date order, so that later merges can skip most of
+    silver by its statistics.
+    """
+    rows = conformed.withColumn("time", F.when(~is_accepted(), F.col("time")))
+    accepted_first = [is_accepted().desc(), *precedence()]
+    marked = mark_first_per_key(rows, content(), accepted_first, ["transaction_date"])
+    return stamp(marked, run_time)
+
+
 def goes_to(table: str) -> Column:
     """True for the routed rows that belong in this table."""
     if table == QUARANTINE:
@@ -70,40 +77,13 @@ def bound_for(routed: DataFrame, table: str) -> DataFrame:
     return as_quarantine(rows) if table == QUARANTINE else as_silver(rows)
 
 
-def _route(conformed: DataFrame, probe: DataFrame | None, run_time: datetime | None) -> DataFrame:
-    """Decide where each row :func:`goes_to`, in one stored pass that feeds all three tables.
-
-    Silver's rows are stored after the others and in date order, so that Parquet's statistics let
-    the side tables, and later merges, skip most of them.
-    """
-    hot_hashes = [] if probe is None else find_hot_hashes(probe, content(), _HOT_PROBE_ROWS)
-    rows = conformed.withColumn("time", F.when(~is_accepted(), F.col("time")))
-    accepted_first = [is_accepted().desc(), *precedence()]
-    silver_date = F.when(goes_to(SILVER), F.col("transaction_date"))
-    marked = mark_first_per_key(rows, content(), accepted_first, hot_hashes, silver_date)
-    return stamp(marked, run_time)
-
-
-def _sample(rows: DataFrame) -> DataFrame:
-    return rows.sample(_PROBE_FRACTION, seed=0)
-
-
-def route_bronze(bronze: Bronze, settings: Settings, run_time: datetime | None = None) -> DataFrame:
-    """Conform bronze tables and route all their rows, after probing large ones for hot keys."""
-    probe = None
-    if not all(map(is_small, bronze.values())):
-        probe = conform({name: _sample(rows) for name, rows in bronze.items()}, settings)
-    return _route(conform(bronze, settings), probe, run_time)
-
-
-def route_stored(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Like :func:`route_bronze`, for a stored table of rows that are already conformed."""
-    return _route(conformed, None if is_small(conformed) else _sample(conformed), run_time)
-
-
-def _log_counts(routed: DataFrame) -> None:
-    outcome = F.coalesce("reject_reason", F.when(F.col(IS_FIRST), SILVER).otherwise(COPIES))
-    for counted in sorted(routed.groupBy("source_system", outcome).count().collect()):
+def _log_counts(warehouse: Warehouse) -> None:
+    outcomes = {SILVER: F.lit(SILVER), COPIES: F.lit(COPIES), QUARANTINE: F.col("reject_reason")}
+    rows = union_all(
+        warehouse.read(table).select("source_system", outcome.alias("outcome"))
+        for table, outcome in outcomes.items()
+    )
+    for counted in sorted(rows.groupBy(rows.columns).count().collect()):
         log.info("%s: %s %d", *counted)
 
 
@@ -115,8 +95,8 @@ def _publish(warehouse: Warehouse, routed: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse.replace(COPIES, bound_for(routed, COPIES)),
         lambda: warehouse.replace(QUARANTINE, bound_for(routed, QUARANTINE)),
-        lambda: _log_counts(routed),
     )
+    _log_counts(warehouse)
 
 
 def load_silver(
@@ -127,7 +107,7 @@ def load_silver(
 ) -> None:
     """Rebuild silver, its copies and its quarantine, and log the counts per source."""
     with scratch.scope(warehouse.spark):
-        _publish(warehouse, route_bronze(bronze, settings, run_time))
+        _publish(warehouse, route(conform(bronze, settings), run_time))
 
 
 def source_report(routed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -170,7 +150,7 @@ def load_silver_strict(
     Raises:
         StrictLoadRefused: If two accepted rows share a key. No table has changed then.
     """
-    routed = route_bronze(bronze, settings, run_time)
+    routed = route(conform(bronze, settings), run_time)
     report, measured = materialize_measured(
         source_report(routed, settings), repeats=F.sum("duplicate_keys")
     )

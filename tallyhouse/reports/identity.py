@@ -11,16 +11,16 @@ from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.functions.text import is_filled
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.dedup import possible_copies
 from tallyhouse.plans.conform import (
+    KEY_PARTS,
     LABELS,
     content,
     is_accepted,
-    read_bronze,
     read_conformed,
     read_transactions,
     transaction_key,
 )
-from tallyhouse.plans.silver import COPIES, SILVER, goes_to, route_bronze
 from tallyhouse.settings import DEFAULTS
 from tallyhouse.sources.scratch import materialize
 
@@ -32,25 +32,22 @@ _TRACKED_IDS = 10_000
 _PARTITIONS_PER_MERGE = 256
 
 
-def shared_keys(routed: DataFrame) -> DataFrame:
-    """The keys that several routed rows hold, with their rows, files and differing variants.
+def shared_keys(accepted: DataFrame) -> DataFrame:
+    """The keys that several accepted rows hold, with their rows, files and differing variants.
 
     One variant means true copies. More mean that the key hides a difference: in the account
     columns, which it leaves out, or in which label is the null that it skips.
     """
-    text = content().alias("content")
-    copies = routed.where(goes_to(COPIES)).select(text, "*")
-    winners = routed.where(goes_to(SILVER)).select(text, "*")
-    variant = F.struct(*LABELS, "field", "discount", "balance_before")
-    contested = winners.join(copies.select("content").distinct(), "content", "left_semi")
+    left_out = ["field", "discount", "balance_before"]
     return (
-        contested.unionByName(copies)
+        possible_copies(accepted.select(*KEY_PARTS, *left_out, "_source_file"), content())
         .groupBy(transaction_key(), "source_system")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("_source_file").alias("file_count"),
-            F.count_distinct(variant).alias("variant_count"),
+            F.count_distinct(F.struct(*LABELS, *left_out)).alias("variant_count"),
         )
+        .where("row_count > 1")
     )
 
 
@@ -183,7 +180,7 @@ def estimated_frequent_ids(accepted: DataFrame, min_share: float = 0.00375) -> D
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that would stop a strict load, telling true copies from mere namesakes."""
-    return shared_keys(route_bronze(read_bronze(spark, data_dir), DEFAULTS))
+    return shared_keys(read_conformed(spark, data_dir).where(is_accepted()))
 
 
 def id_reuse_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ pruned by column and tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,12 +49,12 @@ def scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, outer)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back, which also cuts their lineage."""
     spark = rows.sparkSession
     parent = spark.sparkContext.getLocalProperty(_SCOPE) or new_folder(spark, "step")
     folder = f"{parent}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

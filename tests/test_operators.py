@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 from collections import Counter
+from functools import partial
 from itertools import accumulate, combinations
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import DuplicateKeys
 from tallyhouse.operators import dedup
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import is_small, lookup, with_group_totals
+from tallyhouse.operators.joins import SMALL_TABLE_SETTING, is_small, lookup, with_group_totals
 from tallyhouse.operators.quantiles import estimated_quantiles, exact_quantiles
 from tallyhouse.operators.ranking import with_ranks, with_row_number, with_running_total
 from tallyhouse.operators.similarity import lowest_neighbours
@@ -35,6 +37,12 @@ def table(spark, skewed):
     return materialize(frame(spark, skewed, "key string, place int, value bigint").repartition(4))
 
 
+@pytest.fixture
+def few_frequent(as_if_large, monkeypatch):
+    """Only three keys bypass the join, so that other repeated keys go through it."""
+    monkeypatch.setattr(dedup, "among_most_frequent", partial(dedup.among_most_frequent, most=3))
+
+
 def first_places(rows):
     return sorted({key: place for key, place, _ in reversed(rows)}.values())
 
@@ -45,15 +53,34 @@ def test_first_per_key_limits_each_key_before_the_shuffle(table, skewed, as_if_l
     assert "Partial" in plan_of(winners).partition("Exchange")[2]
 
 
-@pytest.mark.parametrize("min_rows, most, found", [(100, 10, 1), (1000, 10, 0), (1, 10, None)])
-def test_every_route_marks_the_same_rows(table, skewed, as_if_large, min_rows, most, found):
-    hot = dedup.find_hot_hashes(table, F.col("key"), min_rows, most)
-    assert (hot if hot is None else len(hot)) == found
-    marked = values(dedup.mark_first_per_key(table, F.col("key"), [F.asc("place")], hot))
+@pytest.mark.parametrize(
+    "small_bytes, join", [(0, ["SortMergeJoin"]), (4000, ["BroadcastHashJoin"]), (10**6, [])]
+)
+def test_every_route_marks_the_same_rows(spark, table, skewed, few_frequent, small_bytes, join):
+    """Nothing is small, only the repeated hashes are, or the whole table is."""
+    spark.conf.set(SMALL_TABLE_SETTING, small_bytes)
+    result = dedup.mark_first_per_key(table, F.col("key"), [F.asc("place")], ["value"])
+    assert re.findall(r"\w+Join", plan_of(result)) == join
+    marked = values(result)
     assert sorted(row[:3] for row in marked) == sorted(skewed)
     assert sorted(place for _, place, _, is_first in marked if is_first) == first_places(skewed)
 
 
+def test_keys_that_share_a_hash_stay_apart(table, skewed, few_frequent, monkeypatch):
+    def with_poor_hash(rows, key):
+        return rows.withColumn("_hash", F.xxhash64(key) % 50)
+
+    monkeypatch.setattr(dedup, "_with_hash", with_poor_hash)
+    marked = dedup.mark_first_per_key(table, F.col("key"), [F.asc("place")])
+    assert values(marked.where(dedup.IS_FIRST), "place") == first_places(skewed)
+
+
+def test_possible_copies_are_the_rows_of_repeated_keys(table, skewed, few_frequent):
+    counts = Counter(key for key, _, _ in skewed)
+    expected = sorted(row for row in skewed if counts[row[0]] > 1)
+    assert values(dedup.possible_copies(table, F.col("key"))) == expected
+
+
 def test_repeated_keys_are_counted_not_their_rows(table, skewed):
     dedup.require_unique(table, "place", "places")
     with pytest.raises(DuplicateKeys) as refusal:

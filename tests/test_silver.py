@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
 from tallyhouse.plans import silver
-from tallyhouse.plans.conform import KEY, conform, convert_currency
+from tallyhouse.plans.conform import KEY, conform, convert_currency, silver_rows
+from tallyhouse.plans.incremental import merge_accepted
 from tallyhouse.plans.reprocessing import replay_quarantine
-from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, load_silver, load_silver_strict
+from tallyhouse.plans.silver import (
+    COPIES,
+    QUARANTINE,
+    SILVER,
+    load_silver,
+    load_silver_strict,
+    route,
+)
 from tallyhouse.settings import DEFAULTS, TRX_EXTRA_10K
 from tests.support import bronze_of, crash_before_publishing, landed, transaction, values
 
+# Made up to share a key: the second has no time, but its city spells that of the first.
+_DATED = transaction()
+_IMITATION = transaction(time=None, city="Qom||2024-03-09||5||4||0")
+
 
 def test_each_row_ends_in_exactly_one_table(spark, warehouse):
     bronze = bronze_of(
@@ -88,3 +100,12 @@ def test_a_replay_can_be_stopped_and_repeated(spark, warehouse):
     assert values(warehouse.read(SILVER), "transaction_date") == [date(2024, 3, d) for d in (9, 10)]
     assert warehouse.read(COPIES).count() == 1
     assert values(warehouse.read(QUARANTINE), "reject_reason") == ["invalid_time", "missing_id"]
+
+
+@pytest.mark.parametrize("stored, sent", [(_DATED, _IMITATION), (_IMITATION, _DATED)])
+def test_a_merge_knows_a_stored_key_whatever_the_day(spark, warehouse, as_if_large, stored, sent):
+    warehouse.replace(SILVER, silver_rows(conform(bronze_of(spark, stored))))
+    late, fresh = transaction(id="8"), transaction(id="9", time="2025-01-01 00:00:00")
+    merge_accepted(warehouse, route(conform(bronze_of(spark, sent, late, fresh))), "second")
+    assert values(warehouse.read(SILVER, only="second"), "id") == [8, 9]
+    assert values(warehouse.read(COPIES), "id") == [7]
