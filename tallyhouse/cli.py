@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tallyhouse.plans.reprocessing import replay_quarantine
 from tallyhouse.plans.withdrawal import withdraw_files, withdrawal_outcomes
 from tallyhouse.reports.discounts import run_study
 from tallyhouse.settings import WITH_FEES
+from tallyhouse.settings_file import read_settings
 from tallyhouse.sources.csv_exports import read_deliveries
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 def build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild all layers from the CSV files. The same run name resumes a stopped run."""
     warehouse = run_warehouse(
-        spark, options.landing, options.warehouse, options.run, stop_after=options.stop_after
+        spark, options.landing, options.warehouse, options.run, options.settings, options.stop_after
     )
     return table_totals(warehouse)
 
@@ -39,22 +41,23 @@ def build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge new CSV files into silver, the star and the marts. A load name is applied once."""
     warehouse = Warehouse(spark, options.warehouse)
-    update_warehouse(warehouse, options.landing, options.load)
+    update_warehouse(warehouse, options.landing, options.load, options.settings)
     return table_totals(warehouse)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Feed silver and the star from CSV files as they arrive."""
-    bronze = read_deliveries(spark, options.landing, WITH_FEES.sources, stream=True)
+    warehouse = Warehouse(spark, options.warehouse)
+    bronze = read_deliveries(spark, options.landing, options.settings.sources, stream=True)
     progress = Progress(options.checkpoint, options.interval)
-    start_star(Warehouse(spark, options.warehouse), bronze, progress, WITH_FEES).awaitTermination()
+    start_star(warehouse, bronze, progress, options.settings).awaitTermination()
 
 
 def recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Move quarantined rows whose time can be repaired into silver, the star and the marts."""
     warehouse = Warehouse(spark, options.warehouse)
-    replay_quarantine(warehouse, WITH_FEES)
-    rebuild_gold(warehouse)
+    replay_quarantine(warehouse, options.settings)
+    rebuild_gold(warehouse, options.settings)
     return table_totals(warehouse)
 
 
@@ -64,7 +67,7 @@ def withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     files = [(options.source, file) for file in options.files]
     schema = "source_system string, _source_file string"
     withdraw_files(warehouse, small_table(spark, files, schema), options.load)
-    rebuild_gold(warehouse)
+    rebuild_gold(warehouse, options.settings)
     return withdrawal_outcomes(warehouse, options.load)
 
 
@@ -107,15 +110,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
-    add(build, "landing", "warehouse", "run").add_argument(
+    def add_load(command: Command, *arguments: str) -> argparse.ArgumentParser:
+        added = add(command, *arguments)
+        added.add_argument(
+            "--settings",
+            type=partial(read_settings, base=WITH_FEES),
+            default=WITH_FEES,
+            help="a TOML file with further sources, synonyms, another ceiling or calendar",
+        )
+        return added
+
+    add_load(build, "landing", "warehouse", "run").add_argument(
         "--stop-after", choices=LAYERS, default=LAYERS[-1]
     )
-    add(update, "landing", "warehouse", "load")
-    add(stream, "landing", "warehouse", "checkpoint").add_argument(
+    add_load(update, "landing", "warehouse", "load")
+    add_load(stream, "landing", "warehouse", "checkpoint").add_argument(
         "--interval", help="such as '1 minute'; without it, stop when all files are loaded"
     )
-    add(recover, "warehouse")
-    add(withdraw, "warehouse", "load", "source").add_argument("files", nargs="+")
+    add_load(recover, "warehouse")
+    add_load(withdraw, "warehouse", "load", "source").add_argument("files", nargs="+")
     add(study, "staging", "warehouse")
     add(sql, "warehouse", "query")
     add(job, "data_dir").add_argument("name", choices=JOBS, metavar="name")

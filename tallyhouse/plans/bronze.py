@@ -35,10 +35,24 @@ def load_bronze(warehouse: Warehouse, landing: str, sources: Sequence[Source] =
     run_for_each(warehouse.spark, land, sources)
 
 
-def stored_bronze(warehouse: Warehouse, sources: Sequence[Source] = SOURCES) -> Bronze:
-    """The warehouse's bronze tables by source name, with the lineage of the original deliveries."""
+def append_bronze(
+    warehouse: Warehouse, landing: str, load: str, sources: Sequence[Source] = SOURCES
+) -> None:
+    """Add the files in each source's folder to its bronze table, once per load name."""
+
+    def land(source: Source) -> None:
+        rows = csv_exports.read_exports(warehouse.spark, landing, source)
+        warehouse.append(bronze_table(source), rows, load)
+
+    run_for_each(warehouse.spark, land, sources)
+
+
+def stored_bronze(
+    warehouse: Warehouse, sources: Sequence[Source] = SOURCES, only: str | None = None
+) -> Bronze:
+    """The bronze tables by source name, or ``only`` one load, with the deliveries' lineage."""
     return {
-        source.name: csv_exports.as_delivered(warehouse.read(bronze_table(source)))
+        source.name: csv_exports.as_delivered(warehouse.read(bronze_table(source), only))
         for source in sources
     }
 

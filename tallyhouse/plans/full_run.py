@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_sum_or_zero
 from tallyhouse.operators.columns import union_all
-from tallyhouse.plans.bronze import bronze_table, load_bronze, restore_landing, stored_bronze
+from tallyhouse.plans.bronze import (
+    append_bronze,
+    bronze_table,
+    load_bronze,
+    restore_landing,
+    stored_bronze,
+)
+from tallyhouse.plans.conform import conform
 from tallyhouse.plans.dimensions import DIMENSION_OF
-from tallyhouse.plans.incremental import append_to_star, merge_exports, refresh_daily_mart
+from tallyhouse.plans.incremental import append_to_star, merge_batch, refresh_daily_mart
 from tallyhouse.plans.marts import DAILY_CITY_CARD, MARTS, load_marts
 from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, load_silver
 from tallyhouse.plans.star import FACT, load_star
@@ -58,12 +65,14 @@ def run_warehouse(
 def update_warehouse(
     warehouse: Warehouse, landing: str, load: str, settings: Settings = WITH_FEES
 ) -> None:
-    """Carry a folder of new CSV files through silver and the star to the marts.
+    """Carry a folder of new CSV files through bronze, silver and the star to the marts.
 
-    Repeating a ``load``, whether it was stopped or finished, doubles nothing. Bronze is not
-    written, so the files must also reach the landing folder of the next full run.
+    Repeating a ``load``, whether it was stopped or finished, doubles nothing. A full run starts
+    from its own landing folder, so the files must also reach that one.
     """
-    merge_exports(warehouse, landing, load, settings)
+    append_bronze(warehouse, landing, load, settings.sources)
+    batch = stored_bronze(warehouse, settings.sources, only=load)
+    merge_batch(warehouse, conform(batch, settings), load)
     append_to_star(warehouse, load)
     refresh_daily_mart(warehouse, load)
     load_marts(warehouse, [mart for mart in MARTS if mart is not DAILY_CITY_CARD])

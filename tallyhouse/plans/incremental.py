@@ -81,21 +81,22 @@ def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     warehouse.append(SILVER, new, load)
 
 
-def merge_routed(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
-    """Add a routed batch to the quarantine, the copies and silver, in that order."""
-    warehouse.append(QUARANTINE, bound_for(routed, QUARANTINE), load)
-    merge_accepted(warehouse, routed, load)
+def merge_batch(warehouse: Warehouse, conformed: DataFrame, load: str) -> None:
+    """Add conformed rows to the quarantine, the copies and silver, in that order."""
+    if warehouse.has_load(SILVER, load):
+        return
+    with scratch.scope(warehouse.spark):
+        routed = route(conformed)
+        warehouse.append(QUARANTINE, bound_for(routed, QUARANTINE), load)
+        merge_accepted(warehouse, routed, load)
 
 
 def merge_exports(
     warehouse: Warehouse, landing: str, load: str, settings: Settings = DEFAULTS
 ) -> None:
-    """Merge the CSV files of a landing folder into silver by content key."""
-    if warehouse.has_load(SILVER, load):
-        return
+    """Merge the CSV files of a landing folder straight into silver, by content key."""
     batch = read_deliveries(warehouse.spark, landing, settings.sources)
-    with scratch.scope(warehouse.spark):
-        merge_routed(warehouse, route(conform(batch, settings)), load)
+    merge_batch(warehouse, conform(batch, settings), load)
 
 
 def merge_actions(warehouse: Warehouse, load: str) -> DataFrame:

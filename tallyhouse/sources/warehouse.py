@@ -81,8 +81,8 @@ class Warehouse:
         return self.version(table) > 0
 
     def has_load(self, table: str, load: str) -> bool:
-        """Whether the table now holds the write that was given this load name."""
-        return any(write.load == load for write in self._current(table))
+        """Whether a write with this load name was completed, even if it is replaced by now."""
+        return any(write.load == load for write in self._writes(table))
 
     def is_partitioned(self, table: str, column: str) -> bool:
         """Whether the table's rows lie in one folder per value of the column."""
@@ -130,7 +130,7 @@ class Warehouse:
         self, table: str, rows: DataFrame, load: str = "", check: Check | None = None
     ) -> None:
         """Add rows to an unpartitioned table, or create it. A named load is added only once."""
-        writes = self._current(table)
+        writes = self._writes(table)
         if load and any(write.load == load for write in writes):
             return
         if writes:

@@ -15,8 +15,8 @@ from tallyhouse.operators.columns import union_all
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.bronze import bronze_table, stored_bronze
 from tallyhouse.plans.conform import Bronze, conform, read_bronze
-from tallyhouse.plans.incremental import append_to_star, merge_routed
-from tallyhouse.plans.silver import SILVER, route
+from tallyhouse.plans.incremental import append_to_star, merge_batch
+from tallyhouse.plans.silver import SILVER
 from tallyhouse.plans.star import Star, member_totals
 from tallyhouse.settings import DEFAULTS, SOURCES, Settings, Source
 from tallyhouse.sources.csv_exports import read_exports
@@ -54,7 +54,7 @@ def start_silver(
     """
 
     def merge(batch: DataFrame, load: str) -> None:
-        merge_routed(warehouse, route(batch), load)
+        merge_batch(warehouse, batch, load)
         for step in then:
             step(warehouse, load)
 

@@ -1,9 +1,34 @@
-"""The commands that need no transaction warehouse; ``test_updates`` runs the others."""
+"""The commands and their settings file; ``test_updates`` runs the loads that can be resumed."""
+
+from datetime import date
+from decimal import Decimal
+
+import pytest
 
 from tallyhouse import cli
 from tallyhouse.catalog import JOBS
 from tallyhouse.plans.purchases import PURCHASES
+from tallyhouse.plans.silver import SILVER
+from tallyhouse.plans.star import FACT
 from tallyhouse.reports.discounts import STUDY_REPORTS
+from tallyhouse.settings import DEFAULTS
+from tallyhouse.settings_file import read_settings
+from tests.support import HEADER, values, write_csv
+
+SETTINGS = """
+amount_ceiling = 100
+
+[calendar]
+last_day = 2026-12-31
+
+[synonyms.city]
+tehrn = "Tehran"
+
+[sources.kiosks]
+like = "trx_small"
+time_pattern = "dd/MM/yyyy HH:mm"
+exchange_rate = 1.5
+"""
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -24,3 +49,29 @@ def test_the_study_stores_the_purchases_and_five_reports(warehouse, data_root, c
     cli.main(["study", str(data_root / "sf0.001/staging_ecom_data.parquet"), warehouse.root])
     assert warehouse.tables() == sorted([PURCHASES, *STUDY_REPORTS])
     assert "Medium discount" in capsys.readouterr().out
+
+
+def test_a_misspelt_setting_is_refused(tmp_path):
+    (tmp_path / "settings.toml").write_text("amount_cieling = 100")
+    with pytest.raises(TypeError, match="amount_cieling"):
+        read_settings(tmp_path / "settings.toml", DEFAULTS)
+
+
+def test_a_configured_source_is_loaded_recovered_and_withdrawn(warehouse, tmp_path):
+    landing = write_csv(tmp_path / "landing", "old.csv", "fail,02/01/2026 08:00,visa,Qom,10,1")
+    kiosks = [HEADER, "fail,03/01/2026 09:00,visa,TEHRN,5,2", "fail,,visa,Qom,70,3"]
+    (tmp_path / "landing/kiosks").mkdir()
+    (tmp_path / "landing/kiosks/new.csv").write_text("\n".join(kiosks))
+    (tmp_path / "settings.toml").write_text(SETTINGS)
+    settings = ["--settings", str(tmp_path / "settings.toml")]
+
+    cli.main(["build", landing, warehouse.root, "first", "--stop-after", "silver", *settings])
+    (row,) = warehouse.read(SILVER).collect()
+    assert (row.city, row.amount) == ("Tehran", Decimal("7.5"))
+    assert row.transaction_date == date(2026, 1, 3)
+
+    cli.main(["recover", warehouse.root, *settings])
+    assert values(warehouse.read(FACT), "source_id", "date_sk") == [(1, 20260102), (2, 20260103)]
+
+    cli.main(["withdraw", warehouse.root, "mistake", "kiosks", row._source_file, *settings])
+    assert values(warehouse.read("mart_top_cities"), "city_name") == ["Qom"]

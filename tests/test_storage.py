@@ -53,6 +53,14 @@ def test_a_named_load_is_appended_once(spark, warehouse):
         warehouse.append("numbers", spark.range(1), "../elsewhere")
 
 
+def test_a_load_is_not_applied_again_after_its_rows_were_replaced(spark, warehouse):
+    warehouse.append("numbers", spark.range(3), "monday")
+    warehouse.replace("numbers", spark.range(1))
+    warehouse.append("numbers", spark.range(3), "monday")
+    assert values(warehouse.read("numbers"), "id") == [0]
+    assert values(warehouse.read("numbers", only="monday"), "id") == []
+
+
 def test_schemas_are_merged_kept_or_replaced(spark, warehouse):
     warehouse.replace("things", frame(spark, [(1, "x")], "a int, b string"), schema="keep")
     other = frame(spark, [(3.0, 2)], "c double, a int")

@@ -72,6 +72,7 @@ def test_an_update_survives_a_stop_at_every_table_and_rewrites_only_its_days(spa
         update_warehouse(warehouse, second, "tuesday")
 
     assert_both_days_are_loaded_once(warehouse)
+    assert warehouse.read("bronze_trx_10k").count() == len(MONDAY + TUESDAY)
     daily = warehouse.read(DAILY_CITY_CARD.name)
     days = [(date(2024, 3, day), amount) for day, amount in ((1, 20), (4, 10), (4, 40), (5, 50))]
     assert values(daily, "full_date", "total_amount") == days
