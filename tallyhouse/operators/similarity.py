@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.joins import with_group_totals
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize_measured
 
 _BLOCKS = 16
@@ -50,7 +51,9 @@ def _leaders(texts: DataFrame, edits: Sequence[int]) -> DataFrame:
     """For each template that a text fits, the lowest other node that fits it too."""
     if not set(edits) <= {0, 1, 2}:
         raise ValueError("texts can be matched within 0, 1 or 2 edits")
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Few texts make many templates, so they are spread over the cores whatever their size.
+    spark = texts.sparkSession
+    tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
     widest = F.expr(_WIDEST_BLOCK)
     masks, finished = _whole_masks(texts, edits), []
     width = texts.agg(F.max(F.length("text")) + max(edits)).first()[0] or 0

@@ -1,7 +1,8 @@
 """Taking a bad delivery back out of silver by its lineage, without reloading bronze.
 
 A transaction that another file has delivered too doesn't vanish: one of its copies takes its
-place. Every withdrawn row is entered in the ``withdrawn`` log.
+place. Every withdrawn row is entered in the ``withdrawn`` log. Bronze keeps the rows, and a full
+run loads them again unless the file has left the landing folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

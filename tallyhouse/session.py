@@ -1,13 +1,15 @@
 """Sessions, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
 
 
@@ -22,7 +24,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", cores)
+        .config(_SHUFFLE_PARTITIONS, cores)
         .config("spark.sql.files.openCostInBytes", "512k")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
         # These three let queries, and the restarts of a stream, reuse each other's compiled code.
@@ -34,6 +36,22 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Limit the shuffle partitions within the block. A stream started in it keeps that number."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent actions at once, so that small ones don't leave the cluster idle.
 

@@ -13,6 +13,7 @@ from tallyhouse.plans.conform import REJECT_REASONS, Bronze, conform
 from tallyhouse.plans.purchases import STAGING, read_staging, staged_date
 from tallyhouse.plans.silver import SILVER
 from tallyhouse.reports.discounts import BUCKET, discount_bucket
+from tallyhouse.session import fewer_partitions
 from tallyhouse.settings import DEFAULTS, FAIL, REJECT_ALERT_PERCENT, SUCCESS, Settings
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.loads import replay_bronze, start_silver
@@ -23,6 +24,10 @@ DAILY_REJECTS = "daily_rejects"
 HOURLY_OUTCOMES = "hourly_outcomes"
 MONTHLY_REVENUE = "monthly_bucket_revenue"
 
+# Rows are added up before the shuffle and leave few groups, while every state partition costs a
+# file in every batch. So the state doesn't get the partitions that a large load would.
+_STATE_PARTITIONS = 8
+
 
 def _keep_current(
     warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str], progress: Progress
@@ -32,7 +37,8 @@ def _keep_current(
     def store(changed: DataFrame, load: str) -> None:
         warehouse.upsert(table, changed, keys, load)
 
-    return for_each_load(totals, store, progress, mode="update")
+    with fewer_partitions(totals.sparkSession, _STATE_PARTITIONS):
+        return for_each_load(totals, store, progress, mode="update")
 
 
 def start_reject_monitor(

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +39,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purposes[job].endswith(".") for job in JOBS)
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [job for job in JOBS if f"| `{job}` |" not in documented] == []
+
+
 def test_a_job_writes_its_whole_result(spark, data_root, tmp_path):
     data_dir, output = data_root / "sf0.001", str(tmp_path / "result")
     cli.main(["--output", output, "job", str(data_dir), "parse_date_single"])

@@ -122,6 +122,17 @@ def test_running_totals_count_a_repeated_batch_once(spark, warehouse, tmp_path):
     assert values(revenue, "category", "item_count") == [("Toys", 1), (None, 3)]
 
 
+def test_running_totals_keep_little_state_in_a_session_for_large_loads(spark, warehouse, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5000)
+    frame(spark, [{"category": "Toys"}], STAGING_SCHEMA).write.parquet(str(tmp_path / "inbox"))
+    staging = session.readStream.schema(STAGING_SCHEMA).parquet(str(tmp_path / "inbox"))
+    query = totals.start_bucket_revenue(warehouse, staging, Progress(str(tmp_path / "progress")))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_hours_take_each_load_once_however_late(spark, warehouse):
     schema = "transaction_date date, hour int, status string, amount decimal(18,2)"
     march = date(2024, 3, 1)
