@@ -4,7 +4,10 @@ WITH loaded AS (
     SELECT 2 AS load_no, * FROM trx_extra_10k
 ),
 counts AS (
-    SELECT range::INT AS number, count(load_no) AS row_count, count(COLUMNS(loaded.* EXCLUDE (load_no)))
+    SELECT
+        range::INT AS number,
+        count(load_no) AS row_count,
+        count(COLUMNS(loaded.* EXCLUDE (load_no)))
     FROM range(1, 5) LEFT JOIN loaded ON load_no = range
     GROUP BY range
 )
@@ -21,5 +24,8 @@ SELECT
     number < 4 AS applied,
     row_count,
     filled_rows
-FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (number, row_count)) INTO NAME column_name VALUE filled_rows)
+FROM (
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (number, row_count))
+    INTO NAME column_name VALUE filled_rows
+)
 WHERE number > 1 OR column_no <= 8

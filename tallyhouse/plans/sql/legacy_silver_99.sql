@@ -1,5 +1,6 @@
 SELECT
-    CASE status_titled WHEN 'Failed' THEN 'Fail' WHEN 'Succeed' THEN 'Success' ELSE status_titled END
+    CASE status_titled
+        WHEN 'Failed' THEN 'Fail' WHEN 'Succeed' THEN 'Success' ELSE status_titled END
         AS status,
     happened_at AS time,
     CASE

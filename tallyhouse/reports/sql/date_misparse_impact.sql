@@ -3,7 +3,8 @@ WITH readings AS (
         final_price,
         is_day_first AND day(bought_on) <= 12 AND day(bought_on) <> month(bought_on) AS ambiguous,
         date_trunc('month', bought_on)::DATE AS true_month,
-        if(ambiguous, date_trunc('month', try_strptime(purchase_date, '%m-%d-%Y'))::DATE, true_month)
+        if(ambiguous, date_trunc('month', try_strptime(purchase_date, '%m-%d-%Y'))::DATE,
+            true_month)
             AS misread_month
     FROM dated_purchases
     WHERE bought_on IS NOT NULL

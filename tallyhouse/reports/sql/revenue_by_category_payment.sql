@@ -1,5 +1,6 @@
 SELECT
-    ['both', 'category', 'payment_method', 'total'][1 + grouping(category, payment_method)] AS grain,
+    ['both', 'category', 'payment_method', 'total'][1 + grouping(category, payment_method)]
+        AS grain,
     category,
     payment_method,
     count(*) AS item_count,

@@ -1,11 +1,21 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""Writing Parquet, and the few file operations that Spark lacks, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A row group is read by one task or skipped as a whole. Transactions compress so well that the
+# usual limit in bytes would put over ten million of them into one.
+_ROWS_PER_GROUP = 125_000
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows to a folder that doesn't exist yet."""
+    writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+    writer.partitionBy(*partition_by).parquet(folder)
+
 
 def _java_class(spark: SparkSession, name: str):
     # Asked for by its whole name. Package by package, each step would search all of Spark's jars.

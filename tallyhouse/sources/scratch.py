@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     parent = spark.sparkContext.getLocalProperty(_SCOPE) or new_folder(spark, "step")
     folder = f"{parent}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    files.write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -181,7 +181,7 @@ class Warehouse:
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {load!r}")
         name = f"{self.version(table) + 1:08d}.{mode}.{uuid.uuid4().hex[:8]}.{load}"
         folder = f"{self.root}/{table}/{name.rstrip('.')}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        files.write_parquet(rows, folder, partition_by)
         if check:
             check(self._scan([folder], rows.schema))
         files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())

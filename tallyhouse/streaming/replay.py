@@ -51,9 +51,9 @@ class Replay:
 
         def hold(name: str) -> DataFrame:
             held = f"{self._folder}/held/{name}"
-            tables[name].withColumn("wave", wave).write.partitionBy("wave").parquet(held)
+            files.write_parquet(tables[name].withColumn("wave", wave), held, ["wave"])
             if not files.exists(self.spark, f"{held}/wave=*"):
-                tables[name].limit(0).write.parquet(f"{held}/wave=0")
+                files.write_parquet(tables[name].limit(0), f"{held}/wave=0")
             self._expect(name, held)
             return self._stream(name, tables[name].schema)
 
