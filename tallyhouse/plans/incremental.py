@@ -1,4 +1,4 @@
-"""Adding a batch to silver, the star and the daily mart, at a cost that follows the batch.
+"""Adding a batch to silver, the star and the daily mart, without rewriting what they hold.
 
 A batch has a load name, and each table takes a named load once. So after a stop at any point,
 running the same load again completes it without losing or doubling rows.

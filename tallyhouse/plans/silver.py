@@ -55,8 +55,8 @@ def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
 def route(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Decide which table each row :func:`goes_to`, and store the rows to feed all three.
 
-    They stay in delivery order or are put in date order, so that later merges can skip most of
-    silver by its statistics.
+    The rows of a large load stay in delivery order or are put in date order, so that later merges
+    can skip most of silver by its statistics.
     """
     rows = conformed.withColumn("time", F.when(~is_accepted(), F.col("time")))
     accepted_first = [is_accepted().desc(), *precedence()]
