@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,3 +58,35 @@ def stack(
     """Turn each row into one row per named value; ``names`` are those of the two new columns."""
     pairs = [part for name, value in values.items() for part in (F.lit(name), value)]
     return rows.select(F.stack(F.lit(len(values)), *pairs).alias(*names), *keep)
+
+
+def spare_names(rows: DataFrame, *wishes: str) -> list[str]:
+    """Names for working columns, lengthened until none of the rows' own columns has them."""
+    taken = {name.lower() for name in rows.columns}
+    while not taken.isdisjoint(wishes):
+        wishes = tuple(f"_{name}" for name in wishes)
+    return list(wishes)
+
+
+def decoded_width(schema: StructType) -> Column:
+    """The bytes that a row takes in memory: eight per value, plus what texts and lists hold."""
+    return F.expr(_fields_width("", schema))
+
+
+def _fields_width(prefix: str, fields: StructType) -> str:
+    values = {prefix + "`{}`".format(each.name.replace("`", "``")): each for each in fields}
+    return " + ".join(["8L", *(_width(value, each.dataType) for value, each in values.items())])
+
+
+def _width(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + ifnull(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _fields_width(f"{value}.", kind)
+    if isinstance(kind, ArrayType):
+        each = _width("each", kind.elementType)
+        return f"8 + ifnull(aggregate({value}, 8L, (bytes, each) -> bytes + {each}), 0)"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _width(f"map_entries({value})", ArrayType(entry))
+    return "8"

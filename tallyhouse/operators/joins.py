@@ -6,25 +6,29 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import is_one_of
+from tallyhouse.operators.columns import decoded_width, is_one_of, spare_names
 from tallyhouse.sources import files
 
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
 
-_SMALL_TABLE_BYTES = 16 * 1024 * 1024
+_SMALL_TABLE_BYTES = 32 * 1024 * 1024
 _FREQUENT_KEYS = 2000
 _SALTS = 512
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
+JoinType = Literal["left", "inner"]
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether stored rows are known by their files to fit into one task.
+    """Whether stored rows are proven to fit into one task, by their size in memory.
 
-    The frame may filter, unite and derive columns, but must not multiply rows.
+    Small files prove nothing, as repeated rows and long labels compress to almost none. Large
+    files only spare the measuring.
     """
-    limit = table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES))
-    return files.stored_within(table, int(limit))
+    limit = int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
+    if not files.stored_within(table, limit):
+        return False
+    return (table.agg(F.sum(decoded_width(table.schema))).first()[0] or 0) <= limit
 
 
 def among_most_frequent(hash_sql: str, counts: DataFrame, most: int = _FREQUENT_KEYS) -> Column:
@@ -37,21 +41,49 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    how: Literal["left", "inner"] = "left",
+    how: JoinType = "left",
+    counts: DataFrame | None = None,
     frequent_keys: int = _FREQUENT_KEYS,
 ) -> DataFrame:
-    """Join a stored table that has one row per key.
-
-    A small table is broadcast. Of a large one, only the rows for the most frequent keys are;
-    the rows with other keys, none of which can be hot, take a shuffle join. ``rows`` are then
-    read three times, so they should be stored too.
-    """
+    """Join a stored table that has one row per key: by broadcast if small, else salted."""
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
+    return salted_lookup(rows, table, key, how, counts, frequent_keys)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: JoinType = "left",
+    counts: DataFrame | None = None,
+    frequent_keys: int = _FREQUENT_KEYS,
+) -> DataFrame:
+    """Join a stored table of any size that has one row per key, in one scan of ``rows``.
+
+    Only the table's rows for the most frequent keys are broadcast. All rows then pass a shuffle
+    join for the other keys, in which the frequent ones are salted by the partition they come
+    from, which a retried task finds unchanged.
+
+    ``counts`` has the key and its ``count`` in ``rows``. Without it they are read once more.
+    """
+    if counts is None:
+        counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
+    else:
+        counts = counts.select(F.xxhash64(key).alias("_hash"), "count")
     is_frequent = among_most_frequent(f"xxhash64({key})", counts, frequent_keys)
-    frequent = rows.where(is_frequent).join(F.broadcast(table.where(is_frequent)), key, how)
-    return frequent.unionByName(rows.where(~is_frequent).join(table, key, how))
+    hot, cold, salt = spare_names(rows, "_hot", "_cold", "_salt")
+    values = [name for name in table.columns if name != key]
+    frequent = table.where(is_frequent).select(key, F.struct(*values).alias(hot))
+    others = table.select(key, F.struct(*values).alias(cold), is_frequent.cast("int").alias(salt))
+    joined = (
+        rows.withColumn(salt, F.when(is_frequent, -1 - F.spark_partition_id()).otherwise(0))
+        .join(others, [key, salt], "left")
+        .join(F.broadcast(frequent), key, "left")
+    )
+    match = F.coalesce(hot, cold)
+    matched = joined.where(match.isNotNull()) if how == "inner" else joined
+    return matched.withColumns({name: match[name] for name in values}).drop(hot, cold, salt)
 
 
 def with_group_totals(
