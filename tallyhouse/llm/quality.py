@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_bytes, covered, flattened, offsets_of, structs
 from tallyhouse.llm.frames import per_text

@@ -52,7 +52,7 @@ def test_fixed_forms_equal_their_plain_patterns():
     assert len(kinds) == 4
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1 ", "1.", "(", "(1", "@", "a@b.c", "+1 ", "1-", "1)"])
+@pytest.mark.parametrize("piece", [*"a1(@", "1 ", "1.", "1-", "1)", "(1", "+1 ", "a@b.c"])
 def test_long_runs_take_linear_time(piece):
     text = piece * 200_000 + "x@"
     assert len(list(candidate_spans(text, list(fixed_form_spans(text))))) <= 1
