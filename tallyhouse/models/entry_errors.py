@@ -48,8 +48,12 @@ def _with_leftover(rows: DataFrame, centre: float) -> DataFrame:
     return rows.where("amount <> 0").withColumn("leftover", F.log10(F.abs("amount")) - centre)
 
 
-def _less_effect(rows: DataFrame, warehouse: Warehouse, factor: str) -> DataFrame:
-    known = lookup(rows.select("*", _level(factor)), warehouse.read(_effect_table(factor)), "level")
+def _less_effect(
+    rows: DataFrame, warehouse: Warehouse, factor: str, transactions: DataFrame
+) -> DataFrame:
+    """The hot levels are counted in the plain ``transactions``, not after the earlier joins."""
+    effects, counts = warehouse.read(_effect_table(factor)), transactions.groupBy(_level(factor))
+    known = lookup(rows.select("*", _level(factor)), effects, "level", counts=counts.count())
     leftover = F.col("leftover") - F.zeroifnull("effect")
     return known.withColumn("leftover", leftover).select(rows.columns)
 
@@ -93,7 +97,7 @@ def train(warehouse: Warehouse, transactions: DataFrame) -> None:
     for factor in _FACTORS:
         effects = rows.groupBy(_level(factor)).agg(F.round(effect, 4).alias("effect"))
         warehouse.replace(_effect_table(factor), effects)
-        rows = _less_effect(rows, warehouse, factor)
+        rows = _less_effect(rows, warehouse, factor, transactions)
     shares, spread = _fit_mixture(*_histogram(rows))
     parts = [(slip, share, centre, spread) for slip, share in shares.items()]
     schema = "slip int, share double, centre double, spread double"
@@ -109,7 +113,7 @@ def score(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     parts = warehouse.read(MIXTURE).collect()
     rows = _with_leftover(transactions, parts[0].centre)
     for factor in _FACTORS:
-        rows = _less_effect(rows, warehouse, factor)
+        rows = _less_effect(rows, warehouse, factor, transactions)
     amount, leftover = F.col("amount"), F.col("leftover")
 
     def density(part) -> Column:

@@ -1,18 +1,18 @@
 """The risk that a transaction fails, from its card, city, hour and amount.
 
-The model is a logistic regression with one weight per trait, such as ``card=Nano`` or
-``hour=3``. It is stored as a table that an analyst can read, and scoring is a join with it.
+The model is additive in the log odds, with one effect per trait, such as ``card=Nano`` or
+``hour=3``. Every trait in the training rows gets one, however rare, shrunk towards zero by a
+normal prior. The effects are stored as a table that an analyst can read, and scoring joins it.
 """
 
 import logging
 import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.conform import KEY, read_transactions
 from tallyhouse.settings import FAIL, SUCCESS
@@ -26,8 +26,7 @@ MODEL = "failure_risk_weights"
 EVALUATION = "failure_risk_evaluation"
 
 _BASE = "base"
-_MOST_TRAITS = 5000
-_MIN_TRAIT_ROWS = 20
+_SWEEPS = 2
 _PRIOR_VARIANCE = 0.25
 _MAX_LOG_ODDS = 15.0
 
@@ -39,60 +38,70 @@ def _traits() -> dict[str, Column]:
     """A missing value is a trait of its own. Amounts go in bands that double in size."""
     values = {
         "card": F.col("card_type"),
-        "city": F.col("city"),
         "hour": F.col("hour"),
         "amount": F.floor(F.log2(F.abs("amount") + 1)),
+        "city": F.col("city"),
     }
     return {name: F.concat_ws("=", F.lit(name), value) for name, value in values.items()}
 
 
+def _probability(log_odds: Column) -> Column:
+    bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(log_odds, F.lit(_MAX_LOG_ODDS)))
+    return 1 / (1 + F.exp(-bounded))
+
+
+def _effects(cells: DataFrame, factor: str, other_log_odds: Column) -> DataFrame:
+    """Per trait of a factor, how far its odds of failing are from what all others let expect.
+
+    The prior acts like further rows that fail at the expected rate.
+    """
+    rows, rate = F.sum("rows"), F.sum(F.col("rows") * _probability(other_log_odds)) / F.sum("rows")
+    prior_rows = 1 / (_PRIOR_VARIANCE * rate * (1 - rate))
+    failures = F.sum("failures") + prior_rows * rate
+    effect = F.log(failures / (rows + prior_rows - failures) * (1 - rate) / rate)
+    weight = F.round(effect, _WEIGHT_PLACES).alias("weight")
+    return materialize(cells.groupBy(factor).agg(weight, rows.alias("count")))
+
+
 def train(warehouse: Warehouse, outcomes: DataFrame) -> None:
-    """Fit the model to rows with a boolean ``failed``, and store it.
+    """Fit the model to rows with a boolean ``failed`` by backfitting, and store it.
 
-    Alike rows are merged into weighted ones first, so the optimiser's passes hardly grow with the
-    data. Every row is used, but a rare trait gets no weight of its own and counts as average.
+    Alike rows are merged first, so the passes hardly grow with the data.
     """
-    alike = outcomes.groupBy(
-        F.array(*_traits().values()).alias("traits"), F.col("failed").cast("double").alias("label")
-    )
+    traits = _traits()
+    alike = outcomes.groupBy(*[trait.alias(factor) for factor, trait in traits.items()])
     cells, total = materialize_measured(
-        alike.count(),
-        rows=F.expr("zeroifnull(sum(count))"),
-        failures=F.expr("zeroifnull(sum(count * label))"),
-    )
-    common = (
-        cells.select(F.explode("traits").alias("trait"), "count")
-        .groupBy("trait")
-        .agg(F.sum("count").alias("rows"))
-        .where(F.col("rows") >= _MIN_TRAIT_ROWS)
-        .orderBy(F.desc("rows"), "trait")
+        alike.agg(F.count("*").alias("rows"), F.count_if("failed").alias("failures")),
+        rows=F.zeroifnull(F.sum("rows")),
+        failures=F.zeroifnull(F.sum("failures")),
     )
-    traits = [row.trait for row in common.take(_MOST_TRAITS)]
     failures, successes = total["failures"], total["rows"] - total["failures"]
-    weights = {_BASE: math.log((failures + 1) / (successes + 1))}
-    if traits and failures and successes:
-        encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
-        fitted = LogisticRegression(
-            weightCol="count", regParam=1 / (_PRIOR_VARIANCE * total["rows"]), standardization=False
-        ).fit(encoder.transform(cells))
-        weights = dict(zip([_BASE, *traits], [fitted.intercept, *map(float, fitted.coefficients)]))
-    rounded = [(trait, round(weight, _WEIGHT_PLACES)) for trait, weight in weights.items()]
-    warehouse.replace(MODEL, small_table(warehouse.spark, rounded, "trait string, weight double"))
+    base = round(math.log((failures + 1) / (successes + 1)), _WEIGHT_PLACES)
+    fitted = {}
+    for factor in [*traits] * _SWEEPS if failures and successes else []:
+        others = sum((F.col(f"of_{other}") for other in fitted if other != factor), F.lit(base))
+        effects = fitted[factor] = _effects(cells, factor, others)
+        weighed = lookup(cells.drop(f"of_{factor}"), effects.drop("count"), factor, counts=effects)
+        cells = materialize(weighed.withColumnRenamed("weight", f"of_{factor}"))
+    schema = "trait string, weight double, count bigint"
+    overall = small_table(warehouse.spark, [(_BASE, base, total["rows"])], schema)
+    tables = [effects.withColumnRenamed(factor, "trait") for factor, effects in fitted.items()]
+    warehouse.replace(MODEL, union_all([overall, *tables]))
 
 
 def score(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Add ``fail_probability``, strictly between 0 and 1, by the stored model."""
+    """Add ``fail_probability``, strictly between 0 and 1. An unseen trait counts as average."""
     model = warehouse.read(MODEL)
     scored = rows.withColumn("log_odds", F.lit(model.where(F.col("trait") == _BASE).first().weight))
-    for trait in _traits().values():
+    for factor, trait in _traits().items():
+        weights = model.where(F.col("trait").startswith(factor)).drop("count")
+        counts = rows.groupBy(trait.alias("trait")).count()
         scored = (
-            scored.withColumn("trait", trait)
-            .join(F.broadcast(model), "trait", "left")
+            lookup(scored.withColumn("trait", trait), weights, "trait", counts=counts)
             .withColumn("log_odds", F.col("log_odds") + F.zeroifnull("weight"))
             .drop("weight")
         )
-    log_odds = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least("log_odds", F.lit(_MAX_LOG_ODDS)))
-    return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("fail_probability"))
+    return scored.select(*rows.columns, _probability(F.col("log_odds")).alias("fail_probability"))
 
 
 def _log_loss(probability: Column) -> Column:

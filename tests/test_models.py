@@ -54,6 +54,20 @@ def test_failure_risk_without_any_failure_is_low_but_not_zero(spark, warehouse):
     assert scores == pytest.approx([0.01] * 98, abs=1e-4)
 
 
+def test_a_rare_risky_city_among_thousands_scores_above_average(spark, warehouse, as_if_large):
+    outcomes = spark.range(6000 * 20 + 8).selectExpr(
+        "'Nano' AS card_type",
+        "if(id < 120000, concat('town ', id div 20), 'Risky') AS city",
+        "9 AS hour",
+        "5.0 AS amount",
+        "id % 10 = 0 OR id >= 120000 AS failed",
+    )
+    failure_risk.train(warehouse, outcomes)
+    scored = failure_risk.score(warehouse, outcomes.where("city IN ('Risky', 'town 5999')"))
+    (_, risky), (_, usual) = values(scored.select("city", "fail_probability").distinct())
+    assert usual == pytest.approx(0.1, abs=0.001) and risky > 0.2
+
+
 def test_slipped_decimal_points_are_told_from_rich_accounts(spark, warehouse):
     generator = random.Random(2)
 
