@@ -1,46 +1,49 @@
-"""Whether a discounted item brings other purchases along.
+"""Whether a discounted item brings other purchases along, and whether its buyer comes back.
 
 Purchases carry no order id, so a basket is taken to be what one account buys on one day.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import money_sum_or_zero, rounded_ratio
+from tallyhouse.functions.measures import money_sum_or_zero, rounded_ratio, share
 from tallyhouse.plans.purchases import read_staging, typed_purchases
 from tallyhouse.reports.discounts import BUCKET, discount_bucket
-from tallyhouse.sources.scratch import materialize_measured
 
-# An account with over a hundredth of all items is a guest login, so there are under a hundred.
-_SHARED_ACCOUNT_SHARE = 0.01
+# No single buyer keeps up this many items a day for this many days.
+_SHARED_ITEMS_PER_DAY = 2
+_SHARED_DAYS = 28
 
 
-def baskets_by_bucket(purchases: DataFrame) -> DataFrame:
+def baskets_by_bucket(purchases: DataFrame, shared_accounts: Collection[str] = ()) -> DataFrame:
     """Per discount bucket, the mean size and value of an item's basket, and of the rest of it.
 
     Items of a ``shared_account`` are reported apart, as a day's purchases there aren't one buyer's.
-    Items without an account or a date are in no basket.
+    That is one of those named, or one that buys over two items a day for four weeks or longer;
+    other accounts play no part in that. Items without an account or a date are in no basket.
+
+    Items are added up first, so even the busiest account has only a few rows per calendar day.
     """
     basket = ["user_id", "purchase_date"]
-    parts, total = materialize_measured(
-        purchases.groupBy(*basket, discount_bucket()).agg(
-            F.count("*").alias("items"), money_sum_or_zero("final_price").alias("paid")
-        ),
-        items=F.zeroifnull(F.sum("items")),
+    parts = (
+        purchases.dropna(subset=basket)
+        .groupBy(*basket, discount_bucket())
+        .agg(F.count("*").alias("items"), money_sum_or_zero("final_price").alias("paid"))
     )
-    is_shared = (F.sum("items") > total["items"] * _SHARED_ACCOUNT_SHARE).alias("shared_account")
-    shared = parts.groupBy("user_id").agg(is_shared).where("shared_account")
-    whole, items = Window.partitionBy(basket), F.sum("items")
+    account, whole = Window.partitionBy("user_id"), Window.partitionBy(basket)
+    items, day = F.sum("items"), F.col("purchase_date")
+    days = F.datediff(F.max(day).over(account), F.min(day).over(account)) + 1
+    is_busy = (days >= _SHARED_DAYS) & (items.over(account) > _SHARED_ITEMS_PER_DAY * days)
     means = {
         "avg_basket_items": "items * basket_items",
         "avg_basket_value": "items * basket_paid",
         "avg_other_spend": "items * basket_paid - paid",
     }
     return (
-        parts.dropna(subset=basket)
+        parts.withColumn("shared_account", is_busy | F.col("user_id").isin(*shared_accounts))
         .withColumns({"basket_items": items.over(whole), "basket_paid": F.sum("paid").over(whole)})
-        .join(F.broadcast(shared), "user_id", "left")
-        .fillna({"shared_account": False})
         .groupBy("shared_account", BUCKET)
         .agg(
             items.alias("item_count"),
@@ -49,6 +52,43 @@ def baskets_by_bucket(purchases: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Buyers and revenue per month since the first purchase, for each cohort.
+
+    A cohort is the buyers with one first month, split by whether anything on their first day was
+    discounted. Purchases are added up per buyer and month first, so no buyer has many rows.
+    """
+    undiscounted = (F.zeroifnull("discount_in_percent") <= 0).alias("undiscounted")
+    months = (
+        purchases.dropna(subset=["user_id", "purchase_date"])
+        .groupBy("user_id", F.trunc("purchase_date", "month").alias("month"))
+        .agg(
+            F.min(F.struct("purchase_date", undiscounted)).alias("opening"),
+            F.sum("final_price").alias("paid"),
+        )
+        .withColumn("first", F.min("opening").over(Window.partitionBy("user_id")))
+        .withColumn("cohort_month", F.trunc("first.purchase_date", "month"))
+    )
+    active = F.count("*")
+    everyone = F.max(active).over(Window.partitionBy("cohort_month", "won_by_discount"))
+    return (
+        months.withColumn("won_by_discount", ~F.col("first.undiscounted"))
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "won_by_discount", "months_since")
+        .agg(
+            everyone.alias("cohort_buyers"),
+            active.alias("active_buyers"),
+            money_sum_or_zero("paid").alias("revenue"),
+            share(active, everyone).alias("retention_pct"),
+        )
+    )
+
+
 def discount_basket_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what else is bought on the same day as items of each discount bucket."""
     return baskets_by_bucket(typed_purchases(read_staging(spark, data_dir)))
+
+
+def discount_buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test by monthly cohorts whether buyers won with a discount return and spend like others."""
+    return cohort_retention(typed_purchases(read_staging(spark, data_dir)))

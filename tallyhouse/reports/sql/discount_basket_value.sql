@@ -1,11 +1,13 @@
 WITH items AS (
     SELECT
         *,
-        count(*) OVER (PARTITION BY user_id) > 0.01::DOUBLE * count(*) OVER () AS shared_account,
+        max(purchase_date) OVER account - min(purchase_date) OVER account + 1 AS active_days,
+        active_days >= 28 AND count(*) OVER account > 2 * active_days AS shared_account,
         count(*) OVER basket AS basket_items,
         sum(coalesce(final_price, 0)) OVER basket AS basket_value
     FROM bucketed_purchases
-    WINDOW basket AS (PARTITION BY user_id, purchase_date)
+    WHERE user_id IS NOT NULL AND purchase_date IS NOT NULL
+    WINDOW account AS (PARTITION BY user_id), basket AS (PARTITION BY user_id, purchase_date)
 )
 SELECT
     shared_account,
@@ -15,5 +17,4 @@ SELECT
     avg(basket_value)::DECIMAL(28, 8)::DECIMAL(18, 2) AS avg_basket_value,
     avg(basket_value - coalesce(final_price, 0))::DECIMAL(28, 8)::DECIMAL(18, 2) AS avg_other_spend
 FROM items
-WHERE user_id IS NOT NULL AND purchase_date IS NOT NULL
 GROUP BY shared_account, discount_ranges
