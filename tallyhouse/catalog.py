@@ -16,6 +16,7 @@ from tallyhouse.plans import (
     incremental,
     legacy,
     marts,
+    promotion,
     purchases,
     realign,
     reprocessing,
@@ -72,6 +73,9 @@ TOPICS: dict[str, list[Job]] = {
         incremental.silver_incremental_merge,
         incremental.gold_incremental_load,
         incremental.mart_daily_refresh,
+        full_run.warehouse_update,
+        full_run.population_gated_load,
+        promotion.label_rule_promotion,
         reprocessing.silver_rule_backfill,
         reprocessing.quarantine_replay,
         withdrawal.delivery_withdrawal,
@@ -81,6 +85,7 @@ TOPICS: dict[str, list[Job]] = {
         loads.stream_bronze_ingest,
         loads.stream_silver,
         loads.stream_star_load,
+        loads.stream_warehouse,
         totals.stream_reject_monitor,
         totals.stream_hourly_outcomes,
         totals.stream_bucket_revenue,
@@ -143,6 +148,7 @@ TOPICS: dict[str, list[Job]] = {
         confounders.discount_balance_tests,
         confounders.discount_lift_intervals,
         baskets.discount_basket_value,
+        baskets.discount_buyer_retention,
     ],
     "Models": [
         failure_risk.failure_risk_model,

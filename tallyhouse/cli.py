@@ -9,22 +9,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS, TOPICS
+from tallyhouse.plans.bronze import stored_bronze
 from tallyhouse.plans.full_run import (
     LAYERS,
     rebuild_gold,
     run_warehouse,
+    table_sizes,
     table_totals,
     update_warehouse,
 )
+from tallyhouse.plans.promotion import SUGGESTIONS, promote_approved, store_suggestions
 from tallyhouse.plans.reprocessing import replay_quarantine
+from tallyhouse.plans.synonyms import SYNONYMS
 from tallyhouse.plans.withdrawal import withdraw_files, withdrawal_outcomes
 from tallyhouse.reports.discounts import run_study
 from tallyhouse.settings import WITH_FEES
 from tallyhouse.settings_file import read_settings
-from tallyhouse.sources.csv_exports import read_deliveries
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.loads import start_star
+from tallyhouse.streaming.loads import start_warehouse
 from tallyhouse.streaming.micro_batches import Progress
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -35,22 +38,39 @@ def build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = run_warehouse(
         spark, options.landing, options.warehouse, options.run, options.settings, options.stop_after
     )
-    return table_totals(warehouse)
+    return table_totals(warehouse, options.settings)
 
 
 def update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge new CSV files into silver, the star and the marts. A load name is applied once."""
     warehouse = Warehouse(spark, options.warehouse)
     update_warehouse(warehouse, options.landing, options.load, options.settings)
-    return table_totals(warehouse)
+    return table_sizes(warehouse)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Feed silver and the star from CSV files as they arrive."""
+    """Carry CSV files through all layers as they arrive, skipping those that are loaded."""
     warehouse = Warehouse(spark, options.warehouse)
-    bronze = read_deliveries(spark, options.landing, options.settings.sources, stream=True)
-    progress = Progress(options.checkpoint, options.interval)
-    start_star(warehouse, bronze, progress, options.settings).awaitTermination()
+    progress = Progress(options.checkpoint, options.interval, options.max_bytes)
+    start_warehouse(warehouse, options.landing, progress, options.settings).awaitTermination()
+
+
+def suggest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the likely typos among silver's labels, approved by rule or by a person's list."""
+    warehouse = Warehouse(spark, options.warehouse)
+    trusted, approved = (
+        spark.read.csv(path, header=True, escape='"') if path else None
+        for path in (options.trusted, options.approved)
+    )
+    store_suggestions(warehouse, trusted, approved)
+    return warehouse.read(SUGGESTIONS).orderBy("attribute", "suggested_label", "label")
+
+
+def promote(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Make the approved suggestions synonyms, and reload silver, the fact and the marts."""
+    warehouse, settings = Warehouse(spark, options.warehouse), options.settings
+    promote_approved(warehouse, stored_bronze(warehouse, settings.sources), settings)
+    return warehouse.read(SYNONYMS)
 
 
 def recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -58,7 +78,7 @@ def recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     replay_quarantine(warehouse, options.settings)
     rebuild_gold(warehouse, options.settings)
-    return table_totals(warehouse)
+    return table_totals(warehouse, options.settings)
 
 
 def withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -124,9 +144,15 @@ def _parser() -> argparse.ArgumentParser:
         "--stop-after", choices=LAYERS, default=LAYERS[-1]
     )
     add_load(update, "landing", "warehouse", "load")
-    add_load(stream, "landing", "warehouse", "checkpoint").add_argument(
+    streaming = add_load(stream, "landing", "warehouse", "checkpoint")
+    streaming.add_argument(
         "--interval", help="such as '1 minute'; without it, stop when all files are loaded"
     )
+    streaming.add_argument("--max-bytes", type=int, help="of each source's files in one batch")
+    suggesting = add(suggest, "warehouse")
+    suggesting.add_argument("--trusted", help="a CSV file of attribute and label never to replace")
+    suggesting.add_argument("--approved", help="such a file of those to replace, and no others")
+    add_load(promote, "warehouse")
     add_load(recover, "warehouse")
     add_load(withdraw, "warehouse", "load", "source").add_argument("files", nargs="+")
     add(study, "staging", "warehouse")

@@ -15,3 +15,11 @@ class DuplicateKeys(ValidationFailed):
     def __init__(self, table: str, key_count: int):
         super().__init__(f"{key_count} keys occur more than once in {table}")
         self.key_count = key_count
+
+
+class EmptyColumns(ValidationFailed):
+    """Sources never fill columns that they should. ``columns`` has each source and column."""
+
+    def __init__(self, columns: list[tuple[str, str]]):
+        super().__init__(", ".join(f"{source} has no {column}" for source, column in columns))
+        self.columns = columns

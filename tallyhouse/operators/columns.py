@@ -68,14 +68,19 @@ def spare_names(rows: DataFrame, *wishes: str) -> list[str]:
     return list(wishes)
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or spaces, as Spark must be given it."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def decoded_width(schema: StructType) -> Column:
     """The bytes that a row takes in memory: eight per value, plus what texts and lists hold."""
     return F.expr(_fields_width("", schema))
 
 
 def _fields_width(prefix: str, fields: StructType) -> str:
-    values = {prefix + "`{}`".format(each.name.replace("`", "``")): each for each in fields}
-    return " + ".join(["8L", *(_width(value, each.dataType) for value, each in values.items())])
+    widths = (_width(prefix + quoted(field.name), field.dataType) for field in fields)
+    return " + ".join(["8L", *widths])
 
 
 def _width(value: str, kind: DataType) -> str:

@@ -53,3 +53,19 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node its lowest parent, and hang its other parents from that one."""
     linked = with_group_totals(links, ["child"], "parent", lowest=(F.min, "parent"))
     return linked.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
+
+
+def chain_ends(links: DataFrame) -> DataFrame:
+    """Follow each ``node`` over its ``next`` one to where the chain ends, as a stored table.
+
+    A node has one next at most, and no chain may be a loop. Each pass doubles the distance.
+    """
+    links, moved = materialize(links), True
+    while moved:
+        onward = links.selectExpr("node AS next", "next AS further")
+        followed = lookup(links, onward, "next").selectExpr(
+            "node", "coalesce(further, next) AS next", "further IS NOT NULL AS has_moved"
+        )
+        links, measured = materialize_measured(followed, moved=F.count_if("has_moved"))
+        links, moved = links.drop("has_moved"), measured["moved"]
+    return links

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
-from tallyhouse.operators.columns import union_all
-from tallyhouse.operators.joins import among_most_frequent, is_small
+from tallyhouse.operators.columns import decoded_width, union_all
+from tallyhouse.operators.joins import among_most_frequent, is_small, small_table_bytes
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 IS_FIRST = "is_first"
@@ -35,29 +35,32 @@ def first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) -> Data
     return _marked(rows, key, order).where(IS_FIRST).drop(IS_FIRST)
 
 
-def mark_first_per_key(
-    rows: DataFrame, key: Column, order: Sequence[Column], cluster_by: Sequence[str] = ()
-) -> DataFrame:
+def mark_first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) -> DataFrame:
     """Store all rows, and set ``is_first`` on exactly one row of each key.
 
-    Of a large table only the rows that may have copies compete. If the hottest key has *n* rows,
-    they do so in about √n salted groups, and then the winners meet, so that no task receives all
-    copies of a key. If the other rows have to be shuffled, they are sorted by ``cluster_by``.
+    Unless all rows are measured to fit into one task, only those that may have copies compete. If
+    the hottest key's *n* rows might not fit, they do so in about √n salted groups, and then the
+    winners meet.
     """
-    hashed, columns = _with_hash(rows, key), [*rows.columns, IS_FIRST]
-    if not is_small(hashed):
-        hashed = materialize(hashed)
-    if is_small(hashed):
+    limit, columns = small_table_bytes(rows.sparkSession), [*rows.columns, IS_FIRST]
+    width = decoded_width(rows.schema)
+    hashed, size = materialize_measured(
+        _with_hash(rows, key), bytes=F.zeroifnull(F.sum(width)), widest=F.max(width)
+    )
+    if size["bytes"] <= limit:
         return materialize(_marked(hashed, key, order).select(columns))
     repeated, measured = materialize_measured(repeated_keys(hashed, "_hash"), most=F.max("count"))
+    most = measured["most"] or 1
     # Taken from the row's place in its file, so that a retried task salts it the same.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    salted = hashed.withColumn("_salt", F.pmod(place, F.lit(math.isqrt(measured["most"] or 1))))
-    alone, rivals = _split_by_hash(salted, repeated, cluster_by)
-    local = materialize(_marked(rivals, key, order, "_salt").select(columns))
-    final = materialize(_marked(local.where(IS_FIRST), key, order))
-    unopposed = alone.withColumn(IS_FIRST, F.lit(True)).select(columns)
-    return union_all([unopposed, final, local.where(~F.col(IS_FIRST))])
+    salted = hashed.withColumn("_salt", F.pmod(place, F.lit(math.isqrt(most))))
+    alone, rivals = _split_by_hash(salted, repeated)
+    settled = [alone.withColumn(IS_FIRST, F.lit(True)).select(columns)]
+    if most * size["widest"] > limit:
+        local = materialize(_marked(rivals, key, order, "_salt").select(columns))
+        settled.append(local.where(~F.col(IS_FIRST)))
+        rivals = local.where(IS_FIRST)
+    return union_all([*settled, materialize(_marked(rivals, key, order).select(columns))])
 
 
 def possible_copies(rows: DataFrame, key: Column) -> DataFrame:
@@ -71,9 +74,7 @@ def _with_hash(rows: DataFrame, key: Column) -> DataFrame:
     return rows.withColumn("_hash", F.xxhash64(key))
 
 
-def _split_by_hash(
-    table: DataFrame, repeated: DataFrame, cluster_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
+def _split_by_hash(table: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose hash occurs once, and those whose hash is ``repeated``.
 
     If the repeated hashes are few enough to broadcast, no row is shuffled. Otherwise the most
@@ -86,7 +87,7 @@ def _split_by_hash(
     others = table.where(~is_frequent)
     alone = others.join(repeated, "_hash", "left_anti")
     rivals = others.join(repeated, "_hash", "left_semi").unionByName(table.where(is_frequent))
-    return alone.sortWithinPartitions(*cluster_by) if cluster_by else alone, rivals
+    return alone, rivals
 
 
 def repeated_keys(rows: DataFrame, *key: Column | str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import decoded_width, is_one_of, spare_names
@@ -19,13 +19,18 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 JoinType = Literal["left", "inner"]
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """Up to how many bytes in memory rows may be broadcast, or gathered in one task."""
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether stored rows are proven to fit into one task, by their size in memory.
 
     Small files prove nothing, as repeated rows and long labels compress to almost none. Large
     files only spare the measuring.
     """
-    limit = int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
+    limit = small_table_bytes(table.sparkSession)
     if not files.stored_within(table, limit):
         return False
     return (table.agg(F.sum(decoded_width(table.schema))).first()[0] or 0) <= limit

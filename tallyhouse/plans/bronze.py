@@ -1,22 +1,37 @@
 """Bronze: each source's exports as they came, typed by the declared schema and never cleaned."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaConflict
-from tallyhouse.operators.columns import union_all
-from tallyhouse.plans.conform import Bronze, read_bronze
+from tallyhouse.functions.text import is_blank_line
+from tallyhouse.operators.columns import union_all, with_absent_columns
+from tallyhouse.plans.conform import LINEAGE, Bronze, read_bronze
+from tallyhouse.plans.realign import realign_lines
 from tallyhouse.session import run_for_each
-from tallyhouse.settings import ACCOUNT_COLUMNS, SOURCES, TRX_99, TRX_EXTRA_10K, TRX_SMALL, Source
+from tallyhouse.settings import (
+    ACCOUNT_COLUMNS,
+    DEFAULTS,
+    SOURCES,
+    TRX_99,
+    TRX_EXTRA_10K,
+    TRX_SMALL,
+    Settings,
+    Source,
+)
 from tallyhouse.sources import csv_exports, scratch
+from tallyhouse.sources.files import Reader
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LANDED_FILES = "landed_files"
+PATH = "_landed_path"
+
 _TEXT_COLUMNS = ["status", "time", "card_type", "city"]
 
 
@@ -25,36 +40,91 @@ def bronze_table(source: Source) -> str:
     return f"bronze_{source.name}"
 
 
-def load_bronze(warehouse: Warehouse, landing: str, sources: Sequence[Source] = SOURCES) -> None:
-    """Replace each source's bronze table by the files in its folder. Tables may gain columns."""
+def read_landing(new_reader: Callable[[], Reader], landing: str, settings: Settings) -> DataFrame:
+    """The files of all sources as one batch or stream, tagged by ``source_system``."""
+
+    def read(source: Source) -> DataFrame:
+        if settings.bind_by_header:
+            rows = csv_exports.read_lines(new_reader(), landing, source)
+        else:
+            rows = csv_exports.read_exports(new_reader(), landing, source)
+            rows = rows.select(F.struct(*source.columns).alias(source.name), *LINEAGE)
+        return rows.withColumns({"source_system": F.lit(source.name), PATH: F.col("_source_file")})
+
+    return union_all(map(read, settings.sources))
+
+
+def with_fields(landed: DataFrame, settings: Settings) -> DataFrame:
+    """Give a batch of :func:`read_landing` one struct per source with its declared columns.
+
+    Only lines that are bound by header still need this, and must be in the order they were read.
+    """
+    if not settings.bind_by_header:
+        return landed
+    order = F.struct("split_start", F.monotonically_increasing_id().alias("line"))
+    numbered = scratch.materialize(landed.withColumns({"file_name": F.col(PATH), "line_no": order}))
+    data = realign_lines(numbered, settings.sources).where("NOT is_header")
+    data = scratch.materialize(data.select("source_system", "line_text", *LINEAGE, PATH))
+    parsed = {
+        source.name: F.when(F.col("source_system") == source.name, csv_exports.parse_line(source))
+        for source in settings.sources
+    }
+    return data.where(~is_blank_line(F.col("line_text"))).withColumns(parsed).drop("line_text")
+
+
+def as_bronze(rows: DataFrame, landing: str, settings: Settings) -> Bronze:
+    """The rows of :func:`with_fields` by source name, with the lineage of their delivery."""
+    delivered = csv_exports.as_delivered(rows, landing)
+    return {
+        name: delivered.where(F.col("source_system") == name).select(f"`{name}`.*", *LINEAGE, PATH)
+        for name in settings.source_names
+    }
 
-    def land(source: Source) -> None:
-        rows = csv_exports.read_exports(warehouse.spark, landing, source)
-        warehouse.replace(bronze_table(source), rows, schema="merge")
 
-    run_for_each(warehouse.spark, land, sources)
+def read_deliveries(spark: SparkSession, landing: str, settings: Settings = DEFAULTS) -> Bronze:
+    """The files of all sources as bronze rows by source name, without storing them."""
+    landed = read_landing(lambda: spark.read, landing, settings)
+    return as_bronze(with_fields(landed, settings), landing, settings)
 
 
-def append_bronze(
-    warehouse: Warehouse, landing: str, load: str, sources: Sequence[Source] = SOURCES
+def store_bronze(
+    warehouse: Warehouse, bronze: Bronze, sources: Sequence[Source], load: str | None = None
 ) -> None:
-    """Add the files in each source's folder to its bronze table, once per load name."""
+    """Add the rows to the sources' tables, once per ``load`` name, or without one replace these.
+
+    Replaced tables may gain columns. The files that the rows came from are listed in
+    ``landed_files``.
+    """
+
+    def write(draft: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+        if load:
+            draft.append(table, rows, load)
+        else:
+            draft.replace(table, rows, schema="merge")
+        return draft.read(table, only=load).select(PATH)
 
-    def land(source: Source) -> None:
-        rows = csv_exports.read_exports(warehouse.spark, landing, source)
-        warehouse.append(bronze_table(source), rows, load)
+    with warehouse.together() as draft:
 
-    run_for_each(warehouse.spark, land, sources)
+        def land(source: Source) -> DataFrame:
+            rows = with_absent_columns(bronze[source.name], {PATH: "string"})
+            return write(draft, bronze_table(source), rows)
+
+        paths = union_all(run_for_each(warehouse.spark, land, sources))
+        write(draft, LANDED_FILES, paths.dropna().distinct())
+
+
+def load_bronze(warehouse: Warehouse, landing: str, settings: Settings = DEFAULTS) -> None:
+    """Replace each source's bronze table by the files in its folder."""
+    with scratch.scope(warehouse.spark):
+        bronze = read_deliveries(warehouse.spark, landing, settings)
+        store_bronze(warehouse, bronze, settings.sources)
 
 
 def stored_bronze(
     warehouse: Warehouse, sources: Sequence[Source] = SOURCES, only: str | None = None
 ) -> Bronze:
-    """The bronze tables by source name, or ``only`` one load, with the deliveries' lineage."""
-    return {
-        source.name: csv_exports.as_delivered(warehouse.read(bronze_table(source), only))
-        for source in sources
-    }
+    """The bronze tables by source name, or ``only`` one load of them."""
+    return {source.name: warehouse.read(bronze_table(source), only) for source in sources}
 
 
 def restore_landing(spark: SparkSession, data_dir: str) -> str:

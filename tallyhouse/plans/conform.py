@@ -23,6 +23,8 @@ from tallyhouse.settings import ACCOUNT_COLUMNS, DEFAULTS, Settings, Source
 from tallyhouse.sources.tables import read_tables
 
 KEY = "transaction_key"
+MONTH = "transaction_month"
+UNDATED = 0
 LABELS = ["status", "card_type", "city"]
 TIME_PARTS = ["transaction_date", "hour", "minute", "second"]
 KEY_PARTS = ["source_system", "id", *LABELS, *TIME_PARTS, "amount"]
@@ -116,6 +118,11 @@ def transaction_key() -> Column:
     return F.sha2(content(), 256).alias(KEY)
 
 
+def month_of(day: Column) -> Column:
+    """The number ``yyyyMM`` by which silver and the fact are partitioned, or ``UNDATED``."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED)).alias(MONTH)
+
+
 def _weekend_flag() -> Column:
     return parse_flag(F.col("is_weekend").cast("string"))
 
@@ -137,8 +144,8 @@ def _as_money(names: Sequence[str]) -> list[Column]:
     return [F.col(name).try_cast(MONEY).alias(name) for name in names]
 
 
-def as_silver(conformed: DataFrame) -> DataFrame:
-    """Conformed rows in the columns of the silver table."""
+def as_silver(conformed: DataFrame, *further: str) -> DataFrame:
+    """Conformed rows in the columns of the silver table, and any further ones."""
     return conformed.select(
         transaction_key(),
         *KEY_PARTS,
@@ -146,6 +153,8 @@ def as_silver(conformed: DataFrame) -> DataFrame:
         *_as_money(ACCOUNT_MEASURES),
         _weekend_flag().alias("is_weekend"),
         *LINEAGE,
+        month_of(F.col("transaction_date")),
+        *further,
     )
 
 

@@ -5,14 +5,15 @@ silver is read once for all three. Typos make them grow with the data, and nothi
 that they fit into one task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import is_filled
+from tallyhouse.functions.text import is_filled, replace_whole
 from tallyhouse.operators.columns import first_match, stack, union_all
 from tallyhouse.operators.ranking import with_row_number
 from tallyhouse.plans.conform import read_transactions
@@ -51,6 +52,7 @@ DIMENSION_OF = {"date_sk": DIM_DATE, "time_id": DIM_TIME} | {
 }
 
 MEMBER = ["dimension", "label"]
+ATTRIBUTE_LABEL = ["attribute", "label"]
 
 # First and last hour of each part of the day. The remaining hours are the night.
 _TIMES_OF_DAY = {"Morning": (5, 11), "Afternoon": (12, 16), "Evening": (17, 20)}
@@ -80,17 +82,21 @@ def calendar_days(spark: SparkSession, calendar: Calendar = DEFAULTS.calendar) -
 
 
 def calendar_covering(silver: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Calendar:
-    """The calendar in whole years, grown by the adjoining years that have transactions.
+    """The calendar, grown by the adjoining years that have transactions."""
+    return grown_by(silver.agg(F.collect_set(F.year("transaction_date"))).first()[0], calendar)
+
+
+def grown_by(years: Collection[int], calendar: Calendar) -> Calendar:
+    """The calendar in whole years, with those of the years that adjoin it one after the other.
 
     A year beyond a gap, such as the 1970 of an unset clock, is left out.
     """
-    years = set(silver.agg(F.collect_set(F.year("transaction_date"))).first()[0])
     first, last = calendar.first_day.year, calendar.last_day.year
     while first - 1 in years:
         first -= 1
     while last + 1 in years:
         last += 1
-    return Calendar(date(first, 1, 1), date(last, 12, 31), calendar.weekend)
+    return replace(calendar, first_day=date(first, 1, 1), last_day=date(last, 12, 31))
 
 
 def clock_minutes(spark: SparkSession) -> DataFrame:
@@ -144,6 +150,12 @@ def members(tables: Tables) -> DataFrame:
     )
 
 
+def by_attribute(rows: DataFrame) -> DataFrame:
+    """Exchange the rows' ``dimension`` for the ``attribute`` of silver that it stands for."""
+    names = {dimension.name: dimension.attribute for dimension in LABEL_DIMENSIONS}
+    return rows.withColumn("attribute", replace_whole(F.col("dimension"), names)).drop("dimension")
+
+
 def as_table(keyed: DataFrame, dimension: LabelDimension) -> DataFrame:
     """One dimension's :func:`members` in the columns of its table."""
     return keyed.where(F.col("dimension") == dimension.name).select(

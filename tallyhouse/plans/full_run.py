@@ -1,27 +1,39 @@
 """The whole warehouse from CSV files to the marts: in one resumable run, or by one more batch."""
 
 import logging
+from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import EmptyColumns
 from tallyhouse.functions.measures import money_sum_or_zero
+from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.operators.columns import union_all
 from tallyhouse.plans.bronze import (
-    append_bronze,
     bronze_table,
-    load_bronze,
+    read_deliveries,
     restore_landing,
+    store_bronze,
     stored_bronze,
 )
-from tallyhouse.plans.conform import conform
-from tallyhouse.plans.dimensions import DIMENSION_OF
-from tallyhouse.plans.incremental import append_to_star, merge_batch, refresh_daily_mart
-from tallyhouse.plans.marts import DAILY_CITY_CARD, MARTS, load_marts
+from tallyhouse.plans.conform import Bronze, conform, read_bronze
+from tallyhouse.plans.dimensions import (
+    DIM_TIME,
+    DIMENSION_OF,
+    adopt_dimensions,
+    read_earlier_dimensions,
+)
+from tallyhouse.plans.incremental import NEW_EXPORTS, append_to_star, merge_batch, update_marts
+from tallyhouse.plans.marts import MARTS, load_marts
+from tallyhouse.plans.population import POPULATION
 from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, load_silver
 from tallyhouse.plans.star import FACT, load_star
-from tallyhouse.settings import WITH_FEES, Settings
+from tallyhouse.session import run_together
+from tallyhouse.settings import ALL_VALUES, DEFAULTS, WITH_FEES, Calendar, Settings
 from tallyhouse.sources import scratch
+from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,10 +41,20 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "star", "marts")
 RUN_LOG = "run_log"
 
+# A folder of CSV files, or rows that were landed elsewhere.
+Landing = str | Bronze
+
+
+def _land(warehouse: Warehouse, landing: Landing, settings: Settings, load: str | None) -> None:
+    with scratch.scope(warehouse.spark):
+        if isinstance(landing, str):
+            landing = read_deliveries(warehouse.spark, landing, settings)
+        store_bronze(warehouse, landing, settings.sources, load)
+
 
 def run_warehouse(
     spark: SparkSession,
-    landing: str,
+    landing: Landing,
     location: str,
     run: str,
     settings: Settings = WITH_FEES,
@@ -44,9 +66,13 @@ def run_warehouse(
     that name resumes after them; a new name rebuilds all, keeping the dimension keys.
     """
     warehouse, sources = Warehouse(spark, location), settings.sources
+
+    def build_silver() -> None:
+        load_silver(warehouse, stored_bronze(warehouse, sources), settings, load=run)
+
     build = {
-        "bronze": lambda: load_bronze(warehouse, landing, sources),
-        "silver": lambda: load_silver(warehouse, stored_bronze(warehouse, sources), settings),
+        "bronze": lambda: _land(warehouse, landing, settings, load=None),
+        "silver": build_silver,
         "star": lambda: load_star(warehouse, calendar=settings.calendar),
         "marts": lambda: load_marts(warehouse),
     }
@@ -63,19 +89,26 @@ def run_warehouse(
 
 
 def update_warehouse(
-    warehouse: Warehouse, landing: str, load: str, settings: Settings = WITH_FEES
+    warehouse: Warehouse,
+    landing: Landing,
+    load: str,
+    settings: Settings = WITH_FEES,
+    with_marts: bool = True,
 ) -> None:
-    """Carry a folder of new CSV files through bronze, silver and the star to the marts.
+    """Carry new files through bronze, silver and the star to the marts.
 
-    Repeating a ``load``, whether it was stopped or finished, doubles nothing. A full run starts
-    from its own landing folder, so the files must also reach that one.
+    Bronze and the three silver tables change together, so they always add up, also after a
+    refusal. Repeating a ``load``, whether it was stopped or finished, doubles nothing. A full run
+    starts from its own landing folder, so the files must also reach that one.
     """
-    append_bronze(warehouse, landing, load, settings.sources)
-    batch = stored_bronze(warehouse, settings.sources, only=load)
-    merge_batch(warehouse, conform(batch, settings), load)
-    append_to_star(warehouse, load)
-    refresh_daily_mart(warehouse, load)
-    load_marts(warehouse, [mart for mart in MARTS if mart is not DAILY_CITY_CARD])
+    if not warehouse.has_load(SILVER, load):
+        with warehouse.together() as draft:
+            _land(draft, landing, settings, load)
+            batch = stored_bronze(draft, settings.sources, only=load)
+            merge_batch(draft, conform(batch, settings), load, settings)
+    append_to_star(warehouse, load, settings.calendar)
+    if with_marts:
+        update_marts(warehouse)
 
 
 def rebuild_gold(warehouse: Warehouse, settings: Settings = WITH_FEES) -> None:
@@ -84,17 +117,31 @@ def rebuild_gold(warehouse: Warehouse, settings: Settings = WITH_FEES) -> None:
     load_marts(warehouse)
 
 
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """The rows of every stored table, without reading any."""
+    sizes = [(table, warehouse.row_count(table)) for table in warehouse.tables()]
+    return small_table(warehouse.spark, sizes, "table_name string, row_count bigint")
+
+
 def table_totals(warehouse: Warehouse, settings: Settings = WITH_FEES) -> DataFrame:
-    """The rows of every stored data table, and the money of those that must agree on it."""
+    """The rows of every stored data table, and the money of those that must agree on it.
+
+    ``linked_rows`` are the transactions that a mart counts, or that the fact links to a day.
+    """
     amounts = dict.fromkeys([SILVER, COPIES, FACT], "amount")
     amounts |= {mart.name: mart.amount_column for mart in MARTS}
+    linked = {mart.name: F.zeroifnull(F.sum(mart.count_column)) for mart in MARTS}
+    linked[FACT] = F.count("date_sk")
     tables = [*map(bronze_table, settings.sources), QUARANTINE, *DIMENSION_OF.values(), *amounts]
 
     def measure(table: str) -> DataFrame:
-        measures = [F.lit(table).alias("table_name"), F.count("*").alias("row_count")]
-        if table in amounts:
-            measures.append(money_sum_or_zero(amounts[table]).alias("total_amount"))
-        return warehouse.read(table).agg(*measures)
+        amount = money_sum_or_zero(amounts[table]) if table in amounts else F.lit(None)
+        return warehouse.read(table).agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            linked.get(table, F.lit(None)).cast("bigint").alias("linked_rows"),
+            amount.cast(MONEY_TOTAL).alias("total_amount"),
+        )
 
     return union_all(map(measure, filter(warehouse.exists, tables)))
 
@@ -103,4 +150,67 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the archived exports, pausing after silver, and list its tables."""
     landing, location = restore_landing(spark, data_dir), scratch.new_folder(spark, "warehouse")
     run_warehouse(spark, landing, location, "first", stop_after="silver")
-    return table_totals(run_warehouse(spark, landing, location, "first"))
+    return table_totals(run_warehouse(spark, landing, location, "first")).drop("linked_rows")
+
+
+def warehouse_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse on a growing calendar, update it with new files, and list both states."""
+    settings = replace(WITH_FEES, calendar=Calendar(grows=True))
+    warehouse, table = Warehouse.temporary(spark), F.col("table_name")
+
+    def state(load_no: int) -> DataFrame:
+        totals = table_totals(warehouse).where(~table.startswith("bronze") & (table != DIM_TIME))
+        shown = totals.withColumn("total_amount", F.when(table != COPIES, F.col("total_amount")))
+        return shown.select(F.lit(load_no).alias("load_no"), "*")
+
+    def build() -> DataFrame:
+        adopt_dimensions(warehouse, read_earlier_dimensions(spark, data_dir))
+        run_warehouse(spark, read_bronze(spark, data_dir), warehouse.root, "first", settings)
+        return state(1)
+
+    built, landing = run_together(spark, build, lambda: restore_landing(spark, data_dir))
+    update_warehouse(warehouse, landing, NEW_EXPORTS, settings)
+    return built.unionByName(state(2))
+
+
+def population_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and update behind the population check, each without and with the fee's mapping."""
+    warehouse, bronze = Warehouse.temporary(spark), read_bronze(spark, data_dir)
+    landing, outcomes = restore_landing(spark, data_dir), []
+    for load_no, mapping in enumerate([DEFAULTS, WITH_FEES] * 2, start=1):
+        settings = replace(mapping, population_check="refuse", bind_by_header=True)
+        load, published = f"load-{load_no}", True
+        try:
+            if load_no <= 2:
+                run_warehouse(spark, bronze, warehouse.root, load, settings, stop_after="star")
+            else:
+                update_warehouse(warehouse, landing, load, settings, with_marts=False)
+        except EmptyColumns as refusal:
+            log.error("%s was refused: %s", load, refusal)
+            published = False
+        outcome = _gate_outcome(warehouse, load, published)
+        outcomes.append(outcome.select(F.lit(load_no).alias("load_no"), "*"))
+    return union_all(outcomes)
+
+
+def _gate_outcome(warehouse: Warehouse, load: str, published: bool) -> DataFrame:
+    """Per source: what a load offered and left empty, and what the fact holds afterwards."""
+    nothing = [(name, 0, Decimal(0)) for name in DEFAULTS.source_names]
+    held = f"source_system string, fact_rows bigint, fees {MONEY_TOTAL}"
+    parts = [small_table(warehouse.spark, nothing, held)]
+    parts.append(warehouse.read(POPULATION).where(F.col("load") == load))
+    if warehouse.exists(FACT):
+        parts.append(warehouse.read(FACT).selectExpr("source_system", "1L AS fact_rows", "fees"))
+    alarms = F.collect_set(F.when(F.col("alarm"), F.col("column_name")))
+    empty = F.array_join(F.array_intersect(F.lit([*ALL_VALUES]), alarms), ",")
+    return (
+        union_all(parts)
+        .groupBy("source_system")
+        .agg(
+            F.zeroifnull(F.max("row_count")).alias("offered_rows"),
+            empty.alias("empty_columns"),
+            F.lit(published).alias("published"),
+            F.sum("fact_rows").alias("fact_rows"),
+            money_sum_or_zero("fees").alias("total_fees"),
+        )
+    )

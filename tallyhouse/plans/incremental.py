@@ -1,9 +1,12 @@
-"""Adding a batch to silver, the star and the daily mart, without rewriting what they hold.
+"""Adding a batch to silver, the star and the marts, at a cost that follows the batch.
+
+Of the stored rows, only the keys on the batch's own days and those without a date are read.
 
 A batch has a load name, and each table takes a named load once. So after a stop at any point,
 running the same load again completes it without losing or doubling rows.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -15,88 +18,108 @@ from tallyhouse.operators.columns import is_one_of
 from tallyhouse.operators.dedup import require_unique
 from tallyhouse.operators.joins import is_small
 from tallyhouse.plans import dimensions
-from tallyhouse.plans.bronze import restore_landing
-from tallyhouse.plans.conform import KEY, LABELS, conform
-from tallyhouse.plans.dimensions import DIMENSION_OF
-from tallyhouse.plans.marts import DAILY_CITY_CARD
-from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, bound_for, route, silver_warehouse
-from tallyhouse.plans.star import (
-    FACT,
-    Star,
-    fact_rows,
-    load_star,
-    stored_dimensions,
-    warehouse_for_star,
+from tallyhouse.plans.bronze import read_deliveries, restore_landing
+from tallyhouse.plans.conform import (
+    KEY,
+    LABELS,
+    MONTH,
+    UNDATED,
+    as_silver,
+    conform,
+    month_of,
+    transaction_key,
+)
+from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF
+from tallyhouse.plans.marts import DAILY_CITY_CARD, DAY, add_to_marts, load_marts, marts_reflect
+from tallyhouse.plans.silver import (
+    COPIES,
+    QUARANTINE,
+    SILVER,
+    admit,
+    as_copies,
+    bound_for,
+    by_month,
+    goes_to,
+    silver_warehouse,
 )
+from tallyhouse.plans.star import FACT, fact_rows, load_star, stored_dimensions, warehouse_for_star
 from tallyhouse.session import run_together
-from tallyhouse.settings import DEFAULTS, WITH_FEES, Settings
+from tallyhouse.settings import DEFAULTS, WITH_FEES, Calendar, Settings
 from tallyhouse.sources import scratch
-from tallyhouse.sources.csv_exports import read_deliveries
 from tallyhouse.sources.warehouse import Warehouse
 
-_NEW_EXPORTS = "new-exports"
-_DAY = "full_date"
+NEW_EXPORTS = "new-exports"
+
+_SPELLED_TIME = r"(\d{4}-\d\d-\d\d)(\|\|\d+){3}\z"
 
 
 def _may_share_key_with(rows: DataFrame) -> Column:
-    """A filter on other silver rows that Parquet can push down: the date is part of the key.
+    """A filter on silver that prunes months and row groups: the date is part of the key.
 
-    A label that contains the key's separator could imitate a date, so an undated row with such a
-    label is compared with everything.
+    Labels that contain the key's separator can spell a time, so an undated row may share its key
+    with a row of the day that it spells.
     """
-    day = F.col("transaction_date")
-    imitates_date = day.isNull() & F.concat_ws("", *LABELS).contains("|")
-    days = dict(rows.groupBy(day).agg(F.bool_or(imitates_date)).collect())
-    if days.pop(None, False):
-        return F.lit(True)
-    return day.isNull() | is_one_of("transaction_date", days)
+    spelled = F.regexp_extract(F.concat_ws("||", *LABELS), _SPELLED_TIME, 1).try_cast("date")
+    day = F.coalesce("transaction_date", spelled)
+    days, months = rows.agg(F.collect_set(F.unix_date(day)), F.collect_set(month_of(day))).first()
+    listed = ", ".join(f"date_from_unix_date({number:d})" for number in days) or "NULL"
+    on_those_days = F.expr(f"transaction_date IS NULL OR transaction_date IN ({listed})")
+    return is_one_of(MONTH, {UNDATED, *months}) & on_those_days
 
 
-def _split_off_resent(batch: DataFrame, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The batch's rows whose key silver lacks, and those whose key it holds.
-
-    Only days that both have are compared, which usually leaves just the late rows of the batch.
-    """
-    stored = silver.where(_may_share_key_with(batch))
-    is_doubtful = _may_share_key_with(stored)
-    doubtful = scratch.materialize(batch.where(is_doubtful))
-    # With silver on the left, Spark broadcasts the other side if its files are small.
-    resent = scratch.materialize(stored.select(KEY).join(doubtful, KEY, "left_semi"))
-    new = batch.where(~is_doubtful).unionByName(doubtful.join(resent, KEY, "left_anti"))
-    return new, doubtful.join(resent, KEY, "left_semi")
+def _joinable(keys: DataFrame) -> DataFrame:
+    """Stored keys without repeats, which are broadcast if they are few and shuffled otherwise."""
+    return F.broadcast(keys) if is_small(keys) else keys
 
 
 def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     """Insert the routed rows whose key silver lacks, and add the other valid ones to its copies.
 
-    Stored rows never change. Silver is written last, so a load that it holds is complete.
+    Stored rows never change.
     """
     if warehouse.has_load(SILVER, load):
         return
-    new, copies = bound_for(routed, SILVER), bound_for(routed, COPIES)
+    new, copies = routed.where(goes_to(SILVER)), bound_for(routed, COPIES)
     if warehouse.exists(SILVER):
-        new, resent = _split_off_resent(new, warehouse.read(SILVER))
-        copies = copies.unionByName(resent)
-    warehouse.append(COPIES, copies, load)
-    warehouse.append(SILVER, new, load)
-
-
-def merge_batch(warehouse: Warehouse, conformed: DataFrame, load: str) -> None:
-    """Add conformed rows to the quarantine, the copies and silver, in that order."""
+        offered = new.select("*", transaction_key())
+        keys, is_rival = run_together(
+            warehouse.spark,
+            lambda: _joinable(scratch.materialize(offered.select(KEY))),
+            lambda: _may_share_key_with(offered),
+        )
+        held = warehouse.read(SILVER).where(is_rival).select(KEY).join(keys, KEY, "left_semi")
+        resent = _joinable(scratch.materialize(held))
+        new = offered.join(resent, KEY, "left_anti")
+        copies = copies.unionByName(as_copies(offered.join(resent, KEY, "left_semi")))
+    with warehouse.together() as draft:
+        run_together(
+            warehouse.spark,
+            lambda: draft.append(COPIES, copies, load),
+            lambda: draft.append(SILVER, by_month(as_silver(new)), load, partition_by=MONTH),
+        )
+
+
+def merge_batch(
+    warehouse: Warehouse, conformed: DataFrame, load: str, settings: Settings = DEFAULTS
+) -> None:
+    """Add conformed rows to silver, its copies and its quarantine, all at once."""
     if warehouse.has_load(SILVER, load):
         return
-    with scratch.scope(warehouse.spark):
-        routed = route(conformed)
-        warehouse.append(QUARANTINE, bound_for(routed, QUARANTINE), load)
-        merge_accepted(warehouse, routed, load)
+    with scratch.scope(warehouse.spark), warehouse.together() as draft:
+        routed = admit(draft, conformed, settings, load)
+        run_together(
+            warehouse.spark,
+            lambda: draft.append(QUARANTINE, bound_for(routed, QUARANTINE), load),
+            lambda: merge_accepted(draft, routed, load),
+        )
 
 
 def merge_exports(
     warehouse: Warehouse, landing: str, load: str, settings: Settings = DEFAULTS
 ) -> None:
     """Merge the CSV files of a landing folder straight into silver, by content key."""
-    batch = read_deliveries(warehouse.spark, landing, settings.sources)
-    merge_batch(warehouse, conform(batch, settings), load)
+    batch = read_deliveries(warehouse.spark, landing, settings)
+    merge_batch(warehouse, conform(batch, settings), load, settings)
 
 
 def merge_actions(warehouse: Warehouse, load: str) -> DataFrame:
@@ -108,64 +131,77 @@ def merge_actions(warehouse: Warehouse, load: str) -> DataFrame:
     return earlier.fillna({"merge_action": "kept"}).unionByName(inserted)
 
 
-def append_to_star(warehouse: Warehouse, load: str) -> None:
+def append_to_star(warehouse: Warehouse, load: str, calendar: Calendar = DEFAULTS.calendar) -> None:
     """Add the rows that a load inserted into silver to the star: new members first, then facts.
 
     Raises:
-        ValidationFailed: If the fact would differ from silver in size or repeat a key. It is
-            unchanged then.
+        ValidationFailed: If the fact would differ from silver in size or repeat a key. The star
+            is unchanged then.
     """
     if warehouse.has_load(FACT, load):
         return
     inserted = warehouse.read(SILVER, only=load)
-    with scratch.scope(warehouse.spark):
-        dimensions.extend_dimensions(warehouse, inserted)
-    rows = fact_rows(inserted, stored_dimensions(warehouse))
-    warehouse.append(FACT, rows, load, check=partial(_require_fit_with_fact, warehouse))
+    with scratch.scope(warehouse.spark), warehouse.together() as draft:
+        if not (draft.exists(DIM_DATE) and draft.exists(DIM_TIME)):
+            dimensions.replace_calendar_and_clock(draft, calendar)
+        dimensions.extend_dimensions(draft, inserted)
+        if calendar.grows:
+            _grow_calendar(draft, load, calendar)
+        rows = fact_rows(inserted, stored_dimensions(draft))
+        draft.append(FACT, rows, load, partial(_require_new_keys, draft), partition_by=MONTH)
+        in_fact, in_silver = draft.row_count(FACT), draft.row_count(SILVER)
+        if in_fact != in_silver:
+            raise ValidationFailed(f"the fact would have {in_fact} rows, and silver {in_silver}")
+
+
+def _relinking(load: str) -> str:
+    return f"{load}-relinked"
+
+
+def _grow_calendar(warehouse: Warehouse, load: str, calendar: Calendar) -> None:
+    """Add the years that now adjoin the stored calendar, and link the earlier facts of those."""
+    first, last = warehouse.read(DIM_DATE).agg(F.min(DAY), F.max(DAY)).first()
+    stored = replace(calendar, first_day=first, last_day=last)
+    months = {int(month) for month in warehouse.partitions(SILVER)} - {UNDATED}
+    grown = dimensions.grown_by({month // 100 for month in months}, stored)
+    if grown == stored:
+        return
+    days = dimensions.calendar_days(warehouse.spark, grown)
+    warehouse.replace(DIM_DATE, days)
+    if warehouse.exists(FACT):
+        gained = days.where(f"{DAY} NOT BETWEEN DATE '{first}' AND DATE '{last}'")
+        is_gained = is_one_of(MONTH, gained.agg(F.collect_set(month_of(F.col(DAY)))).first()[0])
+        earlier = warehouse.read(SILVER, without=load).where(is_gained)
+        rows = fact_rows(earlier, stored_dimensions(warehouse))
+        warehouse.replace_partitions(FACT, rows, MONTH, _relinking(load))
 
 
-def _require_fit_with_fact(warehouse: Warehouse, added: DataFrame) -> None:
+def _require_new_keys(warehouse: Warehouse, added: DataFrame) -> None:
     """The stored fact was validated before, so only the added keys can repeat, on their days."""
-    stored = warehouse.read(FACT) if warehouse.exists(FACT) else added.limit(0)
-
-    def require_new_keys() -> None:
-        day, keys = F.col("date_sk"), added.select(KEY)
-        days = added.agg(F.collect_set(day)).first()[0]
-        rivals = stored.where(day.isNull() | is_one_of("date_sk", days)).select(KEY)
-        if is_small(keys):
-            rivals = rivals.join(F.broadcast(keys), KEY, "left_semi")
-        require_unique(keys.union(rivals), KEY, FACT)
-
-    in_fact, in_silver, _ = run_together(
-        warehouse.spark, added.union(stored).count, warehouse.read(SILVER).count, require_new_keys
-    )
-    if in_fact != in_silver:
-        raise ValidationFailed(f"the fact would have {in_fact} rows, but silver has {in_silver}")
-
-
-def load_daily_mart(warehouse: Warehouse) -> None:
-    """Replace the daily mart, partitioned by day so that single days can be refreshed."""
-    rows = DAILY_CITY_CARD.build(Star.stored(warehouse)).hint("rebalance", _DAY)
-    warehouse.replace(DAILY_CITY_CARD.name, rows, partition_by=[_DAY])
+    keys = added.select(KEY)
+    if warehouse.exists(FACT):
+        days, months = added.agg(F.collect_set("date_sk"), F.collect_set(MONTH)).first()
+        is_rival = is_one_of(MONTH, months) & (F.isnull("date_sk") | is_one_of("date_sk", days))
+        rivals = warehouse.read(FACT).where(is_rival).select(KEY)
+        keys = keys.union(rivals.join(_joinable(keys), KEY, "left_semi"))
+    require_unique(keys, KEY, FACT)
 
 
-def refresh_daily_mart(warehouse: Warehouse, load: str) -> list[date]:
-    """Recompute the days of the daily mart on which a load added facts, and return them.
+def update_marts(warehouse: Warehouse) -> list[date] | None:
+    """Bring the marts up to date with the fact, and return the replaced days of the daily one.
 
-    The days come from the fact, not from the old totals, so a refresh can be repeated. There
-    can't be more of them than the calendar has. A mart that isn't yet stored by day is rebuilt.
+    If they lack just the last appended load, only its rows are read. If they lack more, or don't
+    exist, they are rebuilt and None is returned. Marts that are up to date stay as they are.
     """
-    star = Star.stored(warehouse)
-    added = warehouse.read(FACT, only=load).dropna(subset=DAILY_CITY_CARD.keys)
-    days = star.describe(added.select("date_sk").distinct(), "date_sk")
-    touched = dict(days.select("date_sk", "full_date").collect())
-    if not warehouse.is_partitioned(DAILY_CITY_CARD.name, _DAY):
-        load_daily_mart(warehouse)
-    elif touched:
-        those_days = Star(star.fact.where(is_one_of("date_sk", touched)), star.tables)
-        rows = DAILY_CITY_CARD.build(those_days).hint("rebalance", _DAY)
-        warehouse.replace_partitions(DAILY_CITY_CARD.name, rows, _DAY)
-    return sorted(touched.values())
+    version, (*earlier, load) = warehouse.version(FACT), warehouse.loads(FACT)
+    if marts_reflect(warehouse, version):
+        return []
+    before_load = version - (2 if _relinking(load) in earlier else 1)
+    if not (load and marts_reflect(warehouse, before_load)):
+        load_marts(warehouse)
+        return None
+    added, relinked = (warehouse.read(FACT, only=name) for name in (load, _relinking(load)))
+    return add_to_marts(warehouse, added, relinked)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +209,9 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = run_together(
         spark, lambda: silver_warehouse(spark, data_dir), lambda: restore_landing(spark, data_dir)
     )
-    merge_exports(warehouse, landing, _NEW_EXPORTS)
+    merge_exports(warehouse, landing, NEW_EXPORTS)
     shown = ["source_system", "id", *LABELS, "transaction_date", "amount", "_source_file"]
-    return merge_actions(warehouse, _NEW_EXPORTS).select(KEY, *shown, "merge_action")
+    return merge_actions(warehouse, NEW_EXPORTS).select(KEY, *shown, "merge_action")
 
 
 def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +220,9 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _, landing = run_together(
         spark, lambda: load_star(warehouse), lambda: restore_landing(spark, data_dir)
     )
-    merge_exports(warehouse, landing, _NEW_EXPORTS)
-    append_to_star(warehouse, _NEW_EXPORTS)
-    appended = warehouse.read(FACT, only=_NEW_EXPORTS)
+    merge_exports(warehouse, landing, NEW_EXPORTS)
+    append_to_star(warehouse, NEW_EXPORTS)
+    appended = warehouse.read(FACT, only=NEW_EXPORTS)
     return appended.select(KEY, "source_system", *DIMENSION_OF, "amount")
 
 
@@ -198,10 +234,10 @@ def mart_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run_together(
         spark,
-        lambda: load_daily_mart(warehouse),
-        lambda: merge_exports(warehouse, landing, _NEW_EXPORTS, WITH_FEES),
+        lambda: load_marts(warehouse),
+        lambda: merge_exports(warehouse, landing, NEW_EXPORTS, WITH_FEES),
     )
-    append_to_star(warehouse, _NEW_EXPORTS)
-    touched = refresh_daily_mart(warehouse, _NEW_EXPORTS)
+    append_to_star(warehouse, NEW_EXPORTS)
+    touched = update_marts(warehouse)
     mart = warehouse.read(DAILY_CITY_CARD.name)
-    return mart.withColumn("refreshed", is_one_of("full_date", touched))
+    return mart.withColumn("refreshed", is_one_of(DAY, touched))

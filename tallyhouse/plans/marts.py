@@ -6,19 +6,31 @@ its own set of dimensions and so leaves out other rows, which :func:`reconcile_m
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_sum, money_sum_or_zero, rounded_ratio, share, sum_if
-from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.columns import is_one_of, union_all
 from tallyhouse.operators.ranking import with_ranks
-from tallyhouse.plans.star import Star, load_star, read_star, warehouse_for_star
-from tallyhouse.session import run_for_each
+from tallyhouse.plans.dimensions import DIMENSION_OF
+from tallyhouse.plans.star import (
+    FACT,
+    Star,
+    load_star,
+    read_star,
+    stored_dimensions,
+    warehouse_for_star,
+)
+from tallyhouse.session import run_for_each, run_together
 from tallyhouse.settings import DEFAULTS, FAIL, SUCCESS, WITH_FEES, Settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.warehouse import Warehouse
 
+MART_TOTALS = "mart_totals"
+DAY = "full_date"
+
 # The status labels behind each outcome count. Other statuses count only in the total.
 _OUTCOMES = {
     "success_count": [SUCCESS],
@@ -165,24 +177,87 @@ TOP_CITIES = Mart(
 )
 MARTS = (DAILY_CITY_CARD, HOURLY_VOLUME, SUCCESS_FAIL_BY_CITY_CARD, WEEKEND_VS_WEEKDAY, TOP_CITIES)
 
+_FINEST_GRAINS = [DAILY_CITY_CARD.keys, HOURLY_VOLUME.keys]
+_KEPT_GRAINS = [HOURLY_VOLUME.keys, SUCCESS_FAIL_BY_CITY_CARD.keys, WEEKEND_VS_WEEKDAY.keys]
+
 
-def load_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> None:
-    """Replace all five marts, or some of them, from a single pass over the stored fact.
+def load_marts(warehouse: Warehouse) -> None:
+    """Replace all five marts at once, from a single pass over the stored fact.
 
-    The pass adds up at the daily and the hourly mart's grain. The other marts are coarser than
-    the daily one, and each mart's inner joins drop the totals of the grain that isn't its own.
+    The daily mart is partitioned by day. The totals behind the other four are kept in
+    ``mart_totals``, so that :func:`add_to_marts` never needs the earlier facts.
     """
     star = Star.stored(warehouse)
-    grains = [DAILY_CITY_CARD.keys, HOURLY_VOLUME.keys]
-    keys = sorted(set().union(*grains))
-    both_grains = _counted(star.fact).groupingSets(grains, *keys).agg(*_totals())
-    with scratch.scope(warehouse.spark):
-        totals = scratch.materialize(both_grains)
+    with scratch.scope(warehouse.spark), warehouse.together() as draft:
+        totals = scratch.materialize(_summed(_counted(star.fact), _FINEST_GRAINS))
+        daily = DAILY_CITY_CARD.build(star, totals).hint("rebalance", DAY)
+        run_together(
+            warehouse.spark,
+            lambda: draft.replace(DAILY_CITY_CARD.name, daily, partition_by=DAY),
+            lambda: _replace_coarse_marts(draft, star, _summed(totals, _KEPT_GRAINS)),
+        )
+
+
+def marts_reflect(warehouse: Warehouse, fact_version: int) -> bool:
+    """Whether the marts were last brought up to date with this version of the fact."""
+    return warehouse.loads(MART_TOTALS)[-1:] == [f"fact-{fact_version}"]
+
+
+def add_to_marts(warehouse: Warehouse, added: DataFrame, relinked: DataFrame) -> list[date]:
+    """Add new fact rows to all five marts at once, and return the days that were replaced.
+
+    ``relinked`` are earlier fact rows whose days may just have joined the calendar. They are new
+    only to the two marts that need a date.
+    """
+    star, kept = Star(added, stored_dimensions(warehouse)), warehouse.read(MART_TOTALS)
+    dated = relinked.join(F.broadcast(kept.select("date_sk").distinct()), "date_sk", "left_anti")
+    fresh = [
+        _summed(_counted(added), _FINEST_GRAINS).withColumn("is_added", F.lit(True)),
+        _summed(_counted(dated), [DAILY_CITY_CARD.keys]).withColumn("is_added", F.lit(False)),
+    ]
+    with scratch.scope(warehouse.spark), warehouse.together() as draft:
+        totals = scratch.materialize(union_all(fresh))
+        gains = [
+            _summed(totals.where("is_added"), _KEPT_GRAINS),
+            _summed(totals.where("NOT is_added"), [WEEKEND_VS_WEEKDAY.keys]),
+        ]
+        grown = union_all([kept, *gains]).groupBy(*DIMENSION_OF).agg(*_totals())
+        days, _ = run_together(
+            warehouse.spark,
+            lambda: _add_to_days(draft, DAILY_CITY_CARD.build(star, totals)),
+            lambda: _replace_coarse_marts(draft, star, grown),
+        )
+    return days
+
+
+def _summed(rows: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
+    """Totals at several grains. A mart's inner joins drop those of a grain that lacks its keys."""
+    return rows.groupingSets(grains, *sorted(set().union(*grains))).agg(*_totals())
 
-        def publish(mart: Mart) -> None:
-            warehouse.replace(mart.name, mart.build(star, totals))
 
-        run_for_each(warehouse.spark, publish, marts)
+def _replace_coarse_marts(warehouse: Warehouse, star: Star, totals: DataFrame) -> None:
+    warehouse.replace(MART_TOTALS, totals, load=f"fact-{warehouse.version(FACT)}")
+    stored = warehouse.read(MART_TOTALS)
+    run_for_each(
+        warehouse.spark,
+        lambda mart: warehouse.replace(mart.name, mart.build(star, stored)),
+        [mart for mart in MARTS if mart is not DAILY_CITY_CARD],
+    )
+
+
+def _add_to_days(warehouse: Warehouse, gained: DataFrame) -> list[date]:
+    """There can't be more days to collect than the calendar has."""
+    gained = scratch.materialize(gained)
+    days = sorted(gained.agg(F.collect_set(DAY)).first()[0])
+    both = warehouse.read(DAILY_CITY_CARD.name).where(is_one_of(DAY, days)).unionByName(gained)
+    totals = (
+        both.withColumnsRenamed({"total_amount": "amount", "total_fees": "fees"})
+        .groupBy(DAY, "city_name", "card_provider", "status_label")
+        .agg(*_totals())
+    )
+    rows = DAILY_CITY_CARD.shape(totals).hint("rebalance", DAY)
+    warehouse.replace_partitions(DAILY_CITY_CARD.name, rows, DAY)
+    return days
 
 
 def reconcile_marts(warehouse: Warehouse, marts: Sequence[Mart] = MARTS) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Repairing archived CSV files whose layout differs from their source's declared one.
+"""Repairing CSV files whose layout differs from their source's declared one.
 
 Bronze binds fields by position, so swapped columns silently put cities among the cards, and
-lines with semicolons are lost. Realigned lines can be laid out and loaded like any others.
+lines with semicolons are lost. With ``bind_by_header`` in its settings, a load realigns them.
 """
 
 from collections.abc import Sequence

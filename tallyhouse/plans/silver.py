@@ -2,13 +2,15 @@
 
 No row is dropped. Each bronze row ends in exactly one of three tables: ``silver``, ``copies``
 (valid, but another row with its key came first) or ``quarantine`` (invalid, with the reason).
+Silver is partitioned by the month of the transaction, with the undated rows apart, so that a merge
+reads only the months of its batch.
 """
 
 import logging
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
@@ -16,6 +18,8 @@ from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.dedup import IS_FIRST, mark_first_per_key, require_unique
 from tallyhouse.plans.conform import (
     KEY,
+    MONTH,
+    REJECT_REASONS,
     Bronze,
     as_quarantine,
     as_silver,
@@ -25,8 +29,11 @@ from tallyhouse.plans.conform import (
     precedence,
     read_bronze,
     read_conformed,
+    transaction_key,
 )
-from tallyhouse.session import run_together
+from tallyhouse.plans.population import check_population
+from tallyhouse.plans.synonyms import with_stored_synonyms
+from tallyhouse.session import run_for_each
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialize_measured
@@ -53,15 +60,23 @@ def stamp(rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
 
 
 def route(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Decide which table each row :func:`goes_to`, and store the rows to feed all three.
-
-    The rows of a large load stay in delivery order or are put in date order, so that later merges
-    can skip most of silver by its statistics.
-    """
+    """Decide which table each row :func:`goes_to`, and store the rows to feed all three."""
     rows = conformed.withColumn("time", F.when(~is_accepted(), F.col("time")))
-    accepted_first = [is_accepted().desc(), *precedence()]
-    marked = mark_first_per_key(rows, content(), accepted_first, ["transaction_date"])
-    return stamp(marked, run_time)
+    marked = mark_first_per_key(rows, content(), [is_accepted().desc(), *precedence()])
+    return stamp(marked.withColumn("delivered_at", F.col("ingested_at")), run_time)
+
+
+def admit(
+    warehouse: Warehouse,
+    conformed: DataFrame,
+    settings: Settings,
+    load: str,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Apply the warehouse's own synonyms, :func:`route` the rows, and check what they fill."""
+    routed = route(with_stored_synonyms(warehouse, conformed), run_time)
+    check_population(warehouse, bound_for(routed, SILVER), settings, load)
+    return routed
 
 
 def goes_to(table: str) -> Column:
@@ -73,30 +88,46 @@ def goes_to(table: str) -> Column:
 
 def bound_for(routed: DataFrame, table: str) -> DataFrame:
     """The routed rows of one table, in its columns."""
-    rows = routed.where(goes_to(table))
-    return as_quarantine(rows) if table == QUARANTINE else as_silver(rows)
+    in_columns = {SILVER: as_silver, COPIES: as_copies, QUARANTINE: as_quarantine}
+    return in_columns[table](routed.where(goes_to(table)))
 
 
-def _log_counts(warehouse: Warehouse) -> None:
-    outcomes = {SILVER: F.lit(SILVER), COPIES: F.lit(COPIES), QUARANTINE: F.col("reject_reason")}
-    rows = union_all(
-        warehouse.read(table).select("source_system", outcome.alias("outcome"))
-        for table, outcome in outcomes.items()
-    )
-    for counted in sorted(rows.groupBy(rows.columns).count().collect()):
-        log.info("%s: %s %d", *counted)
+def as_copies(routed: DataFrame) -> DataFrame:
+    """Copies keep their delivery time and ``field``, so that they can compete again."""
+    return as_silver(routed.withColumn("ingested_at", F.col("delivered_at")), "field")
+
 
+def by_month(silver: DataFrame) -> DataFrame:
+    """Gather silver rows for writing: few months per task, a busy month split, days in order."""
+    gathered = silver.drop(KEY).hint("rebalance", MONTH).select(transaction_key(), "*")
+    return gathered.sortWithinPartitions(MONTH, "transaction_date")
 
-def _publish(warehouse: Warehouse, routed: DataFrame) -> None:
-    """Replace the three tables. Silver goes first, so that its failed check changes none."""
+
+def _publish(warehouse: Warehouse, routed: DataFrame, settings: Settings) -> None:
+    """Replace the three tables at once, and log their rows per source as they are written."""
     has_unique_keys = partial(require_unique, key=KEY, table=SILVER)
-    warehouse.replace(SILVER, bound_for(routed, SILVER), check=has_unique_keys)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(COPIES, bound_for(routed, COPIES)),
-        lambda: warehouse.replace(QUARANTINE, bound_for(routed, QUARANTINE)),
-    )
-    _log_counts(warehouse)
+
+    def write(draft: Warehouse, table: str) -> dict[str, int]:
+        outcomes = {table: F.lit(True)}
+        if table == QUARANTINE:
+            outcomes = {reason: F.col("reject_reason") == reason for reason in REJECT_REASONS}
+        counts = [
+            F.count_if((F.col("source_system") == source) & applies).alias(f"{source}: {outcome}")
+            for source in settings.source_names
+            for outcome, applies in outcomes.items()
+        ]
+        rows, seen = bound_for(routed, table), Observation()
+        if table == SILVER:
+            rows = by_month(rows).observe(seen, *counts)
+            draft.replace(SILVER, rows, partition_by=MONTH, check=has_unique_keys)
+        else:
+            draft.replace(table, rows.observe(seen, *counts))
+        return seen.get
+
+    with warehouse.together() as draft:
+        counted = run_for_each(warehouse.spark, partial(write, draft), (SILVER, COPIES, QUARANTINE))
+    for outcome, rows in sorted(entry for counts in counted for entry in counts.items()):
+        log.info("%s %d", outcome, rows)
 
 
 def load_silver(
@@ -104,10 +135,12 @@ def load_silver(
     bronze: Bronze,
     settings: Settings = DEFAULTS,
     run_time: datetime | None = None,
+    load: str = "",
 ) -> None:
     """Rebuild silver, its copies and its quarantine, and log the counts per source."""
     with scratch.scope(warehouse.spark):
-        _publish(warehouse, route(conform(bronze, settings), run_time))
+        routed = admit(warehouse, conform(bronze, settings), settings, load, run_time)
+        _publish(warehouse, routed, settings)
 
 
 def source_report(routed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -150,13 +183,13 @@ def load_silver_strict(
     Raises:
         StrictLoadRefused: If two accepted rows share a key. No table has changed then.
     """
-    routed = route(conform(bronze, settings), run_time)
+    routed = admit(warehouse, conform(bronze, settings), settings, "", run_time)
     report, measured = materialize_measured(
         source_report(routed, settings), repeats=F.sum("duplicate_keys")
     )
     if measured["repeats"]:
         raise StrictLoadRefused(measured["repeats"], report)
-    _publish(warehouse, routed)
+    _publish(warehouse, routed, settings)
     return report
 
 
@@ -171,7 +204,7 @@ def silver_warehouse(
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, validate, key and unite the sources, and return the stored silver table."""
-    return silver_warehouse(spark, data_dir).read(SILVER).drop("ingested_at")
+    return silver_warehouse(spark, data_dir).read(SILVER).drop("ingested_at", MONTH)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- What each mart would hold of silver rows, and what it would leave out.
+-- What each mart would hold of silver rows with their date_sk, and what it would leave out.
 WITH placed AS (
     SELECT
         amount,
@@ -14,7 +14,7 @@ WITH placed AS (
             [city]
         ]) AS mart_row,
         status
-    FROM (SELECT 1) LEFT JOIN with_time_keys($rows) ON true
+    FROM (SELECT 1) LEFT JOIN $rows ON true
 ),
 linked AS (
     SELECT

@@ -1 +1 @@
-SELECT * FROM mart_coverage(silver_transactions)
+SELECT * FROM mart_coverage(silver_with_time_keys)

@@ -29,4 +29,4 @@ SELECT
     NULL
 FROM (SELECT unnest(['card', 'location', 'status']) AS name)
 UNION ALL
-SELECT mart, mart_rows, total_amount FROM mart_coverage(silver_of_exports)
+SELECT mart, mart_rows, total_amount FROM mart_coverage(exports_with_time_keys)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,19 +13,20 @@ from tallyhouse.errors import ValidationFailed
 from tallyhouse.functions.measures import money_sum, money_sum_or_zero
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.dedup import count_repeated_keys
-from tallyhouse.operators.joins import is_small, lookup
+from tallyhouse.operators.joins import is_small, salted_lookup
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.conform import (
     ACCOUNT_MEASURES,
     KEY,
     LABELS,
+    MONTH,
     read_conformed,
     silver_rows,
     transactions,
 )
 from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF, LABEL_DIMENSIONS, Tables
-from tallyhouse.plans.silver import SILVER, stamp
-from tallyhouse.session import run_together
+from tallyhouse.plans.silver import SILVER, by_month, stamp
+from tallyhouse.session import run_for_each, run_together
 from tallyhouse.settings import DEFAULTS, Calendar, Settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialize
@@ -36,8 +38,6 @@ log = logging.getLogger(__name__)
 FACT = "fact"
 STAR_CHECKS = "star_checks"
 
-_OF_FIXED_SIZE = (DIM_DATE, DIM_TIME)
-
 KeyAssignment = Callable[[Warehouse, DataFrame], None]
 
 
@@ -64,6 +64,11 @@ class Star:
         """The star as the warehouse holds it now."""
         return cls(warehouse.read(FACT), stored_dimensions(warehouse))
 
+    @cached_property
+    def small_tables(self) -> set[str]:
+        """The dimensions that may be broadcast."""
+        return _small_dimensions(self.tables)
+
     def describe(self, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
         """Join totals of the fact to the dimensions behind these keys.
 
@@ -71,13 +76,20 @@ class Star:
         """
         for key in keys:
             table = self.tables[DIMENSION_OF[key]]
-            if DIMENSION_OF[key] in _OF_FIXED_SIZE:
+            if DIMENSION_OF[key] in self.small_tables:
                 totals = totals.join(F.broadcast(table), key, how)
             else:
-                totals = lookup(totals if is_small(table) else materialize(totals), table, key, how)
+                totals = salted_lookup(materialize(totals), table, key, how)
         return totals
 
 
+def _small_dimensions(tables: Tables) -> set[str]:
+    """Calendar and clock have fixed sizes; the label tables are measured."""
+    labels = [dimension.table for dimension in LABEL_DIMENSIONS]
+    measured = run_for_each(tables[DIM_DATE].sparkSession, is_small, map(tables.get, labels))
+    return {DIM_DATE, DIM_TIME, *(table for table, small in zip(labels, measured) if small)}
+
+
 def stored_dimensions(warehouse: Warehouse) -> Tables:
     """The warehouse's five dimension tables by name."""
     return {table: warehouse.read(table) for table in DIMENSION_OF.values()}
@@ -86,8 +98,11 @@ def stored_dimensions(warehouse: Warehouse) -> Tables:
 def with_dimension_keys(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the five keys and ``calendar_weekend``. A value without a member gets a null key.
 
-    Calendar and clock have fixed sizes and are broadcast; label tables only if they are small.
+    The result scans the rows once. If a dimension is too large to broadcast, one pass over the
+    labels finds the hot members of all three first.
     """
+    small = _small_dimensions(tables)
+    counts = None if small >= set(tables) else materialize(dimensions.label_counts(rows))
     days = tables[DIM_DATE].selectExpr(
         "full_date AS transaction_date", "date_sk", "is_weekend AS calendar_weekend"
     )
@@ -96,7 +111,12 @@ def with_dimension_keys(rows: DataFrame, tables: Tables) -> DataFrame:
     rows = rows.join(F.broadcast(minutes), ["hour", "minute"], "left")
     for dimension in LABEL_DIMENSIONS:
         labels = tables[dimension.table].withColumnRenamed(dimension.label, dimension.attribute)
-        rows = lookup(rows, labels, dimension.attribute)
+        if dimension.table in small:
+            rows = rows.join(F.broadcast(labels), dimension.attribute, "left")
+        else:
+            own = counts.where(F.col("dimension") == dimension.name).drop("dimension")
+            own = own.toDF(dimension.attribute, "count")
+            rows = salted_lookup(rows, labels, dimension.attribute, counts=own)
     return rows
 
 
@@ -106,7 +126,7 @@ def _measures() -> list[Column]:
 
 def fact_rows(silver: DataFrame, tables: Tables) -> DataFrame:
     """One fact row per silver row. The weekend flag is the calendar's, as few sources send one."""
-    return with_dimension_keys(silver, tables).select(
+    rows = with_dimension_keys(silver, tables).select(
         KEY,
         "source_system",
         F.col("id").alias("source_id"),
@@ -116,7 +136,9 @@ def fact_rows(silver: DataFrame, tables: Tables) -> DataFrame:
         F.col("calendar_weekend").alias("is_weekend"),
         "_source_file",
         "ingested_at",
+        MONTH,
     )
+    return rows.sortWithinPartitions(MONTH, "date_sk")
 
 
 def ad_hoc_star(silver: DataFrame, calendar: Calendar = DEFAULTS.calendar) -> Star:
@@ -172,7 +194,7 @@ def validate_star(warehouse: Warehouse, fact: DataFrame | None = None) -> None:
     star = Star.stored(warehouse) if fact is None else Star(fact, stored_dimensions(warehouse))
     checks = star_checks(warehouse.read(SILVER), star)
     schema = "check_name string, observed bigint, verdict string"
-    warehouse.replace(STAR_CHECKS, small_table(warehouse.spark, checks, schema))
+    warehouse.published().replace(STAR_CHECKS, small_table(warehouse.spark, checks, schema))
     for check in checks:
         log.log(logging.INFO if check.verdict == "ok" else logging.WARNING, "%s", str(check))
     if failures := [str(check) for check in checks if check.verdict == "fail"]:
@@ -184,20 +206,22 @@ def load_star(
     assign_keys: KeyAssignment = dimensions.extend_dimensions,
     calendar: Calendar = DEFAULTS.calendar,
 ) -> None:
-    """Build the star from stored silver. The new fact is published only if it validates.
+    """Build the star from stored silver. Its tables change together, and only if it validates.
 
     ``assign_keys`` brings the label dimensions up to date: ``extend_dimensions`` keeps all keys,
     ``renumber_dimensions`` starts afresh, and ``hash_dimensions`` derives keys from the labels.
     """
     silver = warehouse.read(SILVER)
-    with scratch.scope(warehouse.spark):
+    if calendar.grows:
+        calendar = dimensions.calendar_covering(silver, calendar)
+    with scratch.scope(warehouse.spark), warehouse.together() as draft:
         run_together(
             warehouse.spark,
-            lambda: assign_keys(warehouse, silver),
-            lambda: dimensions.replace_calendar_and_clock(warehouse, calendar),
+            lambda: assign_keys(draft, silver),
+            lambda: dimensions.replace_calendar_and_clock(draft, calendar),
         )
-    fact = fact_rows(silver, stored_dimensions(warehouse))
-    warehouse.replace(FACT, fact, check=lambda written: validate_star(warehouse, written))
+        fact = fact_rows(silver, stored_dimensions(draft))
+        draft.replace(FACT, fact, partition_by=MONTH, check=partial(validate_star, draft))
 
 
 def member_totals(star: Star) -> DataFrame:
@@ -233,7 +257,8 @@ def warehouse_for_star(
     warehouse = Warehouse.temporary(spark)
 
     def store_silver() -> None:
-        warehouse.replace(SILVER, stamp(silver_rows(read_conformed(spark, data_dir, settings))))
+        rows = stamp(silver_rows(read_conformed(spark, data_dir, settings)))
+        warehouse.replace(SILVER, by_month(rows), partition_by=MONTH)
 
     def store_dimensions() -> None:
         dimensions.adopt_dimensions(warehouse, dimensions.read_earlier_dimensions(spark, data_dir))
@@ -246,7 +271,7 @@ def gold_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and validate the star on top of the earlier dimensions, and return the stored fact."""
     warehouse = warehouse_for_star(spark, data_dir, earlier_keys=True)
     load_star(warehouse)
-    return warehouse.read(FACT).drop("ingested_at")
+    return warehouse.read(FACT).drop("ingested_at", MONTH)
 
 
 def gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +299,7 @@ def fact_hashed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star on a calendar grown to fit the data, and show what each year links."""
     warehouse = warehouse_for_star(spark, data_dir)
-    load_star(warehouse, calendar=dimensions.calendar_covering(warehouse.read(SILVER)))
+    load_star(warehouse, calendar=Calendar(grows=True))
     star, fixed = Star.stored(warehouse), DEFAULTS.calendar
     is_added = ~F.col("year").between(fixed.first_day.year, fixed.last_day.year)
     daily = star.fact.groupBy("date_sk").agg(

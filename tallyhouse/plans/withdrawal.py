@@ -1,8 +1,9 @@
 """Taking a bad delivery back out of silver by its lineage, without reloading bronze.
 
-A transaction that another file has delivered too doesn't vanish: one of its copies takes its
-place. Every withdrawn row is entered in the ``withdrawn`` log. Bronze keeps the rows, and a full
-run loads them again unless the file has left the landing folder.
+A transaction that another file has delivered too doesn't vanish: the copy takes its place that a
+load without the withdrawn files would have chosen. Every withdrawn row is entered in the
+``withdrawn`` log. Bronze keeps the rows, and a full run loads them again unless the file has left
+the landing folder.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.dedup import IS_FIRST, mark_first_per_key
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.conform import KEY
-from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, silver_warehouse
+from tallyhouse.plans.conform import KEY, MONTH, precedence
+from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, by_month, silver_warehouse, stamp
 from tallyhouse.settings import REJECT_ALERT_PERCENT
 from tallyhouse.sources import scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -36,12 +37,12 @@ def doubtful_files(warehouse: Warehouse, above_percent: int = REJECT_ALERT_PERCE
 def withdraw_files(warehouse: Warehouse, files: DataFrame, load: str) -> None:
     """Remove these files' rows from silver, its copies and its quarantine.
 
-    ``files`` has ``source_system`` and ``_source_file``. After a stop, repeat the call with the
-    same load name before any other load. The star has to be loaded again afterwards.
+    ``files`` has ``source_system`` and ``_source_file``. The tables change together, once per
+    load name. The star has to be loaded again afterwards.
     """
     if warehouse.has_load(COPIES, load):
         return
-    with scratch.scope(warehouse.spark):
+    with scratch.scope(warehouse.spark), warehouse.together() as draft:
         listed = files.select(_file_key(), F.lit(True).alias("is_listed")).distinct()
         listed = scratch.materialize(listed)
         taken, kept = [], {}
@@ -51,13 +52,12 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, load: str) -> None:
             entry = [F.lit(table).alias("taken_from"), KEY, *_FILE, "amount"]
             taken.append(marked.where("is_listed").select(entry))
             kept[table] = marked.where("is_listed IS NULL").select(rows.columns)
-        warehouse.append(WITHDRAWN, union_all(taken), load)
-        warehouse.replace(QUARANTINE, kept[QUARANTINE])
-        # The copies change last, so that a rerun chooses the same heirs.
-        heirs, others = _choose_heirs(kept[COPIES], _taken_from_silver(warehouse, load))
-        if not warehouse.has_load(SILVER, load):
-            warehouse.replace(SILVER, kept[SILVER].unionByName(heirs), load=load)
-        warehouse.replace(COPIES, others, load=load)
+        draft.append(WITHDRAWN, union_all(taken), load)
+        draft.replace(QUARANTINE, kept[QUARANTINE])
+        heirs, others = _choose_heirs(kept[COPIES], _taken_from_silver(draft, load))
+        silver = kept[SILVER].unionByName(stamp(heirs).select(kept[SILVER].columns))
+        draft.replace(SILVER, by_month(silver), partition_by=MONTH, load=load)
+        draft.replace(COPIES, others, load=load)
 
 
 def _file_key() -> Column:
@@ -69,9 +69,8 @@ def _taken_from_silver(warehouse: Warehouse, load: str) -> DataFrame:
 
 
 def _choose_heirs(copies: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the copies into one per taken key, from the first file by name, and all others."""
-    order = [F.asc_nulls_last(name) for name in ("_source_file", *copies.columns)]
-    ranked = mark_first_per_key(copies, F.col(KEY), order)
+    """Split the copies into the first one per taken key, and all others."""
+    ranked = mark_first_per_key(copies, F.col(KEY), precedence())
     ranked = lookup(ranked, taken.select(KEY, "taken_from"), KEY)
     is_heir = F.col(IS_FIRST) & F.isnotnull("taken_from")
     heirs, others = ranked.where(is_heir), ranked.where(~is_heir)

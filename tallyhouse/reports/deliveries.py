@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import share
-from tallyhouse.functions.text import is_blank_line, is_filled
+from tallyhouse.functions.text import is_blank_line
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.columns import first_match, union_all
 from tallyhouse.plans.conform import (
-    ACCOUNT_MEASURES,
-    LABELS,
     TIME_PARTS,
     Bronze,
     is_accepted,
@@ -20,6 +18,7 @@ from tallyhouse.plans.conform import (
     silver_rows,
 )
 from tallyhouse.plans.dimensions import calendar_days
+from tallyhouse.plans.population import population_rates
 from tallyhouse.settings import ACCOUNT_COLUMNS, SOURCES, TRX_EXTRA_10K, Settings, Source
 from tallyhouse.sources.csv_exports import column_names, declared_columns, split_fields
 from tallyhouse.sources.tables import read_table
@@ -78,36 +77,6 @@ def outcome_counts(conformed: DataFrame) -> DataFrame:
     )
 
 
-def population_rates(silver: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:
-    """How often each source fills each column, with an alarm if it should but never does.
-
-    Row rules can't see this: a column lost to a name mismatch is simply null everywhere.
-    """
-    common = ["id", *LABELS, "transaction_date", "amount"]
-    account = [*ACCOUNT_MEASURES, "is_weekend"]
-    with_accounts = [each.name for each in sources if ACCOUNT_COLUMNS.keys() & each.columns.keys()]
-    filled = [
-        F.count_if(is_filled(F.col(name)) if name in LABELS else F.isnotnull(name)).alias(name)
-        for name in common + account
-    ]
-    populated = F.col("populated_rows")
-    expected = F.col("column_name").isin(common) | F.col("source_system").isin(with_accounts)
-    return (
-        silver.groupBy("source_system")
-        .agg(F.count("*").alias("row_count"), *filled)
-        .unpivot(["source_system", "row_count"], None, "column_name", "populated_rows")
-        .select(
-            "source_system",
-            "column_name",
-            "row_count",
-            populated,
-            share(populated, F.col("row_count")).alias("populated_pct"),
-            expected.alias("expected"),
-            (expected & (populated == 0)).alias("alarm"),
-        )
-    )
-
-
 def fee_candidates(accepted: DataFrame) -> DataFrame:
     """How each numeric account column relates to the amount, per source that sends it.
 
@@ -169,9 +138,10 @@ def arrival_lags(conformed: DataFrame) -> DataFrame:
 
 
 def daily_volumes(bronze: Bronze) -> DataFrame:
-    """Each source's rows per load day beside the median of the four weeks before, with an alert.
+    """Each source's rows per load day beside the median of its 28 deliveries before, and alerts.
 
-    Days without a delivery are listed too, up to the last day on which any source delivered.
+    Days without a delivery are listed too, up to the last day on which any source delivered. They
+    stay out of the median, so that a long outage doesn't come to look usual.
     """
     counts = union_all(
         rows.groupBy(utc_date(F.col("ingested_at")).alias("delivery"))
@@ -181,14 +151,24 @@ def daily_volumes(bronze: Bronze) -> DataFrame:
     )
     last_day = counts.agg(F.max("delivery")).scalar()
     in_order = Window.partitionBy("source_system").orderBy("delivery")
-    days = counts.withColumn("until", F.coalesce(F.lead("delivery").over(in_order) - 1, last_day))
-    before = Window.partitionBy("source_system").orderBy("load_date").rowsBetween(-_USUAL_DAYS, -1)
+    median = F.percentile("count", 0.5)
+    days = counts.withColumns(
+        {
+            "until": F.coalesce(F.lead("delivery").over(in_order) - 1, last_day),
+            "before": median.over(in_order.rowsBetween(-_USUAL_DAYS, -1)),
+            "after": median.over(in_order.rowsBetween(1 - _USUAL_DAYS, 0)),
+        }
+    )
     rows, usual = F.col("row_count"), F.col("usual_rows")
     alert = first_match({"missing": rows == 0, "low": rows < usual / 2, "high": rows > usual * 2})
     return (
         days.withColumn("load_date", F.explode(F.sequence("delivery", "until")))
-        .selectExpr("source_system", "load_date", "if(load_date = delivery, count, 0) AS row_count")
-        .withColumn("usual_rows", F.percentile(rows, 0.5).over(before))
+        .selectExpr(
+            "source_system",
+            "load_date",
+            "if(load_date = delivery, count, 0) AS row_count",
+            "if(load_date = delivery, before, after) AS usual_rows",
+        )
         .withColumn("alert", F.when(F.abs(F.sqrt(rows) - F.sqrt(usual)) > _BEYOND_CHANCE, alert))
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import clean_label, is_filled
@@ -12,12 +12,16 @@ from tallyhouse.operators.joins import lookup, with_group_totals
 from tallyhouse.operators.ranking import with_row_number
 from tallyhouse.operators.similarity import lowest_neighbours, spanning_links
 from tallyhouse.plans.conform import LABELS, Bronze, read_bronze, read_transactions
-from tallyhouse.plans.dimensions import LOCATION, LabelDimension
+from tallyhouse.plans.dimensions import LOCATION, LabelDimension, read_earlier_dimensions
 from tallyhouse.plans.marts import TOP_CITIES
 from tallyhouse.plans.star import Star, read_star
+from tallyhouse.plans.synonyms import final_labels
 from tallyhouse.settings import DEFAULTS, KNOWN_CITIES, Settings
 from tallyhouse.sources.scratch import materialize
 
+# A name is at least this many times as frequent as any one of its misspellings.
+TYPO_RATIO = 20
+
 
 def spellings(
     bronze: Bronze, attributes: Sequence[str] = tuple(LABELS), settings: Settings = DEFAULTS
@@ -56,15 +60,19 @@ def _as_texts(labels: DataFrame) -> DataFrame:
     return labels.selectExpr("node", "attribute AS scope", "lower(label) AS text")
 
 
-def suggest_merges(labels: DataFrame) -> DataFrame:
-    """For each of :func:`labels_by_frequency`, the nearest more frequent label within two edits."""
+def _candidates(labels: DataFrame) -> DataFrame:
+    """For each label and number of ``edits``, the most frequent label within that distance."""
     targets = labels.selectExpr(
         "node AS neighbour", "label AS suggested_label", "label_rows AS suggested_rows"
     )
     candidates = lookup(lowest_neighbours(_as_texts(labels), [0, 1, 2]), targets, "neighbour")
+    return labels.join(candidates, "node").where("suggested_rows > label_rows")
+
+
+def suggest_merges(labels: DataFrame) -> DataFrame:
+    """For each of :func:`labels_by_frequency`, the nearest more frequent label within two edits."""
     return (
-        labels.join(candidates, "node")
-        .where("suggested_rows > label_rows")
+        _candidates(labels)
         .groupBy("node", "attribute", "label", "label_rows")
         .agg(
             F.min_by("suggested_label", "edits").alias("suggested_label"),
@@ -97,27 +105,46 @@ def cluster_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def fold_typos(star: Star, dimension: LabelDimension, min_ratio: int = 20) -> Star:
+def _is_transposition(text: Column, other: Column) -> Column:
+    """Of two texts that are two edits apart, whether they differ only in the order of letters."""
+    return F.sort_array(F.split(F.lower(text), "")) == F.sort_array(F.split(F.lower(other), ""))
+
+
+def fold_typos(
+    star: Star, dimension: LabelDimension, trusted: DataFrame | None = None, ratio: int = TYPO_RATIO
+) -> Star:
     """The star with each likely typo of a dimension under the label that it misspells.
 
-    A label is a likely typo if the suggested one is ``min_ratio`` times as frequent. No key and no
-    fact row changes, so reports that group by label can be corrected without a reload.
+    A label is a likely typo of one that is ``ratio`` times as frequent for each slip between them:
+    a wrong, lost, added or misplaced letter. So two slips need the square of that ratio. A typo of
+    a typo goes to the final name, and a member of ``trusted``, an earlier table of the dimension,
+    is never folded. No key and no fact row changes, so reports that group by label can be corrected
+    without a reload.
     """
     counts = star.describe(star.fact.groupBy(dimension.key).count(), dimension.key).select(
         F.lit(dimension.attribute).alias("attribute"),
         F.col(dimension.label).alias("label"),
         F.col("count").alias("label_rows"),
     )
-    typos = suggest_merges(_frequent_first(counts)).where(
-        F.col("suggested_rows") >= min_ratio * F.col("label_rows")
+    candidates = _candidates(_frequent_first(counts))
+    if trusted is not None:
+        names = trusted.select(F.col(dimension.label).alias("label"))
+        candidates = candidates.join(names, "label", "left_anti")
+    one_slip = (F.col("edits") < 2) | _is_transposition(F.col("label"), F.col("suggested_label"))
+    evidence = F.col("suggested_rows") * F.when(one_slip, ratio).otherwise(1)
+    likeliest = F.min_by("suggested_label", F.struct(-evidence, "neighbour"))
+    typos = (
+        candidates.where(evidence >= ratio**2 * F.col("label_rows"))
+        .groupBy("attribute", "label")
+        .agg(likeliest.alias("final_label"))
     )
     folded = (
         star.tables[dimension.table]
-        .join(typos, F.col(dimension.label) == F.col("label"), "left")
-        .select(dimension.key, F.coalesce("suggested_label", dimension.label))
+        .join(final_labels(typos), F.col(dimension.label) == F.col("label"), "left")
+        .select(dimension.key, F.coalesce("final_label", dimension.label))
         .toDF(dimension.key, dimension.label)
     )
-    return Star(star.fact, {**star.tables, dimension.table: folded})
+    return Star(star.fact, {**star.tables, dimension.table: materialize(folded)})
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,4 +176,5 @@ def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cities_without_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the cities by volume and failure rate, counting likely typos under the right name."""
-    return TOP_CITIES.build(fold_typos(read_star(spark, data_dir), LOCATION))
+    trusted = read_earlier_dimensions(spark, data_dir)[LOCATION.table]
+    return TOP_CITIES.build(fold_typos(read_star(spark, data_dir), LOCATION, trusted))

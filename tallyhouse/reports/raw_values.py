@@ -9,11 +9,10 @@ from tallyhouse.functions.measures import share, sum_if
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.columns import stack, union_all
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.bronze import restore_landing
+from tallyhouse.plans.bronze import read_deliveries, restore_landing
 from tallyhouse.plans.conform import LABELS, Bronze, parsed_values, read_bronze
 from tallyhouse.session import run_together
 from tallyhouse.settings import SOURCES, Source
-from tallyhouse.sources.csv_exports import read_deliveries
 from tallyhouse.sources.scratch import materialize
 
 
@@ -97,5 +96,5 @@ def unreadable_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swapped_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new files whose status, card or city column holds another one's values."""
-    deliveries = read_deliveries(spark, restore_landing(spark, data_dir), SOURCES)
+    deliveries = read_deliveries(spark, restore_landing(spark, data_dir))
     return column_resemblance(deliveries, read_bronze(spark, data_dir))

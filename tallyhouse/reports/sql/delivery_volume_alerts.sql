@@ -12,15 +12,23 @@ days AS (
     FROM counts
     GROUP BY source_system
 ),
+usual AS (
+    SELECT
+        source_system,
+        load_date,
+        median(n) OVER (PARTITION BY source_system ORDER BY load_date ROWS 27 PRECEDING) AS so_far
+    FROM counts
+),
 compared AS (
     SELECT
         source_system,
         load_date,
         coalesce(n, 0) AS row_count,
-        median(coalesce(n, 0)) OVER (
-            PARTITION BY source_system ORDER BY load_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+        (
+            SELECT arg_max(so_far, u.load_date) FROM usual u
+            WHERE u.source_system = d.source_system AND u.load_date < d.load_date
         ) AS usual_rows
-    FROM days
+    FROM days d
     LEFT JOIN counts USING (source_system, load_date)
 )
 SELECT

@@ -1,5 +1,3 @@
--- Silver rows whose city is exchanged for its suggestion, if that is twenty times as frequent.
-SELECT s.* REPLACE (coalesce(suggested_label, city) AS city)
+SELECT s.* REPLACE (coalesce(final_label, city) AS city)
 FROM silver_transactions s
-LEFT JOIN label_merge_suggestions
-    ON attribute = 'city' AND label = city AND suggested_rows >= 20 * label_rows
+LEFT JOIN followed_to_the_end(likely_city_typos) ON label = city

@@ -10,7 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_THROUGHPUT_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
+
+# Hadoop starts a process for each local file that it writes, which vfork makes cheaper.
+_THROUGHPUT_OPTIONS = (
+    "-XX:+UseParallelGC -XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:

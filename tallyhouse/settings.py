@@ -1,8 +1,9 @@
 """What differs between sources and between installations. The loads take it all from here."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -46,6 +47,10 @@ AMOUNT_CEILING = 5_000_000
 # A delivery is bad if more than this percentage of its rows is invalid.
 REJECT_ALERT_PERCENT = 20
 
+# The silver columns that every source should fill, and those of a source that knows accounts.
+COMMON_VALUES = ("id", "status", "card_type", "city", "transaction_date", "amount")
+ALL_VALUES = (*COMMON_VALUES, "fees", "discount", "balance_before", "is_weekend")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -58,6 +63,7 @@ class Source:
         fees_column: The column that holds the fee, if the source has it.
         adjust: A step of the source's own, such as a currency conversion. It gets the rows with
             ``amount`` and ``id`` typed, before they are validated and keyed.
+        expected: The silver columns that a load of this source should fill.
     """
 
     name: str
@@ -65,6 +71,7 @@ class Source:
     time_pattern: str
     fees_column: str = "fees"
     adjust: Callable[[DataFrame], DataFrame] | None = None
+    expected: Sequence[str] = COMMON_VALUES
 
     @property
     def schema(self) -> str:
@@ -86,7 +93,10 @@ HEADER_ALIASES = {"fees": "field"}
 TRX_10K = Source("trx_10k", {**_TEXT, "amount": "float", "id": "bigint"}, DATE_FIRST)
 TRX_99 = Source("trx_99", {**_TEXT, "amount": "float", "id": "bigint"}, CLOCK_FIRST)
 TRX_EXTRA_10K = Source(
-    "trx_extra_10k", {"id": "string", **_TEXT, "amount": "string", **ACCOUNT_COLUMNS}, DATE_FIRST
+    "trx_extra_10k",
+    {"id": "string", **_TEXT, "amount": "string", **ACCOUNT_COLUMNS},
+    DATE_FIRST,
+    expected=ALL_VALUES,
 )
 TRX_SMALL = Source("trx_small", {**_TEXT, "amount": "string", "id": "string"}, CLOCK_FIRST)
 
@@ -95,21 +105,37 @@ SOURCES = (TRX_10K, TRX_99, TRX_EXTRA_10K, TRX_SMALL)
 
 @dataclass(frozen=True)
 class Calendar:
-    """The days that the star knows, both ends included. Weekdays count from Monday as 0."""
+    """The days that the star knows, both ends included. Weekdays count from Monday as 0.
+
+    A calendar that ``grows`` gains, at each load, the adjoining years that have transactions.
+    """
 
     first_day: date = date(2024, 1, 1)
     last_day: date = date(2025, 12, 31)
     weekend: tuple[int, ...] = (5, 6)
+    grows: bool = False
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The sources of a warehouse and the rules by which they are cleaned."""
+    """The sources of a warehouse and the rules by which they are cleaned.
+
+    Attributes:
+        bind_by_header: Read each file by its own header and separator instead of by position.
+        population_check: Whether a load in which a source never fills an expected column is
+            not looked at, is published with a warning, or is refused.
+    """
 
     sources: tuple[Source, ...] = SOURCES
     synonyms: Mapping[str, Mapping[str, str]] = field(default_factory=lambda: SYNONYMS)
     amount_ceiling: int = AMOUNT_CEILING
     calendar: Calendar = Calendar()
+    bind_by_header: bool = False
+    population_check: Literal["off", "warn", "refuse"] = "off"
+
+    def __post_init__(self):
+        if self.population_check not in ("off", "warn", "refuse"):
+            raise ValueError(f"unknown population_check: {self.population_check!r}")
 
     @property
     def source_names(self) -> list[str]:

@@ -3,9 +3,11 @@
 The file states only what differs from the settings that it is applied to::
 
     amount_ceiling = 50_000_000
+    bind_by_header = true
+    population_check = "refuse"
 
     [calendar]
-    last_day = 2026-12-31
+    grows = true
 
     [synonyms.city]
     tehrn = "Tehran"

@@ -6,12 +6,15 @@ Exports may also be archived as a table with one row per line (``source_system``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_blank_line
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import run_together
 from tallyhouse.settings import Source
 from tallyhouse.sources import files
+from tallyhouse.sources.files import Reader
 
 # Quotes are doubled, as in RFC 4180; a backslash is an ordinary character.
 _LINE_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
@@ -19,41 +22,42 @@ _CSV_OPTIONS = {"header": True, "recursiveFileLookup": True, **_LINE_OPTIONS}
 _QUOTED = r'(?s)\A"(.*)"\z'
 
 _LINES_PER_PIECE = 1_000_000
-_PIECE_FOLDER = r"/piece=(-?\d+)_-?\d+_([^/]*)/"
+_PIECE_FOLDER = r"/piece=([0-9a-f]{64})_-?\d+/"
+_DELIVERIES = "deliveries"
 
-# In a folder name these stand in for the URL-encoded characters that Spark would escape again.
-_ESCAPED, _STAND_INS = "%*", "~!"
 
-
-def read_exports(
-    spark: SparkSession, landing: str, source: Source, stream: bool = False
-) -> DataFrame:
+def read_exports(reader: Reader, landing: str, source: Source) -> DataFrame:
     """A source's files under its declared schema, with each row's file and the load time.
 
     Fields bind by position, and one that is missing or of the wrong type becomes null.
     """
-    reader = spark.readStream if stream else spark.read
-    rows = reader.schema(source.schema).options(**_CSV_OPTIONS).csv(f"{landing}/{source.name}")
+    reader = reader.schema(source.schema).options(**_CSV_OPTIONS)
+    return _with_lineage(reader.csv(f"{landing}/{source.name}"))
+
+
+def read_lines(reader: Reader, landing: str, source: Source) -> DataFrame:
+    """A source's files as unparsed ``line_text``, with each line's file and the load time."""
+    lines = reader.option("recursiveFileLookup", True).text(f"{landing}/{source.name}")
+    placed = lines.withColumn("split_start", F.col("_metadata.file_block_start"))
+    return _with_lineage(placed).withColumnRenamed("value", "line_text")
+
+
+def _with_lineage(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"_source_file": F.col("_metadata.file_path"), "ingested_at": F.current_timestamp()}
     )
 
 
-def read_deliveries(
-    spark: SparkSession, landing: str, sources: Sequence[Source], stream: bool = False
-) -> dict[str, DataFrame]:
-    """The files of all sources as bronze rows by source name, without storing them."""
-    return {
-        source.name: as_delivered(read_exports(spark, landing, source, stream))
-        for source in sources
-    }
+def parse_line(source: Source) -> Column:
+    """A ``line_text`` as the source's declared columns, by the rules that hold for its files."""
+    return F.from_csv("line_text", source.schema, _LINE_OPTIONS)
 
 
 def parse_lines(data_lines: DataFrame, sources: Sequence[Source]) -> dict[str, DataFrame]:
     """Archived lines other than headers as bronze rows by source name, without making files."""
     return {
         source.name: data_lines.where(F.col("source_system") == source.name).select(
-            F.inline(F.array(F.from_csv("line_text", source.schema, _LINE_OPTIONS))),
+            F.inline(F.array(parse_line(source))),
             F.col("file_name").alias("_source_file"),
             F.col("delivered_at").alias("ingested_at"),
         )
@@ -81,6 +85,16 @@ def declared_columns(sources: Sequence[Source]) -> Column:
     return F.try_element_at(F.map_from_arrays(names, columns), "source_system")
 
 
+def _delivery() -> Column:
+    return F.sha2(F.concat_ws("/", F.unix_micros("delivered_at"), "file_name"), 256)
+
+
+def write_deliveries(lines: DataFrame, landing: str) -> None:
+    """Store in a landing folder the file name and delivery time behind each piece's hash."""
+    counted = lines.groupBy("file_name", "delivered_at").count()
+    files.write_parquet(counted.withColumn("_delivery", _delivery()), f"{landing}/{_DELIVERIES}")
+
+
 def write_pieces(
     lines: DataFrame,
     folder: str,
@@ -90,14 +104,9 @@ def write_pieces(
     """Write archived lines as CSV files, into subfolders by ``group_by`` and source.
 
     A long file is cut into pieces that different tasks write, each starting with the file's
-    header. A piece's folder is named after the file and its delivery, for :func:`as_delivered`.
+    header. Names may be of any length, so a piece's folder is named by a hash of the delivery.
     """
-    piece = F.concat_ws(
-        "_",
-        F.unix_micros("delivered_at"),
-        F.floor(F.col("line_no") / lines_per_piece),
-        F.translate(F.url_encode("file_name"), _ESCAPED, _STAND_INS),
-    )
+    piece = F.concat_ws("_", _delivery(), F.floor(F.col("line_no") / lines_per_piece))
     place = [*group_by, "source_system", "piece"]
     lines = lines.withColumn("piece", piece)
     openings = (
@@ -132,29 +141,32 @@ def lay_out(
     """Create a landing folder from archived lines. Lines of other sources are ignored."""
     spark = lines.sparkSession
     names = [source.name for source in sources]
-    write_pieces(lines.where(F.col("source_system").isin(names)), landing, (), lines_per_piece)
+    known, pieces = lines.where(F.col("source_system").isin(names)), f"{landing}/pieces"
+    run_together(
+        spark,
+        lambda: write_pieces(known, pieces, (), lines_per_piece),
+        lambda: write_deliveries(known, landing),
+    )
     for name in names:
-        for written in files.find(spark, f"{landing}/source_system={name}"):
+        for written in files.find(spark, f"{pieces}/source_system={name}"):
             files.move(spark, written, f"{landing}/{name}")
         files.make_folder(spark, f"{landing}/{name}")
 
 
-def as_delivered(bronze: DataFrame) -> DataFrame:
+def as_delivered(rows: DataFrame, landing: str) -> DataFrame:
     """Give rows from laid-out files their original file name and delivery time as lineage.
 
     Rows from files that were put into the landing folder directly keep their path and load time.
     """
-    path = F.col("_source_file")
-    micros = F.nullif(F.regexp_extract(path, _PIECE_FOLDER, 1), F.lit(""))
-    encoded = F.translate(F.regexp_extract(path, _PIECE_FOLDER, 2), _STAND_INS, _ESCAPED)
-    name, delivered_at = F.url_decode(encoded), F.col("_delivered_at")
-    return (
-        bronze.withColumn("_delivered_at", F.timestamp_micros(micros.cast("bigint")))
-        .withColumns(
-            {
-                "_source_file": F.when(delivered_at.isNull(), path).otherwise(name),
-                "ingested_at": F.coalesce(delivered_at, "ingested_at"),
-            }
-        )
-        .drop("_delivered_at")
-    )
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{landing}/{_DELIVERIES}/*.parquet"):
+        return rows
+    schema = "_delivery string, file_name string, delivered_at timestamp, count long"
+    known = spark.read.schema(schema).parquet(f"{landing}/{_DELIVERIES}")
+    hashed = rows.withColumn("_delivery", F.regexp_extract("_source_file", _PIECE_FOLDER, 1))
+    restored = {
+        "_source_file": F.coalesce("file_name", "_source_file"),
+        "ingested_at": F.coalesce("delivered_at", "ingested_at"),
+    }
+    named = lookup(hashed, known.drop("count"), "_delivery", counts=known)
+    return named.withColumns(restored).select(rows.columns)

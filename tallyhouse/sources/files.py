@@ -4,12 +4,24 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+Reader = DataFrameReader | DataStreamReader
 
 # A row group is read by one task or skipped as a whole. Transactions compress so well that the
 # usual limit in bytes would put over ten million of them into one.
 _ROWS_PER_GROUP = 125_000
 
+# By default a stream ignores files that are a week older than its newest, as moved ones can be.
+_NEVER_TOO_OLD = "365000d"
+
+
+def stream_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however old, about ``max_bytes`` to a batch."""
+    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write the rows to a folder that doesn't exist yet."""

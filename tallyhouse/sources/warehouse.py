@@ -6,25 +6,31 @@ its schema file is in place::
     <root>/silver/00000001.replace.<token>.<load>/part-*.parquet, _schema.json
     <root>/silver/00000002.append.<token>.<load>/part-*.parquet, _schema.json
 
-A table is its last ``replace`` folder and the ``append`` folders after it. So a failed load
-leaves the table as it was, a job may replace the table that it reads, and readers that began
-earlier are not disturbed. A table has one writer at a time.
+A table is its last ``replace`` folder and the ``append`` folders after it; a ``patch`` folder
+takes the place of earlier partitions of the same name. So a failed load leaves the table as it
+was, a job may replace the table that it reads, and readers that began earlier are not disturbed.
+A table has one writer at a time.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
+from itertools import chain
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import SchemaConflict
+from tallyhouse.operators.columns import quoted
 from tallyhouse.sources import files, scratch
 
 _SCHEMA_FILE = "_schema.json"
+_GROUP = "group"
 
 Check = Callable[[DataFrame], None]
 SchemaRule = Literal["replace", "merge", "keep"]
@@ -37,6 +43,14 @@ class _Write(NamedTuple):
     load: str
 
 
+class _Shape(NamedTuple):
+    """What the schema file says of the table as a write left it."""
+
+    schema: StructType
+    partition_by: str | None
+    rows: int | None
+
+
 def _fit(rows: DataFrame, stored: StructType, table: str, may_grow: bool) -> DataFrame:
     """Put the rows in the stored column order. New columns follow, absent ones are null."""
     incoming = dict(rows.dtypes)
@@ -60,16 +74,35 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._group: str | None = None
+        self._finished_groups: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in scratch space, which lasts as long as the application."""
         return cls(spark, scratch.new_folder(spark, "warehouse"))
 
+    @contextmanager
+    def together(self) -> Iterator["Warehouse"]:
+        """A draft that sees its own writes. For others they count once the block has succeeded."""
+        if self._group:
+            yield self
+            return
+        draft = self.published()
+        draft._group = f"{_GROUP}{uuid.uuid4().hex[:12]}"
+        yield draft
+        files.write_text(self.spark, self._group_file(draft._group), "")
+
+    def published(self) -> "Warehouse":
+        """The warehouse as others see it, for reports that must outlast a failed draft."""
+        outside = copy(self)
+        outside._group = None
+        return outside
+
     def tables(self) -> list[str]:
         """The names of all stored tables."""
         markers = files.find(self.spark, f"{self.root}/*/*/{_SCHEMA_FILE}")
-        return sorted({marker.split("/")[-3] for marker in markers})
+        return sorted(filter(self.exists, {marker.split("/")[-3] for marker in markers}))
 
     def version(self, table: str) -> int:
         """How many writes the table has had; 0 if it doesn't exist."""
@@ -80,19 +113,30 @@ class Warehouse:
         """Whether a write to the table has ever been completed."""
         return self.version(table) > 0
 
+    def loads(self, table: str) -> list[str]:
+        """The load name of every completed write, in order; empty for one without a name."""
+        return [write.load for write in self._writes(table)]
+
     def has_load(self, table: str, load: str) -> bool:
         """Whether a write with this load name was completed, even if it is replaced by now."""
-        return any(write.load == load for write in self._writes(table))
+        return load in self.loads(table)
 
-    def is_partitioned(self, table: str, column: str) -> bool:
-        """Whether the table's rows lie in one folder per value of the column."""
-        writes = self._current(table)
-        return len(writes) == 1 and files.exists(self.spark, f"{writes[0].folder}/{column}=*")
+    def row_count(self, table: str) -> int:
+        """The table's rows, as they were counted while being written; 0 if it doesn't exist."""
+        writes = self._writes(table)
+        rows = self._shape(writes[-1]).rows if writes else 0
+        return self.read(table).count() if rows is None else rows
+
+    def partitions(self, table: str) -> list[str]:
+        """The values of the table's partition column, from the names of its folders."""
+        return sorted(self._by_partition(self._current(table)))
 
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced rows, for a retention job to remove. Nothing here deletes them."""
         current = self._current(table)
-        return [write.folder for write in self._writes(table) if write not in current]
+        written = (self._by_partition([write]).values() for write in current)
+        patched = set(chain(*chain(*written))) - set(chain(*self._by_partition(current).values()))
+        return [w.folder for w in self._writes(table) if w not in current] + sorted(patched)
 
     def read(self, table: str, only: str | None = None, without: str | None = None) -> DataFrame:
         """The table as it is now, optionally ``only`` one named load or ``without`` one."""
@@ -100,7 +144,10 @@ class Warehouse:
         if not writes:
             raise LookupError(f"no table {table} under {self.root}")
         folders = [w.folder for w in writes if only in (None, w.load) and without != w.load]
-        return self._scan(folders, self._schema(writes[-1]))
+        if any(write.mode == "patch" for write in writes):
+            valid = chain(*self._by_partition(writes).values())
+            folders = [folder for folder in valid if folder.rpartition("/")[0] in folders]
+        return self._scan(table, folders, self._shape(writes[-1]))
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
@@ -112,7 +159,7 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         schema: SchemaRule = "replace",
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         load: str = "",
         check: Check | None = None,
     ) -> None:
@@ -123,19 +170,25 @@ class Warehouse:
         and vetoes them by raising.
         """
         if schema != "replace" and (writes := self._writes(table)):
-            rows = _fit(rows, self._schema(writes[-1]), table, may_grow=schema == "merge")
+            rows = _fit(rows, self._shape(writes[-1]).schema, table, may_grow=schema == "merge")
         self._publish(table, "replace", rows, partition_by, load, check)
 
     def append(
-        self, table: str, rows: DataFrame, load: str = "", check: Check | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        load: str = "",
+        check: Check | None = None,
+        partition_by: str | None = None,
     ) -> None:
-        """Add rows to an unpartitioned table, or create it. A named load is added only once."""
+        """Add rows to a table, or create it with ``partition_by``. A named load is added once."""
         writes = self._writes(table)
         if load and any(write.load == load for write in writes):
             return
         if writes:
-            rows = _fit(rows, self._schema(writes[-1]), table, may_grow=False)
-        self._publish(table, "append", rows, (), load, check)
+            stored, partition_by, _ = self._shape(writes[-1])
+            rows = _fit(rows, stored, table, may_grow=False)
+        self._publish(table, "append", rows, partition_by, load, check)
 
     def upsert(self, table: str, changed: DataFrame, keys: Sequence[str], load: str = "") -> None:
         """Replace the rows that have these keys and add the others; null is a key value.
@@ -148,50 +201,64 @@ class Warehouse:
             changed = stored.join(changed, same_key, "left_anti").unionByName(changed)
         self.replace(table, changed.hint("rebalance"), schema="keep", load=load)
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
-        """Overwrite, in place, only those partitions of a partitioned table that the rows fill.
-
-        This is the one write that is not atomic as a whole: repeat it after a failure.
-        """
-        if not self.is_partitioned(table, column):
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, load: str = "") -> None:
+        """Replace only those partitions of a partitioned table that the rows fill."""
+        writes = self._writes(table)
+        if not writes or (shape := self._shape(writes[-1])).partition_by != column:
             raise SchemaConflict(f"{table} is not partitioned by {column}")
-        (write,) = self._current(table)
-        (
-            _fit(rows, self._schema(write), table, may_grow=False)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(write.folder)
-        )
+        self._publish(table, "patch", _fit(rows, shape.schema, table, may_grow=False), column, load)
 
     def retype(self, table: str, column: str, new_type: str) -> None:
         """Change the type of one stored column, keeping all rows and the column order."""
-        self.replace(table, self.read(table).withColumn(column, F.col(column).cast(new_type)))
+        rows = self.read(table).withColumn(column, F.col(column).cast(new_type))
+        self.replace(table, rows, partition_by=self._shape(self._writes(table)[-1]).partition_by)
 
     def _publish(
         self,
         table: str,
         mode: str,
         rows: DataFrame,
-        partition_by: Sequence[str],
+        partition_by: str | None,
         load: str,
-        check: Check | None,
+        check: Check | None = None,
     ) -> None:
         if not re.fullmatch(r"[\w-]*", load):
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {load!r}")
-        name = f"{self.version(table) + 1:08d}.{mode}.{uuid.uuid4().hex[:8]}.{load}"
-        folder = f"{self.root}/{table}/{name.rstrip('.')}"
-        files.write_parquet(rows, folder, partition_by)
+        number, token = self.version(table) + 1, self._group or uuid.uuid4().hex[:8]
+        folder = f"{self.root}/{table}/{number:08d}.{mode}.{token}.{load}".rstrip(".")
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        files.write_parquet(counted, folder, [partition_by] if partition_by else [])
+        shape = _Shape(rows.schema, partition_by, written.get["rows"])
         if check:
-            check(self._scan([folder], rows.schema))
-        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+            check(self._scan(table, [folder], shape))
+        kept = 0 if mode == "replace" else self.row_count(table)
+        if mode == "patch":
+            earlier = self._by_partition(self._current(table))
+            filled = self._by_partition([_Write(folder, number, mode, load)])
+            replaced = [each for value in filled for each in earlier.get(value, [])]
+            kept -= self._scan(table, replaced, shape).count()
+        facts = rows.schema.jsonValue() | {"partition_by": partition_by, "rows": kept + shape.rows}
+        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", json.dumps(facts))
+
+    def _group_file(self, group: str) -> str:
+        return f"{self.root}/_groups/{group}"
+
+    def _counts(self, token: str) -> bool:
+        """Whether a write was made alone, by this draft, or by one that has succeeded."""
+        if token.startswith(_GROUP) and token != self._group and token not in self._finished_groups:
+            if not files.exists(self.spark, self._group_file(token)):
+                return False
+            self._finished_groups.add(token)
+        return True
 
     def _writes(self, table: str) -> list[_Write]:
         writes = []
         for marker in files.find(self.spark, f"{self.root}/{table}/*/{_SCHEMA_FILE}"):
             folder = marker.rpartition("/")[0]
-            number, mode, _, *load = folder.rpartition("/")[2].split(".")
-            writes.append(_Write(folder, int(number), mode, "".join(load)))
+            number, mode, token, *load = folder.rpartition("/")[2].split(".")
+            if self._counts(token):
+                writes.append(_Write(folder, int(number), mode, "".join(load)))
         return writes
 
     def _current(self, table: str) -> list[_Write]:
@@ -199,9 +266,23 @@ class Warehouse:
         since = max((write.number for write in writes if write.mode == "replace"), default=0)
         return [write for write in writes if write.number >= since]
 
-    def _schema(self, write: _Write) -> StructType:
-        text = files.read_text(self.spark, f"{write.folder}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text))
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+    def _by_partition(self, writes: Sequence[_Write]) -> dict[str, list[str]]:
+        """For each value of the partition column, the folders that hold it after these writes."""
+        held = {}
+        for write in writes:
+            for folder in files.find(self.spark, f"{write.folder}/*=*"):
+                value = folder.rpartition("=")[2]
+                held[value] = [folder] if write.mode == "patch" else [*held.get(value, []), folder]
+        return held
+
+    def _shape(self, write: _Write) -> _Shape:
+        facts = json.loads(files.read_text(self.spark, f"{write.folder}/{_SCHEMA_FILE}"))
+        return _Shape(StructType.fromJson(facts), facts.get("partition_by"), facts.get("rows"))
+
+    def _scan(self, table: str, folders: Sequence[str], shape: _Shape) -> DataFrame:
+        reader = self.spark.read.schema(shape.schema)
+        if shape.partition_by:
+            # Spark otherwise refuses partitions that lie under several parents.
+            reader.option("ignoreInvalidPartitionPaths", True)
+            reader.option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*folders).selectExpr(*map(quoted, shape.schema.names))

@@ -1,43 +1,89 @@
-"""Bronze, silver and the star, loaded continuously by the same code as their batch loads.
+"""The warehouse's layers, loaded continuously by the same code as their batch loads.
 
 A copy may come any time after its original, so no watermark could bound the memory of a
 streaming deduplication. The silver table itself is the memory: each batch is merged into it.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.measures import money_sum_or_zero
 from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import dimensions
-from tallyhouse.plans.bronze import bronze_table, stored_bronze
-from tallyhouse.plans.conform import Bronze, conform, read_bronze
+from tallyhouse.plans.bronze import (
+    LANDED_FILES,
+    PATH,
+    as_bronze,
+    read_landing,
+    store_bronze,
+    stored_bronze,
+    with_fields,
+)
+from tallyhouse.plans.conform import MONTH, Bronze, conform, read_bronze
+from tallyhouse.plans.full_run import run_warehouse, update_warehouse
 from tallyhouse.plans.incremental import append_to_star, merge_batch
-from tallyhouse.plans.silver import SILVER
-from tallyhouse.plans.star import Star, member_totals
-from tallyhouse.settings import DEFAULTS, SOURCES, Settings, Source
-from tallyhouse.sources.csv_exports import read_exports
+from tallyhouse.plans.marts import MARTS
+from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER
+from tallyhouse.plans.star import FACT, Star, member_totals
+from tallyhouse.settings import DEFAULTS, WITH_FEES, Settings
+from tallyhouse.sources.files import stream_reader
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.micro_batches import Progress, for_each_load
 from tallyhouse.streaming.replay import Replay
 
+_HANDOVER = datetime(2025, 12, 1, tzinfo=UTC)
+
+
+def _for_each_delivery(
+    warehouse: Warehouse,
+    landing: str,
+    handle: Callable[[Bronze, str], None],
+    progress: Progress,
+    settings: Settings,
+) -> StreamingQuery:
+    """Call ``handle`` with each batch of the landing folder's files that bronze doesn't hold."""
+
+    def land(batch: DataFrame, load: str) -> None:
+        rows = materialize(with_fields(batch, settings))
+        if warehouse.exists(LANDED_FILES):
+            arrived = materialize(rows.groupBy(PATH).count())
+            held = arrived.join(warehouse.read(LANDED_FILES), PATH, "left_semi")
+            marked = lookup(rows, materialize(held), PATH, counts=arrived)
+            rows = marked.where("count IS NULL").drop("count")
+        handle(as_bronze(rows, landing, settings), load)
+
+    new_reader = partial(stream_reader, warehouse.spark, progress.max_bytes)
+    return for_each_load(read_landing(new_reader, landing, settings), land, progress)
+
 
 def start_bronze(
-    warehouse: Warehouse, landing: str, progress: Progress, sources: Sequence[Source] = SOURCES
-) -> list[StreamingQuery]:
+    warehouse: Warehouse, landing: str, progress: Progress, settings: Settings = DEFAULTS
+) -> StreamingQuery:
     """Append each CSV file that reaches the landing folder to its bronze table, once."""
-    return [
-        for_each_load(
-            read_exports(warehouse.spark, landing, source, stream=True),
-            partial(warehouse.append, bronze_table(source)),
-            progress.of(source.name),
-        )
-        for source in sources
-    ]
+
+    def append(bronze: Bronze, load: str) -> None:
+        store_bronze(warehouse, bronze, settings.sources, load)
+
+    return _for_each_delivery(warehouse, landing, append, progress, settings)
+
+
+def start_warehouse(
+    warehouse: Warehouse, landing: str, progress: Progress, settings: Settings = WITH_FEES
+) -> StreamingQuery:
+    """Carry each new CSV file through bronze, silver and the star to the marts.
+
+    The warehouse may be empty, or built from the same folder: what it has landed is skipped.
+    """
+    update = partial(update_warehouse, warehouse, settings=settings)
+    return _for_each_delivery(warehouse, landing, update, progress, settings)
 
 
 def start_silver(
@@ -54,7 +100,7 @@ def start_silver(
     """
 
     def merge(batch: DataFrame, load: str) -> None:
-        merge_batch(warehouse, batch, load)
+        merge_batch(warehouse, batch, load, settings)
         for step in then:
             step(warehouse, load)
 
@@ -65,9 +111,35 @@ def start_star(
     warehouse: Warehouse, bronze: Bronze, progress: Progress, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Feed silver and the star from bronze streams. New labels get their keys as they arrive."""
-    if not (warehouse.exists(dimensions.DIM_DATE) and warehouse.exists(dimensions.DIM_TIME)):
-        dimensions.replace_calendar_and_clock(warehouse, settings.calendar)
-    return start_silver(warehouse, bronze, progress, settings, then=[append_to_star])
+    append = partial(append_to_star, calendar=settings.calendar)
+    return start_silver(warehouse, bronze, progress, settings, then=[append])
+
+
+def file_accounts(warehouse: Warehouse, settings: Settings = WITH_FEES) -> DataFrame:
+    """Per landed file, its rows in each layer, beside the transactions that all marts count."""
+    bronze = union_all(
+        rows.select(F.lit(name).alias("source_system"), "_source_file")
+        for name, rows in stored_bronze(warehouse, settings.sources).items()
+    )
+    tables = {"quarantine": QUARANTINE, "copy": COPIES, "silver": SILVER, "fact": FACT}
+    layers = {"bronze": bronze} | {layer: warehouse.read(table) for layer, table in tables.items()}
+    rows = union_all(
+        table.select(
+            "source_system",
+            F.col("_source_file").alias("file_name"),
+            F.lit(layer).alias("layer"),
+            *(["amount"] if layer == "fact" else []),
+        )
+        for layer, table in layers.items()
+    )
+    in_marts = union_all(
+        warehouse.read(mart.name).select(F.col(mart.count_column).alias("txns")) for mart in MARTS
+    )
+    counted = rows.groupBy("source_system", "file_name").agg(
+        *[F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers],
+        money_sum_or_zero("amount").alias("fact_amount"),
+    )
+    return counted.withColumn("mart_txns", in_marts.agg(F.zeroifnull(F.sum("txns"))).scalar())
 
 
 def replay_bronze(spark: SparkSession, data_dir: str) -> tuple[Replay, Bronze]:
@@ -96,7 +168,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     replay, bronze = replay_bronze(spark, data_dir)
     replay.play(partial(start_silver, warehouse, bronze))
-    return warehouse.read(SILVER).drop("ingested_at")
+    return warehouse.read(SILVER).drop("ingested_at", MONTH)
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +181,13 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.with_novelty(member_totals(Star.stored(warehouse)), earlier).select(
         "dimension", "label", "member_id", "is_new", "fact_rows", "total_amount"
     )
+
+
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from the earlier files, stream in the rest, and account for every file."""
+    warehouse, replay = Warehouse.temporary(spark), Replay(spark)
+    lines = read_table(spark, data_dir, "export_lines")
+    landing = replay.of_exports(lines, DEFAULTS.source_names, since=_HANDOVER)
+    run_warehouse(spark, landing, warehouse.root, "first")
+    replay.play(partial(start_warehouse, warehouse, landing))
+    return file_accounts(warehouse)

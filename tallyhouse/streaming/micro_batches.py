@@ -15,10 +15,16 @@ class Progress:
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it
     works off what has arrived and ends; started again, it goes on from there.
+
+    ``max_bytes`` cuts a backlog of landed files into batches of about that size. Running totals
+    keep their state in ``state_partitions``, fixed at the first start. Each costs a file in every
+    batch, so raise the number only for totals with millions of groups.
     """
 
     checkpoint: str
     interval: str | None = None
+    max_bytes: int | None = None
+    state_partitions: int = 8
 
     def of(self, name: str) -> "Progress":
         """The same settings for one of several streams."""

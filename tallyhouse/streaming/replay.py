@@ -1,6 +1,7 @@
 """Feeding stored history to a stream, to backfill a new one or to rehearse its restarts."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_for_each
 from tallyhouse.sources import csv_exports, files, scratch
 from tallyhouse.streaming.micro_batches import Progress
 
 WAVES = 3
 
+_ALREADY_THERE = -1
+
 
 def _wave_by_time(tables: Sequence[DataFrame], column: str, waves: int) -> Column:
     """Which of ``waves`` equal spans of the tables' history a row falls into."""
@@ -33,7 +37,7 @@ class Replay:
         self.spark = spark
         self.waves = waves
         self._folder = scratch.new_folder(spark, "replay")
-        self._held: dict[str, list[str]] = {}
+        self._held: dict[str, tuple[str, str]] = {}
         self.inbox = f"{self._folder}/inbox"
         self.progress = Progress(f"{self._folder}/progress")
 
@@ -59,32 +63,46 @@ class Replay:
 
         return dict(zip(tables, run_for_each(self.spark, hold, tables)))
 
-    def of_exports(self, lines: DataFrame, source_names: Sequence[str]) -> str:
-        """Hold archived CSV files back, and return the landing folder that they reach in order."""
-        lines = lines.where(F.col("source_system").isin(*source_names))
-        held = f"{self._folder}/held/exports"
-        wave = _wave_by_time([lines], "delivered_at", self.waves)
+    def of_exports(
+        self, lines: DataFrame, source_names: Sequence[str], since: datetime | None = None
+    ) -> str:
+        """Hold archived CSV files back, and return the landing folder that they reach in order.
+
+        A file arrives whole, with its earliest line. Those from before ``since`` are there already.
+        """
+        known = lines.where(F.col("source_system").isin(*source_names))
+        known = known.withColumn("file", F.concat_ws("/", "source_system", "file_name"))
+        arrivals = scratch.materialize(
+            known.groupBy("file").agg(F.min("delivered_at").alias("delivered_at"))
+        )
+        lines = lookup(known.drop("delivered_at"), arrivals, "file")
+        is_held = F.col("delivered_at") >= since if since else F.lit(True)
+        wave = _wave_by_time([arrivals.where(is_held)], "delivered_at", self.waves)
+        held, wave = f"{self._folder}/held/exports", F.when(is_held, wave).otherwise(_ALREADY_THERE)
         csv_exports.write_pieces(lines.withColumn("wave", wave), held, group_by=["wave"])
+        csv_exports.write_deliveries(lines, self.inbox)
         for name in source_names:
             self._expect(name, held, f"source_system={name}")
             if not files.exists(self.spark, f"{held}/wave=*/source_system={name}"):
                 files.write_text(self.spark, f"{self.inbox}/{name}/empty.csv", "\n")
+        self._deliver(_ALREADY_THERE)
         return self.inbox
 
-    def play(self, start: Callable[[Progress], StreamingQuery | list[StreamingQuery]]) -> None:
+    def play(self, start: Callable[[Progress], StreamingQuery]) -> None:
         """Let each wave arrive, and work it off with a new start from the saved progress."""
         for number in range(self.waves):
-            for name, held in self._held.items():
-                for folder in files.find(self.spark, held[number]):
-                    files.move(self.spark, folder, f"{self.inbox}/{name}/{number}")
-            started = start(self.progress)
-            for query in started if isinstance(started, list) else [started]:
-                query.awaitTermination()
+            self._deliver(number)
+            start(self.progress).awaitTermination()
+
+    def _deliver(self, wave: int) -> None:
+        for name, (held, subfolder) in self._held.items():
+            for folder in files.find(self.spark, f"{held}/wave={wave}/{subfolder}"):
+                files.move(self.spark, folder, f"{self.inbox}/{name}/{wave}")
 
     def _expect(self, name: str, held: str, subfolder: str = "") -> None:
-        self._held[name] = [f"{held}/wave={number}/{subfolder}" for number in range(self.waves)]
+        self._held[name] = held, subfolder
         files.make_folder(self.spark, f"{self.inbox}/{name}")
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = files.stream_reader(self.spark).schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{self.inbox}/{name}")

@@ -24,10 +24,6 @@ DAILY_REJECTS = "daily_rejects"
 HOURLY_OUTCOMES = "hourly_outcomes"
 MONTHLY_REVENUE = "monthly_bucket_revenue"
 
-# Rows are added up before the shuffle and leave few groups, while every state partition costs a
-# file in every batch. So the state doesn't get the partitions that a large load would.
-_STATE_PARTITIONS = 8
-
 
 def _keep_current(
     warehouse: Warehouse, table: str, totals: DataFrame, keys: Sequence[str], progress: Progress
@@ -37,7 +33,7 @@ def _keep_current(
     def store(changed: DataFrame, load: str) -> None:
         warehouse.upsert(table, changed, keys, load)
 
-    with fewer_partitions(totals.sparkSession, _STATE_PARTITIONS):
+    with fewer_partitions(totals.sparkSession, progress.state_partitions):
         return for_each_load(totals, store, progress, mode="update")
 
 

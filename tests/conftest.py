@@ -14,7 +14,11 @@ from tests.odd_rows import ODD_ROWS
 from tests.support import JobResults, write_data_folder
 
 # Tests run many plans over few rows, so the JVM's slower, optimising compiler never pays off.
-_QUICK_START_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Hadoop starts a process for each local file that it writes, which vfork makes cheaper.
+_QUICK_START_OPTIONS = (
+    "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +74,8 @@ def either_size(request):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

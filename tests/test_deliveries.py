@@ -1,6 +1,6 @@
 """Repairing damaged files and noticing missing ones. The damage is made up for these tests."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from tallyhouse.plans.realign import realign_lines, repair_report
 from tallyhouse.reports.deliveries import daily_volumes
@@ -68,6 +68,15 @@ def test_missing_thin_and_swollen_days_raise_alerts(spark):
     ]
 
 
+def test_every_day_of_a_long_outage_alerts_and_the_recovery_does_not(spark):
+    days = [*range(10), *range(40, 60)]
+    rows = [transaction(ingested_at=landed(1) + timedelta(day)) for day in days] * 30
+    alerts = daily_volumes(bronze_of(spark, *rows)).dropna(subset="alert")
+    assert values(alerts, "load_date", "alert") == [
+        (date(2025, 1, 1) + timedelta(day), "missing") for day in range(10, 40)
+    ]
+
+
 def test_swapped_columns_are_told_from_unknown_values(spark):
     history = bronze_of(spark, *[transaction()] * 3, transaction(card_type="qom"))
     swapped = transaction(card_type=" QOM", city="Nano", _source_file="swapped.csv")

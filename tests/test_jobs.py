@@ -47,3 +47,12 @@ def test_result_has_rows_and_a_plan_without_python_or_products(results, job, fol
 def test_reports_are_sorted_with_null_as_the_highest_value(results, job, column, largest_first):
     found = [(row[column] is None, row[column] or 0) for row in results.rows(job)]
     assert found == sorted(found, reverse=largest_first)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["silver_incremental_merge", "gold_star_rebuild", "marts_publish", "top_cities_without_typos"],
+)
+def test_the_routes_for_large_tables_give_the_same_rows(spark, data_dirs, as_if_large, name):
+    found = JOBS[name](spark, data_dirs["odd"]).toArrow().to_pylist()
+    assert_same_rows(found, stated_rows(data_dirs["odd"], name))

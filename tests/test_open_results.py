@@ -39,6 +39,23 @@ def test_streamed_members_get_gapless_keys_and_the_totals_of_a_full_load(results
     assert keys(members) == keys(stated_rows(data_dirs["odd"], "dim_upsert"))
 
 
+def test_only_the_loads_with_a_fee_mapping_pass_the_gate(results, data_dirs):
+    rows = results.rows("population_gated_load")
+    loads = {(row["load_no"], row["source_system"]): row for row in rows}
+    assert len(loads) == len(rows) == 16
+    for (number, source), row in loads.items():
+        assert row["published"] == (number % 2 == 0)
+        assert row["empty_columns"] == ("fees" if number % 2 and source == "trx_extra_10k" else "")
+
+    silver = stated_rows(data_dirs["odd"], "silver_with_field")
+    for source, count in Counter(row["source_system"] for row in silver).items():
+        first, second, third, fourth = (loads[number, source] for number in (1, 2, 3, 4))
+        fees = sum(row["field"] or 0 for row in silver if row["source_system"] == source)
+        assert (first["offered_rows"], first["fact_rows"], first["total_fees"]) == (count, 0, 0)
+        assert {(row["fact_rows"], row["total_fees"]) for row in (second, third)} == {(count, fees)}
+        assert third["offered_rows"] == fourth["offered_rows"] >= fourth["fact_rows"] - count > 0
+
+
 def test_distinct_counts_are_within_five_percent(results, data_dirs):
     def by_group(rows):
         return {(row["source_system"], row["load_month"]): row for row in rows}

@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
 from tallyhouse.operators import dedup
-from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import SMALL_TABLE_SETTING, is_small, lookup, with_group_totals
+from tallyhouse.operators.components import chain_ends, connected_components
+from tallyhouse.operators.joins import (
+    SMALL_TABLE_SETTING,
+    is_small,
+    lookup,
+    salted_lookup,
+    with_group_totals,
+)
 from tallyhouse.operators.quantiles import estimated_quantiles, exact_quantiles
 from tallyhouse.operators.ranking import with_ranks, with_row_number, with_running_total
 from tallyhouse.operators.similarity import lowest_neighbours
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
 from tests.support import frame, plan_of, values
 
@@ -59,7 +66,7 @@ def test_first_per_key_limits_each_key_before_the_shuffle(table, skewed, as_if_l
 def test_every_route_marks_the_same_rows(spark, table, skewed, few_frequent, small_bytes, join):
     """Nothing is small, only the repeated hashes are, or the whole table is."""
     spark.conf.set(SMALL_TABLE_SETTING, small_bytes)
-    result = dedup.mark_first_per_key(table, F.col("key"), [F.asc("place")], ["value"])
+    result = dedup.mark_first_per_key(table, F.col("key"), [F.asc("place")])
     assert re.findall(r"\w+Join", plan_of(result)) == join
     marked = values(result)
     assert sorted(row[:3] for row in marked) == sorted(skewed)
@@ -95,6 +102,43 @@ def test_only_stored_tables_within_the_limit_are_small(spark, table, request):
     assert not is_small(table)
 
 
+@pytest.mark.parametrize("wide", ["text", "array(text)", "struct(text)", "map(1, array(text))"])
+def test_long_values_that_compress_well_are_not_small(spark, wide):
+    rows = spark.range(5000).selectExpr("id AS key", "repeat('note ', 2000) AS text")
+    stored = materialize(rows.selectExpr("key", f"{wide} AS wide"))
+    assert files.stored_within(stored, 10**6)
+    assert not is_small(stored) and is_small(stored.select("key"))
+
+
+def test_a_million_copies_of_one_row_are_salted_under_default_settings(spark, monkeypatch):
+    marked, groups = dedup._marked, []
+
+    def note_groups(rows, key, order, *by):
+        groups.append(by)
+        return marked(rows, key, order, *by)
+
+    monkeypatch.setattr(dedup, "_marked", note_groups)
+    copies = materialize(spark.range(10**6).selectExpr("repeat('same', 5) AS key", "1 AS place"))
+    assert files.stored_within(copies, 10**5)
+    result = dedup.mark_first_per_key(copies, F.col("key"), [F.asc("place")])
+    assert groups == [("_salt",), ()]
+    assert values(result.groupBy(dedup.IS_FIRST).count()) == [(False, 10**6 - 1), (True, 1)]
+
+
+def test_a_salted_lookup_spreads_the_hot_key_over_tasks(spark, as_if_large):
+    rows = spark.range(0, 900, numPartitions=30).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    known = materialize(spark.range(0, 900, 2).selectExpr("id AS key", "id + 1 AS next"))
+    joined = salted_lookup(rows, known, "key", "inner", frequent_keys=1)
+    found = values(joined, "key", "next", F.spark_partition_id())
+    assert [row[:2] for row in found] == [(n, n + 1) for n in values(rows, "key") if n % 2 == 0]
+    assert max(Counter(task for key, _, task in found if key == 0).values()) < 200
+
+
+def test_chains_are_followed_to_their_ends(spark):
+    links = frame(spark, [(n + 1, n) for n in range(9)] + [(20, 3), (31, 30)], "node int, next int")
+    assert values(chain_ends(links)) == [(n, 0) for n in (*range(1, 10), 20)] + [(31, 30)]
+
+
 def test_lookup_in_a_large_table_keeps_every_row(spark, table, skewed, as_if_large):
     numbers = {HOT: 0} | {f"key {number}": number for number in range(0, 150, 2)}
     known = materialize(frame(spark, numbers.items(), "key string, number int"))

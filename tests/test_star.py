@@ -12,14 +12,15 @@ from tallyhouse.plans.dimensions import (
     calendar_covering,
     calendar_days,
     extend_dimensions,
+    renumber_dimensions,
 )
 from tallyhouse.plans.marts import TOP_CITIES
 from tallyhouse.plans.silver import SILVER
-from tallyhouse.plans.star import FACT, STAR_CHECKS, Star, ad_hoc_star, load_star
+from tallyhouse.plans.star import FACT, STAR_CHECKS, Star, ad_hoc_star, fact_rows, load_star
 from tallyhouse.reports.labels import fold_typos
 from tallyhouse.reports.links import audit_links
 from tallyhouse.settings import Calendar
-from tests.support import bronze_of, frame, transaction, values
+from tests.support import bronze_of, crash_before_publishing, frame, plan_of, transaction, values
 
 
 def with_cities(spark, *cities):
@@ -94,3 +95,36 @@ def test_only_a_much_rarer_spelling_is_folded_into_its_neighbour(spark):
     star = ad_hoc_star(silver_rows(conform(bronze_of(spark, *rows))))
     ranked = TOP_CITIES.build(fold_typos(star, LOCATION))
     assert values(ranked, "city_name", "total_txns") == [("Karaj", 42), ("Maraj", 3), ("Yazd", 1)]
+
+
+def test_typos_of_typos_reach_the_name_and_real_towns_stay(spark):
+    """Ethrn is three edits from Tehran, Tohrun two but too frequent, and Mehran is trusted."""
+    counts = {"Tehran": 900, "Tehrn": 40, "Teharn": 3, "Ethrn": 2, "Tohrun": 30, "Mehran": 5}
+    cities = [city for city, rows in counts.items() for _ in range(rows)]
+    rows = [transaction(id=str(number), city=city) for number, city in enumerate(cities)]
+    star = ad_hoc_star(silver_rows(conform(bronze_of(spark, *rows))))
+    trusted = frame(spark, [(1, "Mehran")], "location_id bigint, city_name string")
+    ranked = TOP_CITIES.build(fold_typos(star, LOCATION, trusted))
+    expected = [("Mehran", 5), ("Tehran", 945), ("Tohrun", 30)]
+    assert values(ranked, "city_name", "total_txns") == expected
+
+
+def test_a_stop_during_renumbering_leaves_the_old_star(spark, warehouse):
+    for cities in (["Qom"], ["Qom", "Ahvaz"]):
+        rows = [transaction(city=city) for city in cities]
+        warehouse.replace(SILVER, silver_rows(conform(bronze_of(spark, *rows))))
+        if not warehouse.exists(FACT):
+            load_star(warehouse, renumber_dimensions)
+    with crash_before_publishing(FACT):
+        load_star(warehouse, renumber_dimensions)
+    assert values(warehouse.read(LOCATION.table)) == [(1, "Qom")]
+    assert values(warehouse.read(FACT), "location_id") == [1]
+
+
+def test_the_fact_scans_silver_once_even_if_no_dimension_is_small(spark, warehouse, as_if_large):
+    rows = [transaction(city=city) for city in ("Ahvaz", "Qom", None)]
+    warehouse.replace(SILVER, silver_rows(conform(bronze_of(spark, *rows))))
+    load_star(warehouse)
+    fact = fact_rows(warehouse.read(SILVER), Star.stored(warehouse).tables)
+    assert plan_of(fact).count("FileScan parquet [transaction_key") == 1
+    assert values(fact, "location_id") == [1, 2, None]

@@ -86,11 +86,44 @@ def test_partitions_are_replaced_only_in_a_partitioned_table(spark, warehouse):
     warehouse.replace("days", rows)
     with pytest.raises(SchemaConflict):
         warehouse.replace_partitions("days", newer, "day")
-    warehouse.replace("days", rows, partition_by=["day"])
+    warehouse.replace("days", rows, partition_by="day")
     warehouse.replace_partitions("days", newer, "day")
     assert values(warehouse.read("days")) == [(1, "old"), (2, "new")]
 
 
+def test_appends_and_replaced_partitions_keep_layout_and_count(spark, warehouse):
+    def days(state, *numbers):
+        return frame(spark, [(day, state) for day in numbers], "day int, state string")
+
+    warehouse.append("days", days("first", 1, 2, None), partition_by="day")
+    warehouse.append("days", days("second", 2, 3), "second")
+    earlier = warehouse.read("days")
+    warehouse.replace_partitions("days", days("third", 2, 4), "day")
+    warehouse.append("days", days("nothing"))
+    warehouse.append("days", days("fourth", 2))
+    expected = [(1, "first"), (2, "fourth"), (2, "third"), (3, "second"), (4, "third")]
+    assert values(warehouse.read("days")) == [*expected, (None, "first")]
+    assert values(warehouse.read("days", only="second")) == [(3, "second")]
+    assert (warehouse.row_count("days"), earlier.count()) == (6, 5)
+    assert [folder[-5:] for folder in warehouse.superseded("days")] == ["day=2"] * 2
+
+
+def test_tables_that_change_together_change_all_or_not_at_all(spark, warehouse):
+    def change_both(draft):
+        draft.replace("old", spark.range(2))
+        draft.append("new", draft.read("old"))
+        assert draft.read("new").count() == 2
+        assert (warehouse.tables(), warehouse.read("old").count()) == (["old"], 1)
+
+    warehouse.replace("old", spark.range(1))
+    with pytest.raises(ValidationFailed), warehouse.together() as draft:
+        change_both(draft)
+        raise ValidationFailed
+    with warehouse.together() as draft:
+        change_both(draft)
+    assert [warehouse.read(table).count() for table in warehouse.tables()] == [2, 2]
+
+
 def test_a_scope_frees_its_own_tables_and_no_others(spark):
     kept = files_of(scratch.materialize(spark.range(3)))
     with scratch.scope(spark):
@@ -109,7 +142,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_a_long_file_cut_into_pieces_lands_whole(spark, warehouse, tmp_path):
-    name = ".hidden/100% é*.csv"
+    name = ".hidden/100% é*" + "تراکنش" * 30 + ".csv"
     data = [f"fail,,nano,Qom,1,{number}" for number in range(10)]
     blanks = ["", " ", "", ""]
     lines = file_lines(name, "trx_10k", 5, *blanks, HEADER, *data[:5], *blanks, *data[5:])

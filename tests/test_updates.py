@@ -1,22 +1,26 @@
 """Full runs, merges and streams that are stopped midway neither lose nor double a row."""
 
+import os
+import time
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.errors import ValidationFailed
-from tallyhouse.plans.dimensions import LOCATION
+from tallyhouse.errors import EmptyColumns, ValidationFailed
+from tallyhouse.plans.dimensions import DIM_DATE, LOCATION
 from tallyhouse.plans.full_run import run_warehouse, update_warehouse
-from tallyhouse.plans.incremental import append_to_star, load_daily_mart
-from tallyhouse.plans.marts import DAILY_CITY_CARD, TOP_CITIES
+from tallyhouse.plans.incremental import append_to_star
+from tallyhouse.plans.marts import DAILY_CITY_CARD, MARTS, TOP_CITIES, load_marts
+from tallyhouse.plans.population import POPULATION
+from tallyhouse.plans.promotion import SUGGESTIONS
 from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER
 from tallyhouse.plans.star import FACT
-from tallyhouse.settings import SOURCES
-from tallyhouse.sources.csv_exports import read_deliveries
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.settings import WITH_FEES, Calendar
 from tallyhouse.streaming import totals
-from tallyhouse.streaming.loads import start_star
+from tallyhouse.streaming.loads import start_bronze, start_warehouse
 from tallyhouse.streaming.micro_batches import Progress
 from tests.support import STAGING_SCHEMA, crash_before_publishing, frame, values, write_csv
 
@@ -61,11 +65,10 @@ def test_an_update_survives_a_stop_at_every_table_and_rewrites_only_its_days(spa
     first = write_csv(tmp_path / "first", "monday.csv", *MONDAY)
     second = write_csv(tmp_path / "second", "tuesday.csv", *TUESDAY)
     location = str(tmp_path / "warehouse")
-    warehouse = run_warehouse(spark, first, location, "monday", stop_after="star")
-    load_daily_mart(warehouse)
+    warehouse = run_warehouse(spark, first, location, "monday")
     files_before = set(warehouse.read(DAILY_CITY_CARD.name).inputFiles())
 
-    for table in (QUARANTINE, COPIES, SILVER, LOCATION.table, FACT):
+    for table in (QUARANTINE, COPIES, SILVER, LOCATION.table, FACT, TOP_CITIES.name):
         with crash_before_publishing(table):
             update_warehouse(warehouse, second, "tuesday")
     for _ in range(2):
@@ -87,18 +90,102 @@ def test_an_update_survives_a_stop_at_every_table_and_rewrites_only_its_days(spa
     assert warehouse.read(FACT).count() == 4
 
 
-def test_a_stream_that_dies_within_a_batch_finishes_it_after_the_restart(spark, tmp_path):
-    landing = write_csv(tmp_path / "landing", "monday.csv", *MONDAY)
-    location, checkpoint = str(tmp_path / "warehouse"), str(tmp_path / "progress")
-    warehouse = Warehouse(spark, location)
-    cli.main(["stream", landing, location, checkpoint])
+def test_an_update_opens_no_file_of_another_month(spark, tmp_path):
+    times = ["", "1970-01-01 00:00:00", "2024-02-29 09:00:00", "2099-12-31 09:00:00"]
+    others = [f"fail,{each},visa,Qom,1,9" for each in times]
+    first = write_csv(tmp_path / "first", "monday.csv", *MONDAY, *others)
+    warehouse = run_warehouse(spark, first, str(tmp_path / "warehouse"), "monday")
+    # Garbled on purpose, so that any attempt to read one of these files fails.
+    far = ["month=197001", "month=202402", "month=209912", "date=2024-02-29"]
+    garbled = [file for each in far for file in Path(warehouse.root).glob(f"*/*/*{each}/*.parquet")]
+    for file in garbled:
+        file.write_bytes(b"not parquet")
+
+    second = write_csv(tmp_path / "second", "tuesday.csv", *TUESDAY, others[0])
+    update_warehouse(warehouse, second, "tuesday")
+    assert len(garbled) == 7
+    assert values(warehouse.read(FACT, only="tuesday"), "source_id") == [4, 5]
+    assert values(warehouse.read(COPIES), "id") == [1, 9]
+    assert values(warehouse.read(TOP_CITIES.name), "total_txns") == [1, 7]
+
+
+def test_a_year_that_closes_a_gap_links_earlier_facts(spark, tmp_path):
+    settings = replace(WITH_FEES, calendar=Calendar(grows=True))
+    far, near, never = (f"fail,{year}-01-01 09:00:00,visa,Qom,5,9" for year in (2027, 2026, 2029))
+    first = write_csv(tmp_path / "first", "monday.csv", *MONDAY, far, never)
+    warehouse = run_warehouse(spark, first, str(tmp_path / "warehouse"), "monday", settings)
+    assert values(warehouse.read(FACT), "date_sk") == [20240301, 20240304, None, None]
+
+    update_warehouse(warehouse, write_csv(tmp_path / "next", "next.csv", near), "next", settings)
+    linked = [20240301, 20240304, 20260101, 20270101, None]
+    assert values(warehouse.read(FACT), "date_sk") == linked
+    assert warehouse.read(DIM_DATE).count() == 366 + 3 * 365
+    updated = [values(warehouse.read(mart.name)) for mart in MARTS]
+    load_marts(warehouse)
+    assert updated == [values(warehouse.read(mart.name)) for mart in MARTS]
+
+
+def test_a_load_without_cities_is_refused_or_only_warned_of(warehouse, tmp_path, caplog):
+    landing = write_csv(tmp_path / "landing", "monday.csv", *[x.replace("Qom", "") for x in MONDAY])
+    strict, lenient = (replace(WITH_FEES, population_check=mode) for mode in ("refuse", "warn"))
+    with pytest.raises(EmptyColumns) as refusal:
+        update_warehouse(warehouse, landing, "monday", strict)
+    assert refusal.value.columns == [("trx_10k", "city")]
+    assert warehouse.tables() == [POPULATION]
+
+    update_warehouse(warehouse, landing, "monday", lenient, with_marts=False)
+    assert "trx_10k has no city" in caplog.text and warehouse.read(FACT).count() == 2
+    assert values(warehouse.read(POPULATION).where("alarm"), "column_name") == ["city"] * 2
+
+
+def test_approved_synonyms_apply_now_and_to_later_loads(spark, warehouse, tmp_path):
+    cities = [("Karaj", 1), ("Karaj", 2), ("Karaj", 3), ("Karja", 1), ("Maraj", 4)]
+    lines = [f"fail,2024-03-01 09:00:00,visa,{city},10,{number}" for city, number in cities]
+    landing = write_csv(tmp_path / "landing", "monday.csv", *lines)
+    run_warehouse(spark, landing, warehouse.root, "monday", stop_after="star")
+    (tmp_path / "approved.csv").write_text("attribute,label\ncity,Karja")
+    cli.main(["suggest", warehouse.root, "--approved", str(tmp_path / "approved.csv")])
+    judged = values(warehouse.read(SUGGESTIONS), "label", "approved")
+    assert judged == [("Karja", True), ("Maraj", False)]
+
+    for _ in range(2):
+        cli.main(["promote", warehouse.root])
+        assert values(warehouse.read(FACT), "location_id") == [1, 1, 1, 3]
+        assert values(warehouse.read(COPIES), "city", "id") == [("Karaj", 1)]
+    later = write_csv(tmp_path / "later", "tuesday.csv", lines[3].replace(",1", ",5"))
+    update_warehouse(warehouse, later, "tuesday")
+    ranked = values(warehouse.read(TOP_CITIES.name), "city_name", "total_txns")
+    assert ranked == [("Karaj", 4), ("Maraj", 1)]
+    assert values(warehouse.read(LOCATION.table)) == [(1, "Karaj"), (2, "Karja"), (3, "Maraj")]
+
+
+def test_a_stream_takes_over_a_build_and_finishes_a_batch_after_dying(spark, warehouse, tmp_path):
+    landing = write_csv(tmp_path / "landing", "mon day é.csv", *MONDAY)
+    progress = Progress(str(tmp_path / "progress"))
+    run_warehouse(spark, landing, warehouse.root, "monday")
+    cli.main(["stream", landing, warehouse.root, progress.checkpoint])
 
     write_csv(tmp_path / "landing", "tuesday.csv", *TUESDAY)
-    bronze = read_deliveries(spark, landing, SOURCES, stream=True)
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(tmp_path / "landing/trx_10k/tuesday.csv", (a_month_ago, a_month_ago))
     with crash_before_publishing(FACT):
-        start_star(warehouse, bronze, Progress(checkpoint)).awaitTermination()
-    start_star(warehouse, bronze, Progress(checkpoint)).awaitTermination()
+        start_warehouse(warehouse, landing, progress).awaitTermination()
+    start_warehouse(warehouse, landing, progress).awaitTermination()
     assert_both_days_are_loaded_once(warehouse)
+    assert warehouse.read("bronze_trx_10k").count() == len(MONDAY + TUESDAY)
+    assert values(warehouse.read(TOP_CITIES.name), "total_txns") == [1, 3]
+
+
+def test_a_stream_binds_by_header_and_cuts_a_backlog_into_batches(warehouse, tmp_path):
+    landing = write_csv(tmp_path / "landing", "monday.csv", MONDAY[0])
+    swapped = "city;time;card_type;status;amount;id\nAhvaz;never;visa;fail;5;2"
+    (tmp_path / "landing/trx_10k/swapped.csv").write_text(swapped)
+    progress = Progress(str(tmp_path / "progress"), max_bytes=1)
+    settings = replace(WITH_FEES, bind_by_header=True)
+    start_bronze(warehouse, landing, progress, settings).awaitTermination()
+    landed = values(warehouse.read("bronze_trx_10k"), "id", "status", "city")
+    assert landed == [(1, "success", "Qom"), (2, "fail", "Ahvaz")]
+    assert warehouse.version("bronze_trx_10k") == 2
 
 
 def test_running_totals_count_a_repeated_batch_once(spark, warehouse, tmp_path):

@@ -7,6 +7,7 @@ from tallyhouse.plans.withdrawal import (
     withdraw_files,
     withdrawal_outcomes,
 )
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import bronze_of, crash_before_publishing, landed, transaction, values
 
 
@@ -38,3 +39,20 @@ def test_copies_step_in_and_a_stop_at_any_table_loses_nothing(spark, warehouse,
     assert taken_from == sorted([SILVER, COPIES, QUARANTINE] * 2)
     outcomes = withdrawal_outcomes(warehouse, "mistake")
     assert values(outcomes, "replacement_file") == ["resent.csv", None]
+
+
+def test_a_withdrawal_leaves_what_a_load_without_the_file_has(spark, warehouse, tmp_path):
+    others = [
+        transaction(_source_file="z.csv", ingested_at=landed(2), discount=2),
+        transaction(_source_file="a.csv", ingested_at=landed(9), discount=9),
+        transaction(id="8", _source_file="a.csv", ingested_at=landed(9), field=5, discount=1),
+        transaction(id="8", _source_file="b.csv", ingested_at=landed(9), field=4, discount=3),
+    ]
+    load_silver(warehouse, bronze_of(spark, *delivery("bad.csv", 1, "7", "8", None), *others))
+    withdraw_files(warehouse, doubtful_files(warehouse), "mistake")
+    fresh = Warehouse(spark, tmp_path / "fresh")
+    load_silver(fresh, bronze_of(spark, *others))
+    assert values(warehouse.read(SILVER), "_source_file") == ["b.csv", "z.csv"]
+    for table in (SILVER, COPIES, QUARANTINE):
+        left, expected = (each.read(table).drop("ingested_at") for each in (warehouse, fresh))
+        assert values(left) == values(expected)
