@@ -13,8 +13,9 @@ from tallyhouse.llm.quality import drop_repetitive
 from tallyhouse.llm.queries import RECIPE, SHARDS
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources import scratch
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as shared Parquet."""
+def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the last one's rows.
+
+    Each result is stored as a Parquet table under its stage's name, in the shared scratch folder
+    or in the warehouse at ``location``. A run there resumes after the stages that it finds.
+    """
+    warehouse = Warehouse(spark, location) if location else Warehouse.temporary(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not warehouse.exists(name):
+            with scratch.scope(spark):
+                warehouse.replace(name, stage(spark, docs, sf_dir))
+        docs = warehouse.read(name)
     return docs
