@@ -6,7 +6,7 @@ pruned by column and tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,13 +49,26 @@ def scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back, which also cuts their lineage."""
-    spark = rows.sparkSession
+def _table_folder(spark: SparkSession) -> str:
     parent = spark.sparkContext.getLocalProperty(_SCOPE) or new_folder(spark, "step")
-    folder = f"{parent}/{uuid.uuid4().hex}"
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     files.write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back, which also cuts their lineage."""
+    return _stored(rows, _table_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what the steps return, and free all that they materialized on the way."""
+    folder = _table_folder(spark)
+    with scope(spark):
+        return _stored(steps(), folder)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
