@@ -115,49 +115,45 @@ def near_links(distinct: DataFrame, simhash: SimHash) -> DataFrame:
     Two fingerprints within *d* bits differ by at most *d* // *segments* bits in some segment. So
     each bucket of a segment's table probes the buckets within that small ball, and the whole
     distance to what it finds there is verified. Of the verified pairs only a spanning forest
-    leaves a task.
+    leaves a task. A crowded bucket is cut into blocks, which different tasks hold.
     """
     width = 64 // simhash.segments
-    blocks = _index(distinct, width)
-    ball = [
-        sum(1 << bit for bit in bits)
-        for distance in range(simhash.max_distance // simhash.segments + 1)
-        for bits in combinations(range(width), distance)
+    buckets = [
+        F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**width - 1) + (shift << width)
+        for shift in range(0, 64, width)
     ]
-    flipped = F.col("bucket").bitwiseXOR(F.col("flips"))
-    probes = blocks.withColumn("flips", F.explode(F.lit(ball))).where(flipped <= F.col("bucket"))
-    probes = probes.select(
-        flipped.alias("bucket"),
-        "flips",
-        F.col("block").alias("probing_block"),
-        F.col("members").alias("probing"),
-    )
-    matches = probes.join(blocks, "bucket").where(
-        "flips > 0 OR probing_block < block OR (probing_block = block AND size(members) > 1)"
+    entries = distinct.select("fingerprint", F.explode(F.array(buckets)).alias("bucket"))
+    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > _BLOCK))
+    blocks = F.coalesce(F.ceil(F.col("count") / _BLOCK), F.lit(1))
+    table = materialize(
+        lookup(entries, crowded, "bucket", counts=crowded)
+        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), blocks).alias("block"))
+        .agg(F.collect_list("fingerprint").alias("members"))
     )
-    spread = matches.repartition("bucket", "block", "flips", "probing_block")
+    probes = _probes(table, width, simhash.max_distance // simhash.segments)
+    # Within its own bucket a block meets the later ones, and itself if it has a pair.
+    first = F.expr("if(flips > 0, 0, own_block + if(size(probing) > 1, 0, 1))")
+    targets = F.explode(F.when(first < blocks, F.sequence(first, blocks - 1)))
+    aimed = lookup(probes, crowded, "bucket", counts=crowded).withColumn("block", targets)
+    matches = aimed.join(table, ["bucket", "block"]).select("probing", "members")
     verify = partial(_verified_links, max_distance=simhash.max_distance)
-    links, measured = materialize_measured(
-        spread.select("probing", "members").mapInArrow(verify, _LINKS), links=F.count("*")
-    )
+    links, measured = materialize_measured(matches.mapInArrow(verify, _LINKS), links=F.count("*"))
     # Merging neighbouring forests inside tasks saves most passes of the search for components.
     tasks = measured["links"] // _LINKS_PER_TASK + 1
     return links.repartitionByRange(tasks, "neighbour", "node").mapInArrow(_merged_forests, _LINKS)
 
 
-def _index(distinct: DataFrame, width: int) -> DataFrame:
-    """The segments' tables: per ``bucket`` the fingerprints, in blocks of bounded size."""
-    buckets = [
-        F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**width - 1) + (shift << width)
-        for shift in range(0, 64, width)
+def _probes(table: DataFrame, width: int, radius: int) -> DataFrame:
+    """Each block once per ``bucket`` in its Hamming ball. Of two buckets the higher one probes."""
+    ball = [
+        sum(1 << bit for bit in bits)
+        for distance in range(radius + 1)
+        for bits in combinations(range(width), distance)
     ]
-    entries = distinct.select("fingerprint", F.explode(F.array(buckets)).alias("bucket"))
-    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > _BLOCK))
-    block = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / _BLOCK))
-    return materialize(
-        lookup(entries, crowded, "bucket", counts=crowded)
-        .groupBy("bucket", F.zeroifnull(block).alias("block"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    return (
+        table.withColumn("flips", F.explode(F.lit(ball)))
+        .where("bucket ^ flips <= bucket")
+        .selectExpr("bucket ^ flips AS bucket", "flips", "block AS own_block", "members AS probing")
     )
 
 
