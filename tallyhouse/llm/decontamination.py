@@ -8,6 +8,7 @@ A seed is a run of ``min_match`` tokens. Every tile consists of seeds that both
 3. Greedy string tiling measures how much of the item each such document really covers.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,22 +16,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import covered, lists, structs
 from tallyhouse.llm.frames import map_texts, per_text, text_key, with_findings
-from tallyhouse.llm.tiling import Tile, greedy_tiles
+from tallyhouse.llm.tiling import GAP, SeededText, Tile
 from tallyhouse.llm.words import RollingHashes, Words
-from tallyhouse.operators.columns import with_columns_once
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _FILTER_BITS = 2**27
 _FILTER_SHIFTS = (10, 37)
-_GAP = 0
-_TILES = "array<struct<item_start: int, text_start: int, length: int>>"
+_ITEMS_AT_ONCE = 1000
+_HELD = pa.schema(
+    {
+        "text_key": pa.binary(),
+        "item": pa.int64(),
+        "item_id": pa.int64(),
+        "coverage": pa.float64(),
+        "tiles": pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int64()))),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -100,11 +109,16 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         .where(F.col("count") * overlap.min_match >= F.col("missing"))
         .select("text_key", "item")
     )
-    sides = lookup(pairs, items.drop("seeds"), "item").join(stretches.drop("seeds"), "text_key")
-    tiled = with_columns_once(sides, tiles=_tiles(overlap.min_match))
-    in_tiles = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    scored = tiled.withColumn("coverage", in_tiles / F.size("tokens"))
-    held = scored.where(in_tiles >= F.col("needed"))
+    # A dump of the whole benchmark pairs with every item, so its stretches travel once per batch.
+    number = F.row_number().over(Window.partitionBy("text_key").orderBy("item"))
+    held = (
+        lookup(pairs, items.drop("seeds"), "item")
+        .withColumn("batch", F.floor(number / _ITEMS_AT_ONCE))
+        .groupBy("text_key", "batch")
+        .agg(F.collect_list(F.struct("item", "item_id", "needed", "tokens")).alias("items"))
+        .join(stretches.drop("seeds"), "text_key")
+        .mapInArrow(partial(_held_items, min_match=overlap.min_match), from_arrow_schema(_HELD))
+    )
     rank = F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id", "item")
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), rank)
     finding = F.struct(F.count("*").alias("n_items"), best.alias("best"))
@@ -120,7 +134,7 @@ def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     by_share = F.ceil(length * F.lit(overlap.coverage).cast("decimal(10, 9)"))
     needed = F.greatest(by_share, F.least(length, F.lit(overlap.min_tokens))).cast("int")
     distinct = (
-        benchmark.select("item_id", hashed.alias("hashed"))
+        benchmark.select(F.col("item_id").cast("long"), hashed.alias("hashed"))
         .groupBy("hashed.tokens", "hashed.seeds")
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item": F.xxhash64("tokens"), "needed": needed})
@@ -197,23 +211,22 @@ def _stretches(batch: pa.RecordBatch, known: Broadcast, min_match: int) -> pa.Re
     reduced = {
         "text_key": batch["text_key"],
         "seeds": lists(seeds, tokens.text[starts], len(batch)),
-        "stretches": lists(np.where(inside, hashes, _GAP)[kept], tokens.text[kept], len(batch)),
+        "stretches": lists(np.where(inside, hashes, GAP)[kept], tokens.text[kept], len(batch)),
         "places": lists(tokens.place[kept], tokens.text[kept], len(batch)),
     }
     return pa.record_batch(reduced).take(np.unique(tokens.text[starts]))
 
 
-def _tiles(min_match: int) -> Column:
-    """The tiles of an item's ``tokens`` in a text's ``stretches``, at their true ``places``."""
-
-    def tile_pairs(items: pa.Array, texts: pa.Array, all_places: pa.Array) -> pa.Array:
-        tiles = [
-            [
-                tile._asdict() | {"text_start": places[tile.text_start].as_py()}
-                for tile in greedy_tiles(item.values.to_numpy(), text.values.to_numpy(), min_match)
-            ]
-            for item, text, places in zip(items, texts, all_places)
-        ]
-        return pa.array(tiles, pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int32()))))
-
-    return F.arrow_udf(tile_pairs, _TILES)("tokens", "stretches", "places")
+def _held_items(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held, columns = [], batch.select(["text_key", "items", "stretches", "places"]).columns
+        for key, items, *sides in zip(*columns):
+            stretches, places = (side.values.to_numpy() for side in sides)
+            text = SeededText(stretches, min_match)
+            for item in items.as_py():
+                tiles = text.tiles_of(np.array(item["tokens"], np.int64))
+                if (in_tiles := sum(tile.length for tile in tiles)) >= item["needed"]:
+                    found = {"text_key": key.as_py(), "coverage": in_tiles / len(item["tokens"])}
+                    found["tiles"] = [(at, places[start], length) for at, start, length in tiles]
+                    held.append(item | found)
+        yield pa.RecordBatch.from_pylist(held, _HELD)

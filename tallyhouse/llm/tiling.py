@@ -9,9 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm.arrays import offsets_of, spans
 from tallyhouse.llm.words import RollingHashes
 
+# Stands for any number of tokens that are in no tile.
+GAP = 0
+
 
 class Tile(NamedTuple):
     """Equal runs of tokens in the item and in the text, which no other tile shares."""
@@ -21,6 +24,31 @@ class Tile(NamedTuple):
     length: int
 
 
+class SeededText:
+    """A text with its windows in order of hash, so that an item costs only what it shares."""
+
+    def __init__(self, tokens: np.ndarray, min_match: int):
+        self._tokens, self._min_match = np.append(tokens, GAP), min_match
+        seeds = self._seeds_of(tokens)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles_of(self, item: np.ndarray) -> list[Tile]:
+        """What :func:`greedy_tiles` gives for the item and the whole text."""
+        seeds = np.unique(self._seeds_of(item))
+        first, end = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        starts = self._starts[spans(first, end - first)]
+        shared = np.unique(starts[:, None] + np.arange(self._min_match))
+        kept = np.union1d(shared, shared + 1)
+        reduced = np.where(np.isin(kept, shared), self._tokens[kept], GAP)
+        tiles = greedy_tiles(item, reduced, self._min_match)
+        return [tile._replace(text_start=int(kept[tile.text_start])) for tile in tiles]
+
+    def _seeds_of(self, tokens: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(tokens) - self._min_match + 1)
+        return RollingHashes(tokens).at(starts, self._min_match)
+
+
 class _Sequence:
     def __init__(self, tokens: np.ndarray):
         self.tokens = tokens.tolist()

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import Overlap, drop_contaminated, find_contamination
-from tallyhouse.llm.tiling import greedy_tiles
+from tallyhouse.llm.tiling import SeededText, greedy_tiles
 from tests.llm.support import (
     ODD_TEXTS,
     assert_passed_through,
@@ -18,7 +18,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import frame
+from tests.support import frame, values
 
 BENCHMARK = "item_id long, text string"
 
@@ -44,8 +44,10 @@ _TOKENS = st.lists(st.sampled_from([2**61 - 1, -(3**38), 7**21]), max_size=40)
 @settings(deadline=None, database=None, max_examples=300)
 @given(_TOKENS, _TOKENS, st.integers(1, 4))
 def test_running_karp_rabin_marks_the_same_tiles(item, text, min_match):
-    found = greedy_tiles(np.array(item, np.int64), np.array(text, np.int64), min_match)
-    assert found == plain_tiles(item, text, min_match)
+    expected = plain_tiles(item, text, min_match)
+    item, text = np.array(item, np.int64), np.array(text, np.int64)
+    assert greedy_tiles(item, text, min_match) == expected
+    assert SeededText(text, min_match).tiles_of(item) == expected
 
 
 def test_disguised_items_are_found_and_mere_phrases_are_not(spark):
@@ -97,6 +99,13 @@ def test_no_pair_is_missed_with_common_phrases_and_a_leaky_filter(spark, as_if_l
     assert len(set(expected)) > 5
 
 
+def test_a_dump_of_the_whole_benchmark_holds_every_item(spark):
+    items = [prose(seed, 30) for seed in range(2500)]
+    dump = documents(spark, ["\n".join(items)])
+    found = find_contamination(dump, frame(spark, enumerate(items), BENCHMARK))
+    assert values(found, "n_items", "item_id", "coverage") == [(2500, 0, 1.0)]
+
+
 def test_the_filter_goes_by_text_alone(spark):
     item, clean = prose(1, 20), prose(2, 20)
     rows = [(1, item), (1, clean), (1, clean), (None, item), (None, None)]
