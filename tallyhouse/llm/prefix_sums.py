@@ -4,7 +4,6 @@ The order is cut into contiguous parts. Only the parts' totals meet, to give eac
 each part then sums its own rows.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,20 +11,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 
-def range_number(rows: DataFrame, key: str, parts: int) -> Column:
-    """Which of ``parts`` about equally full ranges holds a number or text; null is in the first.
+def text_size() -> Column:
+    """The bytes of ``text`` in UTF-8, none for null, and one for its end."""
+    return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
-    The bounds are drawn once and become constants, so every later job, and every retried task,
-    finds a row in the same range.
+
+def range_number(sizes: DataFrame, order: Sequence[str], parts: int) -> Column:
+    """Which of ``parts`` contiguous ranges of the order a row is in. Nulls come first.
+
+    ``sizes`` is a stored table of the ordering columns and each row's ``size``. No range gets much
+    more than twice its share of the rows or of the sizes. The bounds are drawn once and become
+    constants, so every later job, and every retried task, finds a row in the same range.
     """
-    ranges = rows.select(key).repartitionByRange(parts, key).groupBy(F.spark_partition_id())
-    highest = sorted(key for _, key in ranges.agg(F.max(key)).collect() if key is not None)[:-1]
-    bounds = F.from_json(F.lit(json.dumps(highest)), ArrayType(rows.schema[key].dataType))
+    key = F.struct(*order)
+    extra_weight = F.floor(F.col("size") / sizes.agg(F.avg("size")).scalar())
+    weighed = sizes.select(key.alias("key"), extra_weight.alias("extra_weight"))
+    keys = weighed.select("key", F.explode(F.sequence(F.lit(0), "extra_weight"))).select("key")
+    ranges = keys.repartitionByRange(parts, "key").groupBy(F.spark_partition_id())
+    highest = [text for _, text in sorted(ranges.agg(F.to_json(F.max("key"))).collect())][:-1]
+    bounds = F.from_json(F.lit(f"[{','.join(highest)}]"), ArrayType(keys.schema["key"].dataType))
     steps = F.lit([2**power for power in range(len(highest).bit_length(), -1, -1)])
 
     def bisect(passed: Column, step: Column) -> Column:
-        is_beyond = F.get(bounds, passed + step - 1) < F.col(key)
-        return F.when(is_beyond, passed + step).otherwise(passed)
+        return F.when(F.get(bounds, passed + step - 1) < key, passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), bisect)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_sums import part_bases, range_number, sum_before
+from tallyhouse.llm.prefix_sums import part_bases, range_number, sum_before, text_size
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import write_parquet
@@ -18,33 +18,33 @@ def assign_shards(docs: DataFrame, shards: int, order_by: str = "doc_id") -> Dat
     shard misses the target by less than the largest document, and is empty only if one document
     spans it. The texts are read twice and shuffled once, in ranges that don't depend on ``shards``.
 
-    A null or empty text has size 1, and a null key comes first. Rows with equal keys are ordered
-    by size and text hash, and repeated rows get a slot each. No rows give no rows. Other columns
-    pass through, but for those named like the new ones, which are replaced.
+    A null or empty text has size 1, and a null key comes first. Rows with equal keys are ordered,
+    and spread over ranges, by a hash of id and text. Repeated rows get a slot each, and no rows
+    give no rows. Other columns pass through, but for those named like the new ones, which are
+    replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    sized = docs.withColumn("size", F.zeroifnull(F.octet_length("text")).cast("long") + 1)
-    sizes, measured = materialize_measured(sized.select(order_by, "size"), total=F.sum("size"))
-    parts = shuffle_partitions(docs.sparkSession)
     part, base, tie, row, first = spare_names(docs, "_part", "_base", "_tie", "_row", "_first")
-    in_part = range_number(sizes, order_by, parts)
+    order, parts = [order_by, tie, "size"], shuffle_partitions(docs.sparkSession)
+    sized = docs.withColumns({"size": text_size(), tie: F.xxhash64("doc_id", "text")})
+    sizes, measured = materialize_measured(sized.select(order), total=F.sum("size"))
+    in_part = range_number(sizes, order, parts)
     bases = part_bases(sizes.withColumn(part, in_part), part, bytes=F.col("size"), rows=F.lit(1))
     bases = materialize(bases.select(part, F.struct("bytes", "rows").alias(base)))
+    sums = {
+        "byte_offset": F.col(base)["bytes"] + sum_before("size", order, [part]),
+        row: F.col(base)["rows"] + sum_before(F.lit(1), order, [part]),
+    }
 
-    def placed(rows: DataFrame, *ties: str) -> DataFrame:
-        order = [order_by, "size", *ties]
-        sums = {
-            "byte_offset": F.col(base)["bytes"] + sum_before("size", order, [part]),
-            row: F.col(base)["rows"] + sum_before(F.lit(1), order, [part]),
-        }
+    def placed(rows: DataFrame) -> DataFrame:
         ranges = rows.withColumn(part, in_part).repartitionById(parts, part)
         summed = ranges.join(F.broadcast(bases), part, "left").withColumns(sums)
         return summed.withColumn("shard", _shard(shards, measured["total"] or 1))
 
     # Both broadcasts are bounded by settings: one row per partition, and one per shard.
     firsts = materialize(placed(sizes).groupBy("shard").agg(F.min(row).alias(first)))
-    rows = placed(sized.withColumn(tie, F.xxhash64("text")), tie)
+    rows = placed(sized)
     slotted = rows.join(F.broadcast(firsts), rows["shard"] == firsts["shard"], "left")
     slotted = slotted.drop(firsts["shard"]).withColumn("slot", F.col(row) - F.col(first))
     return slotted.drop(part, base, tie, row, first)

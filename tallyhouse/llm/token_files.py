@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binaries, chunks, text_chunks
 from tallyhouse.llm.encoding import Encoder
-from tallyhouse.llm.prefix_sums import range_number, sum_before
+from tallyhouse.llm.prefix_sums import range_number, sum_before, text_size
 from tallyhouse.llm.task_files import (
     create,
     new_name,
@@ -31,6 +31,7 @@ from tallyhouse.llm.task_files import (
     read_manifest,
     write_manifest,
 )
+from tallyhouse.sources.scratch import materialize_measured
 
 _PART_BYTES = 2**27
 _ENCODED_AT_ONCE = 2**22
@@ -45,18 +46,22 @@ def write_token_files(
     A part holds about ``part_bytes`` of text. The tokenizer file need only be readable where the
     job is submitted.
 
-    A null or empty text is just the end id. Null ids come first, rows with one id go by their
-    text, and repeated rows are each written. No rows give a manifest without parts. Other columns
-    are ignored.
+    A null or empty text is just the end id. Null ids come first, rows with one id go by the hash
+    of their text, and repeated rows are each written. No rows give a manifest without parts. Other
+    columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if highest < 2**16 else "<u4"
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(size // part_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    ordered = texts.repartitionById(parts, range_number(texts, "doc_id", parts))
-    written = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
+    order = ["doc_id", "text_hash"]
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    sizes, measured = materialize_measured(
+        texts.select(*order, text_size().alias("size")), total=F.zeroifnull(F.sum("size"))
+    )
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    parts = max(measured["total"] // part_bytes + 1, cores)
+    ranges = texts.repartitionById(parts, range_number(sizes, order, parts))
+    written = ranges.sortWithinPartitions(order).mapInArrow(
         partial(_write_part, folder=folder, definition=definition, dtype=dtype, end_id=end_id),
         "name string, dtype string, n_docs long, n_tokens long",
     )

@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import pyarrow.parquet
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.support import (
@@ -15,7 +16,7 @@ from tests.llm.support import (
     documents,
     with_clashing_columns,
 )
-from tests.support import plan_of
+from tests.support import plan_of, values
 
 
 def in_shard_order(rows) -> list[dict]:
@@ -46,6 +47,15 @@ def test_odd_rows_are_laid_end_to_end_and_cut_evenly(spark, as_if_large, shards)
     assert_passed_through(found, *clashing)
 
 
+def test_neither_a_hot_key_nor_the_long_texts_fill_one_task(spark, as_if_large):
+    rows = [(n, "same", "en", "hot") for n in range(900)]
+    rows += [(n, "long" * 500, "en", "rare") for n in range(900, 990)]
+    assigned = assign_shards(documents(spark, rows), 4, order_by="source")
+    per_task = assigned.groupBy(F.spark_partition_id(), "source").count().groupBy("source")
+    (_, hot), (_, rare) = values(per_task.max("count"))
+    assert hot < 750 and rare < 75
+
+
 def test_a_huge_document_gets_a_shard_of_its_own_without_python(spark):
     assigned = assign_shards(documents(spark, ["a", "b" * 5_000_000, "c"]), 5, order_by="text")
     assert [(row["shard"], row["slot"]) for row in dicts(assigned)] == [(0, 0), (2, 0), (4, 0)]

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import encoding
 from tallyhouse.llm.encoding import Encoder
@@ -43,7 +44,8 @@ def test_remembering_pieces_changes_no_id(name, monkeypatch):
 
 
 def test_odd_rows_come_back_as_one_sequence(spark, tmp_path):
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS), (7, "again"), (7, "again"), (7, "later")]
+    tied = sorted(["again", "again", "later"], key=lambda text: xxh64_intdigest(text, 42) ^ 2**63)
+    rows = [(None, "no id"), *enumerate(ODD_TEXTS), *[(7, text) for text in tied]]
     rows += [(8, "very long " * 150_000), *[(2**40 + n, prose(n, n)) for n in range(60)]]
     docs = with_clashing_columns(documents(spark, rows[::-1]), "name", "base", "ids")
     folder = f"file:{tmp_path}/with space"
