@@ -29,7 +29,7 @@ from tallyhouse.llm.words import RollingHashes, Words
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.operators.joins import salted_lookup
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_result
 
 _EXCERPT_WORDS = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -64,11 +64,10 @@ def find_repeats(docs: DataFrame, lengths: Lengths = Lengths()) -> DataFrame:
     before ``end`` of ``doc_id``, whose text has ``text_hash``, equal those of ``source_id`` from
     ``source_start`` on. See :func:`remove_repeats` for odd rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    with _freeing_shuffles(docs.sparkSession):
-        pick = partial(_anchors, lengths=lengths)
-        anchors = materialize(map_texts(texts, pick, "anchor long, doc_id long, start int"))
-        extended = materialize(_extend(texts, _seeds(anchors), lengths))
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    with _freeing_shuffles(spark):
+        wanted = materialize_result(spark, lambda: _wanted_excerpts(texts, lengths))
+        extended = materialize(_extend(texts, wanted, lengths))
         left_open = extended.where("anchor IS NOT NULL").drop("source_id", "source_start")
         matches = extended.where("anchor IS NULL").unionByName(_seeds(left_open))
     return _maximal(matches)
@@ -122,25 +121,33 @@ def _seeds(anchors: DataFrame) -> DataFrame:
     )
 
 
-def _extend(texts: DataFrame, seeds: DataFrame, lengths: Lengths) -> DataFrame:
+def _wanted_excerpts(texts: DataFrame, lengths: Lengths) -> DataFrame:
+    """Each document's ``seeds``, gathered by the ``block`` of the source that they point into."""
+    pick = partial(_anchors, lengths=lengths)
+    anchors = materialize(map_texts(texts, pick, "anchor long, doc_id long, start int"))
+    return (
+        _seeds(anchors)
+        .groupBy("doc_id", "source_id", F.expr(f"source_start DIV {_EXCERPT_WORDS} AS block"))
+        .agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"))
+        .withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(texts.sparkSession))))
+    )
+
+
+def _extend(texts: DataFrame, wanted: DataFrame, lengths: Lengths) -> DataFrame:
     """Bring each document the excerpts that its seeds point to, and compare them there.
 
-    Only excerpts of fixed size travel, never a source's whole text. One that many documents want
-    is cut once per salt, which spreads them over all partitions.
+    Only excerpts of fixed size travel, never a source's whole text. Each is cut once and then
+    copied per salt, which spreads the documents that all want it over all partitions.
     """
-    salt = F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(texts.sparkSession)))
-    wanted = materialize(
-        seeds.groupBy("doc_id", "source_id", F.expr(f"source_start DIV {_EXCERPT_WORDS} AS block"))
-        .agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"))
-        .withColumn("salt", salt)
-    )
     texts = texts.repartition("doc_id").distinct()
-    orders = wanted.groupBy("source_id").agg(F.collect_set(F.struct("block", "salt")))
-    excerpts = map_texts(
-        texts.join(orders.toDF("doc_id", "orders"), "doc_id"),
+    orders = wanted.groupBy("source_id").agg(F.collect_set("block")).toDF("doc_id", "blocks")
+    cut = map_texts(
+        texts.join(orders, "doc_id"),
         partial(_excerpts, lengths=lengths),
-        "source_id long, block long, salt int, skipped long, excerpt binary",
+        "source_id long, block long, skipped long, excerpt binary",
     )
+    salts = wanted.select("source_id", "block", "salt").distinct()
+    excerpts = cut.join(salts, ["source_id", "block"])
     delivered = (
         wanted.join(excerpts, ["source_id", "block", "salt"])
         .groupBy("doc_id")
@@ -196,18 +203,17 @@ def _anchors(batch: pa.RecordBatch, lengths: Lengths) -> pa.RecordBatch:
 def _excerpts(batch: pa.RecordBatch, lengths: Lengths) -> pa.RecordBatch:
     """Each ordered block of words, with margins that hold every window of an anchor in it."""
     words = Words(batch["text"])
-    orders, doc = flattened(batch["orders"])
-    start = orders.field("block").to_numpy() * _EXCERPT_WORDS
+    blocks, doc = flattened(batch["blocks"])
+    start = blocks.to_numpy() * _EXCERPT_WORDS
     exists = start < words.counts[doc]
-    orders, doc, start = orders.filter(exists), doc[exists], start[exists]
+    doc, start = doc[exists], start[exists]
     skipped = np.maximum(start - lengths.reach, 0)
     end = np.minimum(start + _EXCERPT_WORDS + lengths.window, words.counts[doc])
     excerpts = words.phrases(words.first[doc] + skipped, words.first[doc] + end)
     return pa.record_batch(
         {
             "source_id": batch["doc_id"].take(doc),
-            "block": orders.field("block"),
-            "salt": orders.field("salt"),
+            "block": blocks.filter(exists),
             "skipped": skipped,
             "excerpt": pa.array(excerpts, pa.binary()),
         }
