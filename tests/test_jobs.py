@@ -1,8 +1,11 @@
 """Every job over odd rows and over empty tables, against its SQL where it has any."""
 
+from itertools import product
+
 import pytest
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.settings import DEFAULTS
 from tallyhouse.statements import Statements
 from tests.support import assert_same_rows, plan_of, stated_rows
 
@@ -18,9 +21,12 @@ def test_result_equals_its_statement(results, data_dirs, job, folder):
 @pytest.mark.parametrize("folder", ["empty"])
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in STATED])
 def test_nothing_is_made_up_from_empty_tables(results, job, folder):
-    overall = {"source_system": "all", "load_month": "all"}
-    zeros = [overall | {"row_count": 0, "approx_ids": 0, "approx_keys": 0}]
-    assert results.rows(job, folder) == (zeros if job == "approx_key_cardinality" else [])
+    loads = product((1, 2, 3, 4), DEFAULTS.source_names)
+    zeros = {
+        "approx_key_cardinality": [("all", "all", 0, 0, 0)],
+        "population_gated_load": [(*load, 0, "", True, 0, 0) for load in loads],
+    }
+    assert sorted(tuple(row.values()) for row in results.rows(job, folder)) == zeros.get(job, [])
 
 
 @pytest.mark.parametrize("folder", ["odd"])
