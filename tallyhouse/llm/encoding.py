@@ -2,17 +2,16 @@
 
 import json
 import os
-from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import binaries, flat_bytes, offsets_of, spans, text_chunks
 
-_REMEMBERED_BYTES = 2**25
-_BYTES_PER_CALL = 2**13
+_REMEMBERED_BYTES = 2**23
+_BYTES_PER_CALL = 2**12
 
 
 class Encoder:
@@ -25,66 +24,79 @@ class Encoder:
     def __init__(self, definition: str, dtype: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _stops_at_word_ends(json.loads(definition))
-        self._dtype = dtype
-        self._forget()
+        self._pieces, self._uses = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+        self._ids, self._offsets = np.zeros(0, dtype), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets in them. Null is empty."""
-        if not self._by_words:
-            ids, lengths = self._tokenize(texts.fill_null(""))
-            return ids, offsets_of(lengths)
-        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        if self._token_bytes is None:
+            whole = [self._tokenize(text or "") for text in texts.to_pylist()]
+            return np.concatenate(whole), offsets_of([len(ids) for ids in whole])
+        while self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_the_rarer_half()
         data, text_offsets = flat_bytes(texts)
-        cuts = _word_ends(data, text_offsets)
-        known = len(self._pieces)
+        cuts, known = _word_ends(data, text_offsets), len(self._pieces)
         coded = pa.concat_arrays([self._pieces, binaries(data, cuts)]).dictionary_encode()
-        ids, lengths = self._tokenize(coded.dictionary[known:].cast(pa.large_string()))
+        pieces = coded.indices[known:].to_numpy()
+        self._learn(coded.dictionary[known:])
         self._pieces = coded.dictionary
+        self._uses = np.pad(self._uses, (0, len(self._pieces) - known))
+        self._uses += np.bincount(pieces, minlength=len(self._pieces))
+        ids, offsets = self._recall(pieces)
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _tokenize(self, text: str | list[str]) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
+        )
+        return np.array(encoding.ids, self._ids.dtype)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode many pieces per call, and part their ids again by the bytes that each spells."""
+        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        calls = text_chunks(pieces, _BYTES_PER_CALL)
+        ids = np.concatenate([self._tokenize(texts[call].tolist()) for call in calls])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(pieces)[1][1:])
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
-        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
-
-        piece = coded.indices[known:].to_numpy()
-        starts = self._offsets[piece]
-        lengths = self._offsets[piece + 1] - starts
-        ids = self._ids[spans(starts, lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids, self._offsets = np.zeros(0, self._dtype), np.zeros(1, np.int64)
-
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for chunk in text_chunks(texts, _BYTES_PER_CALL):
-            found = self._ids_of(texts[chunk].to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(chain.from_iterable(found), self._dtype))
-            lengths.extend(map(len, found))
-        return np.concatenate(ids), np.array(lengths, np.int64)
-
-    def _ids_of(self, texts: Sequence[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-
-def _stops_at_word_ends(definition: dict) -> bool:
-    """The byte-level split pattern always cuts between a visible character and white space."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+
+    def _recall(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self._offsets[pieces]
+        lengths = self._offsets[pieces + 1] - starts
+        return self._ids[spans(starts, lengths)], offsets_of(lengths)
+
+    def _forget_the_rarer_half(self) -> None:
+        kept = np.argsort(-self._uses)[: len(self._uses) // 2]
+        self._ids, self._offsets = self._recall(kept)
+        self._pieces, self._uses = self._pieces.take(kept), self._uses[kept]
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes that each id spells if this is a plain byte-level BPE, else None.
+
+    The split pattern of those always cuts between a visible character and white space.
+    """
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", [])
+    is_plain = (
         definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        and (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and all(
-            not added["rstrip"] and added["content"].split() == [added["content"]]
-            for added in definition.get("added_tokens", [])
-        )
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(each["content"].split() == [each["content"]] for each in added)
+        and not any(each["lstrip"] or each["rstrip"] for each in added)
     )
+    if not is_plain:
+        return None
+    lengths = {number: len(token) for token, number in model["vocab"].items()}
+    lengths |= {each["id"]: len(each["content"].encode()) for each in added}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
 def _word_ends(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
