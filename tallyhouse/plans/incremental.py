@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationFailed
@@ -53,18 +53,19 @@ NEW_EXPORTS = "new-exports"
 _SPELLED_TIME = r"(\d{4}-\d\d-\d\d)(\|\|\d+){3}\z"
 
 
-def _may_share_key_with(rows: DataFrame) -> Column:
-    """A filter on silver that prunes months and row groups: the date is part of the key.
+def _rival_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The keys in silver that may be among the rows': the date is part of the key.
 
-    Labels that contain the key's separator can spell a time, so an undated row may share its key
-    with a row of the day that it spells.
+    Other months aren't listed, and other days are skipped by their row groups' statistics. Labels
+    that contain the key's separator can spell a time, so an undated row may share its key with a
+    row of the day that it spells.
     """
     spelled = F.regexp_extract(F.concat_ws("||", *LABELS), _SPELLED_TIME, 1).try_cast("date")
     day = F.coalesce("transaction_date", spelled)
     days, months = rows.agg(F.collect_set(F.unix_date(day)), F.collect_set(month_of(day))).first()
     listed = ", ".join(f"date_from_unix_date({number:d})" for number in days) or "NULL"
-    on_those_days = F.expr(f"transaction_date IS NULL OR transaction_date IN ({listed})")
-    return is_one_of(MONTH, {UNDATED, *months}) & on_those_days
+    silver = warehouse.read(SILVER, partitions={UNDATED, *months})
+    return silver.where(f"transaction_date IS NULL OR transaction_date IN ({listed})").select(KEY)
 
 
 def _joinable(keys: DataFrame) -> DataFrame:
@@ -82,13 +83,12 @@ def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     new, copies = routed.where(goes_to(SILVER)), bound_for(routed, COPIES)
     if warehouse.exists(SILVER):
         offered = new.select("*", transaction_key())
-        keys, is_rival = run_together(
+        keys, rivals = run_together(
             warehouse.spark,
             lambda: _joinable(scratch.materialize(offered.select(KEY))),
-            lambda: _may_share_key_with(offered),
+            lambda: _rival_keys(warehouse, offered),
         )
-        held = warehouse.read(SILVER).where(is_rival).select(KEY).join(keys, KEY, "left_semi")
-        resent = _joinable(scratch.materialize(held))
+        resent = _joinable(scratch.materialize(rivals.join(keys, KEY, "left_semi")))
         new = offered.join(resent, KEY, "left_anti")
         copies = copies.unionByName(as_copies(offered.join(resent, KEY, "left_semi")))
     with warehouse.together() as draft:
@@ -170,8 +170,8 @@ def _grow_calendar(warehouse: Warehouse, load: str, calendar: Calendar) -> None:
     warehouse.replace(DIM_DATE, days)
     if warehouse.exists(FACT):
         gained = days.where(f"{DAY} NOT BETWEEN DATE '{first}' AND DATE '{last}'")
-        is_gained = is_one_of(MONTH, gained.agg(F.collect_set(month_of(F.col(DAY)))).first()[0])
-        earlier = warehouse.read(SILVER, without=load).where(is_gained)
+        (gained_months,) = gained.agg(F.collect_set(month_of(F.col(DAY)))).first()
+        earlier = warehouse.read(SILVER, without=load, partitions=gained_months)
         rows = fact_rows(earlier, stored_dimensions(warehouse))
         warehouse.replace_partitions(FACT, rows, MONTH, _relinking(load))
 
@@ -181,8 +181,8 @@ def _require_new_keys(warehouse: Warehouse, added: DataFrame) -> None:
     keys = added.select(KEY)
     if warehouse.exists(FACT):
         days, months = added.agg(F.collect_set("date_sk"), F.collect_set(MONTH)).first()
-        is_rival = is_one_of(MONTH, months) & (F.isnull("date_sk") | is_one_of("date_sk", days))
-        rivals = warehouse.read(FACT).where(is_rival).select(KEY)
+        on_those_days = F.isnull("date_sk") | is_one_of("date_sk", days)
+        rivals = warehouse.read(FACT, partitions=months).where(on_those_days).select(KEY)
         keys = keys.union(rivals.join(_joinable(keys), KEY, "left_semi"))
     require_unique(keys, KEY, FACT)
 

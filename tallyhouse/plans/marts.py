@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import money_sum, money_sum_or_zero, rounded_ratio, share, sum_if
-from tallyhouse.operators.columns import is_one_of, union_all
+from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.ranking import with_ranks
 from tallyhouse.plans.dimensions import DIMENSION_OF
 from tallyhouse.plans.star import (
@@ -249,7 +249,7 @@ def _add_to_days(warehouse: Warehouse, gained: DataFrame) -> list[date]:
     """There can't be more days to collect than the calendar has."""
     gained = scratch.materialize(gained)
     days = sorted(gained.agg(F.collect_set(DAY)).first()[0])
-    both = warehouse.read(DAILY_CITY_CARD.name).where(is_one_of(DAY, days)).unionByName(gained)
+    both = warehouse.read(DAILY_CITY_CARD.name, partitions=days).unionByName(gained)
     totals = (
         both.withColumnsRenamed({"total_amount": "amount", "total_fees": "fees"})
         .groupBy(DAY, "city_name", "card_provider", "status_label")

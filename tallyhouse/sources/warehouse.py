@@ -15,7 +15,7 @@ A table has one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 from itertools import chain
@@ -134,20 +134,32 @@ class Warehouse:
     def superseded(self, table: str) -> list[str]:
         """Folders of replaced rows, for a retention job to remove. Nothing here deletes them."""
         current = self._current(table)
-        written = (self._by_partition([write]).values() for write in current)
-        patched = set(chain(*chain(*written))) - set(chain(*self._by_partition(current).values()))
+        written = {each for w in current for each in files.find(self.spark, f"{w.folder}/*=*")}
+        patched = written.difference(*self._by_partition(current).values())
         return [w.folder for w in self._writes(table) if w not in current] + sorted(patched)
 
-    def read(self, table: str, only: str | None = None, without: str | None = None) -> DataFrame:
-        """The table as it is now, optionally ``only`` one named load or ``without`` one."""
+    def read(
+        self,
+        table: str,
+        only: str | None = None,
+        without: str | None = None,
+        partitions: Collection | None = None,
+    ) -> DataFrame:
+        """The table as it is now, optionally ``only`` one named load or ``without`` one.
+
+        Given the values of some ``partitions``, the files of the others aren't even listed.
+        """
         writes = self._current(table)
         if not writes:
             raise LookupError(f"no table {table} under {self.root}")
         folders = [w.folder for w in writes if only in (None, w.load) and without != w.load]
-        if any(write.mode == "patch" for write in writes):
-            valid = chain(*self._by_partition(writes).values())
+        shape = self._shape(writes[-1])
+        if partitions is not None and not shape.partition_by:
+            raise SchemaConflict(f"{table} is not partitioned")
+        if partitions is not None or any(write.mode == "patch" for write in writes):
+            valid = chain(*self._by_partition(writes, partitions).values())
             folders = [folder for folder in valid if folder.rpartition("/")[0] in folders]
-        return self._scan(table, folders, self._shape(writes[-1]))
+        return self._scan(table, folders, shape)
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
@@ -266,11 +278,13 @@ class Warehouse:
         since = max((write.number for write in writes if write.mode == "replace"), default=0)
         return [write for write in writes if write.number >= since]
 
-    def _by_partition(self, writes: Sequence[_Write]) -> dict[str, list[str]]:
+    def _by_partition(
+        self, writes: Sequence[_Write], values: Collection | None = None
+    ) -> dict[str, list[str]]:
         """For each value of the partition column, the folders that hold it after these writes."""
-        held = {}
+        held, pattern = {}, "*" if values is None else "{" + ",".join(map(str, values)) + "}"
         for write in writes:
-            for folder in files.find(self.spark, f"{write.folder}/*=*"):
+            for folder in files.find(self.spark, f"{write.folder}/*={pattern}"):
                 value = folder.rpartition("=")[2]
                 held[value] = [folder] if write.mode == "patch" else [*held.get(value, []), folder]
         return held

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
 from tallyhouse.plans import silver
-from tallyhouse.plans.conform import KEY, conform, convert_currency, silver_rows
+from tallyhouse.plans.conform import KEY, MONTH, conform, convert_currency, silver_rows
 from tallyhouse.plans.incremental import merge_accepted
 from tallyhouse.plans.reprocessing import replay_quarantine
 from tallyhouse.plans.silver import (
@@ -104,7 +104,7 @@ def test_a_replay_can_be_stopped_and_repeated(spark, warehouse):
 
 @pytest.mark.parametrize("stored, sent", [(_DATED, _IMITATION), (_IMITATION, _DATED)])
 def test_a_merge_knows_a_stored_key_whatever_the_day(spark, warehouse, as_if_large, stored, sent):
-    warehouse.replace(SILVER, silver_rows(conform(bronze_of(spark, stored))))
+    warehouse.replace(SILVER, silver_rows(conform(bronze_of(spark, stored))), partition_by=MONTH)
     late, fresh = transaction(id="8"), transaction(id="9", time="2025-01-01 00:00:00")
     merge_accepted(warehouse, route(conform(bronze_of(spark, sent, late, fresh))), "second")
     assert values(warehouse.read(SILVER, only="second"), "id") == [8, 9]
