@@ -23,9 +23,12 @@ _QUICK_START_OPTIONS = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A zone with daylight saving, so that a result which depends on the zone is noticed."""
+    """A failed task is tried once more, as on a cluster.
+
+    The zone has daylight saving, so that a result which depends on the zone is noticed.
+    """
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_START_OPTIONS)
         .config("spark.ui.enabled", False)
