@@ -34,13 +34,14 @@ _ADDRESS = r"^([0-9.]+|\[.*\])\z"
 class Reputation:
     """A host is blocked if, with this ``confidence``, over ``max_bad_rate`` of its pages are bad.
 
-    A prior counts as at most ``strongest_prior`` pages, so that a lone bad host among thousands
-    of alike ones is still found.
+    ``strongest_priors`` are the pages that the prior of a host, a domain and a suffix may count as
+    at most. So a lone bad host among thousands of alike ones is still found, and one domain can't
+    speak for the unrelated ones under its suffix.
     """
 
     max_bad_rate: float = 0.5
     confidence: float = 0.95
-    strongest_prior: float = 50.0
+    strongest_priors: tuple[float, float, float] = (50.0, 10.0, 10.0)
     suffixes: Collection[str] = SHARED_SUFFIXES
 
 
@@ -67,14 +68,13 @@ def host_reputation(outcomes: DataFrame, model: Reputation = Reputation()) -> Da
     )
     sites = counted.withColumns(_ancestors(F.col("site"), model.suffixes))
     levels = ["site", "domain", "suffix", "web"]
-    return _posteriors(sites, levels, model.strongest_prior).select(
+    bound = lower_bound(F.col("alpha"), F.col("mass"), model.confidence)
+    return _posteriors(sites, levels, model.strongest_priors).select(
         *levels[:-1],
         "labelled",
         "bad",
         F.round(F.col("alpha") / F.col("mass"), 6).alias("bad_rate"),
-        F.round(lower_bound(F.col("alpha"), F.col("mass"), model.confidence), 6).alias(
-            "lower_bound"
-        ),
+        F.round(bound, 6).alias("lower_bound"),
     )
 
 
@@ -141,25 +141,28 @@ def _ancestors(site: Column, suffixes: Collection[str]) -> dict[str, Column]:
     }
 
 
-def _posteriors(nodes: DataFrame, levels: Sequence[str], strongest: float) -> DataFrame:
+def _posteriors(nodes: DataFrame, levels: Sequence[str], strongest: Sequence[float]) -> DataFrame:
     """Store the first level's nodes with their posterior, Beta(``alpha``, ``mass - alpha``).
 
     A node tells its parent its counts discounted by their design effect, so that one huge host
-    doesn't speak for its domain. Its prior leaves that message out, so no page counts twice.
+    doesn't speak for its domain. Its prior leaves that message out, so no page counts twice, and
+    is the weaker the less is known of the parent itself.
     """
     bad, labelled = F.col("bad"), F.col("labelled")
     _, *above = levels
     if not above:
         return materialize(nodes.withColumns({"alpha": bad + 0.5, "mass": labelled + 1.0}))
     nodes = materialize(nodes)
-    strength = _prior_strength(nodes, above[0], strongest)
+    strength = _prior_strength(nodes, above[0], strongest[0])
     discount = (strength + 1) / (strength + labelled)
     told = nodes.groupBy(*above).agg(
         F.sum(bad * discount).alias("bad"), F.sum(labelled * discount).alias("labelled")
     )
-    parents = _posteriors(told, above, strongest).select(above[0], "alpha", "mass")
-    prior = (F.col("alpha") - bad * discount) / (F.col("mass") - labelled * discount)
-    updated = {"alpha": strength * prior + bad, "mass": strength + labelled}
+    parents = _posteriors(told, above, strongest[1:]).select(above[0], "alpha", "mass")
+    others = F.col("mass") - labelled * discount
+    prior_rate = (F.col("alpha") - bad * discount) / others
+    prior_mass = strength * others / (strength + others + 1)
+    updated = {"alpha": prior_mass * prior_rate + bad, "mass": prior_mass + labelled}
     return materialize(lookup(nodes, parents, above[0]).withColumns(updated))
 
 
