@@ -21,13 +21,14 @@ class Encoder:
     the end of a word, texts are cut there, and only the pieces that are new are passed to it.
     """
 
-    def __init__(self, definition: str, dtype: str):
+    def __init__(self, definition: str, dtype: str, specials_as_text: bool = False):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._token_bytes = _token_bytes(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._pieces, self._uses = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
         self._ids, self._offsets = np.zeros(0, dtype), np.zeros(1, np.int64)
 

@@ -10,7 +10,7 @@ The manifest gives each part's ``name``, ``dtype``, ``n_docs``, ``n_tokens`` and
 number of ids in all earlier parts. So the parts form one sequence without being copied together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -38,12 +38,18 @@ _IDS_PER_BATCH = 2**20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, part_bytes: int = _PART_BYTES
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    part_bytes: int = _PART_BYTES,
+    specials_as_text: bool = False,
 ) -> None:
     """Encode every whole ``text``, end it with ``end_id``, and write all in order of ``doc_id``.
 
     A part holds about ``part_bytes`` of text. The tokenizer file need only be readable where the
-    job is submitted.
+    job is submitted. A text that spells a special token gets its id, as is the tokenizer's
+    default, unless ``specials_as_text`` is set.
 
     A null or empty text is just the end id. Null ids come first, rows with one id go by the hash
     of their text, and repeated rows are each written. No rows give a manifest without parts. Other
@@ -60,8 +66,9 @@ def write_token_files(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     parts = max(measured["total"] // part_bytes + 1, cores)
     ranges = texts.repartitionById(parts, range_number(sizes, order, parts))
+    new_encoder = partial(Encoder, definition, dtype, specials_as_text)
     written = ranges.sortWithinPartitions(order).mapInArrow(
-        partial(_write_part, folder=folder, definition=definition, dtype=dtype, end_id=end_id),
+        partial(_write_part, folder=folder, new_encoder=new_encoder, dtype=dtype, end_id=end_id),
         "name string, dtype string, n_docs long, n_tokens long",
     )
     write_manifest(written.withColumn("base", sum_before("n_tokens", ["name"])), folder)
@@ -95,11 +102,15 @@ def map_part(folder: str, name: str, dtype: str) -> tuple[np.ndarray, np.ndarray
 
 
 def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: str, dtype: str, end_id: int
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    new_encoder: Callable[[], Encoder],
+    dtype: str,
+    end_id: int,
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    encoder, name = Encoder(definition, dtype), new_name()
+    encoder, name = new_encoder(), new_name()
     n_docs = n_tokens = 0
     with (
         create(folder, f"{name}.bin") as ids_file,

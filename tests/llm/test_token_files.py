@@ -43,6 +43,13 @@ def test_remembering_pieces_changes_no_id(name, monkeypatch):
         assert found == whole_ids(tokenizer_file(name), [*texts, None])
 
 
+def test_a_spelled_special_token_can_stay_text():
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    for as_text in (False, True):
+        ids, _ = Encoder(definition, "<u2", as_text).encode(pa.array(["a <|endoftext|> b"]))
+        assert (50256 in ids) != as_text
+
+
 def test_odd_rows_come_back_as_one_sequence(spark, tmp_path):
     tied = sorted(["again", "again", "later"], key=lambda text: xxh64_intdigest(text, 42) ^ 2**63)
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), *[(7, text) for text in tied]]
