@@ -4,6 +4,7 @@ import random
 import re
 import string
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import frame
@@ -39,6 +40,17 @@ def assert_passed_through(rows: list[dict], *names: str) -> None:
     assert rows and all(row[name] == name for row in rows for name in (*names, "odd.name"))
 
 
+def dying_once(write):
+    """A task function whose first attempt dies after it has written its files."""
+
+    def attempt(*arguments, **named):
+        yield from write(*arguments, **named)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    return attempt
+
+
 def dicts(rows) -> list[dict]:
     """The rows, ordered by their first column with nulls last."""
     found = rows.toArrow().to_pylist()

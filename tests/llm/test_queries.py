@@ -3,7 +3,9 @@
 import hashlib
 import inspect
 import os
+import re
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -16,13 +18,26 @@ from tallyhouse.sources.tables import read_table
 from tests.llm.support import assert_passed_through, dicts, documents, prose, with_clashing_columns
 from tests.llm.test_personal_data import plain_spans
 from tests.llm.test_simhash import brute_fingerprint
-from tests.support import assert_same_rows, stated_rows, values
+from tests.support import JobResults, assert_same_rows, crash_before_publishing, stated_rows, values
 
-JOBS = [
-    job
-    for _, job in inspect.getmembers(queries, inspect.isfunction)
+JOBS = {
+    name: job
+    for name, job in inspect.getmembers(queries, inspect.isfunction)
     if job.__module__ == queries.__name__
-]
+} | {"pipeline": corpus_pipeline.run}
+
+
+@pytest.fixture(scope="module")
+def rows_of(spark, corpus_dirs):
+    """The jobs' rows in order of their ids. They run side by side, up front."""
+    computed = JobResults(spark, JOBS, corpus_dirs)
+    with ThreadPoolExecutor(4) as pool:
+        pool.map(lambda job: [computed.rows(job, folder) for folder in corpus_dirs], reversed(JOBS))
+
+    def rows(job: str, folder: str = "odd") -> list[dict]:
+        return sorted(computed.rows(job, folder), key=lambda row: next(iter(row.values())))
+
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -30,41 +45,50 @@ def texts(spark, corpus_dirs):
     return [row["text"] or "" for row in dicts(read_table(spark, corpus_dirs["odd"], "documents"))]
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
-def test_empty_tables_give_no_rows(spark, corpus_dirs, job):
-    assert job(spark, corpus_dirs["empty"]).collect() == []
+@pytest.mark.parametrize("name", JOBS)
+def test_only_empty_tables_give_no_rows(rows_of, name):
+    assert rows_of(name) and rows_of(name, "empty") == []
 
 
 @pytest.mark.parametrize("name", ["repeated_passages", "archive_round_trip"])
-def test_result_equals_its_statement(spark, corpus_dirs, name):
-    found = dicts(getattr(queries, name)(spark, corpus_dirs["odd"]))
-    assert_same_rows(found, stated_rows(corpus_dirs["odd"], name))
+def test_result_equals_its_statement(rows_of, corpus_dirs, name):
+    assert_same_rows(rows_of(name), stated_rows(corpus_dirs["odd"], name))
 
 
-def test_shards_equal_their_statement(spark, corpus_dirs, texts):
-    found = dicts(queries.balanced_shards(spark, corpus_dirs["odd"]))
-    stated = stated_rows(corpus_dirs["odd"], "shard_places")
+def test_shards_equal_their_statement(rows_of, corpus_dirs, texts):
+    found, stated = rows_of("balanced_shards"), stated_rows(corpus_dirs["odd"], "shard_places")
     assert_same_rows([{name: row[name] for name in stated[0]} for row in found], stated)
     assert [row["text_crc32"] for row in found] == [zlib.crc32(text.encode()) for text in texts]
 
 
-def test_token_checksums_are_those_of_the_whole_texts(spark, corpus_dirs, texts):
+def test_token_checksums_are_those_of_the_whole_texts(rows_of, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
-    found, start = dicts(queries.token_round_trip(spark, corpus_dirs["odd"])), 0
-    for row, text in zip(found, texts, strict=True):
+    start = 0
+    for row, text in zip(rows_of("token_round_trip"), texts, strict=True):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         assert (row["start"], row["n_tokens"]) == (start, len(ids))
         assert row["ids_crc32"] == zlib.crc32(ids)
         start += len(ids)
 
 
-def test_fingerprints_are_unsigned_hex(spark, corpus_dirs, texts):
-    found = dicts(queries.near_duplicates(spark, corpus_dirs["odd"]))
-    assert [row["fingerprint"] for row in found] == [f"{brute_fingerprint(t):016x}" for t in texts]
+def test_fingerprints_are_unsigned_hex(rows_of, texts):
+    found = [row["fingerprint"] for row in rows_of("near_duplicates")]
+    assert found == [f"{brute_fingerprint(text):016x}" for text in texts]
 
 
-def test_personal_data_is_listed_by_start(spark, corpus_dirs, texts):
-    found = dicts(queries.personal_data_spans(spark, corpus_dirs["odd"]))
+def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, rows_of, corpus_dirs, texts):
+    items = values(read_table(spark, corpus_dirs["odd"], "benchmark").dropna(), "text")
+
+    def plain(text: str) -> str:
+        return " ".join(re.findall(r"\w+", text.lower()))
+
+    quotes = [any(plain(item) in text for item in items) for text in map(plain, texts)]
+    assert [row["contaminated"] for row in rows_of("benchmark_contamination")] == quotes
+    assert any(quotes)
+
+
+def test_personal_data_is_listed_by_start(rows_of, texts):
+    found = rows_of("personal_data_spans")
     for row, text in zip(found, texts, strict=True):
         spans = sorted(plain_spans(text), key=lambda span: span[0])
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
@@ -74,12 +98,21 @@ def test_personal_data_is_listed_by_start(spark, corpus_dirs, texts):
     assert any(row["spans"] for row in found)
 
 
-def test_labels_reach_the_hosts_of_their_pages(spark, corpus_dirs):
-    found = dicts(queries.url_verdicts(spark, corpus_dirs["odd"]))
+def test_labels_reach_the_hosts_of_their_pages(spark, rows_of, corpus_dirs):
+    found = rows_of("url_verdicts")
     assert len(found) == read_table(spark, corpus_dirs["odd"], "pages").count()
     assert len({row["bad_rate"] for row in found}) > 3
 
 
+def test_a_stopped_pipeline_resumes_after_its_stored_stages(warehouse, corpus_dirs, monkeypatch):
+    stages = [(name, lambda spark, docs, _: docs.where("doc_id < 9")) for name in ("one", "two")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with crash_before_publishing("two"):
+        corpus_pipeline.run(warehouse.spark, corpus_dirs["odd"], warehouse.root)
+    corpus_pipeline.run(warehouse.spark, corpus_dirs["odd"], warehouse.root)
+    assert [warehouse.version(name) for name, _ in stages] == [1, 1]
+
+
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dirs):
     item = read_table(spark, corpus_dirs["odd"], "benchmark").dropna().first().text
     rows = [(n, prose(n, 900), "en", "src0") for n in range(1, 9)]

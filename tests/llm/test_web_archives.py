@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import web_archives
 from tallyhouse.llm.warc_records import read_record
 from tallyhouse.llm.web_archives import (
     list_archives,
@@ -20,7 +21,7 @@ from tallyhouse.llm.web_archives import (
     write_archives,
 )
 from tallyhouse.llm.zip_directory import ArchiveError, list_members, read_member
-from tests.llm.support import dicts, with_clashing_columns
+from tests.llm.support import dicts, dying_once, with_clashing_columns
 from tests.support import frame, values
 
 CAPTURED_AT = datetime(2025, 1, 2, tzinfo=UTC)
@@ -56,6 +57,15 @@ def test_odd_pages_come_back_and_large_copies_are_stored_once(spark, tmp_path, e
     assert stored.count(shared.encode()) == 2
 
 
+def test_a_task_that_dies_after_writing_doubles_no_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "_write_packages", dying_once(web_archives._write_packages))
+    pages = spark.range(0, 4, numPartitions=2).selectExpr("id AS page_id", "'' url", "'' html")
+    write_archives(pages, str(tmp_path), CAPTURED_AT)
+    records = read_records(read_index(list_archives(spark, str(tmp_path))))
+    assert len(list(tmp_path.glob("*.wacz"))) == 4
+    assert values(records, "page_id") == [0, 1, 2, 3]
+
+
 def plain_record(body: bytes) -> bytes:
     digest = hashlib.sha1(body).hexdigest()
     headers = f"WARC-Type: resource\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
