@@ -3,8 +3,12 @@
 Each stage takes all that the one before it kept. All but the last return the documents' own
 columns, unchanged. What a stage does with nulls, ties and repeated rows is stated at its operator,
 and a table without rows passes through all of them.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER RESULTS_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
@@ -66,3 +70,9 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
                 warehouse.replace(name, stage(spark, docs, sf_dir))
         docs = warehouse.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(SparkSession.builder.config("spark.ui.enabled", False).getOrCreate(), *sys.argv[1:])
