@@ -15,8 +15,8 @@ def assign_shards(docs: DataFrame, shards: int, order_by: str = "doc_id") -> Dat
 
     A document's size is its text in UTF-8 plus a byte for its end. The documents are laid end to
     end in order, that line is cut into equal lengths, and each goes where its middle falls. So a
-    shard misses the target by less than the largest document, and is empty only if one document
-    spans it. The texts are read twice and shuffled once, in ranges that don't depend on ``shards``.
+    shard misses the target by less than the largest document, and can be empty only if that one
+    exceeds the target. The texts are read twice and shuffled once, whatever ``shards`` is.
 
     A null or empty text has size 1, and a null key comes first. Rows with equal keys are ordered,
     and spread over ranges, by a hash of id and text. Repeated rows get a slot each, and no rows
