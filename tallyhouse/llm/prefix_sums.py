@@ -10,12 +10,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.operators.columns import is_one_of
+from tallyhouse.sources.scratch import materialize
+
 
 def text_size() -> Column:
     """The bytes of ``text`` in UTF-8, none for null, and one for its end."""
     return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
 
+def number_copies(
+    rows: DataFrame, sizes: DataFrame, identity: str, copy: str, parts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add to the rows and their stored ``sizes`` a ``copy`` number, by which ranges split repeats.
+
+    Only rows that share the hash ``identity`` and together exceed one part's share are numbered;
+    the others get 0. That holds for fewer than twice ``parts`` hashes, so these may be collected.
+    The numbered rows are stored, so that a retried task finds the same numbers.
+    """
+    share = F.greatest(
+        F.col("rows") / sizes.agg(F.count("*")).scalar(),
+        F.col("bytes") / sizes.agg(F.sum("size")).scalar(),
+    )
+    groups = sizes.groupBy(identity).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    crowded = groups.where((F.col("rows") > 1) & (share * parts > 1)).select(identity).collect()
+    rows, sizes = (each.withColumn(copy, F.lit(0).cast("long")) for each in (rows, sizes))
+    if not crowded:
+        return rows, sizes
+    is_crowded = is_one_of(identity, [group[identity] for group in crowded])
+    numbered = materialize(rows.where(is_crowded).withColumn(copy, F.monotonically_increasing_id()))
+    return (
+        rows.where(~is_crowded).union(numbered),
+        sizes.where(~is_crowded).union(numbered.select(sizes.columns)),
+    )
+
+
 def range_number(sizes: DataFrame, order: Sequence[str], parts: int) -> Column:
     """Which of ``parts`` contiguous ranges of the order a row is in. Nulls come first.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_sums import part_bases, range_number, sum_before, text_size
+from tallyhouse.llm.prefix_sums import number_copies, part_bases, range_number, sum_before, text_size
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import write_parquet
@@ -19,16 +19,19 @@ def assign_shards(docs: DataFrame, shards: int, order_by: str = "doc_id") -> Dat
     exceeds the target. The texts are read twice and shuffled once, whatever ``shards`` is.
 
     A null or empty text has size 1, and a null key comes first. Rows with equal keys are ordered,
-    and spread over ranges, by a hash of id and text. Repeated rows get a slot each, and no rows
-    give no rows. Other columns pass through, but for those named like the new ones, which are
-    replaced.
+    and spread over ranges, by a hash of id and text. Repeated rows get a slot each; if they would
+    overfill a range, one more pass numbers and so spreads them. No rows give no rows. Other
+    columns pass through, but for those named like the new ones, which are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    part, base, tie, row, first = spare_names(docs, "_part", "_base", "_tie", "_row", "_first")
-    order, parts = [order_by, tie, "size"], shuffle_partitions(docs.sparkSession)
+    part, base, row, first = spare_names(docs, "_part", "_base", "_row", "_first")
+    tie, copy = spare_names(docs, "_tie", "_copy")
+    keys, parts = [*dict.fromkeys([order_by, tie, "size"])], shuffle_partitions(docs.sparkSession)
     sized = docs.withColumns({"size": text_size(), tie: F.xxhash64("doc_id", "text")})
-    sizes, measured = materialize_measured(sized.select(order), total=F.sum("size"))
+    sizes, measured = materialize_measured(sized.select(keys), total=F.sum("size"))
+    sized, sizes = number_copies(sized, sizes, tie, copy, parts)
+    order = [*keys, copy]
     in_part = range_number(sizes, order, parts)
     bases = part_bases(sizes.withColumn(part, in_part), part, bytes=F.col("size"), rows=F.lit(1))
     bases = materialize(bases.select(part, F.struct("bytes", "rows").alias(base)))
@@ -47,7 +50,7 @@ def assign_shards(docs: DataFrame, shards: int, order_by: str = "doc_id") -> Dat
     rows = placed(sized)
     slotted = rows.join(F.broadcast(firsts), rows["shard"] == firsts["shard"], "left")
     slotted = slotted.drop(firsts["shard"]).withColumn("slot", F.col(row) - F.col(first))
-    return slotted.drop(part, base, tie, row, first)
+    return slotted.drop(part, base, tie, copy, row, first)
 
 
 def _shard(shards: int, total: int) -> Column:

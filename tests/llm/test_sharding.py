@@ -56,6 +56,27 @@ def test_neither_a_hot_key_nor_the_long_texts_fill_one_task(spark, as_if_large):
     assert hot < 750 and rare < 75
 
 
+@pytest.mark.parametrize("repeated", [(50, "one and the same row"), (None, None)])
+def test_copies_of_one_row_are_spread_and_each_get_a_slot(spark, as_if_large, repeated):
+    rows = [*[(n, "other") for n in range(100)], *[(*repeated, str(n)) for n in range(900)]]
+    docs = with_clashing_columns(documents(spark, rows), "_copy", "_tie")
+    found = in_shard_order(assign_shards(docs, 4).withColumn("task", F.spark_partition_id()))
+
+    copies = [row for row in found if row["lang"] is not None]
+    assert sorted(int(row["lang"]) for row in copies) == list(range(900))
+    assert max(Counter(row["task"] for row in copies).values()) < 600
+    sizes = [row["size"] for row in found]
+    assert [row["byte_offset"] for row in found] == list(accumulate(sizes[:-1], initial=0))
+    lengths = Counter(row["shard"] for row in found).values()
+    assert [row["slot"] for row in found] == [slot for length in lengths for slot in range(length)]
+    assert_passed_through(found, "_copy", "_tie")
+
+
+def test_documents_can_be_ordered_by_their_size(spark):
+    assigned = assign_shards(documents(spark, ["ccc", None, "a"]), 1, order_by="size")
+    assert [row["doc_id"] for row in in_shard_order(assigned)] == [1, 2, 0]
+
+
 def test_a_huge_document_gets_a_shard_of_its_own_without_python(spark):
     assigned = assign_shards(documents(spark, ["a", "b" * 5_000_000, "c"]), 5, order_by="text")
     assert [(row["shard"], row["slot"]) for row in dicts(assigned)] == [(0, 0), (2, 0), (4, 0)]
