@@ -58,8 +58,10 @@ def write_token_files(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if highest < 2**16 else "<u4"
-    order = ["doc_id", "text_hash"]
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    # Rows that tie up to their origin are interchangeable, so it spreads them and changes no id.
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = ["doc_id", *ties]
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumns(ties)
     sizes, measured = materialize_measured(
         texts.select(*order, text_size().alias("size")), total=F.zeroifnull(F.sum("size"))
     )

@@ -77,6 +77,16 @@ def test_odd_rows_come_back_as_one_sequence(spark, tmp_path):
         read_token_files(spark, folder).collect()
 
 
+def test_copies_of_one_row_are_spread_over_parts(spark, tmp_path):
+    rows = [(1, "first"), *[(2, "one and the same row")] * 900, (3, "last")]
+    folder = str(tmp_path / "ids")
+    write_token_files(documents(spark, rows, partitions=12), folder, tokenizer_file(), end_id=0)
+    assert max(part["n_docs"] for part in dicts(read_manifest(spark, folder))) < 450
+    found = sorted(dicts(read_token_files(spark, folder)), key=lambda row: row["start"])
+    expected = whole_ids(tokenizer_file(), [text for _, text in rows])
+    assert [row["ids"] for row in found] == [[*ids, 0] for ids in expected]
+
+
 def test_ids_beyond_sixteen_bits_get_wider_files(spark, tmp_path):
     model = {"type": "WordLevel", "vocab": {"a": 1, "b": 70_000}, "unk_token": "a"}
     file = tmp_path / "tokenizer.json"
