@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_sums import part_bases, sum_before
+from tallyhouse.llm.prefix_sums import part_bases
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
@@ -140,7 +140,8 @@ def _plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per leaf its whole epochs, and the last turn that is drawn of the epoch after them.
 
     The recipe bounds the number of leaves, whatever the data holds, so they may be collected and
-    broadcast. A leaf's documents are split by the leading bits of their turn.
+    broadcast. A leaf's documents are added up by the leading bits of their turn, and only the one
+    part in which its budget ends is then shuffled, with one row per turn.
     """
     leaves = list(recipe.leaves())
     supply = dict(sizes.dropna(subset="leaf").groupBy("leaf").sum("tokens").collect())
@@ -155,16 +156,20 @@ def _plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     turn = _turn(recipe, F.col("whole_epochs"))
     part = F.shiftright(turn, 64 - shuffle_partitions(sizes.sparkSession).bit_length())
     turns = sizes.join(F.broadcast(quotas), "leaf").withColumns({"turn": turn, "part": part})
-    bases = part_bases(turns, "part", ["leaf"], base=F.col("tokens"))
-    start = F.col("base") + sum_before("tokens", ["turn"], ["leaf", "part"])
-    placed = turns.join(bases, ["leaf", "part"]).withColumn("start", start)
-    cuts = placed.groupBy("leaf", "domain", "whole_epochs").agg(
-        F.max(F.when(F.col("start") < F.col("rest"), F.col("turn"))).alias("last_turn")
-    )
-    plan = F.struct("domain", "whole_epochs", "last_turn").alias("plan")
+    last_parts = materialize(_last_begun(turns, "part"))
+    contested = turns.drop("rest").join(F.broadcast(last_parts), ["leaf", "part"])
+    cuts = quotas.join(_last_begun(contested, "turn"), "leaf", "left")
+    plan = F.struct("domain", "whole_epochs", F.col("turn").alias("last_turn")).alias("plan")
     return materialize(cuts.select("leaf", plan))
 
 
+def _last_begun(turns: DataFrame, step: str) -> DataFrame:
+    """Per leaf the last ``step`` that starts within its ``rest``, and the rest at that start."""
+    starts = part_bases(turns, step, ["leaf", "rest"], start=F.col("tokens")).where("start < rest")
+    left = F.col("rest") - F.col("start")
+    return starts.groupBy("leaf").agg(F.max(step).alias(step), F.min(left).alias("rest"))
+
+
 def _turn(recipe: Recipe, epoch: Column) -> Column:
     return F.xxhash64(F.lit(recipe.seed), epoch, "doc_id")
 

@@ -91,3 +91,12 @@ def test_odd_rows_and_clashing_columns_are_drawn_unchanged(spark):
     assert drawn.columns == docs.columns
     assert Counter((row["doc_id"], row["text"]) for row in dicts(drawn)) == Counter(rows * 2)
     assert_passed_through(dicts(drawn), *clashing)
+
+
+def test_rows_with_one_id_are_drawn_together_or_not_at_all(spark, as_if_large):
+    docs = documents(spark, [*[(None, "a b")] * 300, *[(n, "a b") for n in range(600)]])
+    drawn = [
+        Counter(row["doc_id"] for row in dicts(resample(docs, replace(RECIPE, budget=budget))))
+        for budget in (0, 3, 2700 - 3)
+    ]
+    assert [(each[None], each.total()) for each in drawn] == [(0, 0), (0, 1), (300, 899)]
