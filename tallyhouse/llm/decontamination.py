@@ -22,9 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.arrays import covered, lists, structs
 from tallyhouse.llm.frames import map_texts, per_text, text_key, with_findings
+from tallyhouse.llm.sieve import sift
 from tallyhouse.llm.tiling import GAP, SeededText, Tile
 from tallyhouse.llm.words import RollingHashes, Words
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import is_small, lookup
 from tallyhouse.sources.scratch import materialize
 
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -82,9 +83,21 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows that :func:`find_contamination` finds clean, with their columns unchanged."""
-    marked, name = with_findings(docs, _findings(docs, benchmark, overlap))
-    return marked.where(F.isnull(name)).drop(name)
+    """The rows that :func:`find_contamination` finds clean, with their columns unchanged.
+
+    If the contaminated texts are too many to broadcast, only the rows that a filter of fixed size
+    can't tell from them are shuffled.
+    """
+    findings = _findings(docs, benchmark, overlap)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        marked, name = with_findings(rows, findings)
+        return marked.where(F.isnull(name)).drop(name)
+
+    if is_small(findings):
+        return clean(docs)
+    cleared, suspects = sift(docs, text_key(), findings.select("text_key"))
+    return cleared.union(clean(materialize(suspects)))
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:

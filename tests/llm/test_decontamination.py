@@ -106,7 +106,7 @@ def test_a_dump_of_the_whole_benchmark_holds_every_item(spark):
     assert values(found, "n_items", "item_id", "coverage") == [(2500, 0, 1.0)]
 
 
-def test_the_filter_goes_by_text_alone(spark):
+def test_the_filter_goes_by_text_alone(spark, either_size):
     item, clean = prose(1, 20), prose(2, 20)
     rows = [(1, item), (1, clean), (1, clean), (None, item), (None, None)]
     clashing = ("contaminated", "item_id", "text_key", "_finding")
@@ -115,3 +115,18 @@ def test_the_filter_goes_by_text_alone(spark):
     assert kept.columns == docs.columns
     assert [row["text"] for row in dicts(kept)] == [clean, clean, None]
     assert_passed_through(dicts(kept), *clashing)
+
+
+def test_clean_texts_bypass_the_join_with_many_findings(spark, as_if_large, monkeypatch):
+    joined, with_findings = [], decontamination.with_findings
+
+    def counting(rows, findings):
+        joined.append(rows.count())
+        return with_findings(rows, findings)
+
+    monkeypatch.setattr(decontamination, "with_findings", counting)
+    texts = [prose(seed, 20) for seed in range(300)]
+    benchmark = frame(spark, enumerate(texts[:10]), BENCHMARK)
+    kept = drop_contaminated(documents(spark, texts), benchmark)
+    assert [row["text"] for row in dicts(kept)] == texts[10:]
+    assert joined == [10]
