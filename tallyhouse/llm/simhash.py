@@ -85,8 +85,10 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     firsts = _grouped(docs, simhash).groupBy("root").agg(F.min(rank).alias("first"))
     identity, copy = spare_names(docs, "_identity", "_copy")
     winners = firsts.select(F.struct("first.doc_id", "first.text_hash").alias(identity))
+    # Keys that differ only in nullability would be cast for the join, and the texts shuffled again.
+    own = F.struct("doc_id", F.xxhash64("text")).cast(winners.schema[identity].dataType)
     return (
-        docs.withColumn(identity, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        docs.withColumn(identity, own)
         .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity)))
         .where(F.col(copy) == 1)
         .join(winners, identity, "left_semi")

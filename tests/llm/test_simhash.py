@@ -17,7 +17,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 
 
 def brute_fingerprint(text: str | None) -> int:
@@ -80,3 +80,9 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     expected = [(5, first), (5, second), (7, None), (20, fourth), (None, third)]
     assert len(kept) == 5 and {(row["doc_id"], row["text"]) for row in kept} == set(expected)
     assert_passed_through(kept, *clashing)
+
+
+def test_dropping_shuffles_the_texts_and_the_winners_once_each(spark, as_if_large):
+    kept = drop_near_duplicates(materialize(documents(spark, [prose(1, 9), prose(2, 9)])))
+    shuffles = [step for step in plan_of(kept).splitlines() if "hashpartitioning" in step]
+    assert sum("_identity" in step for step in shuffles) == 2
