@@ -1,9 +1,10 @@
 """What the operators share on the Spark side: running NumPy on texts, and attaching findings."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import text_chunks
@@ -11,6 +12,17 @@ from tallyhouse.operators.columns import spare_names
 from tallyhouse.operators.joins import lookup
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change one of the session's settings for the jobs that run within the block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def per_text(compute: Callable[..., pa.Array], returns: str, *further: Column | str) -> Column:
     """A column that ``compute`` makes from a few megabytes of ``text``, and further columns."""
 

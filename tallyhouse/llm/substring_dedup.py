@@ -11,20 +11,18 @@
 So no repeat is missed, and matches that continue each other are merged into maximal ones.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.arrays import as_bytes, binaries, covered, flattened, lists, offsets_of, structs
-from tallyhouse.llm.frames import map_texts, per_text
+from tallyhouse.llm.frames import map_texts, per_text, setting
 from tallyhouse.llm.words import RollingHashes, Words
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.operators.joins import salted_lookup
@@ -32,6 +30,7 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, materialize_result
 
 _EXCERPT_WORDS = 64
+# Lets Spark drop a step's shuffle files once its table is written, rather than some day.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,7 +64,7 @@ def find_repeats(docs: DataFrame, lengths: Lengths = Lengths()) -> DataFrame:
     ``source_start`` on. See :func:`remove_repeats` for odd rows.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    with _freeing_shuffles(spark):
+    with setting(spark, _SHUFFLE_CLEANUP, True):
         wanted = materialize_result(spark, lambda: _wanted_excerpts(texts, lengths))
         extended = materialize(_extend(texts, wanted, lengths))
         left_open = extended.where("anchor IS NOT NULL").drop("source_id", "source_start")
@@ -99,17 +98,6 @@ def remove_repeats(docs: DataFrame, lengths: Lengths = Lengths()) -> DataFrame:
     return joined.withColumns(changed).drop(doc_id, found)
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a step's shuffle files once its table is written, rather than some day."""
-    usual = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, usual)
-
-
 def _seeds(anchors: DataFrame) -> DataFrame:
     """Every stored occurrence of an anchor but its earliest, with that one as its source."""
     place = F.struct("doc_id", "start")
