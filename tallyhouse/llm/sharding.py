@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.prefix_sums import number_copies, part_bases, range_number, sum_before, text_size
+from tallyhouse.llm.prefix_sums import (
+    number_copies,
+    part_bases,
+    range_number,
+    sum_before,
+    text_size,
+)
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import write_parquet
