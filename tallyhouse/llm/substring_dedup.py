@@ -25,11 +25,13 @@ from tallyhouse.llm.arrays import as_bytes, binaries, covered, flattened, lists,
 from tallyhouse.llm.frames import map_texts, per_text, setting
 from tallyhouse.llm.words import RollingHashes, Words
 from tallyhouse.operators.columns import spare_names
-from tallyhouse.operators.joins import salted_lookup
+from tallyhouse.operators.dedup import repeated_keys
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize, materialize_result
 
 _EXCERPT_WORDS = 64
+_TEXT, _SOURCE = ["doc_id", "variant"], ["source_id", "source_variant"]
 # Lets Spark drop a step's shuffle files once its table is written, rather than some day.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,13 +65,14 @@ def find_repeats(docs: DataFrame, lengths: Lengths = Lengths()) -> DataFrame:
     before ``end`` of ``doc_id``, whose text has ``text_hash``, equal those of ``source_id`` from
     ``source_start`` on. See :func:`remove_repeats` for odd rows.
     """
-    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    spark, texts = docs.sparkSession, _distinct_texts(docs)
     with setting(spark, _SHUFFLE_CLEANUP, True):
         wanted = materialize_result(spark, lambda: _wanted_excerpts(texts, lengths))
         extended = materialize(_extend(texts, wanted, lengths))
         left_open = extended.where("anchor IS NOT NULL").drop("source_id", "source_start")
-        matches = extended.where("anchor IS NULL").unionByName(_seeds(left_open))
-    return _maximal(matches)
+        closed = _seeds(left_open, "text_hash").drop("source_variant")
+    later = closed.where("doc_id <> source_id OR start <> source_start")
+    return _maximal(extended.where("anchor IS NULL").unionByName(later))
 
 
 def remove_repeats(docs: DataFrame, lengths: Lengths = Lengths()) -> DataFrame:
@@ -81,43 +84,62 @@ def remove_repeats(docs: DataFrame, lengths: Lengths = Lengths()) -> DataFrame:
 
     Every row gives one row. A null text stays null and has no words. A row without an id has no
     place in the order, so it stays whole and removes nothing. Rows with one id are ordered by word
-    alone, so repeated rows get equal results. Other columns pass through, but for those named
-    like the new ones, which are replaced.
+    alone, so repeated rows get equal results; however many they are, they are spread over tasks.
+    Other columns pass through, but for those named like the new ones, which are replaced.
     """
-    doc_id, found = spare_names(docs, "_doc_id", "_repeats")
-    repeats = find_repeats(docs, lengths).groupBy(F.col("doc_id").alias(doc_id))
-    repeats = repeats.agg(F.collect_list(F.struct("text_hash", "start", "end")).alias(found))
+    key, found = spare_names(docs, "_key", "_repeats")
+    repeats = materialize(
+        find_repeats(docs, lengths)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_list(F.struct("start", "end")).alias(found))
+        .select(F.concat_ws(":", "doc_id", "text_hash").alias(key), found)
+    )
+    keyed = docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), F.xxhash64("text")))
+    joined = salted_lookup(keyed, repeats, key, counts=repeated_keys(keyed, key))
     cut = per_text(
         _cut,
         "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>",
-        F.xxhash64("text"),
         found,
     )
-    joined = docs.join(repeats, F.col("doc_id") == F.col(doc_id), "left")
     changed = {name: cut[name] for name in ("text", "n_words", "n_removed", "removed")}
-    return joined.withColumns(changed).drop(doc_id, found)
+    return joined.withColumns(changed).drop(key, found)
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each text of an id once, with a ``variant`` that tells it from the id's other texts.
+
+    That is the text's hash if the id repeats, and else 0, which adds next to nothing to a shuffle.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    repeated = materialize(repeated_keys(texts, "doc_id"))
+    counted = lookup(texts.dropna(), repeated, "doc_id", counts=repeated)
+    alone = counted.where("count IS NULL").selectExpr("doc_id", "0L AS variant", "text")
+    rivals = counted.where("count > 1").selectExpr("doc_id", "xxhash64(text) AS variant", "text")
+    return alone.union(materialize(rivals.dropDuplicates(_TEXT)))
+
 
+def _seeds(anchors: DataFrame, variant: str) -> DataFrame:
+    """Every stored occurrence of an anchor but its earliest, with that one as its source.
 
-def _seeds(anchors: DataFrame) -> DataFrame:
-    """Every stored occurrence of an anchor but its earliest, with that one as its source."""
-    place = F.struct("doc_id", "start")
+    Among texts that have it under one id at the same word, the column ``variant`` decides.
+    """
+    place = F.struct("doc_id", "start", variant)
     earliest = anchors.groupBy("anchor").agg(F.min(place).alias("source"), F.count("*"))
     shared = materialize(earliest.toDF("anchor", "source", "count").where("count > 1"))
     joined = salted_lookup(anchors, shared.drop("count"), "anchor", "inner", counts=shared)
-    return joined.where(place > F.col("source")).selectExpr(
-        *anchors.columns, "source.doc_id AS source_id", "source.start AS source_start"
-    )
+    seeds = joined.where(place > F.col("source")).select(*anchors.columns, "source.*")
+    return seeds.toDF(*anchors.columns, "source_id", "source_start", "source_variant")
 
 
 def _wanted_excerpts(texts: DataFrame, lengths: Lengths) -> DataFrame:
     """Each document's ``seeds``, gathered by the ``block`` of the source that they point into."""
     pick = partial(_anchors, lengths=lengths)
-    anchors = materialize(map_texts(texts, pick, "anchor long, doc_id long, start int"))
+    anchors = map_texts(texts, pick, "anchor long, doc_id long, variant long, start int")
     return (
-        _seeds(anchors)
-        .groupBy("doc_id", "source_id", F.expr(f"source_start DIV {_EXCERPT_WORDS} AS block"))
+        _seeds(materialize(anchors), "variant")
+        .groupBy(*_TEXT, *_SOURCE, F.expr(f"source_start DIV {_EXCERPT_WORDS} AS block"))
         .agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"))
-        .withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(texts.sparkSession))))
+        .withColumn("salt", F.pmod(F.hash(*_TEXT), F.lit(shuffle_partitions(texts.sparkSession))))
     )
 
 
@@ -127,22 +149,22 @@ def _extend(texts: DataFrame, wanted: DataFrame, lengths: Lengths) -> DataFrame:
     Only excerpts of fixed size travel, never a source's whole text. Each is cut once and then
     copied per salt, which spreads the documents that all want it over all partitions.
     """
-    texts = texts.repartition("doc_id").distinct()
-    orders = wanted.groupBy("source_id").agg(F.collect_set("block")).toDF("doc_id", "blocks")
+    texts = texts.repartition(*_TEXT)
+    orders = wanted.groupBy(_SOURCE).agg(F.collect_set("block")).toDF(*_TEXT, "blocks")
     cut = map_texts(
-        texts.join(orders, "doc_id"),
+        texts.join(orders, _TEXT),
         partial(_excerpts, lengths=lengths),
-        "source_id long, block long, skipped long, excerpt binary",
+        "source_id long, source_variant long, block long, skipped long, excerpt binary",
     )
-    salts = wanted.select("source_id", "block", "salt").distinct()
-    excerpts = cut.join(salts, ["source_id", "block"])
+    salts = wanted.select(*_SOURCE, "block", "salt").distinct()
+    excerpts = cut.join(salts, [*_SOURCE, "block"])
     delivered = (
-        wanted.join(excerpts, ["source_id", "block", "salt"])
-        .groupBy("doc_id")
+        wanted.join(excerpts, [*_SOURCE, "block", "salt"])
+        .groupBy(_TEXT)
         .agg(F.collect_list(F.struct("source_id", "skipped", "excerpt", "seeds")).alias("excerpts"))
     )
     return map_texts(
-        texts.join(delivered, "doc_id").withColumn("text_hash", F.xxhash64("text")),
+        texts.join(delivered, _TEXT).withColumn("text_hash", F.xxhash64("text")),
         partial(_matches, lengths=lengths),
         "doc_id long, text_hash long, start long, end long, "
         "source_id long, source_start long, anchor binary",
@@ -156,7 +178,7 @@ def _maximal(matches: DataFrame) -> DataFrame:
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
         matches.withColumn("shift", F.col("source_start") - F.col("start"))
-        .repartition("doc_id")
+        .repartition("doc_id", "text_hash")
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("repeat", F.count_if("after_gap").over(along))
         .groupBy(*diagonal, "repeat")
@@ -182,7 +204,7 @@ def _anchors(batch: pa.RecordBatch, lengths: Lengths) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "anchor": hashes[chosen],
-            "doc_id": batch["doc_id"].take(words.text[chosen]),
+            **{name: batch[name].take(words.text[chosen]) for name in _TEXT},
             "start": words.place[chosen].astype(np.int32),
         }
     )
@@ -193,15 +215,14 @@ def _excerpts(batch: pa.RecordBatch, lengths: Lengths) -> pa.RecordBatch:
     words = Words(batch["text"])
     blocks, doc = flattened(batch["blocks"])
     start = blocks.to_numpy() * _EXCERPT_WORDS
-    exists = start < words.counts[doc]
-    doc, start = doc[exists], start[exists]
     skipped = np.maximum(start - lengths.reach, 0)
     end = np.minimum(start + _EXCERPT_WORDS + lengths.window, words.counts[doc])
     excerpts = words.phrases(words.first[doc] + skipped, words.first[doc] + end)
     return pa.record_batch(
         {
             "source_id": batch["doc_id"].take(doc),
-            "block": blocks.filter(exists),
+            "source_variant": batch["variant"].take(doc),
+            "block": blocks,
             "skipped": skipped,
             "excerpt": pa.array(excerpts, pa.binary()),
         }
@@ -214,21 +235,22 @@ def _matches(batch: pa.RecordBatch, lengths: Lengths) -> pa.RecordBatch:
     seeds, excerpt = flattened(excerpts.field("seeds"))
     words = Words(pa.concat_arrays([as_bytes(batch["text"]), as_bytes(excerpts.field("excerpt"))]))
     doc, source = reader[excerpt], len(batch) + excerpt
-    source_start = seeds.field("source_start").to_numpy()
-    here = words.first[doc] + seeds.field("start").to_numpy()
+    start, source_start = (seeds.field(name).to_numpy() for name in ("start", "source_start"))
+    source_id = excerpts.field("source_id").to_numpy()[excerpt]
+    here = words.first[doc] + start
     there = words.first[source] + source_start - excerpts.field("skipped").to_numpy()[excerpt]
 
     ids = words.ids()
     ahead = np.minimum(words.first[doc + 1] - here, words.first[source + 1] - there)
-    behind = np.minimum(here - words.first[doc], there - words.first[source]) * (ahead > 0)
+    behind = np.minimum(start, there - words.first[source])
     right = _agreeing(ids, here, there, 1, np.minimum(ahead, lengths.window))
     left = _agreeing(ids, here - 1, there - 1, -1, np.minimum(behind, lengths.reach))
-    fills = left + right >= lengths.window
+    is_later = (batch["doc_id"].to_numpy()[doc] != source_id) | (start != source_start)
+    fills = is_later & (left + right >= lengths.window)
     starts, ends = (here - left)[fills], (here + right)[fills]
 
-    seeded = here[here < words.first[doc + 1]]
-    nearest = seeded - np.minimum(words.place[seeded], lengths.reach)
-    touched = covered(nearest, seeded + 1, len(words)) & (words.remaining >= lengths.window)
+    nearest = here - np.minimum(start, lengths.reach)
+    touched = covered(nearest, here + 1, len(words)) & (words.remaining >= lengths.window)
     undecided = np.flatnonzero(touched & ~covered(starts, ends - lengths.window + 1, len(words)))
     digests = map(xxh3_128_digest, words.phrases(undecided, undecided + lengths.window))
 
@@ -239,8 +261,8 @@ def _matches(batch: pa.RecordBatch, lengths: Lengths) -> pa.RecordBatch:
         columns |= {"source_id": unknown, "source_start": unknown}
         return pa.record_batch(columns | {"anchor": pa.nulls(len(starts), pa.binary())} | known)
 
-    source_id = excerpts.field("source_id").take(excerpt[fills])
-    settled = rows(starts, ends, source_id=source_id, source_start=(source_start - left)[fills])
+    origins = {"source_id": source_id[fills], "source_start": (source_start - left)[fills]}
+    settled = rows(starts, ends, **origins)
     left_open = rows(undecided, undecided + lengths.window, anchor=pa.array(digests, pa.binary()))
     return pa.concat_batches([settled, left_open])
 
@@ -259,12 +281,11 @@ def _agreeing(
     return steps
 
 
-def _cut(texts: pa.Array, text_hashes: pa.Array, repeats: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     words = Words(texts)
     repeats, doc = flattened(repeats)
-    own = repeats.field("text_hash").to_numpy() == text_hashes.to_numpy()[doc]
     starts, ends = (words.first[doc] + repeats.field(name).to_numpy() for name in ("start", "end"))
-    removed = covered(starts[own], ends[own], len(words))
+    removed = covered(starts, ends, len(words))
     first = np.flatnonzero(removed & (~np.roll(removed, 1) | (words.place == 0)))
     last = np.flatnonzero(removed & (~np.roll(removed, -1) | (words.remaining == 1)))
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.substring_dedup import Lengths, find_repeats, remove_repeats
 from tests.llm.support import (
@@ -61,10 +62,31 @@ def test_repeats_are_maximal_and_point_to_the_earliest_source(spark, as_if_large
     assert repeats == [(doc_id, 3, 503, 0, 60_000) for doc_id in range(2, 102)]
 
 
+def test_texts_that_share_an_id_and_their_first_words_equal_brute_force(spark, as_if_large):
+    generator, lengths = random.Random(3), Lengths(6, 2)
+    texts = [" ".join(generator.choices("ab", k=generator.randrange(25))) for _ in range(150)]
+    rows = [(generator.randrange(2), text) for text in texts]
+    found = dicts(remove_repeats(documents(spark, rows), lengths))
+    results = sorted((row["doc_id"], row["n_words"], words_of(row["text"])) for row in found)
+    assert results == brute_force(rows, lengths.window)
+
+
+def test_rows_with_one_id_or_none_are_spread_over_tasks(spark, as_if_large):
+    passage = prose(0, 30)
+    rows = [(0, passage), *[(1, passage)] * 60, *[(None, passage)] * 60]
+    rows += [(2, f"{prose(seed, 5)} {passage}") for seed in range(1, 61)]
+    cut = remove_repeats(documents(spark, rows, partitions=12))
+    per_task = cut.groupBy("doc_id", "n_removed", F.spark_partition_id()).count()
+    found = dicts(per_task.groupBy("doc_id", "n_removed").agg(F.max("count").alias("most")))
+    removed = [(row["doc_id"], row["n_removed"]) for row in found]
+    assert removed == [(0, 0), (1, 30), (2, 30), (None, 0)]
+    assert all(row["most"] <= 40 for row in found)
+
+
 def test_the_rest_of_a_row_stays_as_it_was(spark):
     passage = prose(0, 20)
     rows = [(None, passage), (1, passage), (2, f" Héad\n\n{passage}\n tail  end\n"), (3, None)]
-    clashing = ("start", "anchor", "source_id", "text_hash", "_doc_id", "_repeats")
+    clashing = ("start", "anchor", "source_id", "text_hash", "variant", "count", "_key", "_repeats")
     docs = with_clashing_columns(documents(spark, [*rows, (4, passage)]), *clashing, "n_words")
     found = dicts(remove_repeats(docs))
     assert [row["text"] for row in found] == [passage, " Héad\n\ntail  end\n", None, "", passage]
