@@ -3,8 +3,8 @@
 See Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching" (1993).
 """
 
-import heapq
-from collections import defaultdict
+from bisect import bisect_left
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,7 +51,7 @@ class SeededText:
 
 class _Sequence:
     def __init__(self, tokens: np.ndarray):
-        self.tokens = tokens.tolist()
+        self.tokens = tokens
         self.marked = np.zeros(len(tokens), bool)
         self._hashes = RollingHashes(tokens)
 
@@ -61,66 +61,52 @@ class _Sequence:
         starts = np.flatnonzero(marks[length:] == marks[:-length])
         return starts, self._hashes.at(starts, length)
 
-    def free_token(self, place: int) -> int | None:
-        is_free = 0 <= place < len(self.tokens) and not self.marked[place]
-        return self.tokens[place] if is_free else None
+    def is_free(self, starts: np.ndarray | int, length: int) -> np.ndarray:
+        """No tile is shorter than the windows that are tried, so their two ends tell."""
+        return ~(self.marked[starts] | self.marked[starts + length - 1])
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
     """Repeatedly mark the longest common run of unmarked tokens, down to ``min_match``.
 
     Tokens are 64-bit hashes. Of equally long runs the earliest in the item wins, then the earliest
-    in the text. The search length is halved from pass to pass, so that long runs are marked before
-    their many short parts could be listed.
+    in the text. The search length is bisected until it is that of the longest run, so the pairs of
+    equal windows are never listed, of which two repetitive sequences have very many.
     """
     sides, tiles = (_Sequence(item), _Sequence(text)), []
-    search = min(len(item), len(text))
-    while search >= min_match and not sides[0].marked.all():
-        tiles += _mark(_maximal_matches(*sides, search), *sides, search)
-        search = max(search // 2, min_match) if search > min_match else 0
+
+    def is_too_long(length: int) -> bool:
+        return next(_matches(*sides, length), None) is None
+
+    lengths = range(min_match, min(len(item), len(text)) + 1)
+    while lengths and not is_too_long(min_match):
+        longest = lengths[bisect_left(lengths, True, lo=1, key=is_too_long) - 1]
+        tiles += _mark(*sides, longest)
+        lengths = range(min_match, longest)
     return tiles
 
 
-def _maximal_matches(item: _Sequence, text: _Sequence, search: int) -> list[tuple[int, int, int]]:
-    """All unmarked common runs of at least ``search`` tokens, as negated length and starts."""
-    item_starts, item_hashes = item.free_windows(search)
-    text_starts, text_hashes = text.free_windows(search)
-    table = defaultdict(list)
-    for start, window in zip(item_starts.tolist(), item_hashes.tolist()):
-        table[window].append(start)
-
-    def agree(here: int, there: int) -> bool:
-        token = item.free_token(here)
-        return token is not None and token == text.free_token(there)
-
-    matches = []
-    for there, window in zip(text_starts.tolist(), text_hashes.tolist()):
-        for here in table.get(window, ()):
-            if not agree(here - 1, there - 1):
-                length = 0
-                while agree(here + length, there + length):
-                    length += 1
-                if length >= search:
-                    matches.append((-length, here, there))
-    return matches
-
-
-def _mark(
-    matches: list[tuple[int, int, int]], item: _Sequence, text: _Sequence, search: int
-) -> list[Tile]:
-    """Make tiles of the matches, longest first. The free parts of a hidden one queue again."""
-    heapq.heapify(matches)
+def _matches(item: _Sequence, text: _Sequence, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The item's unmarked windows whose hash the text has too, each with its starts there."""
+    item_starts, wanted = item.free_windows(length)
+    text_starts, hashes = text.free_windows(length)
+    order = hashes.argsort(kind="stable")
+    text_starts, hashes = text_starts[order], hashes[order]
+    first, end = hashes.searchsorted(wanted, "left"), hashes.searchsorted(wanted, "right")
+    for window in np.flatnonzero(first < end):
+        yield int(item_starts[window]), text_starts[first[window] : end[window]]
+
+
+def _mark(item: _Sequence, text: _Sequence, length: int) -> list[Tile]:
+    """Make tiles of the longest runs, whose ``length`` is known, after comparing their tokens."""
     tiles = []
-    while matches and not item.marked.all():
-        negated, here, there = heapq.heappop(matches)
-        in_item, in_text = item.marked[here : here - negated], text.marked[there : there - negated]
-        hidden = in_item | in_text
-        if hidden.any():
-            borders = np.flatnonzero(np.diff(hidden, prepend=True, append=True)).tolist()
-            for start, end in zip(borders[::2], borders[1::2]):
-                if end - start >= search:
-                    heapq.heappush(matches, (start - end, here + start, there + start))
-        else:
-            in_item[:] = in_text[:] = True
-            tiles.append(Tile(here, there, -negated))
+    for here, starts in _matches(item, text, length):
+        if not item.is_free(here, length):
+            continue
+        for there in starts[text.is_free(starts, length)]:
+            in_item, in_text = slice(here, here + length), slice(there, there + length)
+            if np.array_equal(item.tokens[in_item], text.tokens[in_text]):
+                item.marked[in_item] = text.marked[in_text] = True
+                tiles.append(Tile(here, int(there), length))
+                break
     return tiles

@@ -50,6 +50,22 @@ def test_running_karp_rabin_marks_the_same_tiles(item, text, min_match):
     assert SeededText(text, min_match).tiles_of(item) == expected
 
 
+def test_windows_with_equal_hashes_but_other_tokens_make_no_tile():
+    # A Thue-Morse sequence and its complement have equal polynomial hashes modulo 2^64.
+    parity = np.bitwise_count(np.arange(2048)) % 2
+    item, text = np.array([3, 5])[parity], np.array([5, 3])[parity]
+    assert greedy_tiles(item, text, 2048) == []
+    assert greedy_tiles(item, text, 1024) == [(0, 1024, 1024), (1024, 0, 1024)]
+
+
+def test_long_repetitive_texts_are_tiled_without_listing_their_matches(spark):
+    docs = documents(spark, ["0 " * 500_000, "a b c d x " * 60_000])
+    benchmark = frame(spark, [(1, "0 " * 200), (2, "a b c d " * 40)], BENCHMARK)
+    found = dicts(find_contamination(docs, benchmark).drop("text"))
+    tiled = [(row["item_id"], row["coverage"], len(row["tiles"])) for row in found]
+    assert tiled == [(1, 1.0, 1), (2, 1.0, 40)]
+
+
 def test_disguised_items_are_found_and_mere_phrases_are_not(spark):
     words = prose(1, 40).split()
     quarters = [" ".join(words[start : start + 10]) for start in range(0, 40, 10)]
