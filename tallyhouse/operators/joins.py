@@ -1,5 +1,6 @@
 """Joins whose left side may hold one key on a large share of its rows."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import Literal
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import decoded_width, is_one_of, spare_names
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
 
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
@@ -14,6 +16,7 @@ SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
 _SMALL_TABLE_BYTES = 32 * 1024 * 1024
 _FREQUENT_KEYS = 2000
 _SALTS = 512
+_SALTS_PER_PARTITION = 8
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 JoinType = Literal["left", "inner"]
@@ -36,10 +39,13 @@ def is_small(table: DataFrame) -> bool:
     return (table.agg(F.sum(decoded_width(table.schema))).first()[0] or 0) <= limit
 
 
+def _most_frequent(counts: DataFrame, most: int) -> dict[int, int]:
+    return dict(counts.select("_hash", "count").orderBy(F.desc("count"), "_hash").take(most))
+
+
 def among_most_frequent(hash_sql: str, counts: DataFrame, most: int = _FREQUENT_KEYS) -> Column:
     """Whether a hash is one of the ``most`` frequent in a frame of ``_hash`` and ``count``."""
-    frequent = counts.orderBy(F.desc("count"), "_hash").take(most)
-    return is_one_of(hash_sql, [row["_hash"] for row in frequent])
+    return is_one_of(hash_sql, _most_frequent(counts, most))
 
 
 def lookup(
@@ -66,9 +72,9 @@ def salted_lookup(
 ) -> DataFrame:
     """Join a stored table of any size that has one row per key, in one scan of ``rows``.
 
-    Only the table's rows for the most frequent keys are broadcast. All rows then pass a shuffle
-    join for the other keys, in which the frequent ones are salted by the partition they come
-    from, which a retried task finds unchanged.
+    The rows of a frequent key are salted by the partition they come from, which a retried task
+    finds unchanged, and the table's row is copied once per salt. Nothing is broadcast, not even if
+    the table's files are small. The key has the same type on both sides.
 
     ``counts`` has the key and its ``count`` in ``rows``. Without it they are read once more.
     """
@@ -76,19 +82,26 @@ def salted_lookup(
         counts = rows.groupBy(F.xxhash64(key).alias("_hash")).count()
     else:
         counts = counts.select(F.xxhash64(key).alias("_hash"), "count")
-    is_frequent = among_most_frequent(f"xxhash64({key})", counts, frequent_keys)
-    hot, cold, salt = spare_names(rows, "_hot", "_cold", "_salt")
-    values = [name for name in table.columns if name != key]
-    frequent = table.where(is_frequent).select(key, F.struct(*values).alias(hot))
-    others = table.select(key, F.struct(*values).alias(cold), is_frequent.cast("int").alias(salt))
-    joined = (
-        rows.withColumn(salt, F.when(is_frequent, -1 - F.spark_partition_id()).otherwise(0))
-        .join(others, [key, salt], "left")
-        .join(F.broadcast(frequent), key, "left")
-    )
-    match = F.coalesce(hot, cold)
-    matched = joined.where(match.isNotNull()) if how == "inner" else joined
-    return matched.withColumns({name: match[name] for name in values}).drop(hot, cold, salt)
+    salts = _salts_by_share(f"xxhash64({key})", counts, frequent_keys)
+    (salt,) = spare_names(rows, "_salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [key, salt], how).drop(salt)
+
+
+def _salts_by_share(hash_sql: str, counts: DataFrame, most: int) -> Column:
+    """A key's number of salts: a power of two that follows its share, and 1 if it is rare.
+
+    So the copies of all keys together are bounded by the number of shuffle partitions.
+    """
+    frequent, hashes = _most_frequent(counts, most), defaultdict(list)
+    slots = _SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    rows_per_salt = sum(frequent.values()) // slots + 1
+    for hashed, count in frequent.items():
+        if count > rows_per_salt:
+            hashes[2 ** (count // rows_per_salt).bit_length()].append(hashed)
+    cases = [F.when(is_one_of(hash_sql, listed), salts) for salts, listed in hashes.items()]
+    return F.coalesce(*cases, F.lit(1))
 
 
 def with_group_totals(

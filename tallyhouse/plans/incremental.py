@@ -70,7 +70,7 @@ def _rival_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def _joinable(keys: DataFrame) -> DataFrame:
     """Stored keys without repeats, which are broadcast if they are few and shuffled otherwise."""
-    return F.broadcast(keys) if is_small(keys) else keys
+    return F.broadcast(keys) if is_small(keys) else keys.hint("merge")
 
 
 def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:

@@ -110,6 +110,13 @@ def test_long_values_that_compress_well_are_not_small(spark, wide):
     assert not is_small(stored) and is_small(stored.select("key"))
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast_under_default_settings(spark):
+    table = materialize(spark.range(5000).selectExpr("id AS key", "repeat('note ', 2000) AS text"))
+    joined = lookup(spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key"), table, "key")
+    assert "BroadcastExchange" not in plan_of(joined)
+    assert values(joined.agg(F.count("*"), F.count("text"))) == [(9000, 6333)]
+
+
 def test_a_million_copies_of_one_row_are_salted_under_default_settings(spark, monkeypatch):
     marked, groups = dedup._marked, []
 
