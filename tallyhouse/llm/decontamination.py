@@ -129,7 +129,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         .withColumn("batch", F.floor(number / _ITEMS_AT_ONCE))
         .groupBy("text_key", "batch")
         .agg(F.collect_list(F.struct("item", "item_id", "needed", "tokens")).alias("items"))
-        .join(stretches.drop("seeds"), "text_key")
+        .join(stretches.drop("seeds").hint("merge"), "text_key")
         .mapInArrow(partial(_held_items, min_match=overlap.min_match), from_arrow_schema(_HELD))
     )
     rank = F.struct(-F.col("coverage"), F.isnull("item_id"), "item_id", "item")
