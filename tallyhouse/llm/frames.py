@@ -1,7 +1,7 @@
 """What the operators share on the Spark side: running NumPy on texts, and attaching findings."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,8 @@ from tallyhouse.llm.arrays import text_chunks
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.operators.joins import lookup
 
+_BYTES_PER_BATCH = 2**22
+
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
@@ -23,6 +25,14 @@ def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]
         spark.conf.set(name, usual)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python a few megabytes at a time, for the jobs that run within the block.
+
+    A batch is held several times outside the heap, and idle workers keep what they once needed.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BYTES_PER_BATCH)
+
+
 def per_text(compute: Callable[..., pa.Array], returns: str, *further: Column | str) -> Column:
     """A column that ``compute`` makes from a few megabytes of ``text``, and further columns."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import web_archives
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.frames import small_batches
 from tallyhouse.llm.identifiers import KINDS
 from tallyhouse.llm.mixing import OTHER, Domain, Recipe, mix_sources, word_tokens
 from tallyhouse.llm.personal_data import DISCOVERED, find_personal_data
@@ -66,12 +67,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the passages of twenty words or more that came earlier."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return remove_repeats(docs).select(
+    digests = remove_repeats(docs).select(
         "doc_id",
         "n_words",
         "n_removed",
         F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256"),
     )
+    with small_batches(spark):
+        return materialize(digests)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

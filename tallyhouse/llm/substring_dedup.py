@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.arrays import as_bytes, binaries, covered, flattened, lists, offsets_of, structs
-from tallyhouse.llm.frames import map_texts, per_text, setting
+from tallyhouse.llm.frames import map_texts, per_text, setting, small_batches
 from tallyhouse.llm.words import RollingHashes, Words
 from tallyhouse.operators.columns import spare_names
 from tallyhouse.operators.dedup import repeated_keys
@@ -66,7 +66,7 @@ def find_repeats(docs: DataFrame, lengths: Lengths = Lengths()) -> DataFrame:
     ``source_start`` on. See :func:`remove_repeats` for odd rows.
     """
     spark, texts = docs.sparkSession, _distinct_texts(docs)
-    with setting(spark, _SHUFFLE_CLEANUP, True):
+    with setting(spark, _SHUFFLE_CLEANUP, True), small_batches(spark):
         wanted = materialize_result(spark, lambda: _wanted_excerpts(texts, lengths))
         extended = materialize(_extend(texts, wanted, lengths))
         left_open = extended.where("anchor IS NOT NULL").drop("source_id", "source_start")

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binaries, chunks, text_chunks
 from tallyhouse.llm.encoding import Encoder
-from tallyhouse.llm.frames import setting
+from tallyhouse.llm.frames import small_batches
 from tallyhouse.llm.prefix_sums import range_number, sum_before, text_size
 from tallyhouse.llm.task_files import (
     create,
@@ -36,9 +36,6 @@ from tallyhouse.sources.scratch import materialize_measured
 
 _PART_BYTES = 2**27
 _IDS_PER_BATCH = 2**20
-# A batch of texts is held several times outside the heap, beside the tokenizer and its memory.
-_TEXT_BYTES_PER_BATCH = 2**22
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def write_token_files(
@@ -77,7 +74,7 @@ def write_token_files(
         partial(_write_part, folder=folder, new_encoder=new_encoder, dtype=dtype, end_id=end_id),
         "name string, dtype string, n_docs long, n_tokens long",
     )
-    with setting(docs.sparkSession, _BATCH_SETTING, _TEXT_BYTES_PER_BATCH):
+    with small_batches(docs.sparkSession):
         write_manifest(written.withColumn("base", sum_before("n_tokens", ["name"])), folder)
 
 
