@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import decoded_width, is_one_of, spare_names
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialize
 
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
 
@@ -17,6 +18,7 @@ _SMALL_TABLE_BYTES = 32 * 1024 * 1024
 _FREQUENT_KEYS = 2000
 _SALTS = 512
 _SALTS_PER_PARTITION = 8
+_BYTES_PER_BITMAP_WORD = 24
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 JoinType = Literal["left", "inner"]
@@ -48,6 +50,37 @@ def among_most_frequent(hash_sql: str, counts: DataFrame, most: int = _FREQUENT_
     return is_one_of(hash_sql, _most_frequent(counts, most))
 
 
+def split_by_membership(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key a stored table lacks, and those whose key it holds.
+
+    If the table's keys are too many to broadcast, a bitmap of their hashes is broadcast instead,
+    and only the rows that it can't rule out are shuffled. The key has the same type on both sides.
+    """
+    keys = table.select(key)
+    if is_small(keys):
+        keys = F.broadcast(keys)
+        return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
+    ruled_out, doubtful = _sift(rows, keys, key)
+    keys = keys.hint("merge")
+    absent = doubtful.join(keys, key, "left_anti").unionByName(ruled_out)
+    return absent, doubtful.join(keys, key, "left_semi")
+
+
+def _sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a small bitmap of the keys rules out, and all others."""
+    words = small_table_bytes(rows.sparkSession) // _BYTES_PER_BITMAP_WORD
+    if not words:
+        return rows.limit(0), rows
+    word, bits = spare_names(rows, "_word", "_bits")
+    place = F.pmod(F.xxhash64(key), F.lit(words * 64))
+    word_no = F.shiftright(place, 6).alias(word)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    bitmap = materialize(keys.groupBy(word_no).agg(F.bit_or(bit).alias(bits)))
+    marked = rows.select("*", word_no).join(F.broadcast(bitmap), word, "left")
+    is_set = F.zeroifnull(bits).bitwiseAND(bit) != 0
+    return marked.where(~is_set).drop(word, bits), marked.where(is_set).drop(word, bits)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

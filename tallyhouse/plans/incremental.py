@@ -73,6 +73,11 @@ def _joinable(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if is_small(keys) else keys.hint("merge")
 
 
+def _insert(warehouse: Warehouse, new: DataFrame, load: str) -> None:
+    with by_month(as_silver(new)) as rows:
+        warehouse.append(SILVER, rows, load, partition_by=MONTH)
+
+
 def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     """Insert the routed rows whose key silver lacks, and add the other valid ones to its copies.
 
@@ -95,7 +100,7 @@ def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
         run_together(
             warehouse.spark,
             lambda: draft.append(COPIES, copies, load),
-            lambda: draft.append(SILVER, by_month(as_silver(new)), load, partition_by=MONTH),
+            lambda: _insert(draft, new, load),
         )
 
 

@@ -7,6 +7,8 @@ reads only the months of its batch.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
@@ -14,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DuplicateKeys
-from tallyhouse.operators.columns import union_all
+from tallyhouse.operators.columns import is_one_of, union_all
 from tallyhouse.operators.dedup import IS_FIRST, mark_first_per_key, require_unique
+from tallyhouse.operators.joins import small_table_bytes
 from tallyhouse.plans.conform import (
     KEY,
+    LABELS,
     MONTH,
     REJECT_REASONS,
     Bronze,
@@ -33,7 +37,7 @@ from tallyhouse.plans.conform import (
 )
 from tallyhouse.plans.population import check_population
 from tallyhouse.plans.synonyms import with_stored_synonyms
-from tallyhouse.session import run_for_each
+from tallyhouse.session import run_for_each, smaller_splits
 from tallyhouse.settings import DEFAULTS, Settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialize_measured
@@ -45,6 +49,14 @@ SILVER = "silver"
 COPIES = "copies"
 QUARANTINE = "quarantine"
 
+# The bytes of files that hold some 800,000 rows, which a task can sort in memory: of rows that are
+# stored with their key, and of routed ones, which have none yet.
+KEYED_SPLIT_BYTES = 32 * 1024 * 1024
+_ROUTED_SPLIT_BYTES = 8 * 1024 * 1024
+
+_BYTES_PER_ROW = 256
+_MOST_BUSY_MONTHS = 100
+
 
 class StrictLoadRefused(DuplicateKeys):
     """The strict load met repeated keys and wrote nothing. ``report`` has its counts per source."""
@@ -97,10 +109,27 @@ def as_copies(routed: DataFrame) -> DataFrame:
     return as_silver(routed.withColumn("ingested_at", F.col("delivered_at")), "field")
 
 
-def by_month(silver: DataFrame) -> DataFrame:
-    """Gather silver rows for writing: few months per task, a busy month split, days in order."""
-    gathered = silver.drop(KEY).hint("rebalance", MONTH).select(transaction_key(), "*")
-    return gathered.sortWithinPartitions(MONTH, "transaction_date")
+def _busy_months(silver: DataFrame) -> list[int]:
+    """The months that are too large for one task and hold over a hundredth of the rows."""
+    counts = dict(silver.groupBy(MONTH).count().collect())
+    fit_one_task = small_table_bytes(silver.sparkSession) // _BYTES_PER_ROW
+    most = max(fit_one_task, sum(counts.values()) // _MOST_BUSY_MONTHS)
+    return [month for month, rows in counts.items() if rows > most]
+
+
+@contextmanager
+def by_month(silver: DataFrame, split_bytes: int = _ROUTED_SPLIT_BYTES) -> Iterator[DataFrame]:
+    """Arrange silver rows from stored files for writing within the block, days in order.
+
+    A busy month needs many files anyway, so its rows are written by the task that reads them.
+    Only the other months are gathered, as each would leave a tiny file in every task. Within a
+    day, equal labels stand together and so take little room.
+    """
+    rows, order = silver.drop(KEY), [MONTH, "transaction_date", "source_system", *LABELS]
+    is_busy = is_one_of(MONTH, _busy_months(rows))
+    placed = rows.where(is_busy).unionByName(rows.where(~is_busy).hint("rebalance", MONTH))
+    with smaller_splits(silver.sparkSession, split_bytes):
+        yield placed.sortWithinPartitions(order).select(transaction_key(), "*")
 
 
 def _publish(warehouse: Warehouse, routed: DataFrame, settings: Settings) -> None:
@@ -118,8 +147,9 @@ def _publish(warehouse: Warehouse, routed: DataFrame, settings: Settings) -> Non
         ]
         rows, seen = bound_for(routed, table), Observation()
         if table == SILVER:
-            rows = by_month(rows).observe(seen, *counts)
-            draft.replace(SILVER, rows, partition_by=MONTH, check=has_unique_keys)
+            with by_month(rows) as arranged:
+                rows = arranged.observe(seen, *counts)
+                draft.replace(SILVER, rows, partition_by=MONTH, check=has_unique_keys)
         else:
             draft.replace(table, rows.observe(seen, *counts))
         return seen.get

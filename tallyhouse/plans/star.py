@@ -20,13 +20,13 @@ from tallyhouse.plans.conform import (
     KEY,
     LABELS,
     MONTH,
+    is_accepted,
     read_conformed,
-    silver_rows,
     transactions,
 )
 from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF, LABEL_DIMENSIONS, Tables
-from tallyhouse.plans.silver import SILVER, by_month, stamp
-from tallyhouse.session import run_for_each, run_together
+from tallyhouse.plans.silver import KEYED_SPLIT_BYTES, SILVER, bound_for, by_month, route
+from tallyhouse.session import run_for_each, run_together, smaller_splits
 from tallyhouse.settings import DEFAULTS, Calendar, Settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.scratch import materialize
@@ -221,7 +221,8 @@ def load_star(
             lambda: dimensions.replace_calendar_and_clock(draft, calendar),
         )
         fact = fact_rows(silver, stored_dimensions(draft))
-        draft.replace(FACT, fact, partition_by=MONTH, check=partial(validate_star, draft))
+        with smaller_splits(warehouse.spark, KEYED_SPLIT_BYTES):
+            draft.replace(FACT, fact, partition_by=MONTH, check=partial(validate_star, draft))
 
 
 def member_totals(star: Star) -> DataFrame:
@@ -257,8 +258,9 @@ def warehouse_for_star(
     warehouse = Warehouse.temporary(spark)
 
     def store_silver() -> None:
-        rows = stamp(silver_rows(read_conformed(spark, data_dir, settings)))
-        warehouse.replace(SILVER, by_month(rows), partition_by=MONTH)
+        accepted = read_conformed(spark, data_dir, settings).where(is_accepted())
+        with scratch.scope(spark), by_month(bound_for(route(accepted), SILVER)) as rows:
+            warehouse.replace(SILVER, rows, partition_by=MONTH)
 
     def store_dimensions() -> None:
         dimensions.adopt_dimensions(warehouse, dimensions.read_earlier_dimensions(spark, data_dir))

@@ -13,7 +13,15 @@ from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.dedup import IS_FIRST, mark_first_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.conform import KEY, MONTH, precedence
-from tallyhouse.plans.silver import COPIES, QUARANTINE, SILVER, by_month, silver_warehouse, stamp
+from tallyhouse.plans.silver import (
+    COPIES,
+    KEYED_SPLIT_BYTES,
+    QUARANTINE,
+    SILVER,
+    by_month,
+    silver_warehouse,
+    stamp,
+)
 from tallyhouse.settings import REJECT_ALERT_PERCENT
 from tallyhouse.sources import scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -56,7 +64,8 @@ def withdraw_files(warehouse: Warehouse, files: DataFrame, load: str) -> None:
         draft.replace(QUARANTINE, kept[QUARANTINE])
         heirs, others = _choose_heirs(kept[COPIES], _taken_from_silver(draft, load))
         silver = kept[SILVER].unionByName(stamp(heirs).select(kept[SILVER].columns))
-        draft.replace(SILVER, by_month(silver), partition_by=MONTH, load=load)
+        with by_month(silver, KEYED_SPLIT_BYTES) as rows:
+            draft.replace(SILVER, rows, partition_by=MONTH, load=load)
         draft.replace(COPIES, others, load=load)
 
 

@@ -1,15 +1,22 @@
 """Sessions, and running independent Spark jobs side by side."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
+# Per session, its own split size and then the limits in force. Threads leave blocks in any order.
+_split_sizes: dict[SparkSession, list[str]] = {}
+_split_lock = Lock()
 
 # Hadoop starts a process for each local file that it writes, which vfork makes cheaper.
 _THROUGHPUT_OPTIONS = (
@@ -57,6 +64,28 @@ def fewer_partitions(spark: SparkSession, most: int) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+@contextmanager
+def smaller_splits(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Limit how many bytes of files a task reads within the block, so that it sorts in memory."""
+    with _split_lock:
+        sizes = _split_sizes.setdefault(spark, [spark.conf.get(_SPLIT_BYTES)])
+        sizes.append(str(most_bytes))
+        spark.conf.set(_SPLIT_BYTES, min(sizes, key=_as_bytes))
+    try:
+        yield
+    finally:
+        with _split_lock:
+            del sizes[sizes.index(str(most_bytes), 1)]
+            spark.conf.set(_SPLIT_BYTES, min(sizes, key=_as_bytes))
+            if len(sizes) == 1:
+                del _split_sizes[spark]
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Submit independent actions at once, so that small ones don't leave the cluster idle.
 

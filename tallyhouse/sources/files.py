@@ -13,6 +13,14 @@ Reader = DataFrameReader | DataStreamReader
 # usual limit in bytes would put over ten million of them into one.
 _ROWS_PER_GROUP = 125_000
 
+# Snappy leaves a hex key at a byte per digit. Zstandard halves it, and the encodings of the second
+# format version keep the lengths of texts apart from their characters.
+_COMPACT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.writer.version": "v2",
+}
+
 # By default a stream ignores files that are a week older than its newest, as moved ones can be.
 _NEVER_TOO_OLD = "365000d"
 
@@ -23,9 +31,13 @@ def stream_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStre
     return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows to a folder that doesn't exist yet."""
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compact: bool = False
+) -> None:
+    """Write the rows to a folder that doesn't exist yet. ``compact`` trades CPU time for bytes."""
     writer = rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP)
+    if compact:
+        writer = writer.options(**_COMPACT)
     writer.partitionBy(*partition_by).parquet(folder)
 
 

@@ -54,14 +54,14 @@ def _table_folder(spark: SparkSession) -> str:
     return f"{parent}/{uuid.uuid4().hex}"
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    files.write_parquet(rows, folder)
+def _stored(rows: DataFrame, folder: str, compact: bool = False) -> DataFrame:
+    files.write_parquet(rows, folder, compact=compact)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute the rows once and read them back, which also cuts their lineage."""
-    return _stored(rows, _table_folder(rows.sparkSession))
+    return _stored(rows, _table_folder(rows.sparkSession), compact)
 
 
 def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -71,8 +71,10 @@ def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> D
         return _stored(steps(), folder)
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, /, compact: bool = False, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Materialize the rows and take aggregates of them in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), compact), observation.get

@@ -240,7 +240,7 @@ class Warehouse:
         folder = f"{self.root}/{table}/{number:08d}.{mode}.{token}.{load}".rstrip(".")
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        files.write_parquet(counted, folder, [partition_by] if partition_by else [])
+        files.write_parquet(counted, folder, [partition_by] if partition_by else [], compact=True)
         shape = _Shape(rows.schema, partition_by, written.get["rows"])
         if check:
             check(self._scan(table, [folder], shape))
