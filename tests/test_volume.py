@@ -104,3 +104,17 @@ def test_split_limits_may_end_in_any_order_and_never_raise_the_size(spark):
         seen.append(session.conf.get(setting))
         block.__exit__(None, None, None)
     assert [*seen, session.conf.get(setting)] == ["100", "500", "2k", "2k"]
+
+
+def test_changes_are_found_without_shuffling_keys(spark, little_memory):
+    old, new = (materialize(silver_rows(conform(many_transactions(spark, n)))) for n in (0, 1))
+    with shuffling_at_most(spark, 70):
+        changes = values(reprocessing.silver_changes(old, new), "change_type", KEY)
+    (added,), (removed,) = values(new.where(f"id = {ROWS}"), KEY), values(old.where("id = 0"), KEY)
+    assert changes == [("added", added), ("removed", removed)]
+
+
+def test_a_label_that_moves_to_an_empty_neighbour_is_no_change(spark):
+    rows = [transaction(card_type="Qom", city=None), transaction(card_type=None, city="Qom")]
+    old, new = (silver_rows(conform(bronze_of(spark, row))) for row in rows)
+    assert values(reprocessing.silver_changes(old, new)) == []
