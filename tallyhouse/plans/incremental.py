@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationFailed
 from tallyhouse.operators.columns import is_one_of
-from tallyhouse.operators.dedup import require_unique
-from tallyhouse.operators.joins import is_small
+from tallyhouse.operators.dedup import possible_matches, require_unique
+from tallyhouse.operators.joins import is_small, split_by_membership
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.bronze import read_deliveries, restore_landing
 from tallyhouse.plans.conform import (
@@ -88,14 +88,9 @@ def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     new, copies = routed.where(goes_to(SILVER)), bound_for(routed, COPIES)
     if warehouse.exists(SILVER):
         offered = new.select("*", transaction_key())
-        keys, rivals = run_together(
-            warehouse.spark,
-            lambda: _joinable(scratch.materialize(offered.select(KEY))),
-            lambda: _rival_keys(warehouse, offered),
-        )
-        resent = _joinable(scratch.materialize(rivals.join(keys, KEY, "left_semi")))
-        new = offered.join(resent, KEY, "left_anti")
-        copies = copies.unionByName(as_copies(offered.join(resent, KEY, "left_semi")))
+        known = possible_matches(_rival_keys(warehouse, offered), offered, F.col(KEY))
+        new, resent = split_by_membership(offered, scratch.materialize(known), KEY)
+        copies = copies.unionByName(as_copies(resent))
     with warehouse.together() as draft:
         run_together(
             warehouse.spark,

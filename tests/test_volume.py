@@ -118,3 +118,20 @@ def test_a_label_that_moves_to_an_empty_neighbour_is_no_change(spark):
     rows = [transaction(card_type="Qom", city=None), transaction(card_type=None, city="Qom")]
     old, new = (silver_rows(conform(bronze_of(spark, row))) for row in rows)
     assert values(reprocessing.silver_changes(old, new)) == []
+
+
+def test_a_large_batch_meets_silver_without_shuffling_keys(spark, warehouse, little_memory):
+    load_silver(warehouse, many_transactions(spark))
+    with shuffling_at_most(spark, 40):
+        incremental.merge_batch(warehouse, conform(many_transactions(spark, ROWS - 2)), "second")
+    assert values(warehouse.read(SILVER), "id") == list(range(2 * ROWS - 2))
+    assert values(warehouse.read(COPIES), "id") == [ROWS - 2, ROWS - 1]
+
+
+def test_a_new_key_with_the_hash_of_a_stored_one_is_inserted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(dedup, "_HASH_BITS", 1)
+    rows = [transaction(id=str(number)) for number in range(9)]
+    load_silver(warehouse, bronze_of(spark, *rows[:5]))
+    incremental.merge_batch(warehouse, conform(bronze_of(spark, *rows[4:])), "second")
+    assert values(warehouse.read(SILVER, only="second"), "id") == [5, 6, 7, 8]
+    assert values(warehouse.read(COPIES), "id") == [4]
