@@ -33,6 +33,7 @@ from tallyhouse.plans.dimensions import DIM_DATE, DIM_TIME, DIMENSION_OF
 from tallyhouse.plans.marts import DAILY_CITY_CARD, DAY, add_to_marts, load_marts, marts_reflect
 from tallyhouse.plans.silver import (
     COPIES,
+    KEYED_SPLIT_BYTES,
     QUARANTINE,
     SILVER,
     admit,
@@ -43,7 +44,7 @@ from tallyhouse.plans.silver import (
     silver_warehouse,
 )
 from tallyhouse.plans.star import FACT, fact_rows, load_star, stored_dimensions, warehouse_for_star
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, smaller_splits
 from tallyhouse.settings import DEFAULTS, WITH_FEES, Calendar, Settings
 from tallyhouse.sources import scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -68,11 +69,6 @@ def _rival_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return silver.where(f"transaction_date IS NULL OR transaction_date IN ({listed})").select(KEY)
 
 
-def _joinable(keys: DataFrame) -> DataFrame:
-    """Stored keys without repeats, which are broadcast if they are few and shuffled otherwise."""
-    return F.broadcast(keys) if is_small(keys) else keys.hint("merge")
-
-
 def _insert(warehouse: Warehouse, new: DataFrame, load: str) -> None:
     with by_month(as_silver(new)) as rows:
         warehouse.append(SILVER, rows, load, partition_by=MONTH)
@@ -148,7 +144,8 @@ def append_to_star(warehouse: Warehouse, load: str, calendar: Calendar = DEFAULT
         if calendar.grows:
             _grow_calendar(draft, load, calendar)
         rows = fact_rows(inserted, stored_dimensions(draft))
-        draft.append(FACT, rows, load, partial(_require_new_keys, draft), partition_by=MONTH)
+        with smaller_splits(warehouse.spark, KEYED_SPLIT_BYTES):
+            draft.append(FACT, rows, load, partial(_require_new_keys, draft), partition_by=MONTH)
         in_fact, in_silver = draft.row_count(FACT), draft.row_count(SILVER)
         if in_fact != in_silver:
             raise ValidationFailed(f"the fact would have {in_fact} rows, and silver {in_silver}")
@@ -183,7 +180,9 @@ def _require_new_keys(warehouse: Warehouse, added: DataFrame) -> None:
         days, months = added.agg(F.collect_set("date_sk"), F.collect_set(MONTH)).first()
         on_those_days = F.isnull("date_sk") | is_one_of("date_sk", days)
         rivals = warehouse.read(FACT, partitions=months).where(on_those_days).select(KEY)
-        keys = keys.union(rivals.join(_joinable(keys), KEY, "left_semi"))
+        if is_small(keys):
+            rivals = rivals.join(F.broadcast(keys), KEY, "left_semi")
+        keys = keys.union(rivals)
     require_unique(keys, KEY, FACT)
 
 

@@ -135,3 +135,12 @@ def test_a_new_key_with_the_hash_of_a_stored_one_is_inserted(spark, warehouse, m
     incremental.merge_batch(warehouse, conform(bronze_of(spark, *rows[4:])), "second")
     assert values(warehouse.read(SILVER, only="second"), "id") == [5, 6, 7, 8]
     assert values(warehouse.read(COPIES), "id") == [4]
+
+
+def test_a_large_batch_joins_the_fact_without_shuffling_keys(spark, warehouse, little_memory):
+    load_silver(warehouse, many_transactions(spark))
+    load_star(warehouse)
+    incremental.merge_batch(warehouse, conform(many_transactions(spark, ROWS)), "second")
+    with shuffling_at_most(spark, 25):
+        incremental.append_to_star(warehouse, "second")
+    assert warehouse.read(FACT).count() == 2 * ROWS
