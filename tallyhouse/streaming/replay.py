@@ -55,7 +55,7 @@ class Replay:
 
         def hold(name: str) -> DataFrame:
             held = f"{self._folder}/held/{name}"
-            files.write_parquet(tables[name].withColumn("wave", wave), held, ["wave"])
+            files.write_parquet(tables[name].withColumn("wave", wave), held, ["wave"], compact=True)
             if not files.exists(self.spark, f"{held}/wave=*"):
                 files.write_parquet(tables[name].limit(0), f"{held}/wave=0")
             self._expect(name, held)

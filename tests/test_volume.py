@@ -144,3 +144,9 @@ def test_a_large_batch_joins_the_fact_without_shuffling_keys(spark, warehouse, l
     with shuffling_at_most(spark, 25):
         incremental.append_to_star(warehouse, "second")
     assert warehouse.read(FACT).count() == 2 * ROWS
+
+
+def test_a_replay_holds_its_rows_back_compactly(spark):
+    replay = Replay(spark)
+    replay.of_tables({"keys": spark.range(ROWS).selectExpr("sha2(string(id), 256) AS key")})
+    assert stored_bytes_per_row(replay.inbox.removesuffix("/inbox")) < 45
