@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import union_all
 from tallyhouse.operators.dedup import IS_FIRST, mark_first_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, split_by_membership
 from tallyhouse.plans.conform import KEY, MONTH, precedence
 from tallyhouse.plans.silver import (
     COPIES,
@@ -88,12 +88,12 @@ def _choose_heirs(copies: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataF
 
 def withdrawal_outcomes(warehouse: Warehouse, load: str) -> DataFrame:
     """Each silver row that a withdrawal took, with the file that vouches for it now, if any."""
-    present = warehouse.read(SILVER).select(KEY, F.col("_source_file").alias("replacement_file"))
-    return (
-        _taken_from_silver(warehouse, load)
-        .select(KEY, "source_system", "amount", F.col("_source_file").alias("withdrawn_file"))
-        .join(present, KEY, "left")
+    taken = _taken_from_silver(warehouse, load).select(
+        KEY, "source_system", "amount", F.col("_source_file").alias("withdrawn_file")
     )
+    present = warehouse.read(SILVER).select(KEY, F.col("_source_file").alias("replacement_file"))
+    _, heirs = split_by_membership(present, taken, KEY)
+    return taken.join(heirs, KEY, "left")
 
 
 def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:

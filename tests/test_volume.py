@@ -150,3 +150,15 @@ def test_a_replay_holds_its_rows_back_compactly(spark):
     replay = Replay(spark)
     replay.of_tables({"keys": spark.range(ROWS).selectExpr("sha2(string(id), 256) AS key")})
     assert stored_bytes_per_row(replay.inbox.removesuffix("/inbox")) < 45
+
+
+def test_a_withdrawal_shuffles_none_of_the_rows_that_stay(spark, warehouse, little_memory):
+    bronze = many_transactions(spark)
+    file = F.when(F.col("id") == "5", "bad.csv").otherwise("good.csv")
+    bronze["trx_extra_10k"] = bronze["trx_extra_10k"].withColumn("_source_file", file)
+    load_silver(warehouse, bronze)
+    with shuffling_at_most(spark, 5):
+        withdrawal.withdraw_files(warehouse, warehouse.read(SILVER).where("id = 5"), "bad")
+        outcomes = withdrawal.withdrawal_outcomes(warehouse, "bad")
+        assert values(outcomes, "withdrawn_file", "replacement_file") == [("bad.csv", None)]
+    assert warehouse.read(SILVER).count() == ROWS - 1
