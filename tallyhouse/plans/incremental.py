@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ValidationFailed
-from tallyhouse.operators.columns import is_one_of
+from tallyhouse.operators.columns import is_one_of, union_all
 from tallyhouse.operators.dedup import possible_matches, require_unique
 from tallyhouse.operators.joins import is_small, split_by_membership
 from tallyhouse.plans import dimensions
@@ -120,11 +120,10 @@ def merge_exports(
 
 def merge_actions(warehouse: Warehouse, load: str) -> DataFrame:
     """Silver, with what a load meant for each row: 'inserted', 'resent' or 'kept'."""
-    copied_keys = warehouse.read(COPIES, only=load).select(KEY).distinct()
-    resent = copied_keys.withColumn("merge_action", F.lit("resent"))
-    earlier = warehouse.read(SILVER, without=load).join(resent, KEY, "left")
-    inserted = warehouse.read(SILVER, only=load).withColumn("merge_action", F.lit("inserted"))
-    return earlier.fillna({"merge_action": "kept"}).unionByName(inserted)
+    copied_keys = scratch.materialize(warehouse.read(COPIES, only=load).select(KEY).distinct())
+    kept, resent = split_by_membership(warehouse.read(SILVER, without=load), copied_keys, KEY)
+    actions = {"kept": kept, "resent": resent, "inserted": warehouse.read(SILVER, only=load)}
+    return union_all(rows.withColumn("merge_action", F.lit(name)) for name, rows in actions.items())
 
 
 def append_to_star(warehouse: Warehouse, load: str, calendar: Calendar = DEFAULTS.calendar) -> None:

@@ -162,3 +162,12 @@ def test_a_withdrawal_shuffles_none_of_the_rows_that_stay(spark, warehouse, litt
         outcomes = withdrawal.withdrawal_outcomes(warehouse, "bad")
         assert values(outcomes, "withdrawn_file", "replacement_file") == [("bad.csv", None)]
     assert warehouse.read(SILVER).count() == ROWS - 1
+
+
+def test_merge_actions_are_told_without_shuffling_silver(spark, warehouse, little_memory):
+    load_silver(warehouse, many_transactions(spark))
+    batch = bronze_of(spark, transaction(id="1", amount="7919"), transaction())
+    incremental.merge_batch(warehouse, conform(batch), "second")
+    with shuffling_at_most(spark, 5):
+        actions = incremental.merge_actions(warehouse, "second").groupBy("merge_action").count()
+        assert values(actions) == [("inserted", 1), ("kept", ROWS - 1), ("resent", 1)]
