@@ -171,3 +171,11 @@ def test_merge_actions_are_told_without_shuffling_silver(spark, warehouse, littl
     with shuffling_at_most(spark, 5):
         actions = incremental.merge_actions(warehouse, "second").groupBy("merge_action").count()
         assert values(actions) == [("inserted", 1), ("kept", ROWS - 1), ("resent", 1)]
+
+
+def test_a_silver_load_gathers_only_its_quiet_months(spark, warehouse, little_memory):
+    with shuffling_at_most(spark, 25):
+        load_silver(warehouse, many_transactions(spark))
+    months = warehouse.read(SILVER).groupBy(MONTH).count()
+    assert values(months) == [(197001, 20), (202403, ROWS - 20)]
+    assert len(warehouse.read(SILVER, partitions=[197001]).inputFiles()) == 1
