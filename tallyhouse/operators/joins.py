@@ -66,18 +66,27 @@ def split_by_membership(rows: DataFrame, table: DataFrame, key: str) -> tuple[Da
     return absent, doubtful.join(keys, key, "left_semi")
 
 
+def _bitmap_words(spark: SparkSession) -> int:
+    return small_table_bytes(spark) // _BYTES_PER_BITMAP_WORD
+
+
 def _sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that a small bitmap of the keys rules out, and all others."""
-    words = small_table_bytes(rows.sparkSession) // _BYTES_PER_BITMAP_WORD
+    """The rows that a small bitmap of the keys rules out, and all others.
+
+    A key sets three bits of one word, so a single lookup rules out nearly every absent key.
+    """
+    words = _bitmap_words(rows.sparkSession)
     if not words:
         return rows.limit(0), rows
     word, bits = spare_names(rows, "_word", "_bits")
-    place = F.pmod(F.xxhash64(key), F.lit(words * 64))
-    word_no = F.shiftright(place, 6).alias(word)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-    bitmap = materialize(keys.groupBy(word_no).agg(F.bit_or(bit).alias(bits)))
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word_no = (F.shiftrightunsigned(hashed, 18) % words).alias(word)
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bitmap = materialize(keys.groupBy(word_no).agg(F.bit_or(mask).alias(bits)), compact=True)
     marked = rows.select("*", word_no).join(F.broadcast(bitmap), word, "left")
-    is_set = F.zeroifnull(bits).bitwiseAND(bit) != 0
+    is_set = F.zeroifnull(bits).bitwiseAND(mask) == mask
     return marked.where(~is_set).drop(word, bits), marked.where(is_set).drop(word, bits)
 
 

@@ -62,9 +62,11 @@ def with_fields(landed: DataFrame, settings: Settings) -> DataFrame:
     if not settings.bind_by_header:
         return landed
     order = F.struct("split_start", F.monotonically_increasing_id().alias("line"))
-    numbered = scratch.materialize(landed.withColumns({"file_name": F.col(PATH), "line_no": order}))
+    numbered = landed.withColumns({"file_name": F.col(PATH), "line_no": order})
+    numbered = scratch.materialize(numbered, compact=True)
     data = realign_lines(numbered, settings.sources).where("NOT is_header")
-    data = scratch.materialize(data.select("source_system", "line_text", *LINEAGE, PATH))
+    data = data.select("source_system", "line_text", *LINEAGE, PATH)
+    data = scratch.materialize(data, compact=True)
     parsed = {
         source.name: F.when(F.col("source_system") == source.name, csv_exports.parse_line(source))
         for source in settings.sources

@@ -1,6 +1,7 @@
 """How many bytes the loads shuffle and store for each transaction."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import dedup
 from tallyhouse.operators.joins import SMALL_TABLE_SETTING, split_by_membership
 from tallyhouse.plans import incremental, reprocessing, withdrawal
+from tallyhouse.plans.bronze import read_deliveries
 from tallyhouse.plans.conform import KEY, MONTH, conform, read_bronze, silver_rows
 from tallyhouse.plans.silver import COPIES, SILVER, load_silver
 from tallyhouse.plans.star import FACT, load_star, warehouse_for_star
 from tallyhouse.session import smaller_splits
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.settings import DEFAULTS, TRX_10K
+from tallyhouse.sources.scratch import materialize, scope
 from tallyhouse.streaming.replay import Replay
-from tests.support import bronze_of, transaction, values
+from tests.support import bronze_of, transaction, values, write_csv
 
 ROWS = 20_000
 
@@ -179,3 +182,25 @@ def test_a_silver_load_gathers_only_its_quiet_months(spark, warehouse, little_me
     months = warehouse.read(SILVER).groupBy(MONTH).count()
     assert values(months) == [(197001, 20), (202403, ROWS - 20)]
     assert len(warehouse.read(SILVER, partitions=[197001]).inputFiles()) == 1
+
+
+def made_up_keys(spark, first, count):
+    keys = spark.range(first, first + count).selectExpr("id", "sha2(string(id), 256) AS key")
+    return materialize(keys.coalesce(1))
+
+
+def test_lines_bound_by_header_are_stored_compactly(spark, tmp_path):
+    rows = (transaction(id=number, amount=number * 7919 % 100003) for number in range(ROWS))
+    lines = (",".join(str(row[name]) for name in TRX_10K.columns) for row in rows)
+    write_csv(tmp_path, "made-up.csv", *lines)
+    settings = replace(DEFAULTS, sources=(TRX_10K,), bind_by_header=True)
+    with scope(spark):
+        landed = read_deliveries(spark, str(tmp_path), settings)[TRX_10K.name]
+        assert sorted(map(int, values(landed, "id"))) == list(range(ROWS))
+        assert stored_bytes_per_row(landed.inputFiles()[0].rsplit("/", 2)[0]) < 18
+
+
+def test_a_batch_is_matched_without_shuffling_a_far_larger_table(spark, little_memory):
+    stored, batch = made_up_keys(spark, 0, 5 * ROWS), made_up_keys(spark, -4990, 5000)
+    with shuffling_at_most(spark, 10):
+        assert values(dedup.possible_matches(stored, batch, F.col("key")), "id") == list(range(10))
