@@ -11,8 +11,10 @@ from tallyhouse.operators.columns import decoded_width, union_all
 from tallyhouse.operators.joins import (
     among_most_frequent,
     is_small,
+    sift,
     small_table_bytes,
     split_by_membership,
+    suits_bitmap,
 )
 from tallyhouse.sources.scratch import materialize, materialize_measured, scope
 
@@ -60,18 +62,26 @@ def mark_first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) ->
     if size["bytes"] <= limit:
         return materialize(_marked(stored, key, order).select(columns))
     hashed = _with_hash(stored, key)
-    repeated, measured = materialize_measured(repeated_keys(hashed, "_hash"), most=F.max("count"))
+    repeated, measured = materialize_measured(
+        repeated_keys(hashed, "_hash"), compact=True, most=F.max("count"), hashes=F.count("*")
+    )
     most = measured["most"] or 1
     # Taken from the row's place in its file, so that a retried task salts it the same.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     salted = hashed.withColumn("_salt", F.pmod(place, F.lit(math.isqrt(most))))
-    alone, rivals = _split_by_hash(salted, repeated)
+    if suits_bitmap(rows.sparkSession, measured["hashes"]):
+        # A single row that the bitmap lets through simply wins. A join to rule it out would be
+        # repeated by every reader of the result.
+        alone, rivals = sift(salted, repeated, "_hash")
+    else:
+        alone, rivals = _split_by_hash(salted, repeated)
     settled = [alone.withColumn(IS_FIRST, F.lit(True)).select(columns)]
     if most * size["widest"] > limit:
-        local = materialize(_marked(rivals, key, order, "_salt").select(columns))
+        local = materialize(_marked(rivals, key, order, "_salt").select(columns), compact=True)
         settled.append(local.where(~F.col(IS_FIRST)))
         rivals = local.where(IS_FIRST)
-    return union_all([*settled, materialize(_marked(rivals, key, order).select(columns))])
+    settled.append(materialize(_marked(rivals, key, order).select(columns), compact=True))
+    return union_all(settled)
 
 
 def possible_copies(rows: DataFrame, key: Column) -> DataFrame:

@@ -19,6 +19,7 @@ _FREQUENT_KEYS = 2000
 _SALTS = 512
 _SALTS_PER_PARTITION = 8
 _BYTES_PER_BITMAP_WORD = 24
+_KEYS_PER_BITMAP_WORD = 16
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 JoinType = Literal["left", "inner"]
@@ -60,7 +61,7 @@ def split_by_membership(rows: DataFrame, table: DataFrame, key: str) -> tuple[Da
     if is_small(keys):
         keys = F.broadcast(keys)
         return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
-    ruled_out, doubtful = _sift(rows, keys, key)
+    ruled_out, doubtful = sift(rows, keys, key)
     keys = keys.hint("merge")
     absent = doubtful.join(keys, key, "left_anti").unionByName(ruled_out)
     return absent, doubtful.join(keys, key, "left_semi")
@@ -70,7 +71,13 @@ def _bitmap_words(spark: SparkSession) -> int:
     return small_table_bytes(spark) // _BYTES_PER_BITMAP_WORD
 
 
-def _sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def suits_bitmap(spark: SparkSession, key_count: int) -> bool:
+    """Whether a bitmap is smaller than so many keys, and still rules out most other rows."""
+    words = _bitmap_words(spark)
+    return words < key_count <= words * _KEYS_PER_BITMAP_WORD
+
+
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows that a small bitmap of the keys rules out, and all others.
 
     A key sets three bits of one word, so a single lookup rules out nearly every absent key.

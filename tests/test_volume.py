@@ -204,3 +204,11 @@ def test_a_batch_is_matched_without_shuffling_a_far_larger_table(spark, little_m
     stored, batch = made_up_keys(spark, 0, 5 * ROWS), made_up_keys(spark, -4990, 5000)
     with shuffling_at_most(spark, 10):
         assert values(dedup.possible_matches(stored, batch, F.col("key")), "id") == list(range(10))
+
+
+def test_marked_rows_are_read_without_a_shuffle_even_if_many_keys_repeat(spark, little_memory):
+    rows = spark.range(ROWS).selectExpr("id", f"nullif(id % {ROWS - 8000}, 0) AS key")
+    marked = dedup.mark_first_per_key(rows, F.col("key"), [F.asc("id")])
+    with shuffling_at_most(spark, 0):
+        found = values(marked, "id", dedup.IS_FIRST)
+    assert found == [(number, number < ROWS - 8000) for number in range(ROWS)]
