@@ -53,6 +53,9 @@ NEW_EXPORTS = "new-exports"
 
 _SPELLED_TIME = r"(\d{4}-\d\d-\d\d)(\|\|\d+){3}\z"
 
+# Up to so many stored keys per added one, shuffling their hashes moves less than sifting them.
+_RIVALS_WORTH_SIFTING = 4
+
 
 def _rival_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The keys in silver that may be among the rows': the date is part of the key.
@@ -181,6 +184,8 @@ def _require_new_keys(warehouse: Warehouse, added: DataFrame) -> None:
         rivals = warehouse.read(FACT, partitions=months).where(on_those_days).select(KEY)
         if is_small(keys):
             rivals = rivals.join(F.broadcast(keys), KEY, "left_semi")
+        elif rivals.count() > _RIVALS_WORTH_SIFTING * keys.count():
+            rivals = possible_matches(rivals, keys, F.col(KEY))
         keys = keys.union(rivals)
     require_unique(keys, KEY, FACT)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DuplicateKeys
 from tallyhouse.operators import dedup
 from tallyhouse.operators.joins import SMALL_TABLE_SETTING, split_by_membership
 from tallyhouse.plans import incremental, reprocessing, withdrawal
@@ -212,3 +213,12 @@ def test_marked_rows_are_read_without_a_shuffle_even_if_many_keys_repeat(spark,
     with shuffling_at_most(spark, 0):
         found = values(marked, "id", dedup.IS_FIRST)
     assert found == [(number, number < ROWS - 8000) for number in range(ROWS)]
+
+
+def test_repeated_facts_are_refused_without_shuffling_the_stored(spark, warehouse, little_memory):
+    columns = [f"key AS {KEY}", "20240309 AS date_sk", f"202403 AS {MONTH}"]
+    stored, added = made_up_keys(spark, 0, 5 * ROWS), made_up_keys(spark, -4997, 5000)
+    warehouse.replace(FACT, stored.selectExpr(*columns), partition_by=MONTH)
+    with shuffling_at_most(spark, 12), pytest.raises(DuplicateKeys) as refusal:
+        incremental._require_new_keys(warehouse, added.selectExpr(*columns))
+    assert refusal.value.key_count == 3
