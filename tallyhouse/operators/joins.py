@@ -51,17 +51,26 @@ def among_most_frequent(hash_sql: str, counts: DataFrame, most: int = _FREQUENT_
     return is_one_of(hash_sql, _most_frequent(counts, most))
 
 
-def split_by_membership(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_membership(
+    rows: DataFrame, table: DataFrame, key: str, join_once: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key a stored table lacks, and those whose key it holds.
 
     If the table's keys are too many to broadcast, a bitmap of their hashes is broadcast instead,
     and only the rows that it can't rule out are shuffled. The key has the same type on both sides.
+    ``join_once`` stores those rows with their outcome, for results that are read several times.
     """
     keys = table.select(key)
     if is_small(keys):
         keys = F.broadcast(keys)
         return rows.join(keys, key, "left_anti"), rows.join(keys, key, "left_semi")
     ruled_out, doubtful = sift(rows, keys, key)
+    if join_once:
+        (held,) = spare_names(rows, "_held")
+        flags = keys.distinct().withColumn(held, F.lit(True)).hint("merge")
+        joined = materialize(doubtful.join(flags, key, "left"), compact=True)
+        absent = joined.where(F.isnull(held)).drop(held).unionByName(ruled_out)
+        return absent, joined.where(held).drop(held)
     keys = keys.hint("merge")
     absent = doubtful.join(keys, key, "left_anti").unionByName(ruled_out)
     return absent, doubtful.join(keys, key, "left_semi")

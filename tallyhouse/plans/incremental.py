@@ -88,7 +88,8 @@ def merge_accepted(warehouse: Warehouse, routed: DataFrame, load: str) -> None:
     if warehouse.exists(SILVER):
         offered = new.select("*", transaction_key())
         known = possible_matches(_rival_keys(warehouse, offered), offered, F.col(KEY))
-        new, resent = split_by_membership(offered, scratch.materialize(known), KEY)
+        known = scratch.materialize(known, compact=True)
+        new, resent = split_by_membership(offered, known, KEY, join_once=True)
         copies = copies.unionByName(as_copies(resent))
     with warehouse.together() as draft:
         run_together(

@@ -222,3 +222,11 @@ def test_repeated_facts_are_refused_without_shuffling_the_stored(spark, warehous
     with shuffling_at_most(spark, 12), pytest.raises(DuplicateKeys) as refusal:
         incremental._require_new_keys(warehouse, added.selectExpr(*columns))
     assert refusal.value.key_count == 3
+
+
+def test_many_resent_rows_meet_their_keys_only_once(spark, warehouse, little_memory):
+    load_silver(warehouse, many_transactions(spark))
+    with shuffling_at_most(spark, 90):
+        incremental.merge_batch(warehouse, conform(many_transactions(spark, ROWS - 5000)), "second")
+    assert values(warehouse.read(SILVER), "id") == list(range(2 * ROWS - 5000))
+    assert values(warehouse.read(COPIES), "id") == list(range(ROWS - 5000, ROWS))
