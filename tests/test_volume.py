@@ -230,3 +230,9 @@ def test_many_resent_rows_meet_their_keys_only_once(spark, warehouse, little_mem
         incremental.merge_batch(warehouse, conform(many_transactions(spark, ROWS - 5000)), "second")
     assert values(warehouse.read(SILVER), "id") == list(range(2 * ROWS - 5000))
     assert values(warehouse.read(COPIES), "id") == list(range(ROWS - 5000, ROWS))
+
+
+def test_a_batch_far_larger_than_the_table_is_matched_without_shuffling_it(spark, little_memory):
+    stored, batch = made_up_keys(spark, -4990, 5000), made_up_keys(spark, 0, 5 * ROWS)
+    with shuffling_at_most(spark, 10):
+        assert values(dedup.possible_matches(stored, batch, F.col("key")), "id") == list(range(10))
