@@ -236,3 +236,13 @@ def test_a_batch_far_larger_than_the_table_is_matched_without_shuffling_it(spark
     stored, batch = made_up_keys(spark, -4990, 5000), made_up_keys(spark, 0, 5 * ROWS)
     with shuffling_at_most(spark, 10):
         assert values(dedup.possible_matches(stored, batch, F.col("key")), "id") == list(range(10))
+
+
+def test_a_silver_load_shuffles_its_many_copies_once(spark, warehouse, little_memory):
+    bronze = many_transactions(spark)
+    sent = bronze["trx_extra_10k"]
+    bronze["trx_extra_10k"] = sent.union(sent.where("id < 5000"))
+    with shuffling_at_most(spark, 50):
+        load_silver(warehouse, bronze)
+    assert values(warehouse.read(SILVER), "id") == list(range(ROWS))
+    assert values(warehouse.read(COPIES), "id") == list(range(5000))
