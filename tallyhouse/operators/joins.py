@@ -1,7 +1,7 @@
 """Joins whose left side may hold one key on a large share of its rows."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import decoded_width, is_one_of, spare_names
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 SMALL_TABLE_SETTING = "spark.tallyhouse.smallTableBytes"
 
@@ -147,6 +147,48 @@ def salted_lookup(
     return salted.join(copies.hint("merge"), [key, salt], how).drop(salt)
 
 
+def lookup_by_frequency(
+    rows: DataFrame, tables: Mapping[str, DataFrame], counts: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Left-join stored tables of any size, shuffling only the rows that have a rare key.
+
+    ``tables`` and ``counts`` are those of :func:`salted_lookup`, by the name of their key. The
+    commonest keys of each table are broadcast, and a second scan of ``rows`` takes the rest to
+    the whole tables. If a table has no common key, all rows go that way in one scan.
+    """
+
+    def shuffled(rest: DataFrame) -> DataFrame:
+        for key, table in tables.items():
+            rest = salted_lookup(rest, table, key, counts=counts[key])
+        return rest
+
+    flags = spare_names(rows, *[f"_common_{key}" for key in tables])
+    joined, is_settled = rows, F.lit(True)
+    for flag, (key, table) in zip(flags, tables.items()):
+        common = _commonest(table, key, counts[key])
+        if common is None:
+            return shuffled(rows)
+        joined = joined.join(F.broadcast(common.withColumn(flag, F.lit(True))), key, "left")
+        is_settled &= F.isnull(key) | F.isnotnull(flag)
+    rare = shuffled(joined.where(~is_settled).select(rows.columns))
+    return joined.where(is_settled).drop(*flags).unionByName(rare)
+
+
+def _commonest(table: DataFrame, key: str, counts: DataFrame) -> DataFrame | None:
+    """The table's rows that are worth broadcasting, if there are any.
+
+    Each key may fill as large a share of a small table as it has of the counts, so all fit.
+    """
+    limit = small_table_bytes(table.sparkSession)
+    if not (limit and (total := counts.agg(F.sum("count")).first()[0])):
+        return None
+    (room,) = spare_names(table, "_room")
+    rooms = counts.select(key, (F.col("count") / total * limit).alias(room)).hint("merge")
+    fitting = table.join(rooms, key).where(decoded_width(table.schema) <= F.col(room))
+    common, measured = materialize_measured(fitting.drop(room), compact=True, rows=F.count("*"))
+    return common if measured["rows"] else None
+
+
 def _salts_by_share(hash_sql: str, counts: DataFrame, most: int) -> Column:
     """A key's number of salts: a power of two that follows its share, and 1 if it is rare.
 

@@ -192,7 +192,7 @@ def load_row_keyed_fact(warehouse: Warehouse, cleaned: DataFrame, tables: Tables
             "minute": F.col("minute").cast("int"),
         }
     )
-    fact = with_dimension_keys(typed, tables).select(
+    fact = with_dimension_keys(typed, tables, repeatable=False).select(
         "transaction_sk",
         F.col("id").alias("transaction_id"),
         *DIMENSION_OF,

@@ -13,7 +13,7 @@ from tallyhouse.errors import ValidationFailed
 from tallyhouse.functions.measures import money_sum, money_sum_or_zero
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.dedup import count_repeated_keys
-from tallyhouse.operators.joins import is_small, salted_lookup
+from tallyhouse.operators.joins import is_small, lookup_by_frequency, salted_lookup
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.conform import (
     ACCOUNT_MEASURES,
@@ -95,13 +95,16 @@ def stored_dimensions(warehouse: Warehouse) -> Tables:
     return {table: warehouse.read(table) for table in DIMENSION_OF.values()}
 
 
-def with_dimension_keys(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_dimension_keys(rows: DataFrame, tables: Tables, repeatable: bool = True) -> DataFrame:
     """Add the five keys and ``calendar_weekend``. A value without a member gets a null key.
 
-    The result scans the rows once. If a dimension is too large to broadcast, one pass over the
-    labels finds the hot members of all three first.
+    If a dimension is too large to broadcast, one pass over the labels finds the common members of
+    all three first, and only the rows with a rare label are shuffled. That takes a second scan,
+    so rows that aren't ``repeatable``, such as those with generated ids, are then stored first.
     """
     small = _small_dimensions(tables)
+    if not (repeatable or small >= set(tables)):
+        rows = materialize(rows, compact=True)
     counts = None if small >= set(tables) else materialize(dimensions.label_counts(rows))
     days = tables[DIM_DATE].selectExpr(
         "full_date AS transaction_date", "date_sk", "is_weekend AS calendar_weekend"
@@ -109,15 +112,16 @@ def with_dimension_keys(rows: DataFrame, tables: Tables) -> DataFrame:
     minutes = tables[DIM_TIME].select("hour", "minute", "time_id")
     rows = rows.join(F.broadcast(days), "transaction_date", "left")
     rows = rows.join(F.broadcast(minutes), ["hour", "minute"], "left")
+    large, uses = {}, {}
     for dimension in LABEL_DIMENSIONS:
         labels = tables[dimension.table].withColumnRenamed(dimension.label, dimension.attribute)
         if dimension.table in small:
             rows = rows.join(F.broadcast(labels), dimension.attribute, "left")
         else:
             own = counts.where(F.col("dimension") == dimension.name).drop("dimension")
-            own = own.toDF(dimension.attribute, "count")
-            rows = salted_lookup(rows, labels, dimension.attribute, counts=own)
-    return rows
+            large[dimension.attribute] = labels
+            uses[dimension.attribute] = own.toDF(dimension.attribute, "count")
+    return lookup_by_frequency(rows, large, uses) if large else rows
 
 
 def _measures() -> list[Column]:
