@@ -148,9 +148,12 @@ def salted_lookup(
 
 
 def lookup_by_frequency(
-    rows: DataFrame, tables: Mapping[str, DataFrame], counts: Mapping[str, DataFrame]
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    counts: Mapping[str, DataFrame],
+    how: JoinType = "left",
 ) -> DataFrame:
-    """Left-join stored tables of any size, shuffling only the rows that have a rare key.
+    """Join stored tables of any size, shuffling only the rows that have a rare key.
 
     ``tables`` and ``counts`` are those of :func:`salted_lookup`, by the name of their key. The
     commonest keys of each table are broadcast, and a second scan of ``rows`` takes the rest to
@@ -159,7 +162,7 @@ def lookup_by_frequency(
 
     def shuffled(rest: DataFrame) -> DataFrame:
         for key, table in tables.items():
-            rest = salted_lookup(rest, table, key, counts=counts[key])
+            rest = salted_lookup(rest, table, key, how, counts[key])
         return rest
 
     flags = spare_names(rows, *[f"_common_{key}" for key in tables])
@@ -171,7 +174,8 @@ def lookup_by_frequency(
         joined = joined.join(F.broadcast(common.withColumn(flag, F.lit(True))), key, "left")
         is_settled &= F.isnull(key) | F.isnotnull(flag)
     rare = shuffled(joined.where(~is_settled).select(rows.columns))
-    return joined.where(is_settled).drop(*flags).unionByName(rare)
+    settled = joined.where(is_settled) if how == "left" else joined.dropna(subset=flags)
+    return settled.drop(*flags).unionByName(rare)
 
 
 def _commonest(table: DataFrame, key: str, counts: DataFrame) -> DataFrame | None:

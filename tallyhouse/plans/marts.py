@@ -55,7 +55,11 @@ class Mart:
     def build(self, star: Star, totals: DataFrame | None = None) -> DataFrame:
         """The mart's rows, from the star's fact or from finer ``totals`` of it."""
         rows = _counted(star.fact) if totals is None else totals
-        return self.shape(star.describe(rows.groupBy(*self.keys).agg(*_totals()), *self.keys))
+        return self.present(star, rows.groupBy(*self.keys).agg(*_totals()))
+
+    def present(self, star: Star, totals: DataFrame) -> DataFrame:
+        """The mart's rows, from totals that hold each full set of its keys only once."""
+        return self.shape(star.describe(totals, *self.keys))
 
 
 def _counted(fact: DataFrame) -> DataFrame:
@@ -189,8 +193,8 @@ def load_marts(warehouse: Warehouse) -> None:
     """
     star = Star.stored(warehouse)
     with scratch.scope(warehouse.spark), warehouse.together() as draft:
-        totals = scratch.materialize(_summed(_counted(star.fact), _FINEST_GRAINS))
-        daily = DAILY_CITY_CARD.build(star, totals).hint("rebalance", DAY)
+        totals = scratch.materialize(_summed(_counted(star.fact), _FINEST_GRAINS), compact=True)
+        daily = DAILY_CITY_CARD.present(star, totals).hint("rebalance", DAY)
         run_together(
             warehouse.spark,
             lambda: draft.replace(DAILY_CITY_CARD.name, daily, partition_by=DAY),

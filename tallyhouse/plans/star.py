@@ -13,7 +13,7 @@ from tallyhouse.errors import ValidationFailed
 from tallyhouse.functions.measures import money_sum, money_sum_or_zero
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.dedup import count_repeated_keys
-from tallyhouse.operators.joins import is_small, lookup_by_frequency, salted_lookup
+from tallyhouse.operators.joins import is_small, lookup_by_frequency
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.conform import (
     ACCOUNT_MEASURES,
@@ -79,7 +79,9 @@ class Star:
             if DIMENSION_OF[key] in self.small_tables:
                 totals = totals.join(F.broadcast(table), key, how)
             else:
-                totals = salted_lookup(materialize(totals), table, key, how)
+                totals = materialize(totals, compact=True)
+                counts = materialize(totals.groupBy(key).count())
+                totals = lookup_by_frequency(totals, {key: table}, {key: counts}, how)
         return totals
 
 

@@ -5,9 +5,10 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import SMALL_TABLE_SETTING
-from tallyhouse.plans import star
+from tallyhouse.operators.joins import SMALL_TABLE_SETTING, lookup_by_frequency
+from tallyhouse.plans import marts, star
 from tallyhouse.plans.dimensions import LABEL_DIMENSIONS
+from tallyhouse.sources.scratch import materialize
 from tests.support import bronze_of, transaction, values
 from tests.test_volume import ROWS, shuffling_at_most
 
@@ -44,7 +45,32 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_common_rare_unknown_and_null_keys_are_joined_as_by_plain_joins(spark, how):
+    spark.conf.set(SMALL_TABLE_SETTING, 100)
+    rows = spark.range(300).selectExpr(
+        "id",
+        "if(id % 3 = 0, nullif(id % 50, 3), 0) AS a",
+        "if(id % 4 = 0, nullif(id % 70, 8), 1) AS b",
+    )
+    keys = spark.range(40)
+    tables = {key: materialize(keys.selectExpr(f"id AS {key}", f"-id AS {key}2")) for key in "ab"}
+    counts = {key: rows.groupBy(key).count() for key in tables}
+    expected = rows.join(tables["a"], "a", how).join(tables["b"], "b", how)
+    assert values(lookup_by_frequency(rows, tables, counts, how)) == values(expected)
+
+
 def test_hashed_keys_are_linked_without_shuffling_the_fact(spark, data_dir):
     with shuffling_at_most(spark, BYTES_PER_ROW):
         found = values(star.fact_hashed_keys(spark, data_dir), "amount", "location_key")
     assert found == list(enumerate([None, *(sha256(city.encode()).hexdigest() for city in CITIES)]))
+
+
+def test_the_daily_totals_are_shuffled_only_to_add_them_up_and_to_store_them(spark, data_dir):
+    warehouse = star.warehouse_for_star(spark, data_dir)
+    star.load_star(warehouse)
+    with shuffling_at_most(spark, 100):
+        marts.load_marts(warehouse)
+    daily = warehouse.read(marts.DAILY_CITY_CARD.name)
+    found = values(daily, "total_amount", "city_name", "txn_count")
+    assert found == [(amount, city, 1) for amount, city in enumerate(CITIES, 1)]
