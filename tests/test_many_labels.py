@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import SMALL_TABLE_SETTING, lookup_by_frequency
 from tallyhouse.plans import marts, star
 from tallyhouse.plans.dimensions import LABEL_DIMENSIONS
+from tallyhouse.reports.links import star_link_audit
 from tallyhouse.sources.scratch import materialize
 from tests.support import bronze_of, transaction, values
 from tests.test_volume import ROWS, shuffling_at_most
@@ -74,3 +75,10 @@ def test_the_daily_totals_are_shuffled_only_to_add_them_up_and_to_store_them(spa
     daily = warehouse.read(marts.DAILY_CITY_CARD.name)
     found = values(daily, "total_amount", "city_name", "txn_count")
     assert found == [(amount, city, 1) for amount, city in enumerate(CITIES, 1)]
+
+
+def test_links_are_audited_without_shuffling_the_fact(spark, data_dir):
+    with shuffling_at_most(spark, 100):
+        audit = {row.dimension: row[1:] for row in star_link_audit(spark, data_dir).collect()}
+    assert audit["dim_location"] == (len(set(CITIES)) + 1, ROWS - 1, 1, 0, 0, "ok")
+    assert [verdict for *_, verdict in audit.values()] == ["ok"] * 5
