@@ -82,3 +82,10 @@ def test_links_are_audited_without_shuffling_the_fact(spark, data_dir):
         audit = {row.dimension: row[1:] for row in star_link_audit(spark, data_dir).collect()}
     assert audit["dim_location"] == (len(set(CITIES)) + 1, ROWS - 1, 1, 0, 0, "ok")
     assert [verdict for *_, verdict in audit.values()] == ["ok"] * 5
+
+
+def test_a_growing_calendar_is_linked_without_shuffling_the_fact(spark, data_dir):
+    with shuffling_at_most(spark, BYTES_PER_ROW):
+        years = star.calendar_extension(spark, data_dir)
+        found = values(years, "year", "fact_rows", "total_amount")
+    assert found == [(2024, ROWS, sum(range(ROWS))), (2025, 0, 0)]
