@@ -89,3 +89,10 @@ def test_a_growing_calendar_is_linked_without_shuffling_the_fact(spark, data_dir
         years = star.calendar_extension(spark, data_dir)
         found = values(years, "year", "fact_rows", "total_amount")
     assert found == [(2024, ROWS, sum(range(ROWS))), (2025, 0, 0)]
+
+
+def test_members_are_renumbered_without_shuffling_the_fact(spark, data_dir):
+    with shuffling_at_most(spark, BYTES_PER_ROW):
+        members = star.gold_star_rebuild(spark, data_dir)
+    found = values(members.where("dimension = 'location'"), "member_id", "label", "fact_rows")
+    assert found == [(n, city, CITIES.count(city)) for n, city in enumerate(sorted({*CITIES}), 1)]
