@@ -96,3 +96,10 @@ def test_members_are_renumbered_without_shuffling_the_fact(spark, data_dir):
         members = star.gold_star_rebuild(spark, data_dir)
     found = values(members.where("dimension = 'location'"), "member_id", "label", "fact_rows")
     assert found == [(n, city, CITIES.count(city)) for n, city in enumerate(sorted({*CITIES}), 1)]
+
+
+def test_a_star_is_validated_without_shuffling_the_fact(spark, data_dir):
+    with shuffling_at_most(spark, BYTES_PER_ROW):
+        checks = dict(values(star.gold_validation(spark, data_dir), "check_name", "observed"))
+    names = ["fact_rows", "duplicate_keys", "orphans_location_id", "rows_dim_location"]
+    assert [checks[name] for name in names] == [ROWS, 0, 1, len(set(CITIES)) + 1]
