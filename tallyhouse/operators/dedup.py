@@ -16,6 +16,7 @@ from tallyhouse.operators.joins import (
     split_by_membership,
     suits_bitmap,
 )
+from tallyhouse.session import more_tasks
 from tallyhouse.sources.scratch import materialize, materialize_measured, scope
 
 IS_FIRST = "is_first"
@@ -24,6 +25,10 @@ IS_FIRST = "is_first"
 # shares these bits with another.
 _HASH_BITS = 40
 _BYTES_PER_HASH = 16
+_SHUFFLED_BYTES_PER_HASH = 8
+
+# Counting so many distinct hashes takes a task some 170 MB.
+_HASHES_PER_TASK = 2_000_000
 
 
 def _marked(rows: DataFrame, key: Column, order: Sequence[Column], *groups: str) -> DataFrame:
@@ -57,14 +62,12 @@ def mark_first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) ->
     limit, columns = small_table_bytes(rows.sparkSession), [*rows.columns, IS_FIRST]
     width = decoded_width(rows.schema)
     stored, size = materialize_measured(
-        rows, compact=True, bytes=F.zeroifnull(F.sum(width)), widest=F.max(width)
+        rows, compact=True, rows=F.count("*"), bytes=F.zeroifnull(F.sum(width)), widest=F.max(width)
     )
     if size["bytes"] <= limit:
         return materialize(_marked(stored, key, order).select(columns))
     hashed = _with_hash(stored, key)
-    repeated, measured = materialize_measured(
-        repeated_keys(hashed, "_hash"), compact=True, most=F.max("count"), hashes=F.count("*")
-    )
+    repeated, measured = _repeated_hashes(hashed, size["rows"])
     most = measured["most"] or 1
     # Taken from the row's place in its file, so that a retried task salts it the same.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
@@ -86,8 +89,9 @@ def mark_first_per_key(rows: DataFrame, key: Column, order: Sequence[Column]) ->
 
 def possible_copies(rows: DataFrame, key: Column) -> DataFrame:
     """All rows whose key repeats, and the very few that only share their key's hash."""
-    hashed = materialize(_with_hash(rows, key))
-    _, rivals = _split_by_hash(hashed, materialize(repeated_keys(hashed, "_hash")))
+    hashed, size = materialize_measured(_with_hash(rows, key), rows=F.count("*"))
+    repeated, _ = _repeated_hashes(hashed, size["rows"])
+    _, rivals = _split_by_hash(hashed, repeated)
     return rivals.select(rows.columns)
 
 
@@ -111,6 +115,19 @@ def _with_hash(rows: DataFrame, key: Column) -> DataFrame:
     return rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS))
 
 
+def _repeated_hashes(hashed: DataFrame, row_count: int) -> tuple[DataFrame, dict]:
+    """Store the hashes that repeat, and tell how many ``hashes`` do and the ``most`` rows of one.
+
+    Nearly all hashes are distinct, so a task holds as many as it reads, before the shuffle and
+    after it. The number of tasks therefore follows the rows, which keeps them from spilling.
+    """
+    tasks = math.ceil(row_count / _HASHES_PER_TASK)
+    with more_tasks(hashed.sparkSession, tasks, _HASHES_PER_TASK * _SHUFFLED_BYTES_PER_HASH):
+        return materialize_measured(
+            repeated_keys(hashed, "_hash"), compact=True, most=F.max("count"), hashes=F.count("*")
+        )
+
+
 def _split_by_hash(table: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose hash occurs once, and those whose hash is ``repeated``.
 

@@ -13,10 +13,14 @@ from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_PARTITIONS_BEFORE_MERGING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
-# Per session, its own split size and then the limits in force. Threads leave blocks in any order.
-_split_sizes: dict[SparkSession, list[str]] = {}
-_split_lock = Lock()
+# Per session and setting: its own value, that or else Spark's default, and the bounds in force.
+# Threads leave blocks in any order.
+_bounds: dict[tuple[SparkSession, str], tuple[str | None, str | None, list[str]]] = {}
+_bounds_lock = Lock()
 
 # Hadoop starts a process for each local file that it writes, which vfork makes cheaper.
 _THROUGHPUT_OPTIONS = (
@@ -64,26 +68,56 @@ def fewer_partitions(spark: SparkSession, most: int) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
-def _as_bytes(size: str) -> int:
+def _as_number(size: str) -> int:
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 @contextmanager
-def smaller_splits(spark: SparkSession, most_bytes: int) -> Iterator[None]:
-    """Limit how many bytes of files a task reads within the block, so that it sorts in memory."""
-    with _split_lock:
-        sizes = _split_sizes.setdefault(spark, [spark.conf.get(_SPLIT_BYTES)])
-        sizes.append(str(most_bytes))
-        spark.conf.set(_SPLIT_BYTES, min(sizes, key=_as_bytes))
+def _bounded(spark: SparkSession, setting: str, strictest: Callable, bound: int) -> Iterator[None]:
+    """Give a setting the ``min`` or ``max`` of its own value and the bounds of all open blocks."""
+    with _bounds_lock:
+        found = spark.conf.get(setting, None), spark.conf.get(setting), []
+        own, usual, bounds = _bounds.setdefault((spark, setting), found)
+        wish = strictest(filter(None, (usual, str(bound))), key=_as_number)
+        bounds.append(wish)
+        spark.conf.set(setting, strictest(bounds, key=_as_number))
     try:
         yield
     finally:
-        with _split_lock:
-            del sizes[sizes.index(str(most_bytes), 1)]
-            spark.conf.set(_SPLIT_BYTES, min(sizes, key=_as_bytes))
-            if len(sizes) == 1:
-                del _split_sizes[spark]
+        with _bounds_lock:
+            bounds.remove(wish)
+            if not bounds:
+                del _bounds[spark, setting]
+            if (value := strictest(bounds, key=_as_number, default=own)) is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, value)
+
+
+@contextmanager
+def smaller_splits(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Limit how many bytes of files a task reads within the block, so that it sorts in memory."""
+    with _bounded(spark, _SPLIT_BYTES, min, most_bytes):
+        yield
+
+
+@contextmanager
+def more_tasks(spark: SparkSession, least: int, merged_bytes: int) -> Iterator[None]:
+    """Cut the scans and shuffles within the block into at least so many parts.
+
+    Adaptive execution merges a shuffle's parts only up to ``merged_bytes``. A session that has
+    turned this merging off keeps its number of shuffle partitions.
+    """
+    if least <= 1:
+        yield
+        return
+    with (
+        _bounded(spark, _LEAST_SPLITS, max, max(least, spark.sparkContext.defaultParallelism)),
+        _bounded(spark, _PARTITIONS_BEFORE_MERGING, max, max(least, shuffle_partitions(spark))),
+        _bounded(spark, _MERGED_BYTES, min, merged_bytes),
+    ):
+        yield
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
