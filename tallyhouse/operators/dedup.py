@@ -147,22 +147,24 @@ def repeated_keys(rows: DataFrame, *key: Column | str) -> DataFrame:
     return rows.groupBy(*key).count().where("count > 1")
 
 
-def count_repeated_keys(rows: DataFrame, key: str) -> int:
+def count_repeated_keys(rows: DataFrame, key: str, most_rows: int | None = None) -> int:
     """How many keys occur more than once.
 
     Distinct hashes prove distinct keys, so of most rows only a short hash is shuffled. The keys
-    themselves are compared only where a hash repeats.
+    themselves are compared only where a hash repeats. The rows are counted first, unless
+    ``most_rows`` estimates their number, which only decides how many tasks share the work.
     """
     hashed = _with_hash(rows.select(key), F.col(key))
+    row_count = rows.count() if most_rows is None else most_rows
     with scope(rows.sparkSession):
-        repeated = materialize(repeated_keys(hashed, "_hash"))
-        if repeated.isEmpty():
+        repeated, measured = _repeated_hashes(hashed, row_count)
+        if not measured["hashes"]:
             return 0
         _, suspects = _split_by_hash(hashed, repeated)
         return repeated_keys(suspects, key).count()
 
 
-def require_unique(rows: DataFrame, key: str, table: str) -> None:
+def require_unique(rows: DataFrame, key: str, table: str, most_rows: int | None = None) -> None:
     """Raise :class:`DuplicateKeys` if a key repeats in the rows meant for this table."""
-    if repeats := count_repeated_keys(rows, key):
+    if repeats := count_repeated_keys(rows, key, most_rows):
         raise DuplicateKeys(table, repeats)

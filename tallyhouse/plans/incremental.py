@@ -178,17 +178,17 @@ def _grow_calendar(warehouse: Warehouse, load: str, calendar: Calendar) -> None:
 
 def _require_new_keys(warehouse: Warehouse, added: DataFrame) -> None:
     """The stored fact was validated before, so only the added keys can repeat, on their days."""
-    keys = added.select(KEY)
+    keys, count = added.select(KEY), added.count()
     if warehouse.exists(FACT):
         days, months = added.agg(F.collect_set("date_sk"), F.collect_set(MONTH)).first()
         on_those_days = F.isnull("date_sk") | is_one_of("date_sk", days)
         rivals = warehouse.read(FACT, partitions=months).where(on_those_days).select(KEY)
         if is_small(keys):
             rivals = rivals.join(F.broadcast(keys), KEY, "left_semi")
-        elif rivals.count() > _RIVALS_WORTH_SIFTING * keys.count():
+        elif rivals.count() > _RIVALS_WORTH_SIFTING * count:
             rivals = possible_matches(rivals, keys, F.col(KEY))
         keys = keys.union(rivals)
-    require_unique(keys, KEY, FACT)
+    require_unique(keys, KEY, FACT, most_rows=(1 + _RIVALS_WORTH_SIFTING) * count)
 
 
 def update_marts(warehouse: Warehouse) -> list[date] | None:

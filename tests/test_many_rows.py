@@ -57,3 +57,8 @@ def test_possible_copies_are_found_by_small_tasks(rows):
     with tasks_taking_at_most(rows.sparkSession, TASK_MB):
         found = dedup.possible_copies(rows, F.col("key"))
     assert values(dedup.repeated_keys(found, "key"), "key", "count") == [(0, 2), (1, 2), (2, 2)]
+
+
+def test_repeated_keys_are_counted_by_small_tasks(rows):
+    with tasks_taking_at_most(rows.sparkSession, TASK_MB):
+        assert dedup.count_repeated_keys(materialize(rows), "key") == 3
